@@ -1,7 +1,9 @@
 """The files that the market feed delivers: prices, symbol lists and code definitions."""
 
 import re
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +50,14 @@ def column_name(heading: str) -> str:
 SYMBOL_COLUMNS = tuple(map(column_name, SYMBOL_HEADER))
 
 
+def _text_schema(columns: Iterable[str]) -> str:
+    return ", ".join(f"{column} string" for column in columns)
+
+
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<symbol>.csv`` files. An empty, missing or unreadable cell is null and spares the rest of its row."""
-    schema = ", ".join(f"{column} string" for column in PRICE_CELLS)
-    cells = spark.read.csv(folder, schema, header=True, quote="").withColumn("file_name", source_file_name())
-    return _typed_prices(cells)
+    cells = spark.read.csv(folder, _text_schema(PRICE_CELLS), header=True, quote="")
+    return _typed_prices(cells.withColumn("file_name", source_file_name()))
 
 
 def landed_prices(lines: DataFrame) -> DataFrame:
@@ -73,21 +78,23 @@ def _typed_prices(cells: DataFrame, *keep: str) -> DataFrame:
 
 def read_symbol_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Read comma-separated symbol metadata as untrimmed text, with the columns that its header names."""
-    return _named_by_header(spark.read.csv(folder, header=True, escape='"'))
+    try:
+        rows = spark.read.csv(folder, header=True, escape='"')
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # An empty delivery has no header to take the names from.
+        return spark.read.csv(folder, _text_schema(SYMBOL_COLUMNS))
+    return rows.toDF(*map(column_name, rows.columns))
 
 
 def read_symbol_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Read the pipe-separated symbol list. Sorting by ``list_order`` gives file name, then line order."""
-    rows = spark.read.csv(folder, ", ".join(f"{c} string" for c in SYMBOL_COLUMNS), header=True, sep="|", quote="")
+    rows = spark.read.csv(folder, _text_schema(SYMBOL_COLUMNS), header=True, sep="|", quote="")
     order = F.struct(source_file_name(), "_metadata.file_block_start", F.monotonically_increasing_id())
     return rows.withColumn("list_order", order)
 
 
-def _named_by_header(rows: DataFrame) -> DataFrame:
-    named = rows.toDF(*map(column_name, rows.columns))
-    return named.select("*", *(F.lit(None).cast("string").alias(c) for c in SYMBOL_COLUMNS if c not in named.columns))
-
-
 def read_definitions(spark: SparkSession, folder: str) -> DataFrame:
     """Read the multi-line JSON document of code definitions; see ``flatten_definitions``."""
     return flatten_definitions(spark.read.text(folder, wholetext=True, pathGlobFilter=DEFINITIONS_FILE))

@@ -7,6 +7,7 @@
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,34 +56,45 @@ class MarketData:
         return self._spark.read.parquet(f"{self._processed}/definitions")
 
     def report(self, name: str) -> DataFrame:
-        """One of the stored ``REPORTS``."""
-        return self._spark.read.parquet(f"{self._processed}/reports/{name}")
+        """One of the stored ``REPORTS``, in the order it is meant to be read in."""
+        report = REPORTS[name]
+        rows = self._spark.read.parquet(f"{self._processed}/reports/{name}")
+        return rows.orderBy(*map(F.desc, report.descending), *report.ascending)
 
     def refresh_report(self, name: str) -> None:
         """Make one of the ``REPORTS`` from the loaded data and replace the stored one."""
-        REPORTS[name](self).write.parquet(f"{self._processed}/reports/{name}", mode="overwrite")
+        REPORTS[name].make(self).write.parquet(f"{self._processed}/reports/{name}", mode="overwrite")
 
 
-def _distribution(code: str, data: MarketData) -> DataFrame:
-    return segments.code_distribution(data.symbols, data.definitions, code)
+@dataclass(frozen=True)
+class Report:
+    """How a report is made, and the columns it is shown by: first the descending, then the ascending."""
+
+    make: Callable[[MarketData], DataFrame]
+    ascending: tuple[str, ...]
+    descending: tuple[str, ...] = ()
+
+
+def _distribution(code: str) -> Report:
+    return Report(
+        lambda data: segments.code_distribution(data.symbols, data.definitions, code), ("etf", code), ("symbol_count",)
+    )
 
 
 def _monthly_volatility(data: MarketData) -> DataFrame:
     listings = segments.with_definition(data.symbols, data.definitions, "listing_exchange", "exchange_definition")
-    return monthly.volatility_report(data.prices, listings).orderBy(F.desc("volume_average"), "symbol", "last_day")
+    return monthly.volatility_report(data.prices, listings)
 
 
 LOADS = {"load_prices": load_prices, "load_symbols": load_symbols, "load_definitions": load_definitions}
 
-REPORTS: dict[str, Callable[[MarketData], DataFrame]] = {
-    "financial_status": partial(_distribution, "financial_status"),
-    "market_category": partial(_distribution, "market_category"),
-    "listing_exchange": partial(_distribution, "listing_exchange"),
-    "monthly_volatility": _monthly_volatility,
-    "streaks": lambda data: series.streak_scores(data.prices).orderBy("streak_score", "symbol"),
-    "price_moves": lambda data: series.largest_moves(data.prices),
-    "fund_correlations": lambda data: funds.best_correlations(data.prices, data.symbols),
-    "percentiles": lambda data: monthly.percentile_report(data.prices),
+REPORTS = {
+    **{code: _distribution(code) for code in segments.DEFINITION_GROUPS},
+    "monthly_volatility": Report(_monthly_volatility, ("symbol", "last_day"), ("volume_average",)),
+    "streaks": Report(lambda data: series.streak_scores(data.prices), ("streak_score", "symbol")),
+    "price_moves": Report(lambda data: series.largest_moves(data.prices), ("symbol",)),
+    "fund_correlations": Report(lambda data: funds.best_correlations(data.prices, data.symbols), ("symbol",)),
+    "percentiles": Report(lambda data: monthly.percentile_report(data.prices), ("symbol", "last_day")),
 }
 
 

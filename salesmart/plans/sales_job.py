@@ -17,6 +17,7 @@ from salesmart.sinks.monthly import MONTH, replace_interval
 from salesmart.sources.tables import SCHEMAS
 from salesmart.warehouse.model import Warehouse
 
+SCHEMA = "sales_models"
 SOURCE_TABLES = ("sales_order_header", "sales_order_detail", "products", "code_lists")
 
 

@@ -21,7 +21,7 @@ FORECAST_CUTOFF = datetime.date(2014, 4, 1)
 
 
 def _database(spark: SparkSession) -> Database:
-    return Database.in_workspace(spark, "sales_models")
+    return Database.in_workspace(spark, sales_job.SCHEMA)
 
 
 def _summary(spark: SparkSession, data_dir: str, model: models.Summary) -> DataFrame:
