@@ -36,8 +36,9 @@ class PriceHistory:
         return self._spark.read.schema(_STORED_SCHEMA).parquet(self._bars.path)
 
     def undated(self) -> DataFrame:
-        """The rows that the seed and each merge set aside."""
-        return self._spark.read.schema(SCHEMAS["daily_prices"]).parquet(self._undated.path, recursiveFileLookup=True)
+        """The distinct rows that the seed and the merges have set aside."""
+        reader = self._spark.read.schema(SCHEMAS["daily_prices"])
+        return reader.parquet(self._undated.path, recursiveFileLookup=True).distinct()
 
     def seed(self, prices: DataFrame) -> None:
         """Start the history from existing bars, taking a repeated day's greatest values. Happens only once."""

@@ -1,9 +1,12 @@
 """Forecasting monthly units per subcategory from level, trend and season.
 
 The level is the mean of the last twelve months and the trend its change against the twelve
-before. A month's seasonal index is what that month sold in those two years, relative to the
-trend line. A small subcategory's own trend and season are mostly noise, so both are blended
-with those of the whole range, by how many order lines stand behind them.
+before. The season is a smooth yearly wave fitted to the months' deviations from that trend line,
+plus each calendar month's remainder as far as it repeated from one year to the next. A small
+subcategory's own trend and season are mostly noise, so both are blended with those of the whole
+range, by how many order lines stand behind them.
+
+After the first aggregation there is one row per subcategory and month, which bounds every window.
 """
 
 import datetime
@@ -17,75 +20,86 @@ from salesmart.warehouse.model import Warehouse
 # With this many lines in the last two years, a subcategory's own figures and the range's weigh the same.
 CREDIBLE_LINES = 10_000
 
+_OWN_MONTHS = "OVER (PARTITION BY category)"
+_SAME_MONTH_EACH_YEAR = "OVER (PARTITION BY category, pmod(month, 12))"
+_WHOLE_RANGE = "OVER (PARTITION BY month)"
+
 
 def demand_forecast(warehouse: Warehouse, cutoff: datetime.date, months: int = 3) -> DataFrame:
     """``forecast_units`` beside ``actual_units`` for the months from ``cutoff``, learnt only from earlier lines.
 
     With less than two years of history there is no trend, and with less than one no season.
     """
-    if cutoff.day != 1 or not 1 <= months <= 12:
-        raise ValueError("a forecast starts on the first of a month and reaches one to twelve months ahead")
-    history = _history_by_step(warehouse, cutoff, months)
-    trends = history.selectExpr(
-        "*",
-        "last_year / least(span, 12) AS level",
-        f"if(span < 24, 0, greatest(-1, least(1, {_blended('last_year - year_before', 'last_year', 0)}))) AS growth",
-    )
-    # The trend line passes through the level 6.5 months before the cutoff.
-    seasons = trends.selectExpr(
-        "*",
-        "a_year_ago + if(span < 24, 0, two_years_ago) AS sold",
-        f"{_trend('step - 12')} + if(span < 24, 0, {_trend('step - 24')}) AS expected",
-    )
-    season = f"if(span < 12, 1, {_blended('sold', 'expected', 1)})"
-    return seasons.selectExpr(
-        "category",
-        f"add_months(DATE '{cutoff}', step) AS month_start",
-        "actual_units",
-        f"greatest(0, {_trend('step')}) * greatest(0, {season}) AS forecast_units",
+    if cutoff.day != 1 or months < 1:
+        raise ValueError("a forecast starts on the first of a month and covers at least one")
+    return (
+        _with_season(_with_trend(_monthly_units(warehouse, cutoff, months)))
+        .where("month >= 0")
+        .selectExpr(
+            "category",
+            f"add_months(DATE '{cutoff}', month) AS month_start",
+            "units AS actual_units",
+            "greatest(0, trend) * greatest(0, 1 + season) AS forecast_units",
+        )
     )
 
 
-def _history_by_step(warehouse: Warehouse, cutoff: datetime.date, months: int) -> DataFrame:
-    """Per subcategory and month ahead (``step``), the unit totals that the forecast is made from."""
-    month = F.expr(f"int(months_between(trunc(date(modifieddate), 'month'), DATE '{cutoff}')) AS month")
+def _monthly_units(warehouse: Warehouse, cutoff: datetime.date, months: int) -> DataFrame:
+    """Units of each known subcategory in every ``month`` from two years before the cutoff, which is month 0."""
+    month = F.expr(f"(year(modifieddate) - {cutoff.year}) * 12 + month(modifieddate) - {cutoff.month} AS month")
     products = (
         warehouse.order_lines()
         .groupBy("productid", month)
         .agg(F.sum("orderqty").alias("units"), F.count("*").alias("lines"))
     )
-    categories = (
+    return (
         with_category(products, warehouse)
         .groupBy("category", "month")
         .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"))
-    )
-    periods = {
-        "actual_units": "month = step",
-        "a_year_ago": "month = step - 12",
-        "two_years_ago": "month = step - 24",
-        "last_year": "month BETWEEN -12 AND -1",
-        "year_before": "month BETWEEN -24 AND -13",
-    }
-    return (
-        categories.withColumn("step", F.expr(f"explode(sequence(0, {months - 1}))"))
-        .groupBy("category", "step")
+        .groupBy("category")
         .agg(
-            *(F.expr(f"sum(if({period}, units, 0)) AS {name}") for name, period in periods.items()),
+            F.expr("map_from_entries(collect_list(struct(month, units))) AS sold"),
+            F.expr("sum(if(month BETWEEN -12 AND -1, units, 0)) AS last_year"),
+            F.expr("sum(if(month BETWEEN -24 AND -13, units, 0)) AS year_before"),
             F.expr("sum(if(month BETWEEN -24 AND -1, lines, 0)) AS lines"),
             F.min("month").alias("first_month"),
         )
         .where("first_month < 0")
-        .withColumn("span", F.expr("-min(first_month) OVER (PARTITION BY step)"))
+        .selectExpr("*", f"explode(sequence(-24, {months - 1})) AS month")
+        .selectExpr("* EXCEPT (sold)", "coalesce(sold[month], 0) AS units")
+        .selectExpr("*", f"least(24, -min(first_month) {_WHOLE_RANGE}) AS span")
     )
 
 
-def _trend(month: str) -> str:
-    return f"level * (1 + growth * ({month} + 6.5) / 12)"
+def _with_trend(history: DataFrame) -> DataFrame:
+    growth = f"if(span < 24, 0, greatest(-1, least(1, {_blended('last_year - year_before', 'last_year')})))"
+    # The last year's mean lies 6.5 months before the cutoff.
+    return history.selectExpr("*", f"last_year / least(span, 12) * (1 + {growth} * (month + 6.5) / 12) AS trend")
+
+
+def _with_season(trends: DataFrame) -> DataFrame:
+    deviation = f"CASE WHEN month BETWEEN -12 * (span div 12) AND -1 THEN {_blended('units - trend', 'trend')} END"
+    wave = " + ".join(
+        f"2 * {phase}(month * pi() / 6) * avg(deviation * {phase}(month * pi() / 6)) {_OWN_MONTHS}"
+        for phase in ("cos", "sin")
+    )
+    chance = f"sum(if(month < 0, noise, 0)) {_OWN_MONTHS}"
+    observed = f"sum(if(month < 0, remainder * remainder, 0)) {_OWN_MONTHS}"
+    return (
+        trends.selectExpr("*", f"{deviation} AS deviation")
+        .selectExpr("*", f"{wave} AS wave")
+        .selectExpr(
+            "*",
+            f"avg(deviation) {_SAME_MONTH_EACH_YEAR} - wave AS remainder",
+            f"var_samp(deviation) {_SAME_MONTH_EACH_YEAR} / 2 AS noise",
+        )
+        .selectExpr("*", f"coalesce(wave + remainder * greatest(0, 1 - try_divide({chance}, {observed})), 0) AS season")
+    )
 
 
-def _blended(part: str, whole: str, neutral: int) -> str:
-    """The subcategory's ratio of two totals, pulled towards the same ratio over the whole range."""
-    pooled = f"try_divide(sum({part}) OVER (PARTITION BY step), sum({whole}) OVER (PARTITION BY step))"
-    own = f"if({whole} > 0, try_divide({part}, {whole}), NULL)"
-    weight = f"lines / (lines + {CREDIBLE_LINES})"
-    return f"{weight} * coalesce({own}, {pooled}, {neutral}) + (1 - {weight}) * coalesce({pooled}, {neutral})"
+def _blended(part: str, whole: str) -> str:
+    """The subcategory's ratio of two figures, pulled towards the same ratio over the whole range."""
+    range_part, range_whole = (f"sum({figure}) {_WHOLE_RANGE}" for figure in (part, whole))
+    pooled = f"if({range_whole} > 0, try_divide({range_part}, {range_whole}), 0)"
+    own = f"if({whole} > 0, try_divide({part}, {whole}), {pooled})"
+    return f"(lines * {own} + {CREDIBLE_LINES} * {pooled}) / (lines + {CREDIBLE_LINES})"
