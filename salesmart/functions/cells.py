@@ -18,9 +18,13 @@ class CellType:
     shape: str | None = None
     convert: Callable[[str], str] | None = None
 
+    def convert_sql(self, text: str) -> str:
+        """The typed value of a text expression that has the shape, or null if it is out of range."""
+        return self.convert(text) if self.convert else f"try_cast({text} AS {self.spark_type})"
+
     def read_sql(self, text: str) -> str:
-        """The typed value of a text expression, or null if it does not fit."""
-        value = self.convert(text) if self.convert else f"try_cast({text} AS {self.spark_type})"
+        """The typed value of any text expression, or null if it does not fit."""
+        value = self.convert_sql(text)
         return rf"CASE WHEN {text} RLIKE r'\A(?:{self.shape})\z' THEN {value} END" if self.shape else value
 
 

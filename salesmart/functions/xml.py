@@ -10,12 +10,12 @@ from collections.abc import Iterable
 
 # Parsing inside an envelope exposes the root's name and anything that stands beside the root.
 _ENVELOPE = "salesmart.envelope"
-_DECLARATION = r"\A\x{FEFF}?(<\?xml\s[^>]*\?>)?"
-_DOCTYPE = r"(?s)\A(?>\s+|<!--.*?-->|<\?.*?\?>)*+<!DOCTYPE\s[^>\[]*(\[.*?\]\s*)?>"
+_DOCTYPE = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+<!DOCTYPE\s[^>\[]*(\[.*?\]\s*)?>"
+_PROLOG = rf"(?s)\A(?!<\w)\x{{FEFF}}?(<\?xml\s[^>]*\?>)?({_DOCTYPE})?"
 
 # from_xml drops text made of white space only, so such text travels with this Unicode noncharacter.
 _KEEP = "\ufdd0"
-_BLANK_TEXT = r"(>|<!\[CDATA\[)(?=(?:\s|&#0*(?:9|10|13|32);|&#x0*(?:[9aAdD]|20);)++(?:<|\]\]>))"
+_BLANK_TEXT = r"[>\[](?=[\s&])(?<=>|<!\[CDATA\[)(?=(?:\s|&#0*(?:9|10|13|32);|&#x0*(?:[9aAdD]|20);)++(?:<|\]\]>))"
 
 _OPTIONS = (
     "map('ignoreNamespace', 'true', 'ignoreSurroundingSpaces', 'false', "
@@ -25,8 +25,8 @@ _OPTIONS = (
 
 def parse_sql(document: str, root: str, paths: Iterable[str]) -> str:
     """Parse a document, keeping only what the ``Child/Grandchild`` or ``Child/@Attribute`` paths need."""
-    body = f"regexp_replace(regexp_replace({document}, r'{_DECLARATION}', ''), r'{_DOCTYPE}', '')"
-    marked = f"regexp_replace({body}, r'{_BLANK_TEXT}', '$1{_KEEP}')"
+    body = f"regexp_replace({document}, r'{_PROLOG}', '')"
+    marked = f"regexp_replace({body}, r'{_BLANK_TEXT}', '$0{_KEEP}')"
     schema = f"`{root}` {_elements_type(paths)}, _VALUE array<string>, other_roots array<string>, unreadable string"
     return f"from_xml('<{_ENVELOPE}>' || {marked} || '</{_ENVELOPE}>', '{schema}', {_OPTIONS})"
 
@@ -69,3 +69,13 @@ def texts_sql(elements: str, path: str) -> str:
         elements = children_sql(elements, name)
     pieces = f"transform(({elements})._VALUE, pieces -> replace(get(pieces, 0), '{_KEEP}'))"
     return f"filter({pieces}, piece -> piece != '')"
+
+
+def first_text_sql(elements: str, path: str) -> str:
+    """The first of ``texts_sql``. It nearly always lies in the path's first element, which is tried on its own."""
+    leading = f"get({elements}, 0)"
+    for name in filter(None, path.replace("[1]", "").split("/")):
+        leading = f"{leading}.`_{name[1:]}`" if name.startswith("@") else f"get({leading}.`{name}`, 0)"
+    if "@" not in path:
+        leading = f"nullif(replace(get({leading}._VALUE, 0), '{_KEEP}'), '')"
+    return f"coalesce({leading}, get({texts_sql(elements, path)}, 0))"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.market.formats import PRICE_CELLS, PRICE_HEADER, read_price_files
 from salesmart.market.symbols import tradable
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.sinks.files import write_named_files
 from salesmart.sinks.folders import Folder
 
@@ -18,7 +18,7 @@ def write_price_files(prices: DataFrame, directory: DataFrame, root: str) -> str
     """
     wanted = tradable(directory).select(F.col("feed_symbol").alias("symbol")).distinct()
     cells = ", ".join(f"string({column})" for column in PRICE_CELLS)
-    lines = join_summary(prices, wanted, ["symbol"], "left_semi").selectExpr(
+    lines = lookup_join(prices, wanted, ["symbol"], "left_semi").selectExpr(
         "symbol || '.csv' AS file_name",
         "trade_date IS NULL AS undated",
         "trade_date",

@@ -56,7 +56,9 @@ def _text_schema(columns: Iterable[str]) -> str:
 
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<symbol>.csv`` files. An empty, missing or unreadable cell is null and spares the rest of its row."""
-    cells = spark.read.csv(folder, _text_schema(PRICE_CELLS), header=True, quote="")
+    # The parser would otherwise allocate megabytes for each of very many small files.
+    reader = spark.read.option("inputBufferSize", 2**15)
+    cells = reader.csv(folder, _text_schema(PRICE_CELLS), header=True, quote="")
     return _typed_prices(cells.withColumn("file_name", source_file_name()))
 
 

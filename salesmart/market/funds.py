@@ -4,12 +4,14 @@ The funds' calendar is every date on which any fund has a bar. Where a fund has
 own on such a date, it takes the mean of its other prices.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.market.series import trading_days
 from salesmart.operators.correlation import SeriesSet
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.sinks.workspace import checkpoint
 
 NEAR_IDENTICAL = 0.98
@@ -20,19 +22,22 @@ def fund_symbols(symbols: DataFrame) -> DataFrame:
     return symbols.where("etf = 'Y' AND symbol IS NOT NULL").select("symbol").distinct()
 
 
-def _fund_days(prices: DataFrame, symbols: DataFrame) -> DataFrame:
-    return trading_days(prices).join(fund_symbols(symbols), "symbol", "left_semi").drop("volume")
+def _fund_bars(prices: DataFrame, symbols: DataFrame) -> DataFrame:
+    return lookup_join(prices, fund_symbols(symbols), ["symbol"], "left_semi")
 
 
 def _fund_series(prices: DataFrame, symbols: DataFrame) -> SeriesSet:
-    return SeriesSet(_fund_days(prices, symbols).toDF("key", "day", "value"))
+    days = trading_days(_fund_bars(prices, symbols))
+    return SeriesSet(days.selectExpr("symbol AS key", "trade_date AS day", "adj_close AS value"))
 
 
 def price_matrix(prices: DataFrame, symbols: DataFrame) -> DataFrame:
     """One row per calendar date and fund; ``was_filled`` marks the prices that are the fund's mean."""
-    days = _fund_days(prices, symbols)
+    bars = _fund_bars(prices, symbols)
+    # A fund's list holds one entry per date, so it is never longer than the calendar.
     histories = (
-        days.where("adj_close IS NOT NULL")
+        trading_days(bars)
+        .where("adj_close IS NOT NULL")
         .groupBy("symbol")
         .agg(
             F.expr("collect_list(struct(trade_date, adj_close, false AS was_filled)) AS own"),
@@ -45,12 +50,21 @@ def price_matrix(prices: DataFrame, symbols: DataFrame) -> DataFrame:
         fund_symbols(symbols)
         .join(histories, "symbol", "left")
         .withColumn("own", F.expr("coalesce(own, array())"))
-        .withColumn("calendar", days.select(F.collect_set("trade_date")).scalar())
+        .withColumn("calendar", bars.select("trade_date").distinct().select(F.collect_list("trade_date")).scalar())
         .selectExpr("symbol", f"inline(concat(own, {gaps}))")
         .select("trade_date", "symbol", "adj_close", "was_filled")
     )
 
 
+def price_crosstab(prices: DataFrame, symbols: DataFrame, chosen: Sequence[str]) -> DataFrame:
+    """``price_matrix`` in date order, with a column for each of a few chosen funds."""
+    shown = price_matrix(prices, symbols).where(F.col("symbol").isin(*chosen))
+    # Pivoting on a fund's place in the list keeps symbols with a dot from being read as nested columns.
+    placed = shown.withColumn("place", F.array_position(F.lit(list(chosen)), F.col("symbol")))
+    wide = placed.groupBy("trade_date").pivot("place", list(range(1, len(chosen) + 1))).agg(F.max("adj_close"))
+    return wide.orderBy("trade_date").toDF("trade_date", *chosen)
+
+
 def best_correlations(prices: DataFrame, symbols: DataFrame) -> DataFrame:
     """For every fund, the other fund whose prices correlate best with its own."""
     return _fund_series(prices, symbols).best_partners().withColumnRenamed("key", "symbol")
@@ -70,4 +84,4 @@ def correlation_groups(prices: DataFrame, symbols: DataFrame, threshold: float =
     """Each fund's group of funds chained by near-identical prices, named after its smallest symbol."""
     members = checkpoint(_fund_series(prices, symbols).groups(threshold).toDF("symbol", "group_symbol"))
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return join_summary(members, sizes, ["group_symbol"])
+    return lookup_join(members, sizes, ["group_symbol"])

@@ -10,7 +10,7 @@ from salesmart.market.formats import PRICE_CELLS
 from salesmart.operators.latest import keep_greatest
 from salesmart.sinks.folders import Folder
 from salesmart.sinks.monthly import MONTH, write_months
-from salesmart.sinks.workspace import store
+from salesmart.sinks.workspace import checkpoint, store
 from salesmart.sources.tables import SCHEMAS
 
 KEY = ("symbol", "trade_date")
@@ -57,7 +57,8 @@ class PriceHistory:
         """
         self._finish_interrupted_merge()
         attempt = self._merges.next_version()
-        dated = delivery.where("trade_date IS NOT NULL").select(*KEY, "line_no", *VALUES)
+        delivery = checkpoint(delivery.select(*KEY, "line_no", *VALUES))
+        dated = delivery.where("trade_date IS NOT NULL")
         months: list[datetime.date] = dated.agg(F.collect_set(month_start("trade_date"))).first()[0]
         merged = _upsert(self.read().where(F.col(MONTH).isin(months)), keep_greatest(dated, KEY, ["line_no"]))
         self._set_aside(delivery, attempt)

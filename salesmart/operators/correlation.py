@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import correlation_kernels as kernels
 from salesmart.operators.graphs import connected_components
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.running import number_rows
 from salesmart.sinks.workspace import checkpoint
 
@@ -99,7 +99,7 @@ class SeriesSet:
         """``(key, original)`` for series whose shape is that of one with a smaller key."""
         digests = self._shapes.selectExpr("key", "sha2(string(transform(vector, x -> bigint(x * 1e13))), 256) AS digest")
         originals = digests.groupBy("digest").agg(F.min("key").alias("original"), F.count("*").alias("copies"))
-        shared = join_summary(digests, originals.where("copies > 1"), ["digest"], "inner")
+        shared = lookup_join(digests, originals.where("copies > 1"), ["digest"], "inner")
         return shared.where("key != original").select("key", "original")
 
     def _one_tile(self) -> DataFrame:
@@ -119,8 +119,8 @@ class SeriesSet:
         # Spark's size estimates miss what nested lists hold, so tiles must never be broadcast.
         left = self._pack(seekers).toDF("seeker", "seekers").hint("merge")
         right = self._pack(targets).toDF("target", "targets").hint("merge")
-        with_seekers = join_summary(tile_pairs, left, ["seeker"], "inner")
-        return join_summary(with_seekers, right, ["target"], "inner").select("seekers", "targets")
+        with_seekers = lookup_join(tile_pairs, left, ["seeker"], "inner")
+        return lookup_join(with_seekers, right, ["target"], "inner").select("seekers", "targets")
 
     def _neighbouring_tiles(self, places: Callable[[], DataFrame], threshold: float, mirrored: bool) -> DataFrame:
         if self._fits_one_tile:

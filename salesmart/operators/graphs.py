@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.sinks.workspace import stash
 
 # A table of longer strides is built only while it stays within this multiple of the links.
@@ -28,11 +28,11 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     of_parent = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return join_summary(links, of_parent, ["parent"]).selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
+    return lookup_join(links, of_parent, ["parent"]).selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    joined = join_summary(links, _lowest_parents(links), ["node"])
+    joined = lookup_join(links, _lowest_parents(links), ["node"])
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 

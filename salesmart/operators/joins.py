@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a summary that was grouped by ``keys``; null keys match, as they do in grouping.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a table with few rows per key, such as a summary; null keys match, as they do in grouping.
 
-    Adaptive execution broadcasts the summary if it turns out small, and otherwise spreads a hot
-    key's rows over many tasks. It does the latter only if both sides have a shuffle of their own,
-    which a plain join on the grouping columns would save. Joining on one struct keeps it.
+    Adaptive execution broadcasts the lookup if it turns out small, and otherwise spreads a hot
+    key's rows over many tasks. It does the latter only for a join that shares no shuffle with the
+    step before or after it, as a plain join on grouping columns would. Null-safe keys never do.
     """
-    key = F.struct(*keys)
-    joined = rows.withColumn("_key", key).join(summary.withColumn("_key", key).drop(*keys), "_key", how)
-    return joined.drop("_key")
+    own_names = {key: f"_lookup_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"{key} <=> {name}" for key, name in own_names.items()))
+    return rows.join(lookup.withColumnsRenamed(own_names), matches, how).drop(*own_names.values())

@@ -1,12 +1,13 @@
 """Keys and references, reported instead of enforced. Values are counted before anything is shuffled."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_summary
+from salesmart.functions.fingerprints import fingerprint
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.quality import labelled, union_all
 from salesmart.sources.tables import literal_rows
 
@@ -31,7 +32,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``repeated_keys`` with ``distinct_rows``: 1 for plain repeats, more for conflicting versions."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    versions = rows.groupBy(*key, *fingerprint(rows.columns)).agg(F.count("*").alias("_copies"))
     counts = versions.groupBy(*key).agg(F.sum("_copies").alias("key_rows"), F.count("*").alias("distinct_rows"))
     return counts.where("key_rows > 1")
 
@@ -39,31 +40,40 @@ def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def with_key_rows(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add to each row how many share its key, given the table's ``repeated_keys``."""
     key = [column for column in repeated.columns if column != "key_rows"]
-    return join_summary(rows, repeated, key).fillna({"key_rows": 1})
+    return lookup_join(rows, repeated, key).fillna({"key_rows": 1})
 
 
 def missing_ids(
-    tables: Mapping[str, DataFrame], references: Mapping[str, Mapping[str, str]], parents: Mapping[str, DataFrame]
+    table_named: Callable[[str], DataFrame], parents: Mapping[str, DataFrame], references: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """Each ``missing_id`` by ``table_name`` and ``column_name``, with its ``orphan_rows``. Nulls pass.
 
-    ``references`` maps table to column to the name of a one-column frame of ids in ``parents``.
-    A table is scanned once for all its references.
+    ``parents`` are one-column frames of ids by name, and ``references`` lists under the same names
+    each ``table.column`` that refers to them. All ids meet in one aggregation over numbers, so
+    there is a single shuffle and no join that a much-used id could skew.
     """
-
-    def held_by(table: str) -> DataFrame:
-        cells = ", ".join(f"'{column}', '{parent}', {column}" for column, parent in references[table].items())
-        held = tables[table].selectExpr(f"stack({len(references[table])}, {cells}) AS (column_name, parent, missing_id)")
-        return labelled(held.where("missing_id IS NOT NULL"), table_name=table)
-
-    known = union_all(labelled(ids.toDF("missing_id"), parent=name) for name, ids in parents.items()).distinct()
-    return (
-        union_all(map(held_by, references))
-        .groupBy("table_name", "column_name", "parent", "missing_id")
-        .agg(F.count("*").alias("orphan_rows"))
-        .join(known, ["parent", "missing_id"], "left_anti")
-        .select("table_name", "column_name", "missing_id", "orphan_rows")
+    declared = [
+        (parent_no, slot, *reference.split("."))
+        for parent_no, parent in enumerate(parents)
+        for slot, reference in enumerate(references[parent])
+    ]
+    known = [ids.selectExpr(f"{n} AS parent_no", f"{ids.columns[0]} AS id") for n, ids in enumerate(parents.values())]
+    held = [
+        table_named(table).selectExpr(f"{parent_no} AS parent_no", f"{column} AS id", f"{slot} AS slot")
+        for parent_no, slot, table, column in declared
+    ]
+    holders = ", ".join(f"count_if(slot = {slot})" for slot in range(max(map(len, references.values()))))
+    orphans = (
+        union_all([*held, *known])
+        .where("id IS NOT NULL")
+        .groupBy("parent_no", "id")
+        .agg(F.expr("bool_or(slot IS NULL) AS is_known"), F.expr(f"array({holders}) AS holders"))
+        .where("NOT is_known")
+        .selectExpr("parent_no", "id AS missing_id", "posexplode(holders) AS (slot, orphan_rows)")
+        .where("orphan_rows > 0")
     )
+    names = literal_rows(orphans.sparkSession, declared, "parent_no int, slot int, table_name string, column_name string")
+    return orphans.join(names, ["parent_no", "slot"]).select("table_name", "column_name", "missing_id", "orphan_rows")
 
 
 def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.running import running_sum
 from salesmart.sinks.workspace import checkpoint
 
@@ -26,8 +26,7 @@ def exact_quantile(
     so it gets only groups of up to ``max_group_rows``; larger ones are ranked across many tasks.
     """
     rows = rows.where(F.col(value).isNotNull())
-    size = F.count("*").alias("_rows")
-    large = checkpoint(rows.groupBy(*keys).agg(size, *alongside).where(F.col("_rows") > max_group_rows))
+    large = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_group_rows))
 
     def in_memory(members: DataFrame) -> DataFrame:
         return members.groupBy(*keys).agg(F.percentile(value, fraction).alias("quantile"), *alongside)
@@ -35,9 +34,10 @@ def exact_quantile(
     if large.isEmpty():
         return in_memory(rows)
     positions = large.select(*keys, ((F.col("_rows") - 1) * fraction).alias("_position"))
-    ranked = _value_at_position(join_summary(rows, positions, keys, "inner"), keys, value)
-    small = in_memory(join_summary(rows, positions, keys, "left_anti"))
-    return small.unionByName(join_summary(ranked, large.drop("_rows"), keys))
+    members = lookup_join(rows, positions, keys, "inner")
+    figures = members.groupBy(*keys).agg(F.count("*").alias("_rows"), *alongside).drop("_rows")
+    ranked = lookup_join(_value_at_position(members, keys, value), figures, keys)
+    return in_memory(lookup_join(rows, positions, keys, "left_anti")).unionByName(ranked)
 
 
 def _value_at_position(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

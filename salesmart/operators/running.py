@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.sinks.workspace import checkpoint
 
 
@@ -49,7 +49,7 @@ def _accumulate(
     own_range = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Only the first key of a range can have begun earlier, so at most one row per range is broadcast.
     return (
-        join_summary(ranged, F.broadcast(carried), [*keys, "_range"])
+        lookup_join(ranged, F.broadcast(carried), [*keys, "_range"])
         .withColumn(name, combine(aggregate(value).over(own_range), F.col("_carried")))
         .drop("_range", "_carried")
     )

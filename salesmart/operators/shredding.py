@@ -35,12 +35,15 @@ class Item:
     cell: CellType | None = None
     cut: int | None = None
 
+    def read_sql(self, text: str) -> str:
+        """The value that one of the item's texts stands for."""
+        if self.cell:
+            return self.cell.read_sql(text)
+        return f"left({text}, {self.cut})" if self.cut else text
+
     def values_sql(self) -> str:
         """All the item's values below the current element, in document order."""
-        texts = xml.texts_sql("_element", self.path)
-        if self.cell:
-            return f"transform({texts}, text -> {self.cell.read_sql('text')})"
-        return f"transform({texts}, text -> left(text, {self.cut}))" if self.cut else texts
+        return f"transform({xml.texts_sql('_element', self.path)}, text -> {self.read_sql('text')})"
 
 
 Items = Mapping[str, Item]
@@ -73,7 +76,9 @@ def each_child(rows: DataFrame, name: str, number: str) -> DataFrame:
 
 def with_items(rows: DataFrame, items: Items) -> DataFrame:
     """Add each item's first value as a column."""
-    return rows.selectExpr("*", *(f"get({item.values_sql()}, 0) AS {name}" for name, item in items.items()))
+    texts = [f"{xml.first_text_sql('_element', item.path)} AS {name}" for name, item in items.items()]
+    values = [f"{item.read_sql(name)} AS {name}" for name, item in items.items()]
+    return rows.selectExpr("*", *texts).selectExpr(*rows.columns, *values)
 
 
 def shred(rows: DataFrame, column: str, root: str, items: Items) -> DataFrame:

@@ -20,7 +20,9 @@ from salesmart.sinks.workspace import store
 
 def load_prices(spark: SparkSession, raw: str, processed: str) -> DataFrame:
     """Replace the stored prices by the delivered price files, and return the stored rows."""
-    return store(formats.read_price_files(spark, f"{raw}/{formats.PRICE_FOLDER}"), f"{processed}/prices")
+    prices = formats.read_price_files(spark, f"{raw}/{formats.PRICE_FOLDER}")
+    # Rebalancing turns the many small files into a few large ones, which every report then reads.
+    return store(prices.hint("rebalance"), f"{processed}/prices")
 
 
 def load_symbols(spark: SparkSession, raw: str, processed: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import fiscal_year
 from salesmart.functions.money import or_zero, total
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.shredding import Item, shred
 from salesmart.sales.orders import current_headers
 from salesmart.warehouse.model import Warehouse
@@ -25,7 +25,7 @@ def revenue_by_profile(warehouse: Warehouse) -> DataFrame:
         .agg(F.count("*").alias("orders"), total("subtotal").alias("spent"))
     )
     return (
-        join_summary(shred(customers, "demographics", "IndividualSurvey", PROFILE), spending, ["customerid"])
+        lookup_join(shred(customers, "demographics", "IndividualSurvey", PROFILE), spending, ["customerid"])
         .groupBy(*PROFILE)
         .agg(
             F.count("*").alias("customer_count"),

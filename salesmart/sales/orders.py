@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.fingerprints import fingerprint
 from salesmart.functions.money import AMOUNT, account_number, amount_due, discounted_total, order_number
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.latest import keep_greatest
 
 
@@ -21,12 +22,13 @@ def with_refreshed_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
     ``old_subtotal``, the ``line_count`` and the derived order and account numbers.
     """
     totals = (
-        lines.distinct()
+        lines.select("salesorderid", "orderqty", "unitprice", "unitpricediscount", *fingerprint(lines.columns))
+        .distinct()
         .groupBy("salesorderid")
         .agg(F.count("*").alias("line_count"), discounted_total().alias("lines_total"))
     )
     return (
-        join_summary(headers, totals, ["salesorderid"])
+        lookup_join(headers, totals, ["salesorderid"])
         .withColumns(
             {
                 "old_subtotal": F.col("subtotal"),

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.quality import union_all
 from salesmart.operators.shredding import shred
 from salesmart.session import concurrently
@@ -39,7 +39,7 @@ def labelled_answers(warehouse: Warehouse, large_order: float = LARGE_ORDER) ->
     items = {name: INDIVIDUAL_SURVEY[name] for name in (*CHOICES, *COUNTS)}
     largest = (F.max("subtotal") >= large_order).alias("large_buyer")
     buyers = warehouse.order_headers().groupBy("customerid").agg(largest)
-    return join_summary(shred(surveys, "demographics", "IndividualSurvey", items), buyers, ["customerid"], "inner")
+    return lookup_join(shred(surveys, "demographics", "IndividualSurvey", items), buyers, ["customerid"], "inner")
 
 
 def score_buyers(answers: DataFrame, folds: int = FOLDS) -> BuyerScores:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import fiscal_year, month_start
 from salesmart.functions.money import line_amount, total
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.warehouse.model import Warehouse
 
 UNKNOWN_CATEGORY = "Unknown Category"
@@ -77,11 +77,16 @@ def monthly_margins(lines: DataFrame, products: DataFrame) -> DataFrame:
     days = lines.groupBy("productid", F.to_date("modifieddate").alias("day")).agg(
         *line_totals(), F.count("*").alias("lines")
     )
-    covering = """filter(costhistory, period -> period.standardcost IS NOT NULL
-                         AND day BETWEEN date(period.startdate) AND coalesce(date(period.enddate), day))"""
-    in_force = f"array_max(transform({covering}, period -> struct(period.startdate, period.standardcost AS cost))).cost"
+    # Each product's periods are put in order of precedence once, so that a day only takes the first that covers it.
+    periods = """
+        sort_array(transform(
+            filter(costhistory, period -> period.startdate IS NOT NULL AND period.standardcost IS NOT NULL),
+            period -> struct(period.startdate, period.standardcost AS cost,
+                             date(period.startdate) AS first_day, date(period.enddate) AS last_day)
+        ), false) AS periods"""
+    in_force = "get(filter(periods, period -> period.first_day <= day AND day <= nvl(period.last_day, day)), 0).cost"
     return (
-        join_summary(days, products.select("productid", "standardcost", "costhistory"), ["productid"], "inner")
+        lookup_join(days, products.selectExpr("productid", "standardcost", periods), ["productid"], "inner")
         .withColumn("period_cost", F.expr(in_force))
         .groupBy("productid", month_start("day").alias("month_start"))
         .agg(
@@ -89,7 +94,8 @@ def monthly_margins(lines: DataFrame, products: DataFrame) -> DataFrame:
             total(F.expr("units_ordered * coalesce(period_cost, standardcost)")).alias("total_cost"),
             F.expr("sum(if(period_cost IS NULL, lines, 0)) AS fallback_lines"),
         )
-        .selectExpr("productid", "month_start", "revenue", "total_cost", "revenue - total_cost AS margin", "fallback_lines")
+        .withColumn("margin", F.col("revenue") - F.col("total_cost"))
+        .select("productid", "month_start", "revenue", "total_cost", "margin", "fallback_lines")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import fiscal_year
 from salesmart.functions.money import or_zero, total
+from salesmart.operators.joins import lookup_join
 from salesmart.sales.orders import current_headers
 from salesmart.warehouse.model import Warehouse
 
@@ -56,12 +57,14 @@ def quota_attainment(employees: DataFrame, headers: DataFrame) -> DataFrame:
         .agg(F.max("salesquota").alias("salesquota"))
     )
     # Looking an order's period up in the person's own list of dates spares a range join.
+    calendars = sellers.selectExpr("salespersonid", "quotahistory.quotadate AS quotadates")
     period = F.expr("array_max(filter(quotadates, quotadate -> quotadate <= orderdate)) AS quotadate")
     sales = (
         current_headers(headers, "subtotal", "orderdate", "salespersonid")
+        .where("salespersonid IS NOT NULL")
         .groupBy("salespersonid", "orderdate")
         .agg(F.count("*").alias("orders"), total("subtotal").alias("subtotal"))
-        .join(sellers.selectExpr("salespersonid", "quotahistory.quotadate AS quotadates"), "salespersonid")
+        .transform(lookup_join, calendars, ["salespersonid"], "inner")
         .select("salespersonid", period, "orders", "subtotal")
         .groupBy("salespersonid", "quotadate")
         .agg(F.sum("orders").alias("order_count"), total("subtotal").alias("salestotal"))

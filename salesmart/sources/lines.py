@@ -64,9 +64,9 @@ def read_lines(spark: SparkSession, root: str, encodings: Mapping[str, str]) ->
     )
     split = ["folder", "file_name", "split"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("folder", "file_name").orderBy("split"))
-    shifts = (
+    shifts = stash(
         landed.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select(*split, (lines_so_far - F.col("last_serial")).alias("shift"))
     )
-    return landed.join(shifts, split, "left").selectExpr("folder", "file_name", "serial + shift AS line_no", "line_text")
+    return landed.join(shifts, split).selectExpr("folder", "file_name", "serial + shift AS line_no", "line_text")

@@ -1,6 +1,6 @@
 """Results that are kept current as rows arrive.
 
 Every job keeps its progress beside its result, so a restart goes on where it stopped. Late rows
-count however late they are, which rules out watermarks: where a job has state, it lives in
-RocksDB and grows with the number of distinct keys.
+count however late they are, which rules out watermarks. What a job must remember for good is
+therefore kept in Parquet on shared storage, and the state store holds only aggregates.
 """

@@ -1,0 +1,112 @@
+"""What a stream has stored so far: Parquet folders named after their micro-batches.
+
+A batch that is run again overwrites its own folder, which is what makes storing it exactly-once.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from salesmart.functions.dates import month_start
+from salesmart.operators.joins import lookup_join
+from salesmart.sinks.folders import Folder
+from salesmart.sinks.monthly import MONTH
+from salesmart.sinks.workspace import store
+
+Step = Callable[[DataFrame], DataFrame]
+
+COMPACT_AFTER = 16
+
+
+class BatchTable:
+    """Rows stored batch by batch under ``<folder>/<batches covered>/<first batch>``.
+
+    Every ``compact_after`` folders that cover equally many batches are passed through ``merge``
+    into one. A reader thus opens, and a row is rewritten, a number of times logarithmic in the
+    number of batches. Expiring merged folders is left to the storage's retention policy.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, merge: Step, compact_after: int = COMPACT_AFTER):
+        self._folder = folder
+        self._schema = schema
+        self._merge = merge
+        self._compact_after = compact_after
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and return them as stored."""
+        stored = store(rows, self._part(batch_id, 1).path)
+        end, span = batch_id + 1, self._compact_after
+        while end % span == 0:
+            step = span // self._compact_after
+            pieces = [self._part(first, step) for first in range(end - span, end, step)]
+            store(self._merge(self._read(pieces)), self._part(end - span, span).path)
+            span *= self._compact_after
+        return stored
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches, merged only as far as they have been compacted."""
+        return self._read(self._parts_before(batch_id))
+
+    def batches(self) -> int:
+        """How many batches have been stored."""
+        last = (self._folder / "1").current_version()
+        return int(last.name) + 1 if last else 0
+
+    def _part(self, first: int, span: int) -> Folder:
+        return (self._folder / str(span)).version(first)
+
+    def _parts_before(self, end: int) -> list[Folder]:
+        parts, first, span = [], 0, 1
+        while span < end:
+            span *= self._compact_after
+        while first < end:
+            if span == 1 or (first + span <= end and self._part(first, span).is_complete()):
+                parts.append(self._part(first, span))
+                first += span
+            else:
+                span //= self._compact_after
+        return parts
+
+    def _read(self, parts: list[Folder]) -> DataFrame:
+        return self._folder.spark.read.schema(self._schema).parquet(*(part.path for part in parts))
+
+
+class Ledger:
+    """The distinct rows that a stream has brought, however long ago.
+
+    A state store would keep them all on the executors for good and send every copy of a row to
+    one task. Here copies are merged before the shuffle, a lost executor loses nothing, and a batch
+    reads only the months that it touches, going by the timestamp column ``moment``.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, moment: str):
+        self._moment = moment
+        self._table = BatchTable(folder, StructType([*schema, StructField(MONTH, DateType())]), _in_month_order)
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return, once each, the rows that no earlier batch has brought."""
+        seen = self.before(batch_id, rows.select(self._moment))
+        unseen = lookup_join(rows.distinct(), seen, rows.columns, "left_anti")
+        dated = unseen.withColumn(MONTH, month_start(self._moment))
+        return self._table.write(_in_month_order(dated), batch_id).drop(MONTH)
+
+    def before(self, batch_id: int, moments: DataFrame) -> DataFrame:
+        """The rows of earlier batches in the months in which any of a column of moments lies, null included."""
+        in_those_months = _in_months_of(moments) if batch_id else F.lit(False)
+        return self._table.before(batch_id).where(in_those_months).drop(MONTH)
+
+    def rows(self) -> DataFrame:
+        """The rows of all stored batches."""
+        return self._table.before(self._table.batches()).drop(MONTH)
+
+
+def _in_month_order(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(MONTH)
+
+
+def _in_months_of(moments: DataFrame) -> Column:
+    """A list of constants, which lets the Parquet reader skip the other months."""
+    months = {row[0] for row in moments.select(month_start(moments.columns[0])).distinct().collect()}
+    return F.col(MONTH).isin(*(months - {None})) | (F.col(MONTH).isNull() & F.lit(None in months))

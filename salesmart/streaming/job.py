@@ -1,17 +1,14 @@
-"""What the streaming jobs share: starting, catching up, and storing each batch exactly once."""
+"""What the streaming jobs share: starting, catching up, and merging each batch into a result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.session import default_settings
 from salesmart.sinks.folders import Folder
-
-BATCH_ID = "batch_id"
-COMPACT_AFTER = 32
+from salesmart.sinks.workspace import scratch_folder
+from salesmart.streaming.batches import BatchTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -20,16 +17,14 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 class StreamJob(ABC):
-    """A stream and the folder that holds its result and its progress."""
+    """A stream and the folder that holds its result and its progress, by default a new scratch folder."""
 
-    def __init__(self, stream: DataFrame, folder: str):
+    def __init__(self, stream: DataFrame, folder: str | None = None):
         self._stream = stream
         self._spark = stream.sparkSession
-        self._folder = Folder(self._spark, folder)
+        self._folder = Folder(self._spark, folder or scratch_folder(self._spark, "stream"))
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -48,66 +43,34 @@ class StreamJob(ABC):
         with default_settings(self._spark, _STATE_SETTINGS | partitions):
             return writer.start()
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived and return the stored result."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """``start``, wait for the stream to stop, and return the stored result."""
+        self.start(every).awaitTermination()
         return self.result()
 
 
-class AppendingJob(StreamJob):
-    """Appends rows to ``<folder>/rows`` through Spark's file sink, whose log hides a repeated batch."""
+class MergingJob(StreamJob):
+    """Keeps one row per key. A batch stores only its own rows of the result, and readers merge them."""
 
-    def __init__(self, stream: DataFrame, folder: str, partition_by: Sequence[str] = ()):
+    def __init__(self, stream: DataFrame, folder: str | None = None):
         super().__init__(stream, folder)
-        self._rows = self._folder / "rows"
-        self._partition_by = partition_by
-
-    def _writer(self) -> DataStreamWriter:
-        writer = self._stream.writeStream.format("parquet").option("path", self._rows.path)
-        return writer.partitionBy(*self._partition_by) if self._partition_by else writer
-
-    def result(self) -> DataFrame:
-        return self._spark.read.schema(self._stream.schema).parquet(self._rows.path)
+        self._table = BatchTable(self._folder / "result", self._prepare(stream, 0).schema, self._merge)
 
+    @abstractmethod
+    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """A batch as rows of the result, one per key."""
 
-class MergingJob(StreamJob):
-    """Keeps one row per key by merging each batch into what is stored.
-
-    ``prepare`` turns a batch, which also has a ``batch_id`` column, into rows of the table.
-    ``merge`` reduces such rows to one per key, and must not care how they were split up before.
-    A batch is written to ``changes/<batch id>``, so it costs only its own size and a replay
-    overwrites itself. Readers merge the changes since the last snapshot, and every
-    ``compact_after`` batches that is stored as ``snapshots/<batch id>``.
-    """
+    @abstractmethod
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """Rows of the result reduced to one per key, whichever way they were split up before."""
 
-    def __init__(self, stream: DataFrame, folder: str, prepare: Step, merge: Step, compact_after: int = COMPACT_AFTER):
-        super().__init__(stream, folder)
-        self._changes, self._snapshots = self._folder / "changes", self._folder / "snapshots"
-        self._prepare, self._merge, self._compact_after = prepare, merge, compact_after
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.write(self._prepare(batch, batch_id), batch_id)
 
     def _writer(self) -> DataStreamWriter:
-        return self._stream.writeStream.outputMode("update").foreachBatch(self.store_batch)
-
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the table; doing so again changes nothing."""
-        rows = self._prepare(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
-        rows.write.parquet(self._changes.version(batch_id).path, mode="overwrite")
-        if len(self._parts()) > self._compact_after:
-            self._merged().write.parquet(self._snapshots.version(batch_id).path, mode="overwrite")
+        return self._stream.writeStream.outputMode("update").foreachBatch(self._store_batch)
 
     def result(self) -> DataFrame:
-        return self._merged().drop(BATCH_ID)
-
-    def _parts(self) -> list[str]:
-        snapshot = self._snapshots.current_version()
-        merged_through = int(snapshot.name) if snapshot else -1
-        changes = [self._changes.version(n) for n in self._changes.version_numbers() if n > merged_through]
-        return [part.path for part in (snapshot, *changes) if part and part.is_complete()]
-
-    def _merged(self) -> DataFrame:
-        parts = self._parts()
-        if not parts:
-            nothing = self._spark.createDataFrame([], self._stream.schema)
-            return self._prepare(nothing.withColumn(BATCH_ID, F.lit(0)))
-        rows = self._spark.read.parquet(*parts)
-        return rows if len(parts) == 1 else self._merge(rows)
+        batches = self._table.batches()
+        rows = self._table.before(batches)
+        return self._merge(rows) if batches > 1 else rows

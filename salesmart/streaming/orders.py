@@ -2,69 +2,108 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from salesmart.functions.fingerprints import fingerprint
 from salesmart.functions.money import AMOUNT, line_amount, total
+from salesmart.operators.joins import lookup_join
 from salesmart.sales.orders import current_headers
 from salesmart.sales.revenue import line_totals, with_category
-from salesmart.streaming.job import AppendingJob, MergingJob
+from salesmart.streaming.batches import Ledger
+from salesmart.streaming.job import MergingJob, StreamJob
 from salesmart.warehouse.model import Warehouse
 
 SHIPPED = 5
 SHIPPING_DAYS = 30
-ORDER_SHARDS = 4
 
 
-def current_orders(headers: DataFrame, folder: str) -> MergingJob:
+class CurrentOrders(MergingJob):
     """One current row per order; an older revision that arrives late never replaces a newer one."""
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return current_headers(rows, "status", "totaldue", "shipdate", "territoryid", "customerid")
+    COLUMNS = ("status", "totaldue", "shipdate", "territoryid", "customerid")
 
-    return MergingJob(headers, folder, prepare=latest, merge=latest)
+    def __init__(self, headers: DataFrame, folder: str | None = None):
+        super().__init__(headers.select("salesorderid", "revisionnumber", "modifieddate", *self.COLUMNS), folder)
 
+    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self._merge(batch)
 
-def daily_category_revenue(lines: DataFrame, warehouse: Warehouse, folder: str) -> MergingJob:
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return current_headers(rows, *self.COLUMNS)
+
+
+class DailyCategoryRevenue(MergingJob):
     """Lines, units and revenue per subcategory and day. A line that is sent again counts once."""
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("category", "sales_date").agg(
+    def __init__(self, lines: DataFrame, warehouse: Warehouse, folder: str | None = None):
+        self._warehouse = warehouse
+        facts = lines.select("productid", "orderqty", "unitprice", "modifieddate", *fingerprint(lines.columns))
+        super().__init__(facts, folder)
+        self._lines = Ledger(self._folder / "lines", facts.schema, "modifieddate")
+
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super()._store_batch(self._lines.add(batch, batch_id), batch_id)
+
+    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        products = batch.groupBy("productid", F.to_date("modifieddate").alias("sales_date")).agg(
+            F.count("*").alias("line_count"), *line_totals()
+        )
+        return self._merge(with_category(products, self._warehouse))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("category", "sales_date").agg(
             F.sum("line_count").alias("line_count"),
             F.sum("units_ordered").alias("units_ordered"),
             total("total_revenue").alias("total_revenue"),
         )
 
-    def summarise(new_lines: DataFrame) -> DataFrame:
-        products = new_lines.groupBy("productid", F.to_date("modifieddate").alias("sales_date")).agg(
-            F.count("*").alias("line_count"), *line_totals()
+
+class ShippedLines(StreamJob):
+    """Each distinct match of a line with a header that marked its order shipped within 30 days after it.
+
+    Either side may come first, so both are kept. A batch matches its new lines with all headers
+    and its new headers with the earlier lines, and appends the matches that are new.
+    """
+
+    def __init__(self, headers: DataFrame, lines: DataFrame, folder: str | None = None):
+        booked = lines.select(
+            "salesorderid",
+            "salesorderdetailid",
+            "productid",
+            line_amount().cast(AMOUNT).alias("line_revenue"),
+            F.col("modifieddate").alias("booked_at"),
+        )
+        shipped = headers.where(F.col("status") == SHIPPED).selectExpr(
+            "salesorderid", "revisionnumber", "territoryid", "shipdate", "modifieddate AS shipped_at"
         )
-        return add_up(with_category(products, warehouse))
+        super().__init__(booked.unionByName(shipped, allowMissingColumns=True), folder)
+        self._line_columns, self._header_columns = booked.columns, shipped.columns
+        self._lines = Ledger(self._folder / "lines", booked.schema, "booked_at")
+        self._headers = Ledger(self._folder / "headers", shipped.schema, "shipped_at")
+        self._matches = Ledger(self._folder / "result", _matched(booked, shipped).schema, "shipdate")
 
-    return MergingJob(lines.dropDuplicates(), folder, prepare=summarise, merge=add_up)
+    def _writer(self) -> DataStreamWriter:
+        return self._stream.writeStream.foreachBatch(self._store_batch)
 
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        lines = self._lines.add(batch.dropna(subset="booked_at").select(self._line_columns), batch_id)
+        headers = self._headers.add(batch.dropna(subset="shipped_at").select(self._header_columns), batch_id)
+        earlier_headers = self._headers.before(batch_id, _days_within(lines, "booked_at", SHIPPING_DAYS))
+        earlier_lines = self._lines.before(batch_id, _days_within(headers, "shipped_at", -SHIPPING_DAYS))
+        matches = _matched(lines, headers.union(earlier_headers)).union(_matched(earlier_lines, headers))
+        self._matches.add(matches, batch_id)
 
-def shipped_lines(headers: DataFrame, lines: DataFrame, folder: str, shards: int = ORDER_SHARDS) -> AppendingJob:
-    """Each distinct match of a line with a header that marked its order shipped within 30 days after it.
+    def result(self) -> DataFrame:
+        return self._matches.rows()
 
-    An order's lines are salted over ``shards`` join keys and its shipped headers go to each of
-    them, so that a huge order does not keep its whole state in one task. A restart must use the
-    same number.
-    """
-    booked = lines.select(
-        "salesorderid",
-        "salesorderdetailid",
-        "productid",
-        line_amount().cast(AMOUNT).alias("line_revenue"),
-        F.col("modifieddate").alias("booked_at"),
-    )
-    shipped = headers.where(F.col("status") == SHIPPED).selectExpr(
-        "salesorderid AS shipped_order", "revisionnumber", "territoryid", "shipdate", "modifieddate AS shipped_at"
-    )
-    # Copies are dropped before the join, where they would multiply, and after it, where the two times are gone.
-    booked = booked.dropDuplicates().withColumn("shard", F.expr(f"pmod(hash(salesorderdetailid), {shards})"))
-    shipped = shipped.dropDuplicates().withColumn("each_shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
-    matches = f"""salesorderid = shipped_order AND shard = each_shard
-                  AND shipped_at >= booked_at AND shipped_at <= booked_at + INTERVAL {SHIPPING_DAYS} DAYS"""
-    matched = booked.join(shipped, F.expr(matches)).select(
-        "salesorderid", "salesorderdetailid", "productid", "line_revenue", "revisionnumber", "territoryid", "shipdate"
+
+def _days_within(rows: DataFrame, moment: str, days: int) -> DataFrame:
+    return rows.select(F.to_date(moment).alias("day")).distinct().selectExpr(f"explode(sequence(day, day + {days}))")
+
+
+def _matched(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    return (
+        lookup_join(lines, headers, ["salesorderid"], "inner")
+        .where(f"shipped_at >= booked_at AND shipped_at <= booked_at + INTERVAL {SHIPPING_DAYS} DAYS")
+        .drop("booked_at", "shipped_at")
     )
-    return AppendingJob(matched.dropDuplicates(), folder)

@@ -2,61 +2,83 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.statistics import sample_std
 from salesmart.market.formats import landed_prices
 from salesmart.market.monthly import averages, monthly_bars
 from salesmart.operators.latest import keep_greatest
-from salesmart.streaming.job import BATCH_ID, AppendingJob, MergingJob
+from salesmart.streaming.job import MergingJob, StreamJob
 
 
-class PriceIngest(AppendingJob):
-    """Loads landed price lines exactly once. Lines without a date are set aside in the same commit."""
+class PriceIngest(StreamJob):
+    """Loads landed price lines exactly once. Lines without a date are set aside in the same commit.
 
-    def __init__(self, lines: DataFrame, folder: str):
+    The rows go to ``<folder>/rows`` through Spark's file sink, whose log hides a repeated batch.
+    """
+
+    def __init__(self, lines: DataFrame, folder: str | None = None):
         rows = landed_prices(lines).withColumns(
             {
                 "line_text": F.expr("if(trade_date IS NULL, line_text, NULL)"),
                 "outcome": F.expr("if(trade_date IS NULL, 'rejected', 'accepted')"),
             }
         )
-        super().__init__(rows, folder, partition_by=["outcome"])
+        super().__init__(rows, folder)
+        self._rows = self._folder / "rows"
+
+    def _writer(self) -> DataStreamWriter:
+        return self._stream.writeStream.format("parquet").option("path", self._rows.path).partitionBy("outcome")
+
+    def _stored(self, outcome: str) -> DataFrame:
+        return self._spark.read.schema(self._stream.schema).parquet(self._rows.path).where(F.col("outcome") == outcome)
 
     def result(self) -> DataFrame:
-        return super().result().where("outcome = 'accepted'").drop("line_text", "outcome")
+        return self._stored("accepted").drop("line_text", "outcome")
 
     def quarantine(self) -> DataFrame:
         """The lines that were set aside."""
-        return super().result().where("outcome = 'rejected'").select("file_name", "line_no", "line_text")
+        return self._stored("rejected").select("file_name", "line_no", "line_text")
 
 
-def monthly_statistics(prices: DataFrame, folder: str) -> MergingJob:
-    """Each symbol-month's bar count, averages and price volatility. A batch stores the months it changed."""
-    months = (
-        monthly_bars(prices.where("trade_date IS NOT NULL"))
-        .groupBy("symbol", "last_day")
-        .agg(F.count("*").alias("price_rows"), *averages(), sample_std("close_price").alias("close_price_volatility"))
-    )
-    return MergingJob(
-        months,
-        folder,
-        prepare=lambda changed: changed,
-        merge=lambda rows: keep_greatest(rows, ["symbol", "last_day"], [BATCH_ID]),
-    )
+class MonthlyStatistics(MergingJob):
+    """Each symbol-month's bar count, averages and price volatility.
+
+    The running moments are Spark's own state, one row per symbol and month. A batch stores the
+    months that it changed, and the latest batch's row counts.
+    """
 
+    def __init__(self, prices: DataFrame, folder: str | None = None):
+        volatility = sample_std("close_price").alias("close_price_volatility")
+        months = monthly_bars(prices.where("trade_date IS NOT NULL")).groupBy("symbol", "last_day")
+        super().__init__(months.agg(F.count("*").alias("price_rows"), *averages(), volatility), folder)
 
-def latest_changes(prices: DataFrame, folder: str) -> MergingJob:
+    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, ["symbol", "last_day"], ["batch_id"])
+
+    def result(self) -> DataFrame:
+        return super().result().drop("batch_id")
+
+
+class LatestChanges(MergingJob):
     """Each symbol's last two priced days and the change between them.
 
     A day that is not among the last two can never become one, so the result is all the state needed.
     """
 
-    def merge(rows: DataFrame) -> DataFrame:
+    def __init__(self, prices: DataFrame, folder: str | None = None):
+        super().__init__(prices.select("symbol", "trade_date", "adj_close"), folder)
+
+    def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return _last_two_days(batch)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
         days = "stack(2, last_date, last_price, previous_date, previous_price) AS (trade_date, adj_close)"
         return _last_two_days(rows.selectExpr("symbol", days))
 
-    return MergingJob(prices.select("symbol", "trade_date", "adj_close"), folder, _last_two_days, merge)
-
 
 def _last_two_days(bars: DataFrame) -> DataFrame:
     backwards = Window.partitionBy("symbol").orderBy(F.desc("last_date"))

@@ -1,48 +1,55 @@
-"""The streaming jobs, caught up with a folder of source tables.
+"""The streaming jobs over a folder of source tables.
 
-Pass the same ``folder`` again to process only what has arrived since; without one, a job starts afresh.
+Pass the same ``folder`` again to process only what has arrived since; without one, a job starts
+afresh. With ``every``, such as ``"1 minute"``, it keeps looking for input until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.sinks.workspace import scratch_folder
 from salesmart.sources.tables import stream_table
 from salesmart.streaming import orders, prices
 from salesmart.warehouse.model import Warehouse
 
 
-def stream_price_file_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_price_file_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The dated price lines, each loaded exactly once."""
-    lines = stream_table(spark, data_dir, "landing_lines")
-    return prices.PriceIngest(lines, folder or scratch_folder(spark, "price-ingest")).catch_up()
+    return prices.PriceIngest(stream_table(spark, data_dir, "landing_lines"), folder).run(every)
 
 
-def stream_monthly_price_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_monthly_price_stats(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each symbol's monthly price and volume statistics."""
-    bars = stream_table(spark, data_dir, "daily_prices")
-    return prices.monthly_statistics(bars, folder or scratch_folder(spark, "monthly-statistics")).catch_up()
+    return prices.MonthlyStatistics(stream_table(spark, data_dir, "daily_prices"), folder).run(every)
 
 
-def stream_latest_price_change(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_latest_price_change(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each symbol's latest price and day-over-day change."""
-    bars = stream_table(spark, data_dir, "daily_prices")
-    return prices.latest_changes(bars, folder or scratch_folder(spark, "latest-changes")).catch_up()
+    return prices.LatestChanges(stream_table(spark, data_dir, "daily_prices"), folder).run(every)
 
 
-def stream_order_header_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_order_header_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The current revision of each order."""
-    headers = stream_table(spark, data_dir, "sales_order_header")
-    return orders.current_orders(headers, folder or scratch_folder(spark, "current-orders")).catch_up()
+    return orders.CurrentOrders(stream_table(spark, data_dir, "sales_order_header"), folder).run(every)
 
 
-def stream_category_daily_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_category_daily_revenue(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Daily revenue per product subcategory."""
-    lines, warehouse = stream_table(spark, data_dir, "sales_order_detail"), Warehouse.in_folder(spark, data_dir)
-    return orders.daily_category_revenue(lines, warehouse, folder or scratch_folder(spark, "daily-revenue")).catch_up()
+    lines = stream_table(spark, data_dir, "sales_order_detail")
+    return orders.DailyCategoryRevenue(lines, Warehouse.in_folder(spark, data_dir), folder).run(every)
 
 
-def stream_shipped_order_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_shipped_order_lines(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The order lines matched with the headers that shipped them."""
     headers = stream_table(spark, data_dir, "sales_order_header")
-    lines = stream_table(spark, data_dir, "sales_order_detail")
-    return orders.shipped_lines(headers, lines, folder or scratch_folder(spark, "shipped-lines")).catch_up()
+    return orders.ShippedLines(headers, stream_table(spark, data_dir, "sales_order_detail"), folder).run(every)

@@ -3,11 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesmart.operators.quality import labelled, union_all
+from salesmart.operators.quality import union_all
 from salesmart.sinks.catalog import Database
-from salesmart.sources.tables import literal_rows
 
 # The alias of each nested source table, and its key column.
 SOURCE_ALIASES = {
@@ -39,17 +37,16 @@ def publish_source_aliases(sources: Database) -> list[str]:
 
 def describe_aliases(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """Each alias view's width and height and the number and range of its ids, measured through the view."""
-    views = {name: spark.table(name) for name in names}
-    widths = [(name, len(view.columns)) for name, view in views.items()]
-    ids = (
-        union_all(labelled(view.select("id"), view_name=name) for name, view in views.items())
-        .groupBy("view_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.min("id").alias("min_id"),
-            F.max("id").alias("max_id"),
+
+    def described(name: str) -> DataFrame:
+        view = spark.table(name)
+        return view.selectExpr(
+            f"'{name}' AS view_name",
+            f"{len(view.columns)} AS column_count",
+            "count(*) AS row_count",
+            "count(DISTINCT id) AS distinct_ids",
+            "min(id) AS min_id",
+            "max(id) AS max_id",
         )
-    )
-    listed = literal_rows(spark, widths, "view_name string, column_count int")
-    return listed.join(ids, "view_name", "left").fillna(0, ["row_count", "distinct_ids"])
+
+    return union_all(map(described, names))

@@ -39,19 +39,18 @@ MASTER_DATA_RULES = {
     },
 }
 
-# For each source table, its referring columns and what they refer to.
+# Each kind of parent row, and the columns that refer to it.
 REFERENCES = {
-    "sales_order_detail": {"salesorderid": "order", "productid": "product"},
-    "sales_order_header": {
-        "customerid": "customer",
-        "salespersonid": "sales_person",
-        "territoryid": "territory",
-        "billtoaddressid": "address",
-        "shiptoaddressid": "address",
-    },
-    "products": {"productmodelid": "model", "productsubcategoryid": "subcategory"},
-    "addresses": {"businessentityid": "entity", "stateprovinceid": "state"},
-    "business_entities": {"contactofid": "entity"},
+    "order": ["sales_order_detail.salesorderid"],
+    "product": ["sales_order_detail.productid"],
+    "customer": ["sales_order_header.customerid"],
+    "sales_person": ["sales_order_header.salespersonid"],
+    "territory": ["sales_order_header.territoryid"],
+    "address": ["sales_order_header.billtoaddressid", "sales_order_header.shiptoaddressid"],
+    "model": ["products.productmodelid"],
+    "subcategory": ["products.productsubcategoryid"],
+    "entity": ["addresses.businessentityid", "business_entities.contactofid"],
+    "state": ["addresses.stateprovinceid"],
 }
 
 # The extracts that deliver amounts or quantities computed from their other fields.
@@ -106,7 +105,7 @@ def orphaned_references(warehouse: Warehouse) -> DataFrame:
         "entity": warehouse.table("business_entities").select("businessentityid"),
         "state": warehouse.states().select("stateprovinceid"),
     }
-    return missing_ids({table: warehouse.table(table) for table in REFERENCES}, REFERENCES, parents)
+    return missing_ids(warehouse.table, parents, REFERENCES)
 
 
 def extract_key_checks(lines: DataFrame, extracts: tuple[str, ...] = DELIVERED) -> DataFrame:

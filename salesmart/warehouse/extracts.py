@@ -3,10 +3,11 @@
 import datetime
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.quality import labelled, union_all
 from salesmart.operators.running import running_max
 from salesmart.sinks.catalog import QUARANTINE_COLUMNS, Database, described_schema, with_descriptions
@@ -44,22 +45,41 @@ def check_lines(
     the present, is what time-dependent defaults and rules go by.
     """
     layout, load_time = LAYOUTS[extract], load_time or datetime.datetime.now()
+    fields = layout.fields.items()
     delivered = {name: f"get(cells, {position})" for position, name in enumerate(layout.fields)}
-    fillable = {name: field for name, field in layout.fields.items() if fill_defaults and field.default}
-    texts = delivered | {
-        name: f"if({delivered[name]} = '', {_default_sql(field, load_time)}, {delivered[name]})"
-        for name, field in fillable.items()
-    }
-    defaults_used = " + ".join(f"int({delivered[name]} = '')" for name in fillable) or "0"
-    typed = (
+    defaults = {name: _default_sql(field, load_time) for name, field in fields if fill_defaults and field.default}
+    texts = delivered | {name: f"coalesce({delivered[name]}, {default})" for name, default in defaults.items()}
+    defaults_used = " + ".join(f"int({delivered[name]} IS NULL)" for name in defaults) or "0"
+    required = ", ".join(texts[name] for name, field in fields if field.required and name not in defaults)
+    return (
         _records(lines, layout)
-        .selectExpr(*ORIGIN, "overlong", r"split(line_text, '\t') AS cells")
-        .selectExpr("*", *(f"{field.cell.read_sql(texts[name])} AS `{name}`" for name, field in layout.fields.items()))
+        .selectExpr(
+            *ORIGIN,
+            "overlong",
+            r"transform(split(line_text, '\t'), cell -> nullif(cell, '')) AS cells",
+            f"line_text RLIKE r'{_line_shape(layout)}' AS has_shape",
+        )
+        # The lambda also keeps this projection from being compiled into one method, too long for the JVM to optimise.
+        .selectExpr(
+            "*",
+            f"exists(array({required}), cell -> cell IS NULL) AS incomplete",
+            *(f"if(has_shape, {field.cell.convert_sql(texts[name])}, NULL) AS `{name}`" for name, field in fields),
+        )
+        # A filter on a generated column stays where it is. On a plain one, Spark would push it
+        # down, and split and convert the line again for every field that the reason mentions.
+        .selectExpr(
+            *ORIGIN,
+            *(f"`{name}`" for name in layout.fields),
+            f"{defaults_used} AS defaults_used",
+            f"explode(array({_reason_sql(layout, delivered, load_time.date())})) AS reason",
+        )
     )
-    # A filter on a generated column stays where it is. On a plain one, Spark would push it
-    # down, and split and convert the line again for every field that the reason mentions.
-    reason = f"explode(array({_reason_sql(layout, texts, load_time.date())})) AS reason"
-    return typed.selectExpr(*ORIGIN, *(f"`{name}`" for name in layout.fields), f"{defaults_used} AS defaults_used", reason)
+
+
+def _line_shape(layout: Layout) -> str:
+    """The pattern of a line whose every field is empty or looks like its type."""
+    shapes = (field.cell.shape or r"[^\t]++" for field in layout.fields.values())
+    return r"\A" + r"\t".join(f"(?:{shape})?" for shape in shapes) + r"\z"
 
 
 def _records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -70,10 +90,13 @@ def _records(lines: DataFrame, layout: Layout) -> DataFrame:
     # Each line break is a character of some text field, which bounds the lines of a valid record.
     # A longer run of lines is gathered, and rejected, in pieces of that size.
     most_lines = 1 + sum(field.max_length or 0 for field in layout.fields.values())
-    pieces = (
+    placed = (
         running_max(own, "start", start, ["line_no"], ["file_name"])
         .withColumn("start", F.coalesce("start", "line_no"))
-        .groupBy("folder", "file_name", "start", F.expr(f"(line_no - start) div {most_lines} AS piece"))
+        .withColumn("piece", F.expr(f"(line_no - start) div {most_lines}"))
+    )
+    pieces = (
+        placed.groupBy("folder", "file_name", "start", "piece")
         .agg(
             F.min("line_no").alias("line_no"),
             F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS text"),
@@ -81,7 +104,8 @@ def _records(lines: DataFrame, layout: Layout) -> DataFrame:
         .withColumn("line_text", F.expr(r"trim(TRAILING '\n' FROM text)"))
         .where("line_text != ''")
     )
-    return pieces.withColumn("overlong", F.max("piece").over(Window.partitionBy("file_name", "start")) > 0)
+    runaways = placed.where("piece > 0 AND line_text != ''").selectExpr("file_name", "start", "true AS overlong")
+    return lookup_join(pieces, runaways.distinct(), ["file_name", "start"])
 
 
 def _default_sql(field: Field, load_time: datetime.datetime) -> str:
@@ -94,13 +118,15 @@ def _default_sql(field: Field, load_time: datetime.datetime) -> str:
     return f"'{field.default}'"
 
 
-def _reason_sql(layout: Layout, texts: dict[str, str], as_of: datetime.date) -> str:
+def _reason_sql(layout: Layout, delivered: dict[str, str], as_of: datetime.date) -> str:
     fields = layout.fields.items()
+    lost = [f"(`{name}` IS NULL AND {delivered[name]} IS NOT NULL)" for name, field in fields if field.cell.shape]
+    long = [f"length({delivered[name]}) > {field.max_length}" for name, field in fields if field.max_length]
     faults = {
         "field_count": [f"size(cells) != {len(fields)}"],
-        "missing_value": [f"{texts[name]} = ''" for name, field in fields if field.required],
-        "bad_value": [f"(`{name}` IS NULL AND {texts[name]} != '')" for name, field in fields if field.cell.shape],
-        "too_long": ["overlong", *(f"length({texts[n]}) > {field.max_length}" for n, field in fields if field.max_length)],
+        "missing_value": ["incomplete"],
+        "bad_value": ["NOT has_shape", *lost],
+        "too_long": ["overlong", *long],
         "rule": [f"NOT ({rule.format(as_of=as_of)})" for rule in layout.rules.values()],
     }
     cases = " ".join(f"WHEN {' OR '.join(tests)} THEN '{reason}'" for reason, tests in faults.items() if tests)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.hierarchy import ancestor_paths, node_path, parent_path, path_level
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.sinks.workspace import checkpoint
 from salesmart.warehouse.directories import NAME
 from salesmart.warehouse.model import Warehouse
@@ -38,7 +38,7 @@ def org_chart(employees: DataFrame) -> DataFrame:
     positions = placed.groupBy("node").agg(F.min("businessentityid").alias("head"), F.count("*").alias("holders"))
     ancestry = positions.select("node", "holders", F.explode(ancestor_paths("node")).alias("ancestor"))
     chains = checkpoint(
-        join_summary(ancestry, positions.selectExpr("node AS ancestor", "head"), ["ancestor"], "inner")
+        lookup_join(ancestry, positions.selectExpr("node AS ancestor", "head"), ["ancestor"], "inner")
         .groupBy("node", "holders")
         .agg(F.expr("sort_array(collect_list(struct(ancestor, head)), false).head AS managers"))
     )
@@ -47,7 +47,7 @@ def org_chart(employees: DataFrame) -> DataFrame:
         .groupBy("businessentityid")
         .agg(F.expr("sum(if(distance = 0, holders, 0)) AS direct"), F.sum("holders").alias("total"))
     )
-    return join_summary(placed.join(reports, "businessentityid", "left"), chains, ["node"]).selectExpr(
+    return lookup_join(placed.join(reports, "businessentityid", "left"), chains, ["node"]).selectExpr(
         "businessentityid",
         "get(managers, 0) AS manager_id",
         "coalesce(array_size(managers), 0) AS chain_length",

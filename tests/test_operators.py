@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.graphs import connected_components, route_totals
-from salesmart.operators.joins import join_summary
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.keys import Key, check_keys
 from salesmart.operators.latest import keep_greatest
 from salesmart.operators.quantiles import exact_quantile
@@ -84,7 +84,7 @@ def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark):
     }
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 10 > 0, NULL, id) AS key", "md5(string(id)) AS payload")
     with default_settings(spark, settings):
-        joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
         assert Counter(row["count"] for row in joined.collect()) == {54_000: 54_000, 1: 6_000}
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 

@@ -1,15 +1,18 @@
 """Arrival order, batch boundaries, restarts and replays do not change what the streams store."""
 
+import datetime
 import random
 
 import pyarrow.parquet as pq
 import pytest
 
 from salesmart.queries import QUERIES
-from salesmart.sources.tables import SCHEMAS, stream_table, table_path
+from salesmart.sinks.folders import Folder
+from salesmart.sources.tables import SCHEMAS, literal_rows, stream_table, table_path
 from salesmart.specifications import specifications
-from salesmart.streaming.job import MergingJob
-from salesmart.streaming.prices import PriceIngest
+from salesmart.streaming.batches import BatchTable, Ledger
+from salesmart.streaming.orders import ShippedLines
+from salesmart.streaming.prices import LatestChanges, PriceIngest
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import arrow_table, bars
 
@@ -49,21 +52,73 @@ def test_shuffled_arrivals_with_restarts_and_a_replayed_batch(spark, odd_dir, tm
 
 def test_undated_price_lines_are_set_aside(spark, odd_dir, tmp_path):
     ingest = PriceIngest(stream_table(spark, odd_dir, "landing_lines"), str(tmp_path))
-    ingest.catch_up()
+    ingest.run()
     assert_rows(ingest.quarantine().selectExpr("line_no", "left(line_text, 10)"), [(6, "2024-02-30"), (9, "Date,Open,")])
 
 
-def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
+def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
+    for arrival, bar in enumerate(bars("A", [1.0, 4.0, 9.0], first_day="2024-01-01")):
+        add_file(tmp_path, "daily_prices", arrival, arrow_table("daily_prices", [bar]))
+    job = LatestChanges(stream_table(spark, str(tmp_path), "daily_prices", batch_bytes=1), str(tmp_path / "job"))
+    assert job.result().isEmpty()
+    assert_rows(job.run(), [("A", datetime.date(2024, 1, 3), 9.0, datetime.date(2024, 1, 2), 4.0, 5.0)])
+    assert len(list((tmp_path / "job/result/1").iterdir())) == 3
+
+
+def test_compaction_bounds_what_a_reader_merges_and_outlives_a_stop(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("symbol").sum("volume").toDF("symbol", "volume")
 
-    for arrival in range(7):
-        add_file(tmp_path, "daily_prices", arrival, arrow_table("daily_prices", bars("AB"[arrival % 2], [1.0], [arrival])))
-    prices = stream_table(spark, str(tmp_path), "daily_prices", batch_bytes=1)
-    job = MergingJob(prices, str(tmp_path / "job"), add_up, add_up, compact_after=2)
-    assert job.result().isEmpty()
-    assert_rows(job.catch_up(), [("A", 12), ("B", 9)])
-    assert {path.split("/")[-3] for path in job.result().inputFiles()} == {"snapshots"}
-
-    forget_last_commit(tmp_path / "job")
-    assert_rows(job.catch_up(), [("A", 12), ("B", 9)])
+    def stop(rows):
+        return rows.where("1 div (volume - volume) = 0")
+
+    def batch(number):
+        return literal_rows(spark, [("AB"[number % 2], number)], "symbol string, volume bigint")
+
+    def spans_read(table):
+        return sorted({tuple(map(int, path.split("/")[-3:-1])) for path in table.before(table.batches()).inputFiles()})
+
+    table, failing = (BatchTable(Folder(spark, tmp_path), batch(0).schema, merge, 2) for merge in (add_up, stop))
+    for number in range(7):
+        table.write(batch(number), number)
+    assert spans_read(table) == [(1, 6), (2, 4), (4, 0)]
+    assert_rows(add_up(table.before(7)), [("A", 12), ("B", 9)])
+
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        failing.write(batch(7), 7)
+    assert_rows(add_up(table.before(table.batches())), [("A", 12), ("B", 16)])
+    table.write(batch(7), 7)
+    assert spans_read(table) == [(8, 0)]
+    assert_rows(table.before(8), [("A", 12), ("B", 16)])
+    assert_rows(add_up(table.before(7)), [("A", 12), ("B", 9)])
+
+
+def test_a_ledger_passes_each_row_once_and_reads_only_the_months_asked_for(spark, tmp_path):
+    january, june, undated = (1, datetime.datetime(2013, 1, 31)), (2, datetime.datetime(2013, 6, 1)), (None, None)
+
+    def rows(*values):
+        return literal_rows(spark, values, "id int, moment timestamp_ntz")
+
+    ledger = Ledger(Folder(spark, tmp_path), rows().schema, "moment")
+    assert_rows(ledger.add(rows(january, january, undated), 0), [january, undated])
+    for _ in range(2):
+        assert_rows(ledger.add(rows(undated, june, january, june), 1), [june])
+    assert_rows(ledger.rows(), [january, june, undated])
+    assert_rows(ledger.before(2, rows(june).select("moment")), [june])
+
+
+@pytest.mark.parametrize("first", ["sales_order_header", "sales_order_detail"])
+def test_a_match_is_found_across_the_whole_of_february(spark, tmp_path, first):
+    arrivals = {
+        "sales_order_detail": [dict(salesorderid=1, modifieddate="2013-01-31 12:00:00")],
+        "sales_order_header": [
+            dict(salesorderid=1, status=5, revisionnumber=1, modifieddate="2013-03-02 12:00:00"),
+            dict(salesorderid=1, status=5, revisionnumber=2, modifieddate="2013-03-02 12:00:01"),
+        ],
+    }
+    for turn in (True, False):
+        for table, rows in arrivals.items():
+            add_file(tmp_path, table, turn, arrow_table(table, rows if (table == first) == turn else []))
+        lines, headers = (stream_table(spark, str(tmp_path), table) for table in arrivals)
+        matches = ShippedLines(headers, lines, str(tmp_path / "job")).run()
+    assert_rows(matches.select("salesorderid", "revisionnumber"), [(1, 1)])
