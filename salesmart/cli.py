@@ -1,4 +1,4 @@
-"""Run the market, sales and warehouse jobs, or any single query."""
+"""Run the market, sales, warehouse and streaming jobs, or any single query."""
 
 import argparse
 import datetime
@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import market_job, sales_job, warehouse_job
-from salesmart.queries import QUERIES
+from salesmart.queries import QUERIES, STREAMS
 from salesmart.sales.models import ColumnTests
 from salesmart.session import build_session
 from salesmart.sinks.catalog import Database, register_sources
 from salesmart.warehouse.extracts import DELIVERED
-from salesmart.warehouse.model import InstalledWarehouse, Warehouse
+from salesmart.warehouse.layouts import LAYOUTS
+from salesmart.warehouse.model import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,6 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="the query; see the list command")
     query.add_argument("--output", help="write the whole result to this new Parquet folder")
 
+    stream = command("stream", _stream, data="the folder of source tables, to which files are added")
+    stream.add_argument("name", choices=STREAMS, metavar="name", help="one of the stream_ queries")
+    stream.add_argument("folder", help="where to keep the result and the progress")
+    stream.add_argument("--every", help="keep looking for input at this interval, such as '1 minute'")
+
     command("market", _market, True, raw="the folder of delivered files", processed="where to store the results")
 
     sales = command("sales", _sales, True, root="where to store the tables")
@@ -57,13 +63,18 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("start_date", type=datetime.date.fromisoformat, help="the first month's first day")
     backfill.add_argument("end_date", type=datetime.date.fromisoformat, help="the day after the last month")
     for job in (sales, backfill):
-        job.add_argument("--data", help="the folder of source tables; without it, the installed warehouse is read")
+        source = job.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help="read the source tables in this folder")
+        source.add_argument("--warehouse", help="read the warehouse installed in this folder")
 
     folders = {"extracts": "the folder of extract files", "root": "where to store the tables"}
     command("load", _load, True, **folders)
     install = command("install", _install, True, **folders)
-    install.add_argument("--fill-defaults", action="store_true", help="fill empty fields that have a default")
+    install.add_argument(
+        "--fill-defaults", nargs="+", default=(), choices=LAYOUTS, metavar="EXTRACT", help="fill these extracts' gaps"
+    )
     install.add_argument("--load-time", type=datetime.datetime.fromisoformat, help="what counts as the present")
+    command("sql", _sql, root="where the warehouse is installed", statement="a query over its tables and views")
     return parser
 
 
@@ -81,6 +92,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(options.name, result, options)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a streaming job's stored result up to date with what has arrived since it last ran."""
+    _show(options.name, STREAMS[options.name](spark, options.data, options.folder, options.every), options)
+
+
 def _market(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load price, metadata and definition files and store the eight market reports."""
     data = market_job.run_market_job(spark, options.raw, options.processed, options.resume)
@@ -89,8 +105,8 @@ def _market(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sales_sources(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    if options.data is None:
-        return InstalledWarehouse(spark)
+    if options.warehouse:
+        return warehouse_job.attach(spark, options.warehouse)
     return Warehouse(register_sources(spark, options.data, sales_job.SOURCE_TABLES).table)
 
 
@@ -120,3 +136,10 @@ def _install(spark: SparkSession, options: argparse.Namespace) -> None:
     lines = warehouse_job.read_extracts(spark, options.extracts)
     report = warehouse_job.install(lines, options.root, options.load_time, options.fill_defaults, options.resume)
     _show("tables", report.orderBy("lines_read", ascending=False), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Query an installed warehouse by its table, alias and view names."""
+    warehouse_job.attach(spark, options.root)
+    warehouse_job.publish_views(spark, options.root)
+    _show("result", spark.sql(options.statement), options)

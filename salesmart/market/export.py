@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.market.formats import PRICE_CELLS, PRICE_HEADER, read_price_files
-from salesmart.market.symbols import tradable
+from salesmart.market.symbols import feed_symbols
 from salesmart.operators.joins import lookup_join
 from salesmart.sinks.files import write_named_files
 from salesmart.sinks.folders import Folder
@@ -16,16 +16,11 @@ def write_price_files(prices: DataFrame, directory: DataFrame, root: str) -> str
     Each export is a new version under ``root`` that supersedes the one before when it is
     complete, so nobody sees half an export or the file of a symbol that has since been delisted.
     """
-    wanted = tradable(directory).select(F.col("feed_symbol").alias("symbol")).distinct()
-    cells = ", ".join(f"string({column})" for column in PRICE_CELLS)
-    lines = lookup_join(prices, wanted, ["symbol"], "left_semi").selectExpr(
-        "symbol || '.csv' AS file_name",
-        "trade_date IS NULL AS undated",
-        "trade_date",
-        f"array_join(array({cells}), ',', '') AS line_text",
-    )
+    wanted = lookup_join(prices, feed_symbols(directory), ["symbol"], "left_semi")
+    bars = wanted.withColumn("file_name", F.concat("symbol", F.lit(".csv")))
+    line = F.array_join(F.array(*(F.col(column).cast("string") for column in PRICE_CELLS)), ",", "")
     version = Folder(prices.sparkSession, root).next_version()
-    write_named_files(lines, ["undated", "trade_date", "line_text"], version.path, header=PRICE_HEADER)
+    write_named_files(bars, [F.asc_nulls_last(column) for column in PRICE_CELLS], version.path, line, PRICE_HEADER)
     return version.path
 
 

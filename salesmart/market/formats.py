@@ -114,9 +114,10 @@ def flatten_definitions(document: DataFrame) -> DataFrame:
     document gives no rows, and of a name that is given twice the later one counts.
     """
     # from_json stops after the first value. Inside a list, whatever follows is an error or a second element.
-    parsed = "from_json('[' || value || ']', 'array<map<string, map<string, string>>>', map('allowSingleQuotes', 'false'))"
+    listed = F.expr("'[' || value || ']'")
+    parsed = F.from_json(listed, "array<map<string, map<string, string>>>", {"allowSingleQuotes": "false"})
     return (
-        document.selectExpr(f"{parsed} AS documents")
+        document.select(parsed.alias("documents"))
         .selectExpr("if(size(documents) = 1, get(documents, 0), NULL) AS groups")
         .selectExpr(f"inline({_last_entries_sql('groups')}) AS (definition, codes)")
         .selectExpr("definition", f"inline({_last_entries_sql('codes')}) AS (code, meaning)")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_start
 from salesmart.market.formats import PRICE_CELLS
 from salesmart.operators.latest import keep_greatest
+from salesmart.session import side_by_side
 from salesmart.sinks.folders import Folder
 from salesmart.sinks.monthly import MONTH, write_months
 from salesmart.sinks.workspace import checkpoint, store
@@ -29,7 +30,8 @@ class PriceHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._bars, self._merges, self._undated = (Folder(spark, folder) / name for name in ("bars", "merges", "undated"))
+        root = Folder(spark, folder)
+        self._bars, self._merges, self._undated = root / "bars", root / "merges", root / "undated"
 
     def read(self) -> DataFrame:
         """The stored bars, with the month that each lies in."""
@@ -46,8 +48,11 @@ class PriceHistory:
         if seeded.is_complete():
             return
         days = prices.where("trade_date IS NOT NULL").groupBy(*KEY).agg(*(F.max(c).alias(c) for c in VALUES))
-        write_months(days.withColumn(MONTH, month_start("trade_date")), self._bars.path)
-        self._set_aside(prices, seeded)
+        side_by_side(
+            self._spark,
+            lambda: write_months(days.withColumn(MONTH, month_start("trade_date")), self._bars.path),
+            lambda: self._set_aside(prices, seeded),
+        )
         seeded.mark_complete()
 
     def merge(self, delivery: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def volatility_report(prices: DataFrame, symbols: DataFrame) -> DataFrame:
 def busiest_months(prices: DataFrame, symbols: DataFrame, count: int = 20) -> DataFrame:
     """The listed symbols' months with the highest average volume, numbered by ``place``."""
     order = [F.desc("volume_average"), F.asc("symbol"), F.asc_nulls_last("last_day")]
-    listed = monthly_statistics(prices).join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    # Spark would move a semi join below the aggregation, where a busy symbol's bars all meet in one task.
+    listed = monthly_statistics(prices).join(symbols.select("symbol").distinct(), "symbol")
     leaders = listed.select("symbol", "last_day", "volume_average").orderBy(order).limit(count)
     return leaders.select(F.row_number().over(Window.orderBy(order)).alias("place"), "*")
 
@@ -55,6 +56,25 @@ def percentile_report(prices: DataFrame, fill: float | None = 0, deviations: flo
     )
 
 
+def estimate_accuracy(percentiles: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per month of a ``percentile_report``, how far the normal model's estimates lie from the actual percentiles.
+
+    ``too_high`` and ``too_low`` count the symbols that it misses by more than ``tolerance``, as a
+    fraction. Symbols without an estimate or without a percentile above 0 are left out.
+    """
+    error = F.try_divide("normal_percentile_95", "actual_percentile_95") - 1
+    return (
+        percentiles.where("actual_percentile_95 > 0 AND normal_percentile_95 IS NOT NULL")
+        .groupBy("last_day")
+        .agg(
+            F.count("*").alias("symbol_count"),
+            F.avg(F.abs(error)).alias("mean_relative_error"),
+            F.count_if(error > tolerance).alias("too_high"),
+            F.count_if(error < -tolerance).alias("too_low"),
+        )
+    )
+
+
 def market_percentiles(prices: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The whole market's median and 95th percentile price per month, from mergeable sketches."""
     sketch = F.percentile_approx("close_price", [0.5, 0.95], round(1 / rank_error))

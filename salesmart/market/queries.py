@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.market import export, funds, monthly, risk, segments, series, symbols
+from salesmart.market import coverage, export, funds, monthly, risk, segments, series, symbols
 from salesmart.market.formats import landed_definitions, landed_prices
 from salesmart.market.history import PriceHistory
-from salesmart.sinks.workspace import checkpoint, scratch_folder
+from salesmart.sinks.workspace import checkpoint, named_folder, scratch_folder
 from salesmart.sources.tables import read_table
 
 
@@ -26,13 +26,13 @@ def _distribution(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
 def select_valid_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tradable listings that have prices as the metadata file, and return them."""
     chosen = checkpoint(symbols.valid_symbols(_directory(spark, data_dir), _prices(spark, data_dir)))
-    symbols.write_symbol_metadata(chosen, scratch_folder(spark, "symbol-metadata"))
+    symbols.write_symbol_metadata(chosen, named_folder(spark, "symbol-metadata"))
     return chosen
 
 
 def export_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one price file per tradable symbol and describe what the files hold."""
-    root = scratch_folder(spark, "price-export")
+    root = named_folder(spark, "price-export")
     folder = export.write_price_files(_prices(spark, data_dir), _directory(spark, data_dir), root)
     return export.describe_price_files(spark, folder)
 
@@ -49,6 +49,11 @@ def merge_price_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.merge(landed_prices(read_table(spark, data_dir, "landing_lines")))
 
 
+def price_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tradable symbol's missing, overdue and restated price days."""
+    return coverage.feed_coverage(_prices(spark, data_dir), _directory(spark, data_dir))
+
+
 def symbols_by_financial_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks and funds counted by financial status."""
     return _distribution(spark, data_dir, "financial_status")
@@ -81,6 +86,11 @@ def monthly_price_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.percentile_report(_prices(spark, data_dir))
 
 
+def percentile_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the normal model estimates the 95th price percentile in each month."""
+    return monthly.estimate_accuracy(monthly.percentile_report(_prices(spark, data_dir)))
+
+
 def approx_market_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's estimated median and 95th percentile price per month."""
     return monthly.market_percentiles(_prices(spark, data_dir))

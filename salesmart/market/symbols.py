@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.market.formats import SYMBOL_COLUMNS, SYMBOL_HEADER, read_symbol_directory
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.latest import keep_greatest
 from salesmart.operators.running import number_rows
 from salesmart.sinks.catalog import Database
+from salesmart.sinks.folders import Folder
 
 SLICE_LIMIT = 3000
 
@@ -16,30 +18,51 @@ def tradable(directory: DataFrame) -> DataFrame:
     return directory.where("test_issue = 'N'")
 
 
-def valid_symbols(directory: DataFrame, prices: DataFrame) -> DataFrame:
-    """The tradable listings whose feed symbol has any price history."""
-    priced = prices.select(F.col("symbol").alias("feed_symbol")).distinct()
-    return tradable(directory).join(priced, "feed_symbol", "left_semi").select(directory.columns)
+def feed_symbols(directory: DataFrame) -> DataFrame:
+    """Each ``symbol`` under which the feed delivers the prices of a tradable listing, once."""
+    return tradable(directory).selectExpr("feed_symbol AS symbol").dropna().distinct()
 
 
-def write_symbol_metadata(listings: DataFrame, folder: str) -> None:
-    """Replace the metadata CSV. Its part files, taken by name, hold the listings in list order."""
-    listings.orderBy("listing_no").select(*SYMBOL_COLUMNS).toDF(*SYMBOL_HEADER).write.csv(
-        folder, "overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+def _positioned(directory: DataFrame) -> DataFrame:
+    return number_rows(tradable(directory), "list_position", ["listing_no"])
+
+
+def list_slice(directory: DataFrame, offset: int, limit: int = SLICE_LIMIT) -> DataFrame:
+    """Up to ``limit`` tradable listings, after skipping the first ``offset`` of them in list order."""
+    inside = F.col("list_position").between(offset, offset + limit - 1)
+    return _positioned(directory).where(inside).drop("list_position")
 
 
 def list_slices(directory: DataFrame, limit: int = SLICE_LIMIT) -> DataFrame:
-    """Give each tradable listing its position and the offset and size of the fetch slice that holds it."""
-    numbered = number_rows(tradable(directory).select("listing_no", "feed_symbol"), "list_position", ["listing_no"])
+    """Give each tradable listing its position and the offset and size of the ``list_slice`` that holds it."""
+    numbered = _positioned(directory.select("listing_no", "feed_symbol", "test_issue")).drop("test_issue")
     sliced = numbered.withColumn("slice_offset", F.expr(f"list_position div {limit} * {limit}"))
     return sliced.withColumn("slice_size", F.count("*").over(Window.partitionBy("slice_offset")))
 
 
+def valid_symbols(directory: DataFrame, prices: DataFrame) -> DataFrame:
+    """The tradable listings whose feed symbol has any price history."""
+    priced = prices.select(F.col("symbol").alias("feed_symbol")).distinct()
+    return lookup_join(tradable(directory).dropna(subset="feed_symbol"), priced, ["feed_symbol"], "left_semi")
+
+
+def write_symbol_metadata(listings: DataFrame, root: str) -> str:
+    """Write the metadata CSV as a new version under ``root`` that supersedes the last, and return its folder.
+
+    The part files, taken by name, hold the listings in list order.
+    """
+    version = Folder(listings.sparkSession, root).next_version()
+    listings.orderBy("listing_no").select(*SYMBOL_COLUMNS).toDF(*SYMBOL_HEADER).write.csv(
+        version.path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    return version.path
+
+
 def refresh_directory(old: DataFrame, delivery_folder: str, database: Database) -> DataFrame:
     """Store a newly delivered list as the table ``symbol_directory`` and return its ``listing_changes``."""
     delivered = tradable(read_symbol_directory(database.spark, delivery_folder)).where("symbol IS NOT NULL")
-    listings = number_rows(delivered, "position", ["list_order"]).selectExpr("position + 1 AS listing_no", *SYMBOL_COLUMNS)
+    numbered = number_rows(delivered, "position", ["list_order"])
+    listings = numbered.selectExpr("position + 1 AS listing_no", *SYMBOL_COLUMNS)
     return listing_changes(old, database.replace("symbol_directory", listings, "The current list of tradable symbols."))
 
 

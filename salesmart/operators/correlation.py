@@ -7,7 +7,7 @@ than the series are. Series are sorted along a Z-order curve through their outli
 only if the boxes around their outlines are close enough to hold a result, so nothing is missed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -18,16 +18,18 @@ from salesmart.operators import correlation_kernels as kernels
 from salesmart.operators.graphs import connected_components
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.running import number_rows
-from salesmart.sinks.workspace import checkpoint
+from salesmart.sinks.workspace import checkpoint, stash
 
 TILE_ROWS = 1024
 
 _MATCH_SCHEMA = "key string, partner string, correlation double"
+_LINK_SCHEMA = "a string, b string"
 _SHAPE_SCHEMA = "key string, vector array<double>, outline array<double>, spots array<bigint>"
 # Wider than the rounding that decides ties, so that pruning never hides a tied or borderline pair.
 _SLACK = 10.0 ** (1 - kernels.DECIMALS)
 _BANDS_PER_UNIT = 16
 _CURVES_FOR_BOUNDS = 3
+_MANY_TILES = 16
 
 
 class SeriesSet:
@@ -50,8 +52,8 @@ class SeriesSet:
         days, self._count = (
             series.selectExpr("posexplode(points.day)").selectExpr("collect_set(col)", "count_if(pos = 0)").first()
         )
-        self._tile_rows = tile_rows
-        self._fits_one_tile = self._count <= tile_rows
+        self._tiles = -(-self._count // tile_rows)
+        self._fits_one_tile = self._tiles <= 1
         self._keys = series.select("key")
         shapes = series.mapInArrow(partial(kernels.standardise, np.sort(days or [0])), _SHAPE_SCHEMA)
         self._shapes = shapes if self._fits_one_tile else checkpoint(shapes)
@@ -80,24 +82,37 @@ class SeriesSet:
 
     def strong_pairs(self, threshold: float) -> DataFrame:
         """``(a, b, correlation)`` with ``a < b``: every pair at or beyond plus or minus ``threshold``."""
-        pairs = self._neighbouring_tiles(lambda: _places(self._shapes), threshold, mirrored=True)
+        if self._fits_one_tile:
+            pairs = self._one_tile()
+        else:
+            tiled = self._cut(_places(self._shapes), ["spot"])
+            pairs = self._fetch(_neighbouring_tiles(tiled, threshold, mirrored=True), tiled, tiled)
         matches = pairs.mapInArrow(partial(kernels.strong_matches, threshold), _MATCH_SCHEMA)
         return matches.selectExpr("least(key, partner) AS a", "greatest(key, partner) AS b", "correlation")
 
     def groups(self, threshold: float) -> DataFrame:
         """``(key, component)``: the smallest key that a chain of correlations of at least ``threshold`` leads to."""
-        pairs = self._neighbouring_tiles(
-            lambda: _places(self._shapes).join(self._copies(), "key", "left_anti"), threshold, mirrored=False
-        )
-        links = pairs.mapInArrow(partial(kernels.spanning_links, threshold), "a string, b string")
-        if not self._fits_one_tile:
-            links = connected_components(links.union(self._copies()))
-        members = self._keys.join(links.toDF("key", "component"), "key", "left")
-        return members.selectExpr("key", "coalesce(component, key) AS component")
+        link = partial(kernels.spanning_links, threshold)
+        if self._fits_one_tile:
+            return _with_component(self._keys, self._one_tile().mapInArrow(link, _LINK_SCHEMA))
+        links = checkpoint(self._copies())
+        tiled = self._cut(_places(self._shapes).join(links, "key", "left_anti"), ["spot"])
+        tile_pairs = _neighbouring_tiles(tiled, threshold, mirrored=False)
+
+        def linked_through(pairs: DataFrame, known: DataFrame) -> DataFrame:
+            return connected_components(self._fetch(pairs, tiled, tiled).mapInArrow(link, _LINK_SCHEMA).union(known))
+
+        if self._tiles > _MANY_TILES:
+            # Linking each tile to the next joins up a crowd of look-alikes, whose other tiles then need not meet.
+            tile_pairs = stash(tile_pairs)
+            links = linked_through(tile_pairs.where("target - seeker <= 1"), links)
+            tile_pairs = _not_yet_joined(tile_pairs.where("target - seeker > 1"), _with_component(tiled, links))
+        return _with_component(self._keys, linked_through(tile_pairs, links))
 
     def _copies(self) -> DataFrame:
         """``(key, original)`` for series whose shape is that of one with a smaller key."""
-        digests = self._shapes.selectExpr("key", "sha2(string(transform(vector, x -> bigint(x * 1e13))), 256) AS digest")
+        digest = "sha2(string(transform(vector, x -> bigint(x * 1e13))), 256) AS digest"
+        digests = self._shapes.selectExpr("key", digest)
         originals = digests.groupBy("digest").agg(F.min("key").alias("original"), F.count("*").alias("copies"))
         shared = lookup_join(digests, originals.where("copies > 1"), ["digest"], "inner")
         return shared.where("key != original").select("key", "original")
@@ -107,9 +122,8 @@ class SeriesSet:
 
     def _cut(self, places: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
         """Assign tiles of nearly equal size, so that none is left with a single series."""
-        tiles = -(-self._count // self._tile_rows)
         numbered = number_rows(places, "place", [*order, "key"], keys)
-        return numbered.withColumn("tile", F.expr(f"place * {tiles} div {self._count}"))
+        return numbered.withColumn("tile", F.expr(f"place * {self._tiles} div {self._count}"))
 
     def _pack(self, places: DataFrame, *keys: str) -> DataFrame:
         vectors = places.select("key", "tile", *keys).join(self._shapes.select("key", "vector").hint("merge"), "key")
@@ -122,16 +136,6 @@ class SeriesSet:
         with_seekers = lookup_join(tile_pairs, left, ["seeker"], "inner")
         return lookup_join(with_seekers, right, ["target"], "inner").select("seekers", "targets")
 
-    def _neighbouring_tiles(self, places: Callable[[], DataFrame], threshold: float, mirrored: bool) -> DataFrame:
-        if self._fits_one_tile:
-            return self._one_tile()
-        tiled = self._cut(places(), ["spot"])
-        seeking = _boxes(tiled, _reach(F.lit(threshold)))
-        if mirrored:
-            opposite = seeking.selectExpr("tile", "transform(high, x -> -x)", "transform(low, x -> -x)", "reach")
-            seeking = seeking.union(opposite)
-        return self._fetch(_tiles_in_reach(seeking, _boxes(tiled)).where("seeker <= target"), tiled, tiled)
-
 
 def _places(shapes: DataFrame) -> DataFrame:
     return shapes.selectExpr("key", "outline", "spots[0] AS spot")
@@ -179,6 +183,31 @@ def _tiles_in_reach(seeking: DataFrame, sought: DataFrame) -> DataFrame:
     )
 
 
+def _neighbouring_tiles(tiled: DataFrame, threshold: float, mirrored: bool) -> DataFrame:
+    """Each pair of tiles, once, that can hold a correlation of ``threshold`` or, if ``mirrored``, of its negative."""
+    seeking = _boxes(tiled, _reach(F.lit(threshold)))
+    if mirrored:
+        opposite = seeking.selectExpr("tile", "transform(high, x -> -x)", "transform(low, x -> -x)", "reach")
+        seeking = seeking.union(opposite)
+    return _tiles_in_reach(seeking, _boxes(tiled)).where("seeker <= target")
+
+
+def _with_component(series: DataFrame, links: DataFrame) -> DataFrame:
+    members = series.join(links.toDF("key", "component"), "key", "left")
+    return members.withColumn("component", F.coalesce("component", "key"))
+
+
+def _not_yet_joined(tile_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave out the pairs of tiles that lie wholly in one and the same component."""
+    whole = members.groupBy("tile").agg(F.expr("if(min(component) = max(component), min(component), NULL)"))
+    return (
+        tile_pairs.join(whole.toDF("seeker", "own"), "seeker")
+        .join(whole.toDF("target", "other"), "target")
+        .where("(own = other) IS NOT TRUE")
+        .select("seeker", "target")
+    )
+
+
 def _best_per_key(matches: DataFrame) -> DataFrame:
     both_ways = matches.selectExpr("stack(2, key, partner, partner, key) AS (key, partner)", "correlation")
     best = F.expr(f"min(struct(-round(correlation, {kernels.DECIMALS}) AS rank, partner, correlation)) AS best")

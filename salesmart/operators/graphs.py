@@ -1,9 +1,12 @@
 """Questions about chains of links, answered in a number of passes logarithmic in their length."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup_join
+from salesmart.session import side_by_side
 from salesmart.sinks.workspace import stash
 
 # A table of longer strides is built only while it stays within this multiple of the links.
@@ -57,21 +60,38 @@ def route_totals(links: DataFrame, roots: DataFrame, max_stride_growth: int = MA
     stride = stash(links.selectExpr("source", "target", "cast(weight AS double) AS weight", "1L AS depth"))
     budget = max_stride_growth * stride.count()
     reached = stash(stride.join(roots, "source", "left_semi").withColumn("is_open", F.lit(True)))
-    covered = stride_length = 1
+    strides_per_pass = 1
     while True:
-        longer = reached
-        for _ in range(covered // stride_length - 1):
-            longer = stash(_merge_routes(_append(longer, stride)))
-        both = reached.withColumnRenamed("is_open", "was_open").unionByName(
-            _append(longer, stride).withColumn("is_open", F.lit(True)), allowMissingColumns=True
+        (reached, settled), doubled = side_by_side(
+            links.sparkSession, partial(_extend, reached, stride, strides_per_pass), partial(_double, stride, budget)
         )
-        reached = stash(_merge_routes(both, "was_open", "is_open"))
-        if not reached.selectExpr("bool_or(is_open) AND bool_or(is_open != was_open)").first()[0]:
+        if settled:
             return reached.selectExpr("source", "target", "depth", "if(is_open, NULL, weight) AS weight")
-        reached = reached.drop("was_open")
-        if stride_length == covered and _rows_when_doubled(stride) <= budget:
-            stride, stride_length = stash(_merge_routes(_append(stride, stride))), 2 * stride_length
-        covered *= 2
+        if doubled is None:
+            strides_per_pass *= 2
+        else:
+            stride = doubled
+
+
+def _extend(reached: DataFrame, stride: DataFrame, strides: int) -> tuple[DataFrame, bool]:
+    """The known routes together with the same made longer by some strides, and whether that settles all pairs."""
+    longer = reached
+    for _ in range(strides - 1):
+        longer = stash(_merge_routes(_append(longer, stride)))
+    both = reached.selectExpr("source", "target", "weight", "depth", "is_open AS was_open").unionByName(
+        _append(longer, stride).withColumn("is_open", F.lit(True)), allowMissingColumns=True
+    )
+    extended = stash(_merge_routes(both, "was_open", "is_open"))
+    return extended, not extended.selectExpr("bool_or(is_open) AND bool_or(is_open != was_open)").first()[0]
+
+
+def _double(stride: DataFrame, max_rows: int) -> DataFrame | None:
+    """The strides of twice the length, unless joining them up would take too many rows."""
+    ends = stride.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+    meetings = ends.groupBy("node").agg(F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS pairs"))
+    if (meetings.agg(F.sum("pairs")).first()[0] or 0) > max_rows:
+        return None
+    return stash(_merge_routes(_append(stride, stride)))
 
 
 def _append(routes: DataFrame, stride: DataFrame) -> DataFrame:
@@ -87,9 +107,3 @@ def _merge_routes(routes: DataFrame, *flags: str) -> DataFrame:
         F.min("depth").alias("depth"),
         *(F.expr(f"count_if({flag}) > 0 AS {flag}") for flag in flags),
     )
-
-
-def _rows_when_doubled(stride: DataFrame) -> float:
-    ends = stride.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
-    meetings = ends.groupBy("node").agg(F.expr("double(count_if(leaves)) * count_if(NOT leaves) AS pairs"))
-    return meetings.agg(F.sum("pairs")).first()[0] or 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.fingerprints import fingerprint
 from salesmart.operators.joins import lookup_join
-from salesmart.operators.quality import labelled, union_all
+from salesmart.operators.quality import union_all
 from salesmart.sources.tables import literal_rows
 
 
@@ -24,6 +24,10 @@ class Key:
         own = f"{self.table}({', '.join(self.columns)})"
         return f"{own} -> {self.parent}" if self.parent else own
 
+    def value_sql(self) -> str:
+        """A row's value of the key, in a type that all keys share."""
+        return f"array({', '.join(f'string({column})' for column in self.columns)})"
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that more than one row holds, with their ``key_rows``."""
@@ -72,7 +76,9 @@ def missing_ids(
         .selectExpr("parent_no", "id AS missing_id", "posexplode(holders) AS (slot, orphan_rows)")
         .where("orphan_rows > 0")
     )
-    names = literal_rows(orphans.sparkSession, declared, "parent_no int, slot int, table_name string, column_name string")
+    names = literal_rows(
+        orphans.sparkSession, declared, "parent_no int, slot int, table_name string, column_name string"
+    )
     return orphans.join(names, ["parent_no", "slot"]).select("table_name", "column_name", "missing_id", "orphan_rows")
 
 
@@ -88,8 +94,7 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
         uses = [(number, key, 1) for number, key in enumerate(keys) if key.table == table]
         uses += [(number, key.parent, 0) for number, key in enumerate(keys) if key.parent and key.parent.table == table]
         cells = ", ".join(
-            f"{number}, {keys[number].parent is None}, array({', '.join(f'string({c})' for c in key.columns)}), {weight}"
-            for number, key, weight in uses
+            f"{number}, {keys[number].parent is None}, {key.value_sql()}, {weight}" for number, key, weight in uses
         )
         return tables[table].selectExpr(f"stack({len(uses)}, {cells}) AS (key_no, is_primary, value, weight)")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from salesmart.functions import cells, xml
 from salesmart.functions.cells import CellType
+from salesmart.operators.spreading import spread
 
 TRIMMED = CellType("string", convert=lambda text: f"trim({text})")
 INTEGER = CellType("int", r"[+-]?\d+")
@@ -63,7 +64,8 @@ def open_documents(rows: DataFrame, column: str, root: str, wanted: Iterable[str
 
 def _parsed(rows: DataFrame, column: str, root: str, wanted: Iterable[str]) -> DataFrame:
     # Spark copies a plain column's expression into every filter on it; a generated one is computed once.
-    return rows.selectExpr("*", f"explode(array({xml.parse_sql(column, root, wanted)})) AS _parsed")
+    parsed = f"explode(array({xml.parse_sql(column, root, wanted)})) AS _parsed"
+    return spread(rows, bytes_per_task=2**15).selectExpr("*", parsed)
 
 
 def each_child(rows: DataFrame, name: str, number: str) -> DataFrame:

@@ -24,13 +24,15 @@ SOURCE_TABLES = ("sales_order_header", "sales_order_detail", "products", "code_l
 def build_models(warehouse: Warehouse, database: Database, resume: bool = True) -> DataFrame:
     """Replace the staging tables and then their summaries; return each one's row count and total amount.
 
-    A table whose build fails keeps its old rows and its summaries are skipped; the next call
-    builds just what is missing.
+    Keys that repeat in a staging table go to ``<table>_repeated_keys``. A table whose build fails
+    keeps its old rows and its summaries are skipped; the next call builds just what is missing.
     """
     with Run(database.spark, database.root.path, resume) as run:
         run.do({model.name: partial(model.build, warehouse, database) for model in STAGING})
-        ready = [model for model in SUMMARIES if run.finished(model.staging.name)]
-        run.do({model.name: partial(model.build, warehouse, database) for model in ready})
+        staged = [model for model in STAGING if run.finished(model.name)]
+        ready = [model for model in SUMMARIES if model.staging in staged]
+        key_checks = {f"{model.name}_key": partial(model.check_key, database) for model in staged}
+        run.do({model.name: partial(model.build, warehouse, database) for model in ready} | key_checks)
     return union_all(
         labelled(
             database.table(model.name).agg(

@@ -38,13 +38,14 @@ def install(
     lines: DataFrame,
     root: str,
     load_time: datetime.datetime | None = None,
-    fill_defaults: bool = False,
+    fill_defaults: Collection[str] = (),
     resume: bool = True,
 ) -> DataFrame:
     """Install the whole warehouse under ``root`` and return one row per table on how it went.
 
     All 68 tables are replaced, empty where no extract was delivered, and lines that do not fit go
-    to ``<table>_quarantine``. Keys are checked after loading and never remove a row; the findings
+    to ``<table>_quarantine``. In the extracts named by ``fill_defaults``, empty fields first get
+    their declared default. Keys are checked after loading and never remove a row; the findings
     are stored in ``reports.key_checks``. Last come the alias views and the report views.
     """
     spark, load_time = lines.sparkSession, load_time or datetime.datetime.now()
@@ -56,7 +57,7 @@ def install(
 
     def load(name: str) -> None:
         if name in loaded:
-            extracts.load_extract(lines, name, databases[name], load_time, fill_defaults)
+            extracts.load_extract(lines, name, databases[name], load_time, name in fill_defaults)
         else:
             extracts.create_empty(name, databases[name])
 
@@ -67,19 +68,24 @@ def install(
     with Run(spark, f"{root}/_install", resume) as run:
         run.do({name: partial(load, name) for name in LAYOUTS})
         if run.finished(*LAYOUTS):
-            run.do(
-                {
-                    "key_checks": store_key_checks,
-                    **{name: partial(views.refresh, warehouse, name, reports) for name in views.STORED_VIEWS},
-                    **{f"aliases_{schema}": partial(_publish_aliases, spark, root, schema) for schema in SCHEMAS},
-                }
-            )
-    publish_views(spark)
+            refreshes = {name: partial(views.refresh, warehouse, name, reports) for name in views.STORED_VIEWS}
+            run.do({"key_checks": store_key_checks, **refreshes})
+    publish_views(spark, root)
     return _installation_report(extracts.line_accounts(loaded or databases), reports.table("key_checks"))
 
 
-def publish_views(spark: SparkSession) -> None:
-    """Make the report views over the installed tables available to this session's SQL."""
+def attach(spark: SparkSession, root: str) -> InstalledWarehouse:
+    """Open the tables installed under ``root`` in a session that shares no metastore with the installation."""
+    databases = _databases(spark, root, LAYOUTS)
+    concurrently(spark, lambda name: extracts.attach(name, databases[name]), LAYOUTS)
+    reports = Database(spark, REPORTS_SCHEMA, f"{root}/{REPORTS_SCHEMA}")
+    concurrently(spark, reports.attach, reports.root.names())
+    return InstalledWarehouse(spark)
+
+
+def publish_views(spark: SparkSession, root: str) -> None:
+    """Make the alias views and the report views over the installed tables available to this session's SQL."""
+    concurrently(spark, partial(_publish_aliases, spark, root), SCHEMAS)
     concurrently(spark, partial(views.publish, InstalledWarehouse(spark)), views.VIEWS)
 
 

@@ -23,3 +23,4 @@ def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str],
 
 
 QUERIES = queries_of(market, sales, warehouse, streaming)
+STREAMS = queries_of(streaming)

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from salesmart.operators.keys import repeated_keys, with_key_rows
+from salesmart.operators.keys import repeated_keys
 from salesmart.operators.quality import labelled, union_all, violation_counts
 from salesmart.sales import revenue
 from salesmart.sinks.catalog import Database, with_descriptions
@@ -41,10 +41,12 @@ class Staging(Model):
     unique: tuple[str, ...] = ()
 
     def build(self, warehouse: Warehouse, database: Database) -> DataFrame:
-        """Replace the table and ``<name>_repeated_keys``; return the stored rows with their ``key_rows``."""
-        rows = self.store(self.source(warehouse), database)
-        repeated = database.replace(f"{self.name}_repeated_keys", repeated_keys(rows, self.key))
-        return with_key_rows(rows, repeated)
+        """Replace the table and return its stored rows."""
+        return self.store(self.source(warehouse), database)
+
+    def check_key(self, database: Database) -> DataFrame:
+        """Replace ``<name>_repeated_keys`` by the keys that several stored rows hold, and return them."""
+        return database.replace(f"{self.name}_repeated_keys", repeated_keys(database.table(self.name), self.key))
 
 
 @dataclass(frozen=True)

@@ -58,7 +58,8 @@ def score_buyers(answers: DataFrame, folds: int = FOLDS) -> BuyerScores:
         *(f"{name} IS NULL AS {name}_missing" for name in COUNTS),
     )
     inputs = [*CHOICES, *COUNTS, *(f"{name}_missing" for name in COUNTS)]
-    examples = checkpoint(FeatureHasher(numFeatures=1024, inputCols=inputs, outputCol="features").transform(encoded).drop(*inputs))
+    hasher = FeatureHasher(numFeatures=1024, inputCols=inputs, outputCol="features")
+    examples = checkpoint(hasher.transform(encoded).drop(*inputs))
     present = examples.agg(F.collect_set(F.struct("fold", "label"))).first()[0]
 
     def score_fold(fold: int) -> DataFrame:

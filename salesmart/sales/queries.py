@@ -6,6 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.keys import with_key_rows
 from salesmart.operators.quality import column_profile, labelled, union_all
 from salesmart.plans import sales_job
 from salesmart.sales import customers, forecast, models, orders, propensity, revenue, sellers
@@ -24,6 +25,12 @@ def _database(spark: SparkSession) -> Database:
     return Database.in_workspace(spark, sales_job.SCHEMA)
 
 
+def _staged(spark: SparkSession, data_dir: str, model: models.Staging) -> DataFrame:
+    database = _database(spark)
+    rows = model.build(Warehouse.in_folder(spark, data_dir), database)
+    return with_key_rows(rows, model.check_key(database))
+
+
 def _summary(spark: SparkSession, data_dir: str, model: models.Summary) -> DataFrame:
     return model.build_from_source(Warehouse.in_folder(spark, data_dir), _database(spark))
 
@@ -36,12 +43,12 @@ def sales_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the order headers and show how many rows share each one's key."""
-    return models.HEADERS.build(Warehouse.in_folder(spark, data_dir), _database(spark))
+    return _staged(spark, data_dir, models.HEADERS)
 
 
 def stage_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the order lines and show how many rows share each one's key."""
-    return models.LINES.build(Warehouse.in_folder(spark, data_dir), _database(spark))
+    return _staged(spark, data_dir, models.LINES)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

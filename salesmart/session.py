@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +19,8 @@ SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job over dozens of tables would otherwise compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,3 +52,8 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """``concurrently`` for a few different jobs."""
+    return concurrently(spark, lambda job: job(), jobs)

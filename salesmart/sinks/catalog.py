@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salesmart.sinks.folders import Folder
-from salesmart.sinks.workspace import shared_root
+from salesmart.sinks.workspace import named_folder
 from salesmart.sources.tables import SCHEMAS, table_path
 
 QUARANTINE_COLUMNS = ("folder", "file_name", "line_no", "reason", "line_text")
@@ -34,7 +34,7 @@ class Database:
     @classmethod
     def in_workspace(cls, spark: SparkSession, name: str) -> Database:
         """A database in the application's scratch space, for callers that name no place of their own."""
-        return cls(spark, name, f"{shared_root(spark)}/{name}")
+        return cls(spark, name, named_folder(spark, name))
 
     def full_name(self, table: str) -> str:
         """The name under which SQL finds a table or view of this database."""
@@ -66,7 +66,24 @@ class Database:
 
     def clear_with_quarantine(self, table: str, schema: StructType, description: str = "") -> None:
         """Replace a table and its quarantine by empty ones."""
-        self._register_outcomes(table, (self.root / table).next_version(), schema, description)
+        version = (self.root / table).next_version()
+        version.mark_complete()
+        self._register_outcomes(table, version, schema, description)
+
+    def attach_with_quarantine(self, table: str, schema: StructType, description: str = "") -> None:
+        """Name a table and its quarantine as another session last stored them."""
+        self._register_outcomes(table, self._stored_version(table), schema, description)
+
+    def attach(self, table: str) -> DataFrame:
+        """Name a table as another session last stored it with ``replace``."""
+        path = self._stored_version(table).path
+        return self.register(table, path, self.spark.read.parquet(path).schema)
+
+    def _stored_version(self, table: str) -> Folder:
+        version = (self.root / table).current_version()
+        if version is None:
+            raise FileNotFoundError(f"no table {table} is stored under {self.root.path}")
+        return version
 
     def _register_outcomes(self, table: str, version: Folder, schema: StructType, description: str) -> DataFrame:
         accepted, rejected = version / "outcome=accepted", version / "outcome=rejected"

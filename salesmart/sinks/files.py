@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.sinks.folders import Folder
@@ -29,27 +29,32 @@ _SEGMENT_SCHEMA = "file_name string, part int, spool string, start long, size lo
 
 
 def write_named_files(
-    lines: DataFrame, order: Sequence[str], folder: str, header: str | None = None, encoding: str = "UTF-8"
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    folder: str,
+    line: Column | str = "line_text",
+    header: str | None = None,
+    encoding: str = "UTF-8",
 ) -> None:
-    """Write each ``file_name``'s ``line_text`` rows, sorted by ``order``, to a file of that name.
+    """Write the ``line`` of each ``file_name``'s rows, sorted by ``order``, to a file of that name.
 
     Rows are sorted and encoded in evenly sized ranges, so a very long file is shared between
     tasks; a second step only joins the byte ranges up. A file appears whole or not at all, and
     a repeated task writes the same file again. Characters that a file name cannot hold, and a
     leading ``.`` or ``_`` that would hide the file from Spark, are percent-encoded.
     """
-    spark = lines.sparkSession
+    spark = rows.sparkSession
     target, spools = Folder(spark, folder), Folder(spark, scratch_folder(spark, "spool"))
     target.create()
     spools.create()
     first_line = b"" if header is None else f"{header}\n".encode(encoding)
     escaped = "replace(replace(replace(file_name, '%', '%25'), '/', '%2F'), ':', '%3A')"
     (
-        lines.repartitionByRange("file_name", *order)
+        rows.repartitionByRange("file_name", *order)
         .sortWithinPartitions("file_name", *order)
         .select(
             F.expr(f"regexp_replace(regexp_replace({escaped}, '^[.]', '%2E'), '^_', '%5F') AS file_name"),
-            F.encode(F.concat("line_text", F.lit("\n")), encoding).alias("content"),
+            F.encode(F.concat(line, F.lit("\n")), encoding).alias("content"),
         )
         .mapInArrow(partial(_spool_lines, spools.qualified()), _SEGMENT_SCHEMA)
         .repartition(spark.sparkContext.defaultParallelism, "file_name")

@@ -21,7 +21,7 @@ def write_months(rows: DataFrame, folder: str) -> None:
 def replace_interval(rows: DataFrame, moment: str, start: datetime.date, end: datetime.date, folder: str) -> None:
     """Make the stored months from ``start`` up to ``end`` hold exactly the rows whose ``moment`` lies in them."""
     if start.day != 1 or end.day != 1 or start > end:
-        raise ValueError(f"an interval runs from the first of a month to the first of a later one, not {start} to {end}")
+        raise ValueError(f"an interval runs from the first of a month to that of a later one, not {start} to {end}")
     within = rows.where(f"{moment} >= TIMESTAMP_NTZ '{start}' AND {moment} < TIMESTAMP_NTZ '{end}'")
     dataset = Folder(rows.sparkSession, folder)
     stored = {name for name in dataset.names() if f"{MONTH}={start}" <= name < f"{MONTH}={end}"}

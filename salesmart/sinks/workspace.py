@@ -20,9 +20,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def named_folder(spark: SparkSession, name: str) -> str:
+    """A shared folder that stays the same for as long as the application runs."""
+    return f"{shared_root(spark)}/{name}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return named_folder(spark, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

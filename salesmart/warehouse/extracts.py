@@ -29,6 +29,8 @@ DELIVERED = (
     "WorkOrder",
 )
 ORIGIN = ("folder", "file_name", "line_no", "line_text")
+# Where lines repeat a key, the one that is greatest in these columns is the latest.
+RECENCY = ("modifieddate", "file_name", "line_no")
 
 # Extracts whose text holds bare line breaks, and the pattern of a line that begins a record.
 RECORD_STARTS = {"ProductReview": r"^\d+\t\d+\t"}
@@ -161,9 +163,18 @@ def load_extract(
 def create_empty(extract: str, database: Database) -> None:
     """Replace an extract's table and quarantine by empty ones, without running a job."""
     layout = LAYOUTS[extract]
+    database.clear_with_quarantine(layout.table, _stored_schema(layout), layout.description)
+
+
+def attach(extract: str, database: Database) -> None:
+    """Put an extract's stored table and quarantine into a catalog that does not know them."""
+    layout = LAYOUTS[extract]
+    database.attach_with_quarantine(layout.table, _stored_schema(layout), layout.description)
+
+
+def _stored_schema(layout: Layout) -> StructType:
     columns = ", ".join(f"`{name}` {layout.fields[name].cell.spark_type}" for name in layout.stored_columns)
-    schema = described_schema(StructType.fromDDL(columns), column_descriptions(layout))
-    database.clear_with_quarantine(layout.table, schema, layout.description)
+    return described_schema(StructType.fromDDL(columns), column_descriptions(layout))
 
 
 def line_accounts(databases: dict[str, Database]) -> DataFrame:

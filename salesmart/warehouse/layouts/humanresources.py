@@ -59,7 +59,13 @@ LAYOUTS = (
         "EmployeePayHistory",
         "eph",
         "Every change to an employee's hourly rate.",
-        dict(businessentityid=f.ref("Employee"), ratechangedate=f.MOMENT, rate=f.MONEY, payfrequency=f.SMALL, **f.MODIFIED),
+        dict(
+            businessentityid=f.ref("Employee"),
+            ratechangedate=f.MOMENT,
+            rate=f.MONEY,
+            payfrequency=f.SMALL,
+            **f.MODIFIED,
+        ),
         key=("businessentityid", "ratechangedate"),
         rules={"rate": "rate BETWEEN 6.50 AND 200", "payfrequency": "payfrequency IN (1, 2)"},
     ),

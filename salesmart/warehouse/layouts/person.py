@@ -4,7 +4,12 @@ from salesmart.operators.quality import one_of
 from salesmart.warehouse.layouts import fields as f
 
 LAYOUTS = (
-    f.layout("BusinessEntity", "be", "The ids of persons, stores and vendors.", dict(businessentityid=f.ID, **f.TRACKED)),
+    f.layout(
+        "BusinessEntity",
+        "be",
+        "The ids of persons, stores and vendors.",
+        dict(businessentityid=f.ID, **f.TRACKED),
+    ),
     f.layout(
         "Person",
         "p",
@@ -57,7 +62,12 @@ LAYOUTS = (
             **f.TRACKED,
         ),
     ),
-    f.layout("AddressType", "at", "The roles that an address can play.", dict(addresstypeid=f.ID, name=f.NAME, **f.TRACKED)),
+    f.layout(
+        "AddressType",
+        "at",
+        "The roles that an address can play.",
+        dict(addresstypeid=f.ID, name=f.NAME, **f.TRACKED),
+    ),
     f.layout(
         "BusinessEntityAddress",
         "bea",
@@ -70,7 +80,12 @@ LAYOUTS = (
         ),
         key=("businessentityid", "addressid", "addresstypeid"),
     ),
-    f.layout("ContactType", "ct", "The roles of business contacts.", dict(contacttypeid=f.ID, name=f.NAME, **f.MODIFIED)),
+    f.layout(
+        "ContactType",
+        "ct",
+        "The roles of business contacts.",
+        dict(contacttypeid=f.ID, name=f.NAME, **f.MODIFIED),
+    ),
     f.layout(
         "BusinessEntityContact",
         "bec",

@@ -145,7 +145,13 @@ LAYOUTS = (
         "Location",
         "l",
         "Work centres and stock rooms, with their hourly cost and capacity.",
-        dict(locationid=f.ID, name=f.NAME, costrate=f.ZERO_MONEY, availability=f.default(f.QUANTITY, "0"), **f.MODIFIED),
+        dict(
+            locationid=f.ID,
+            name=f.NAME,
+            costrate=f.ZERO_MONEY,
+            availability=f.default(f.QUANTITY, "0"),
+            **f.MODIFIED,
+        ),
         rules=not_negative("costrate", "availability"),
     ),
     f.layout(

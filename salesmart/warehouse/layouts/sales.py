@@ -19,7 +19,14 @@ LAYOUTS = (
         "CreditCard",
         "cc",
         "The cards that customers pay with.",
-        dict(creditcardid=f.ID, cardtype=f.text(50), cardnumber=f.text(25), expmonth=f.SMALL, expyear=f.SMALL, **f.MODIFIED),
+        dict(
+            creditcardid=f.ID,
+            cardtype=f.text(50),
+            cardnumber=f.text(25),
+            expmonth=f.SMALL,
+            expyear=f.SMALL,
+            **f.MODIFIED,
+        ),
     ),
     f.layout("Currency", "cu", "Currencies by code.", dict(currencycode=f.code(3), name=f.NAME, **f.MODIFIED)),
     f.layout(

@@ -173,8 +173,8 @@ class InstalledWarehouse(Warehouse):
         return persons.join(phones, "businessentityid", "left").join(emails, "businessentityid", "left")
 
     def individual_customers(self) -> DataFrame:
-        accounts = self.table("sales.customer").where("storeid IS NULL")
-        return self.persons().join(accounts.selectExpr("personid AS businessentityid", "customerid"), "businessentityid")
+        accounts = self._pick("sales.customer", "personid AS businessentityid", "customerid", "storeid")
+        return self.persons().join(accounts.where("storeid IS NULL"), "businessentityid")
 
     def contacts(self) -> DataFrame:
         roles = self._pick("person.contacttype", "contacttypeid", "name AS contacttype")

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import amount_due, line_amount, total
 from salesmart.operators.latest import keep_greatest
 from salesmart.sinks.catalog import Database
-from salesmart.warehouse.extracts import check_lines
+from salesmart.warehouse.extracts import RECENCY, check_lines
 from salesmart.warehouse.layouts import LAYOUTS
 
-_LATEST = ("modifieddate", "file_name", "line_no")
-
 
 def load_orders_with_defaults(lines: DataFrame, database: Database, load_time: datetime.datetime) -> DataFrame:
     """Load purchase order headers with empty fields defaulted and ``totaldue`` recomputed."""
@@ -27,13 +25,13 @@ def load_orders_with_defaults(lines: DataFrame, database: Database, load_time: d
 def vendor_receipts(headers: DataFrame, details: DataFrame) -> DataFrame:
     """Each vendor's orders, purchase value, stocked quantity and rejection rate, from each key's latest line."""
     line_key = LAYOUTS["PurchaseOrderDetail"].key
-    lines = details.select(*line_key, *_LATEST, line_amount().alias("value"), "receivedqty", "rejectedqty")
+    lines = details.select(*line_key, *RECENCY, line_amount().alias("value"), "receivedqty", "rejectedqty")
     orders = (
-        keep_greatest(lines, line_key, _LATEST)
+        keep_greatest(lines, line_key, RECENCY)
         .groupBy("purchaseorderid")
         .agg(*(F.sum(column).alias(column) for column in ("value", "receivedqty", "rejectedqty")))
     )
-    vendors = keep_greatest(headers.select("purchaseorderid", *_LATEST, "vendorid"), ["purchaseorderid"], _LATEST)
+    vendors = keep_greatest(headers.select("purchaseorderid", *RECENCY, "vendorid"), ["purchaseorderid"], RECENCY)
     return (
         orders.join(vendors, "purchaseorderid")
         .groupBy("vendorid")

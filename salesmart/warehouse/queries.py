@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators.spreading import spread
 from salesmart.sinks.catalog import Database, register_sources
 from salesmart.sources.tables import read_table
 from salesmart.warehouse import aliases, audits, extracts, production, purchasing, staff, views, xml_views
@@ -16,7 +17,7 @@ LOAD_DAY = LOAD_TIME.date()
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_lines")
+    return spread(read_table(spark, data_dir, "landing_lines"), bytes_per_task=2**22)
 
 
 def _database(spark: SparkSession) -> Database:
@@ -88,6 +89,11 @@ def product_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.stock_ledger(current, extracts.valid_rows(lines, "TransactionHistoryArchive"))
 
 
+def work_order_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's work orders, late finishes, stocked quantity and scrap rate."""
+    return production.work_order_yield(extracts.valid_rows(_lines(spark, data_dir), "WorkOrder"))
+
+
 def vendor_receipt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's purchase value, stocked quantity and rejection rate."""
     lines = _lines(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.hierarchy import ancestor_paths, node_path, parent_path, path_level
 from salesmart.operators.joins import lookup_join
+from salesmart.operators.spreading import spread
 from salesmart.sinks.workspace import checkpoint
 from salesmart.warehouse.directories import NAME
 from salesmart.warehouse.model import Warehouse
@@ -14,7 +15,8 @@ from salesmart.warehouse.model import Warehouse
 
 def with_organization_path(employees: DataFrame) -> DataFrame:
     """The employee table with the path ``organizationnode`` in place of ``org``; null if ``org`` is damaged."""
-    return employees.withColumn("org", node_path("org")).withColumnRenamed("org", "organizationnode")
+    decoded = spread(employees, bytes_per_task=2**19).withColumn("org", node_path("org"))
+    return decoded.withColumnRenamed("org", "organizationnode")
 
 
 def tree_positions(employees: DataFrame) -> DataFrame:

@@ -186,6 +186,7 @@ def product_model_catalog(warehouse: Warehouse) -> DataFrame:
 def product_model_instructions(warehouse: Warehouse) -> DataFrame:
     """One row per manufacturing step, with its work location's hours and the model's opening words."""
     wanted = [*shredding.paths(WORK_LOCATION, "Location"), "Location/step"]
+    key = ("productmodelid", "location_no", "step_no")
     return (
         shredding.open_documents(warehouse.product_models(), "instructions", "root", wanted)
         .transform(shredding.with_items, {"instructions": Item("")})
@@ -193,7 +194,7 @@ def product_model_instructions(warehouse: Warehouse) -> DataFrame:
         .transform(shredding.with_items, WORK_LOCATION)
         .transform(shredding.each_child, "step", "step_no")
         .transform(shredding.with_items, {"step": Item("", cut=1024)})
-        .select("productmodelid", "location_no", "step_no", "modelname", "instructions", *WORK_LOCATION, "step", *_TRACKED)
+        .select(*key, "modelname", "instructions", *WORK_LOCATION, "step", *_TRACKED)
     )
 
 

@@ -173,7 +173,13 @@ def _order_lines():
         {**first, "orderqty": -2, "productid": None, "unitpricediscount": 0},
         dict(salesorderid=2, productid=1, unitprice="0.0001", unitpricediscount="0.5001", modifieddate="2012-12-02"),
         dict(salesorderid=2, salesorderdetailid=2, productid=404, orderqty=0, modifieddate="2012-12-01 23:59:59"),
-        dict(salesorderid=5, productid=2, orderqty=32767, unitprice="99999999999.9999", modifieddate="2013-09-20 00:30"),
+        dict(
+            salesorderid=5,
+            productid=2,
+            orderqty=32767,
+            unitprice="99999999999.9999",
+            modifieddate="2013-09-20 00:30",
+        ),
         dict(salesorderid=5, salesorderdetailid=2, productid=1, unitprice=-1, modifieddate="2013-10-20 00:30:01"),
         dict(salesorderid=77, productid=3, unitpricediscount="-0.1", unitprice=0, modifieddate="2011-06-30 23:00"),
     ]
@@ -212,7 +218,11 @@ def _product_models():
     return [
         dict(productmodelid=1, catalogdescription=catalog, instructions=steps, descriptions=descriptions),
         dict(productmodelid=2, catalogdescription=catalog[:-9], instructions=steps + "<root/>", descriptions=[]),
-        dict(productmodelid=3, catalogdescription="", instructions="<other><Location><step>x</step></Location></other>"),
+        dict(
+            productmodelid=3,
+            catalogdescription="",
+            instructions="<other><Location><step>x</step></Location></other>",
+        ),
     ]
 
 
@@ -290,7 +300,8 @@ def _job_candidates():
         "<Employment><Emp.EndDate>2004-03-02Z</Emp.EndDate><Emp.OrgName>A &#38; B</Emp.OrgName></Employment>"
         f"<Skills>one\n{'z' * 70_000}</Skills></Resume>"
     )
-    documents = [resume, None, resume[:-1], "<Resume/>", "<!DOCTYPE Resume><!-- none --><Resume><EMail>e</EMail></Resume>"]
+    with_prolog = "<!DOCTYPE Resume><!-- none --><Resume><EMail>e</EMail></Resume>"
+    documents = [resume, None, resume[:-1], "<Resume/>", with_prolog]
     return [dict(jobcandidateid=n, resumexml=document) for n, document in enumerate(documents)]
 
 
@@ -336,7 +347,11 @@ def _market_lines():
         "|x|N||Y|1|N|D|",
         "Written 2024-03-28||||",
     ]
-    definitions = ['{"Financial_Status": {"D": "Late \\u00e9\\n",', '"Q": null},\r', '"Listing_Exchange": {"N": "Big"}}']
+    definitions = [
+        '{"Financial_Status": {"D": "Late \\u00e9\\n",',
+        '"Q": null},\r',
+        '"Listing_Exchange": {"N": "Big"}}',
+    ]
     return [
         *landed("hist", PRICE_HEADER, *prices, file_name="NA.csv"),
         *landed("hist", PRICE_HEADER, prices[0], prices[0], file_name="B.R$K= x.csv"),
@@ -395,9 +410,22 @@ def _extract_lines():
         *landed("BillOfMaterials", *bill),
         *landed("Document", *map(document, ["", "5B40", "50", "52C0", "5"]), document("5b40", "A", flag=1)),
         *landed("Document", document("58", status=4), document("58", flag="true"), file_name="1.csv"),
-        *landed("ProductDocument", (1, "5b40", STAMP), (1, "5B40", "2014-01-01 00:00:00"), (2, "68", STAMP), (3, "", STAMP)),
+        *landed(
+            "ProductDocument",
+            (1, "5b40", STAMP),
+            (1, "5B40", "2014-01-01 00:00:00"),
+            (2, "68", STAMP),
+            (3, "", STAMP),
+        ),
         *landed("PurchaseOrderHeader", *orders),
-        *landed("PurchaseOrderDetail", line(), line(received="5"), line(1, 2, total=""), line(6, received="0"), line(404)),
+        *landed(
+            "PurchaseOrderDetail",
+            line(),
+            line(received="5"),
+            line(1, 2, total=""),
+            line(6, received="0"),
+            line(404),
+        ),
         *landed("TransactionHistory", movement(1, "w", 5), movement(2, "S", 9, "2013-03-01"), movement(3, "X", 1)),
         *landed("TransactionHistoryArchive", movement(1, "P", 7, stamp="2014-01-01 00:00:00"), movement(4, "p", 2)),
         *landed(

@@ -26,3 +26,10 @@ def test_a_backfill_shows_its_months(spark, odd_dir, tmp_path, capsys):
     assert main(["backfill", str(tmp_path), "2012-12-01", "2013-01-01", "--data", odd_dir]) == 0
     shown = capsys.readouterr().out
     assert "2012-12-01" in shown and "2013-01-01" not in shown
+
+
+def test_a_stream_goes_on_from_its_folder(spark, odd_dir, tmp_path, capsys):
+    for _ in range(2):
+        assert main(["stream", odd_dir, "stream_latest_price_change", str(tmp_path)]) == 0
+        assert "NA|" in capsys.readouterr().out
+    assert len(list((tmp_path / "result/1").iterdir())) == 1

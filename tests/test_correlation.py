@@ -43,7 +43,7 @@ def table():
     return pd.DataFrame(columns)
 
 
-@pytest.fixture(scope="module", params=[7, 1024], ids=["many tiles", "one tile"])
+@pytest.fixture(scope="module", params=[7, 60, 1024], ids=["many tiles", "a few tiles", "one tile"])
 def series(spark, table, request):
     return series_set(spark, table, request.param)
 
@@ -69,6 +69,21 @@ def test_groups_follow_chains(series, table):
     assert_rows(series.groups(THRESHOLD), zip(matrix.index, matrix.index[reach.argmax(axis=1)]))
 
 
+def test_a_crowd_of_look_alikes_is_grouped_without_comparing_all_its_tiles(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    shape = rng.normal(size=30).cumsum()
+    table = pd.DataFrame({f"s{n:03}": shape + rng.normal(scale=0.001, size=30) for n in range(200)})
+    fetch, compared = SeriesSet._fetch, []
+
+    def counting_fetch(self, tile_pairs, *sides):
+        compared.append(tile_pairs.count())
+        return fetch(self, tile_pairs, *sides)
+
+    monkeypatch.setattr(SeriesSet, "_fetch", counting_fetch)
+    assert_rows(series_set(spark, table, tile_rows=5).groups(THRESHOLD), [(key, "s000") for key in table])
+    assert sum(compared) == 40 + 39
+
+
 def test_near_best_partners_are_true_correlations_and_nearly_the_best(spark):
     rng = np.random.default_rng(5)
     table = pd.DataFrame({f"s{n}": rng.normal(size=60).cumsum() for n in range(1500)})

@@ -4,7 +4,6 @@ import datetime
 import math
 from collections import defaultdict
 
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -51,7 +50,8 @@ def test_customer_estimates_are_within_five_percent(spark, data_dir):
 def test_risk_clusters_are_tight_and_their_features_exact(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected = []
-    for symbol, own in pd.read_parquet(table_path(data_dir, "daily_prices")).dropna(subset="trade_date").groupby("symbol"):
+    dated = pd.read_parquet(table_path(data_dir, "daily_prices")).dropna(subset="trade_date")
+    for symbol, own in dated.groupby("symbol"):
         prices = own.groupby("trade_date").adj_close.max()
         returns = (prices / prices.shift() - 1)[(prices > 0) & (prices.shift() > 0)]
         if len(returns) >= 20:
@@ -71,12 +71,14 @@ def test_risk_clusters_are_tight_and_their_features_exact(spark, request, tables
 @pytest.mark.parametrize("symbols", [1, 2])
 def test_fewer_symbols_than_clusters(spark, symbols):
     prices = [bar for n in range(symbols) for bar in bars(f"S{n}", [1.0, 2.0 + n] * 11)]
-    assert {row.cluster_id for row in risk_clusters(frame(spark, "daily_prices", prices)).collect()} == set(range(symbols))
+    clustered = risk_clusters(frame(spark, "daily_prices", prices))
+    assert {row.cluster_id for row in clustered.collect()} == set(range(symbols))
 
 
 def test_every_ordering_customer_gets_a_label_and_a_score(spark, data_dir):
     statement = """SELECT businessentityid, max(subtotal) >= 1000 FROM business_entities
-                   JOIN sales_order_header USING (customerid) WHERE entitykind = 'person' AND storeid IS NULL GROUP BY 1"""
+                   JOIN sales_order_header USING (customerid)
+                   WHERE entitykind = 'person' AND storeid IS NULL GROUP BY 1"""
     scores = QUERIES["large_order_buyer_model"](spark, data_dir)
     assert_rows(scores.where("score BETWEEN 0 AND 1").drop("score"), sql_rows(data_dir, statement))
 

@@ -58,7 +58,8 @@ def test_tree_positions_survive_a_round_trip(spark):
     rng = random.Random(1)
     trees = [[(value, "/")] for value in range(1104)]
     for depth in range(1, 60):
-        trees.append([(rng.choice([0, 3, 4, 15, 16, 79, 80, 1103]), rng.choice("//.")) for _ in range(depth)] + [(1, "/")])
+        steps = [(rng.choice([0, 3, 4, 15, 16, 79, 80, 1103]), rng.choice("//.")) for _ in range(depth)]
+        trees.append([*steps, (1, "/")])
     expected = [(encode(steps), "/" + "".join(f"{value}{ending}" for value, ending in steps)) for steps in trees]
     nodes = literal_rows(spark, [row[:1] for row in expected], "node string")
     assert_rows(nodes.select("node", hierarchy.node_path("node")), expected)

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from salesmart.market import export, formats, history, monthly, symbols
+from salesmart.market import export, formats, funds, history, monthly, symbols
 from salesmart.plans import market_job
 from salesmart.sinks.catalog import Database
+from salesmart.sinks.folders import Folder
 from salesmart.sources.tables import literal_rows, read_table
 from tests.compare import assert_rows
 from tests.odd_tables import PRICE_HEADER, SYMBOL_HEADER, bars, frame, landed
@@ -73,7 +74,10 @@ def test_a_bad_cell_spares_its_row_and_a_second_load_doubles_nothing(spark, tmp_
 @pytest.mark.parametrize(
     "document, expected",
     [
-        ('{"A": {"x": "\\u00e9", "X": null}, "B": {"x": " b"}, "C": {}}', [("A", "x", "é"), ("A", "X", None), ("B", "x", " b")]),
+        (
+            '{"A": {"x": "\\u00e9", "X": null}, "B": {"x": " b"}, "C": {}}',
+            [("A", "x", "é"), ("A", "X", None), ("B", "x", " b")],
+        ),
         ('{"A": {"old": "1"}, "A": {"x": "1", "x": "2"}}', [("A", "x", "2")]),
         ('{"A": {"x": "1"}, "B": {"y"', []),
         ('{"A": {"x": "1"}} and more', []),
@@ -87,7 +91,9 @@ def test_definitions(spark, document, expected):
 
 def test_exported_files_load_back_exactly_and_supersede_the_last_export(spark, odd_dir, tmp_path):
     prices, directory = (read_table(spark, odd_dir, table) for table in ("daily_prices", "symbol_directory"))
-    assert_rows(formats.read_price_files(spark, export.write_price_files(prices, directory, tmp_path)), prices.collect())
+    assert_rows(
+        formats.read_price_files(spark, export.write_price_files(prices, directory, tmp_path)), prices.collect()
+    )
 
     folder = Path(export.write_price_files(prices, directory.where("symbol = 'NA'"), tmp_path))
     assert [path.name for path in folder.glob("*.csv")] == ["NA.csv"]
@@ -99,14 +105,31 @@ def test_exported_files_load_back_exactly_and_supersede_the_last_export(spark, o
 def test_the_metadata_file_is_in_list_order_and_loads_back_exactly(spark, odd_dir, tmp_path):
     directory = read_table(spark, odd_dir, "symbol_directory")
     for listings in (directory.limit(1), directory):
-        symbols.write_symbol_metadata(listings, str(tmp_path / "meta"))
+        folder = symbols.write_symbol_metadata(listings, str(tmp_path))
+    assert Folder(spark, tmp_path).current_version().path == folder
     expected = directory.orderBy("listing_no").drop("listing_no").collect()
-    assert_rows(formats.read_symbol_metadata(spark, str(tmp_path / "meta")), expected)
-    parts = sorted((tmp_path / "meta").glob("*.csv"))
+    assert_rows(formats.read_symbol_metadata(spark, folder), expected)
+    parts = sorted(Path(folder).glob("*.csv"))
     written = [row["Symbol"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert written == [row.symbol or "" for row in expected]
 
 
+def test_a_slice_counts_only_tradable_listings(spark):
+    listings = [dict(listing_no=10 * n, test_issue="NY"[n % 2]) for n in range(10)]
+    directory = frame(spark, "symbol_directory", listings[::-1])
+    assert_rows(symbols.list_slice(directory, offset=1, limit=2).select("listing_no"), [(20,), (40,)])
+    assert_rows(symbols.list_slice(directory, offset=4, limit=2).select("listing_no"), [(80,)])
+
+
+def test_the_crosstab_has_a_filled_column_per_chosen_fund(spark):
+    prices = [*bars("A.W", [1.0, None, 3.0], first_day="2024-01-01"), *bars("B", [5.0], first_day="2024-01-02")]
+    listings = [dict(listing_no=n, symbol=symbol, etf="Y") for n, symbol in enumerate(["A.W", "B", "C"])]
+    tables = frame(spark, "daily_prices", prices), frame(spark, "symbol_directory", listings)
+    wide = funds.price_crosstab(*tables, ["B", "A.W", "C"])
+    assert wide.columns == ["trade_date", "B", "A.W", "C"]
+    assert wide.collect() == [(january(day), 5.0, float(day), None) for day in (1, 2, 3)]
+
+
 def test_a_new_directory_is_stored_and_compared(spark, tmp_path):
     header = SYMBOL_HEADER.replace(",", "|")
     write_file(tmp_path / "list/b.txt", header, "NA|n|Q||N|1|N||NA", "SAME|s|||N|1|N", "Written today||||")
@@ -116,7 +139,11 @@ def test_a_new_directory_is_stored_and_compared(spark, tmp_path):
     database = Database(spark, "listings", tmp_path / "tables")
     assert_rows(
         symbols.refresh_directory(old, str(tmp_path / "list"), database),
-        [("NA", "changed", "N", "Q", None, None), ("NEW", "added", None, "A", None, "D"), ("GONE", "removed", *[None] * 4)],
+        [
+            ("NA", "changed", "N", "Q", None, None),
+            ("NEW", "added", None, "A", None, "D"),
+            ("GONE", "removed", None, None, None, None),
+        ],
     )
     assert symbols.refresh_directory(database.table("symbol_directory"), str(tmp_path / "list"), database).isEmpty()
 
@@ -140,7 +167,9 @@ def test_a_merge_rewrites_only_its_months_and_outlives_a_stop(spark, tmp_path, m
 
     for action in ("inserted", "updated"):
         merged = stored.merge(delivery(spark, "2024-03-01,,,,,40", "never,,,,,50"))
-        assert_rows(merged.select("adj_close", "merge_action"), [(1.0, "kept"), (20.0, "kept"), (3.0, "kept"), (40.0, action)])
+        assert_rows(
+            merged.select("adj_close", "merge_action"), [(1.0, "kept"), (20.0, "kept"), (3.0, "kept"), (40.0, action)]
+        )
         assert_rows(stored.read().select("adj_close"), [(1.0,), (20.0,), (3.0,), (40.0,)])
     assert sorted((tmp_path / "bars/month_start=2024-01-01").iterdir()) == untouched
     assert_rows(stored.undated().select("adj_close"), [(None,), (50.0,)])

@@ -14,6 +14,7 @@ from salesmart.operators.keys import Key, check_keys
 from salesmart.operators.latest import keep_greatest
 from salesmart.operators.quantiles import exact_quantile
 from salesmart.operators.running import number_rows, running_max, running_sum
+from salesmart.operators.spreading import spread
 from salesmart.session import default_settings
 from salesmart.sources.tables import literal_rows
 from tests.compare import assert_rows
@@ -89,9 +90,15 @@ def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("rows, tasks", [(100, 1), (250, 2), (10**12, 1)], ids=["tiny", "small", "huge"])
+def test_only_input_that_leaves_cores_idle_is_spread(spark, rows, tasks):
+    assert spread(spark.range(0, rows, numPartitions=1), bytes_per_task=1000).rdd.getNumPartitions() == tasks
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(200), 200)
-    edges = [*itertools.pairwise(chain), *((999, spoke) for spoke in range(300, 400)), (500, 500), (601, 600), (600, 601)]
+    hub = [(999, spoke) for spoke in range(300, 400)]
+    edges = [*itertools.pairwise(chain), *hub, (500, 500), (601, 600), (600, 601)]
     expected = [(n, 0) for n in range(1, 200)] + [(n, 300) for n in (*range(301, 400), 999)] + [(601, 600)]
     assert_rows(connected_components(literal_rows(spark, edges, "a int, b int")), expected)
 

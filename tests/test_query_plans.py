@@ -46,3 +46,10 @@ def test_each_line_is_split_once_and_other_folders_are_skipped_in_the_scan(spark
     plan = plan_of(spark, sample_dir, "product_stock_ledger")
     assert plan.count("split(") == 2
     assert "EqualTo(folder,TransactionHistory)" in plan
+
+
+@pytest.mark.parametrize("name", ["top_traded_months", "monthly_price_volatility", "trading_streak_score"])
+def test_bars_are_aggregated_before_they_are_first_shuffled(spark, sample_dir, name):
+    operators = re.findall(r"^\(\d+\) (\w+)", plan_of(spark, sample_dir, name), re.MULTILINE)
+    before_the_shuffle = operators[: operators.index("Exchange")]
+    assert before_the_shuffle[-1] == "HashAggregate" and set(before_the_shuffle[:-1]) <= {"Scan", "Filter", "Project"}

@@ -19,7 +19,9 @@ from tests.odd_tables import write_tables
 
 
 def orders(spark, folder, *days):
-    rows = [dict(salesorderid=n, modifieddate=day, orderdate=day, productid=1, totaldue=5) for n, day in enumerate(days)]
+    rows = [
+        dict(salesorderid=n, modifieddate=day, orderdate=day, productid=1, totaldue=5) for n, day in enumerate(days)
+    ]
     return Warehouse.in_folder(spark, write_tables(folder, sales_order_header=rows, sales_order_detail=rows))
 
 

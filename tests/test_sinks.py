@@ -46,9 +46,10 @@ def test_a_failed_build_keeps_the_old_table_and_a_good_one_spares_its_readers(sp
 def test_a_new_schema_and_its_descriptions_reach_the_catalog(spark, tmp_path):
     database = Database(spark, "described", tmp_path)
     database.replace("things", spark.range(1))
-    database.replace("things", with_descriptions(spark.sql("SELECT 'a' AS name"), {"name": "What it's called."}), "All.")
+    descriptions = {"name": "What it's called."}
+    database.replace("things", with_descriptions(spark.sql("SELECT 'a' AS name"), descriptions), "All.")
     assert spark.catalog.getTable("described.things").description == "All."
-    assert [(c.name, c.description) for c in spark.catalog.listColumns("described.things")] == [("name", "What it's called.")]
+    assert {c.name: c.description for c in spark.catalog.listColumns("described.things")} == descriptions
 
 
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):

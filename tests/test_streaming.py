@@ -53,7 +53,9 @@ def test_shuffled_arrivals_with_restarts_and_a_replayed_batch(spark, odd_dir, tm
 def test_undated_price_lines_are_set_aside(spark, odd_dir, tmp_path):
     ingest = PriceIngest(stream_table(spark, odd_dir, "landing_lines"), str(tmp_path))
     ingest.run()
-    assert_rows(ingest.quarantine().selectExpr("line_no", "left(line_text, 10)"), [(6, "2024-02-30"), (9, "Date,Open,")])
+    assert_rows(
+        ingest.quarantine().selectExpr("line_no", "left(line_text, 10)"), [(6, "2024-02-30"), (9, "Date,Open,")]
+    )
 
 
 def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):

@@ -4,10 +4,11 @@ import datetime
 
 import pytest
 
+from salesmart.cli import main
 from salesmart.functions import cells
 from salesmart.plans import sales_job, warehouse_job
 from salesmart.sinks.catalog import Database
-from salesmart.warehouse import extracts, views
+from salesmart.warehouse import extracts, production, views
 from salesmart.warehouse.layouts import ALIAS_SCHEMAS, ENCODINGS, LAYOUTS, SCHEMA_OF, declared_keys
 from salesmart.warehouse.model import InstalledWarehouse, Warehouse
 from tests.compare import assert_rows
@@ -53,8 +54,12 @@ def test_the_declarations_are_complete_and_consistent():
 
 
 @pytest.fixture(scope="class")
-def report(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("installation")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("installation")
+
+
+@pytest.fixture(scope="class")
+def report(spark, folder):
     for name, layout in LAYOUTS.items():
         if name != "ScrapReason":
             write_extract(folder / "extracts", name, valid_line(layout))
@@ -96,10 +101,25 @@ class TestInstallation:
         built = sales_job.build_models(InstalledWarehouse(spark), Database(spark, "installed_models", tmp_path))
         assert [(row.row_count, row.total_amount) for row in built.collect()] == [(1, 1)] * 5
 
+    def test_a_catalog_that_has_forgotten_the_tables_finds_them_again(self, spark, folder, capsys):
+        for schema in ("person", "pe", "production", "reports"):
+            for table in spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary").collect():
+                spark.sql(f"DROP {'VIEW' if schema == 'pe' else 'TABLE'} {schema}.{table.tableName}")
+        names = ("pe.a", "production.scrapreason", "production.illustration_quarantine", "reports.key_checks")
+        counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in (*names, "store_addresses"))
+        assert main(["sql", str(folder / "tables"), f"SELECT array({counts}) AS counts"]) == 0
+        assert "[1, 0, 1, 158, 1]" in capsys.readouterr().out
+
+
+def test_a_folder_without_an_installation_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse_job.attach(spark, str(tmp_path))
+
 
 def test_a_stopped_delivery_resumes_without_doubling_rows(spark, tmp_path, monkeypatch):
     names = ("Address", "WorkOrder", "Document")
-    lines = frame(spark, "landing_lines", [row for name in names[:2] for row in landed(name, valid_line(LAYOUTS[name]), "x")])
+    delivered = [row for name in names[:2] for row in landed(name, valid_line(LAYOUTS[name]), "x")]
+    lines = frame(spark, "landing_lines", delivered)
     load_extract, attempts = extracts.load_extract, []
 
     def stop_once_after_storing(lines, name, database):
@@ -123,6 +143,16 @@ def test_generated_defaults_differ_by_line_and_repeat_by_load(spark):
     assert {(row.reason, row.defaults_used, row.modifieddate) for row in first} == {(None, 2, LOAD_TIME)}
 
 
+def test_a_work_order_counts_once_by_its_latest_line(spark):
+    def work_order(number, ordered, scrapped, ended="", changed=STAMP):
+        return number, 7, ordered, "", scrapped, STAMP, ended, "2013-01-05 00:00:00", "", changed
+
+    finished_late = work_order(1, 10, 2, ended="2013-01-06 00:00:00", changed="2013-01-06 00:00:00")
+    delivered = landed("WorkOrder", finished_late, work_order(1, 10, 0), work_order(2, 30, 0), work_order(3, 0, 0))
+    work_orders = extracts.valid_rows(frame(spark, "landing_lines", delivered), "WorkOrder")
+    assert_rows(production.work_order_yield(work_orders), [(7, 2, 1, 1, 40, 38, 0.05)])
+
+
 def test_a_runaway_review_is_rejected_in_pieces_and_the_longest_valid_one_is_kept(spark):
     def review(number, breaks, filler):
         return [(number, 1, "Ann", STAMP, "a@b.example", 5, ""), *[filler] * (breaks - 1), ("", STAMP)]
