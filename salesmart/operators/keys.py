@@ -19,6 +19,14 @@ class Key:
     table: str
     columns: tuple[str, ...]
     parent: "Key | None" = None
+    alternate: bool = False
+
+    @property
+    def kind(self) -> str:
+        """What SQL calls such a constraint."""
+        if self.parent:
+            return "foreign_key"
+        return "unique" if self.alternate else "primary_key"
 
     def __str__(self) -> str:
         own = f"{self.table}({', '.join(self.columns)})"
@@ -85,9 +93,9 @@ def missing_ids(
 def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
     """One row per key with its ``rows_checked``, ``violating_keys`` and ``violating_rows``.
 
-    A primary key is violated by a value that repeats or holds a null, a foreign key by a value
-    without nulls that its parent lacks. Each table is scanned once, however many keys it takes
-    part in, and all keys share one shuffle. A table that is not given counts as empty.
+    An identifying key is violated by a value that repeats or holds a null, a foreign key by a
+    value without nulls that its parent lacks. Each table is scanned once, however many keys it
+    takes part in, and all keys share one shuffle. A table that is not given counts as empty.
     """
 
     def values_in(table: str) -> DataFrame:
@@ -96,16 +104,16 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
         cells = ", ".join(
             f"{number}, {keys[number].parent is None}, {key.value_sql()}, {weight}" for number, key, weight in uses
         )
-        return tables[table].selectExpr(f"stack({len(uses)}, {cells}) AS (key_no, is_primary, value, weight)")
+        return tables[table].selectExpr(f"stack({len(uses)}, {cells}) AS (key_no, identifies, value, weight)")
 
     involved = {key.table for key in keys} | {key.parent.table for key in keys if key.parent}
     values = union_all(values_in(table) for table in tables if table in involved)
     incomplete = "exists(value, part -> part IS NULL)"
     tallies = (
-        values.groupBy("key_no", "is_primary", "value")
+        values.groupBy("key_no", "identifies", "value")
         .agg(F.sum("weight").alias("holders"), F.expr("min(weight) = 0 AS has_parent"))
         .withColumn("incomplete", F.expr(incomplete))
-        .withColumn("broken", F.expr("if(is_primary, incomplete OR holders > 1, NOT (incomplete OR has_parent))"))
+        .withColumn("broken", F.expr("if(identifies, incomplete OR holders > 1, NOT (incomplete OR has_parent))"))
         .groupBy("key_no")
         .agg(
             F.expr("sum(holders) AS rows_checked"),
@@ -115,7 +123,7 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
     )
     declared = literal_rows(
         values.sparkSession,
-        ((n, key.table, "foreign_key" if key.parent else "primary_key", str(key)) for n, key in enumerate(keys)),
+        ((n, key.table, key.kind, str(key)) for n, key in enumerate(keys)),
         "key_no int, table_name string, constraint_kind string, declaration string",
     )
     return declared.join(tallies, "key_no", "left").drop("key_no").fillna(0)

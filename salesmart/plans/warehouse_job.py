@@ -12,8 +12,8 @@ from salesmart.plans.runs import Run
 from salesmart.session import concurrently
 from salesmart.sinks.catalog import Database
 from salesmart.sources.lines import read_lines
-from salesmart.warehouse import aliases, extracts, views
-from salesmart.warehouse.layouts import ALIAS_SCHEMAS, ENCODINGS, LAYOUTS, SCHEMA_OF, SCHEMAS, declared_keys
+from salesmart.warehouse import aliases, extracts, layouts, views
+from salesmart.warehouse.layouts import ALIAS_SCHEMAS, ENCODINGS, LAYOUTS, SCHEMA_OF, SCHEMAS
 from salesmart.warehouse.model import InstalledWarehouse
 
 REPORTS_SCHEMA = "reports"
@@ -51,7 +51,7 @@ def install(
     spark, load_time = lines.sparkSession, load_time or datetime.datetime.now()
     databases = _databases(spark, root, LAYOUTS)
     reports = Database(spark, REPORTS_SCHEMA, f"{root}/{REPORTS_SCHEMA}")
-    delivered = lines.agg(F.collect_set("folder")).first()[0]
+    delivered = lines.where(F.col("folder").isin(*LAYOUTS)).agg(F.collect_set("folder")).first()[0]
     loaded = {name: database for name, database in databases.items() if name in delivered}
     warehouse = InstalledWarehouse(spark)
 
@@ -63,7 +63,8 @@ def install(
 
     def store_key_checks() -> None:
         tables = {name: database.table(LAYOUTS[name].table) for name, database in (loaded or databases).items()}
-        reports.replace("key_checks", check_keys(tables, declared_keys(LAYOUTS)), "Findings for every declared key.")
+        keys = [*layouts.declared_keys(LAYOUTS), *layouts.alternate_keys(LAYOUTS)]
+        reports.replace("key_checks", check_keys(tables, keys), "Findings for every declared key.")
 
     with Run(spark, f"{root}/_install", resume) as run:
         run.do({name: partial(load, name) for name in LAYOUTS})

@@ -35,6 +35,11 @@ def declared_keys(extracts: Collection[str]) -> list[Key]:
     return keys
 
 
+def alternate_keys(extracts: Collection[str]) -> list[Key]:
+    """The other fields of some extracts that must identify a row."""
+    return [Key(name, (column,), alternate=True) for name in extracts for column in LAYOUTS[name].unique]
+
+
 def column_descriptions(layout: Layout) -> dict[str, str]:
     """Describe each column from its declaration, so that the comments cannot drift from the checks."""
 

@@ -33,7 +33,8 @@ class Layout:
 
     ``name`` is the extract's folder and, in lower case, the table. ``fields`` are in delivered
     order. ``alias`` names the table's short view, which shows column ``alias_id`` as ``id``.
-    ``composite_references`` lists the references that span several fields.
+    ``composite_references`` lists the references that span several fields, and ``unique`` the
+    fields beside the key in which no value may repeat.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Layout:
     alias_id: str | None
     rules: Rules = field(default_factory=dict)
     composite_references: Mapping[tuple[str, ...], str] = field(default_factory=dict)
+    unique: tuple[str, ...] = ()
 
     @property
     def table(self) -> str:
@@ -110,6 +112,7 @@ def computed(base: Field, formula: str) -> Field:
 
 NAME = text(50)
 LONG_TEXT = Field(cells.TEXT, required=False)
+XML = Field(cells.QUOTABLE_TEXT, required=False)
 NOW = default(MOMENT, Generated.LOAD_TIME)
 ZERO_MONEY = default(MONEY, "0")
 

@@ -73,7 +73,7 @@ LAYOUTS = (
         "JobCandidate",
         "jc",
         "Applicants and their resumes, linked to an employee once hired.",
-        dict(jobcandidateid=f.ID, businessentityid=f.optional(f.ref("Employee")), resume=f.LONG_TEXT, **f.MODIFIED),
+        dict(jobcandidateid=f.ID, businessentityid=f.optional(f.ref("Employee")), resume=f.XML, **f.MODIFIED),
     ),
     f.layout(
         "Shift",

@@ -24,8 +24,8 @@ LAYOUTS = (
             lastname=f.NAME,
             suffix=f.optional(f.text(10)),
             emailpromotion=f.default(f.INT, "0"),
-            additionalcontactinfo=f.LONG_TEXT,
-            demographics=f.LONG_TEXT,
+            additionalcontactinfo=f.XML,
+            demographics=f.XML,
             **f.TRACKED,
         ),
         rules={

@@ -62,6 +62,7 @@ LAYOUTS = (
         ),
         alias_id=None,
         rules={"status": "status BETWEEN 1 AND 3"},
+        unique=("rowguid",),
     ),
     f.layout(
         "ProductCategory",
@@ -79,7 +80,7 @@ LAYOUTS = (
         "ProductModel",
         "pm",
         "Designs that products share, with their catalog and manufacturing XML.",
-        dict(productmodelid=f.ID, name=f.NAME, catalogdescription=f.LONG_TEXT, instructions=f.LONG_TEXT, **f.TRACKED),
+        dict(productmodelid=f.ID, name=f.NAME, catalogdescription=f.XML, instructions=f.XML, **f.TRACKED),
     ),
     f.layout(
         "Product",
@@ -177,7 +178,7 @@ LAYOUTS = (
         key=("productid", "startdate"),
         rules={**f.PERIOD_RULES, **positive("listprice")},
     ),
-    f.layout("Illustration", "i", "Assembly drawings.", dict(illustrationid=f.ID, diagram=f.LONG_TEXT, **f.MODIFIED)),
+    f.layout("Illustration", "i", "Assembly drawings.", dict(illustrationid=f.ID, diagram=f.XML, **f.MODIFIED)),
     f.layout(
         "ProductModelIllustration",
         "pmi",

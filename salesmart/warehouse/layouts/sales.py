@@ -248,7 +248,7 @@ LAYOUTS = (
             businessentityid=f.ref("BusinessEntity"),
             name=f.NAME,
             salespersonid=f.optional(f.ref("SalesPerson")),
-            demographics=f.LONG_TEXT,
+            demographics=f.XML,
             **f.TRACKED,
         ),
     ),

@@ -8,6 +8,7 @@ import pytest
 
 from salesmart.functions import cells, hierarchy, money
 from salesmart.functions.dates import fiscal_year
+from salesmart.functions.fingerprints import fingerprint
 from salesmart.functions.statistics import sample_std
 from salesmart.sources.tables import literal_rows
 from tests.compare import assert_rows
@@ -33,6 +34,7 @@ CELLS = [
     (cells.TIME_OF_DAY, {"07:00:00.0000000": "07:00:00"}, ["7:00", "25:00:00"]),
     (cells.UUID, {UUID: UUID.lower(), f"{{{UUID}}}": UUID.lower()}, [f"{UUID}}}", UUID[:-1], UUID.replace("-", "")]),
     (cells.PADDED_TEXT, {" a  ": " a", "   ": ""}, [""]),
+    (cells.QUOTABLE_TEXT, {'"<a b=""""/>"': '<a b=""/>', '<a b=""/>': '<a b=""/>'}, [""]),
 ]
 
 
@@ -97,3 +99,9 @@ def test_the_fiscal_year_turns_on_the_first_of_july(spark):
 
 def test_constant_values_have_no_spread_at_all(spark):
     assert spark.range(0, 1000, 1, 7).selectExpr("0.1D AS value").agg(sample_std("value")).first()[0] == 0.0
+
+
+def test_fingerprints_tell_shifted_nulls_and_text_apart(spark):
+    different = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
+    rows = literal_rows(spark, different * 2, "first string, second string")
+    assert rows.select(*fingerprint(rows.columns)).distinct().count() == len(different)

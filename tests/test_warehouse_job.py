@@ -26,7 +26,7 @@ _BY_NAME = {
     "productassemblyid": "",
     "storeid": "",
     "bomlevel": "0",
-    "demographics": "<StoreSurvey><Brands>2</Brands></StoreSurvey>",
+    "demographics": '"<StoreSurvey xmlns=""urn:s""><Brands>2</Brands></StoreSurvey>"',
     "resume": "<Resume><Skills>é</Skills><Employment/><Education/></Resume>",
     "instructions": "<root><Location><step>Cut</step></Location></root>",
 }
@@ -75,6 +75,10 @@ class TestInstallation:
         expected |= {"ScrapReason": (0,) * 6, "WorkOrder": (1, 0, 0, 1, 0, 1), "Illustration": (3, 1, 0, 2, 2, 0)}
         assert_rows(report, [(name, *counts) for name, counts in expected.items()])
 
+    def test_every_kind_of_key_is_checked(self, spark):
+        kinds = spark.table("reports.key_checks").groupBy("constraint_kind").count()
+        assert_rows(kinds, [("primary_key", 68), ("foreign_key", 90), ("unique", 1)])
+
     def test_rejected_lines_keep_their_origin(self, spark):
         expected = [("Illustration", "Illustration.csv", 4, "field_count", "cut off")]
         assert_rows(spark.table("production.illustration_quarantine"), expected)
@@ -108,7 +112,7 @@ class TestInstallation:
         names = ("pe.a", "production.scrapreason", "production.illustration_quarantine", "reports.key_checks")
         counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in (*names, "store_addresses"))
         assert main(["sql", str(folder / "tables"), f"SELECT array({counts}) AS counts"]) == 0
-        assert "[1, 0, 1, 158, 1]" in capsys.readouterr().out
+        assert "[1, 0, 1, 159, 1]" in capsys.readouterr().out
 
 
 def test_a_folder_without_an_installation_is_not_taken_for_an_empty_one(spark, tmp_path):
