@@ -34,7 +34,7 @@ def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list every rejected extract line with its origin and the reason."""
-    rejected = extracts.rejected_lines(_lines(spark, data_dir))
+    rejected = extracts.rejected_lines(read_table(spark, data_dir, "landing_lines"))
     return _database(spark).replace("extract_quarantine", rejected, "Extract lines that await repair.")
 
 
@@ -134,7 +134,7 @@ def master_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts for the delivered extracts' primary and foreign keys."""
-    return audits.extract_key_checks(_lines(spark, data_dir)).drop("declaration")
+    return audits.extract_key_checks(read_table(spark, data_dir, "landing_lines")).drop("declaration")
 
 
 def computed_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
