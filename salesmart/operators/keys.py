@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from salesmart.functions.fingerprints import fingerprint
 from salesmart.operators.joins import lookup_join
@@ -32,10 +33,6 @@ class Key:
         own = f"{self.table}({', '.join(self.columns)})"
         return f"{own} -> {self.parent}" if self.parent else own
 
-    def value_sql(self) -> str:
-        """A row's value of the key, in a type that all keys share."""
-        return f"array({', '.join(f'string({column})' for column in self.columns)})"
-
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that more than one row holds, with their ``key_rows``."""
@@ -102,17 +99,17 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
         uses = [(number, key, 1) for number, key in enumerate(keys) if key.table == table]
         uses += [(number, key.parent, 0) for number, key in enumerate(keys) if key.parent and key.parent.table == table]
         cells = ", ".join(
-            f"{number}, {keys[number].parent is None}, {key.value_sql()}, {weight}" for number, key, weight in uses
+            f"{number}, {keys[number].parent is None}, {weight}, {_key_value_sql(tables[table], key.columns)}"
+            for number, key, weight in uses
         )
-        return tables[table].selectExpr(f"stack({len(uses)}, {cells}) AS (key_no, identifies, value, weight)")
+        names = "key_no, identifies, weight, id, rest, incomplete"
+        return tables[table].selectExpr(f"stack({len(uses)}, {cells}) AS ({names})")
 
     involved = {key.table for key in keys} | {key.parent.table for key in keys if key.parent}
     values = union_all(values_in(table) for table in tables if table in involved)
-    incomplete = "exists(value, part -> part IS NULL)"
     tallies = (
-        values.groupBy("key_no", "identifies", "value")
+        values.groupBy("key_no", "identifies", "id", "rest", "incomplete")
         .agg(F.sum("weight").alias("holders"), F.expr("min(weight) = 0 AS has_parent"))
-        .withColumn("incomplete", F.expr(incomplete))
         .withColumn("broken", F.expr("if(identifies, incomplete OR holders > 1, NOT (incomplete OR has_parent))"))
         .groupBy("key_no")
         .agg(
@@ -127,3 +124,10 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
         "key_no int, table_name string, constraint_kind string, declaration string",
     )
     return declared.join(tallies, "key_no", "left").drop("key_no").fillna(0)
+
+
+def _key_value_sql(rows: DataFrame, columns: Sequence[str]) -> str:
+    """A key's value in types that all keys share: a leading integer, the rest as text, and whether any is null."""
+    leading, *rest = columns if isinstance(rows.schema[columns[0]].dataType, IntegralType) else ("NULL", *columns)
+    texts = f"array({', '.join(f'string({column})' for column in rest)})" if rest else "cast(NULL AS array<string>)"
+    return f"bigint({leading}), {texts}, {' OR '.join(f'{column} IS NULL' for column in columns)}"

@@ -4,7 +4,6 @@ Rules map a name to a SQL condition. As with a CHECK constraint, only false brea
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,12 @@ def positive(*columns: str) -> dict[str, str]:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack findings by column name; a column that some of them lack is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    # Spark analyses the whole plan at every union, so dozens of frames are joined by halves.
+    frames = list(frames)
+    half = len(frames) // 2
+    if half == 0:
+        return frames[0]
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def labelled(findings: DataFrame, **labels: str) -> DataFrame:

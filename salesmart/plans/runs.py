@@ -42,8 +42,11 @@ class Run:
         """Whether all these steps are done, in this attempt or an earlier one."""
         return all((self._markers / step).is_complete() for step in steps)
 
-    def do(self, steps: Mapping[str, Callable[[], object]]) -> None:
-        """Run those of the named steps that are not done yet, side by side."""
+    def do(self, steps: Mapping[str, Callable[[], object]], recall: Callable[[str], object] | None = None) -> None:
+        """Run those of the named steps that are not done yet, side by side.
+
+        ``recall`` is given the name of each of the others, to make its result known to this session.
+        """
 
         def attempt(step: str) -> None:
             try:
@@ -55,4 +58,7 @@ class Run:
                 (self._markers / step).mark_complete()
                 log.info("finished %s", step)
 
-        concurrently(self._markers.spark, attempt, [step for step in steps if not self.finished(step)])
+        done = [step for step in steps if self.finished(step)]
+        if recall:
+            concurrently(self._markers.spark, recall, done)
+        concurrently(self._markers.spark, attempt, [step for step in steps if step not in done])

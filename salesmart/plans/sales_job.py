@@ -27,12 +27,17 @@ def build_models(warehouse: Warehouse, database: Database, resume: bool = True)
     Keys that repeat in a staging table go to ``<table>_repeated_keys``. A table whose build fails
     keeps its old rows and its summaries are skipped; the next call builds just what is missing.
     """
+    descriptions = {model.name: model.description for model in (*STAGING, *SUMMARIES)}
+
+    def recall(table: str) -> None:
+        database.attach(table, descriptions.get(table, ""))
+
     with Run(database.spark, database.root.path, resume) as run:
-        run.do({model.name: partial(model.build, warehouse, database) for model in STAGING})
+        run.do({model.name: partial(model.build, warehouse, database) for model in STAGING}, recall)
         staged = [model for model in STAGING if run.finished(model.name)]
         ready = [model for model in SUMMARIES if model.staging in staged]
-        key_checks = {f"{model.name}_key": partial(model.check_key, database) for model in staged}
-        run.do({model.name: partial(model.build, warehouse, database) for model in ready} | key_checks)
+        key_checks = {model.repeats_table: partial(model.check_key, database) for model in staged}
+        run.do({model.name: partial(model.build, warehouse, database) for model in ready} | key_checks, recall)
     return union_all(
         labelled(
             database.table(model.name).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.keys import check_keys
 from salesmart.plans.runs import Run
-from salesmart.session import concurrently
+from salesmart.session import concurrently, side_by_side
 from salesmart.sinks.catalog import Database
 from salesmart.sources.lines import read_lines
 from salesmart.warehouse import aliases, extracts, layouts, views
@@ -17,6 +17,11 @@ from salesmart.warehouse.layouts import ALIAS_SCHEMAS, ENCODINGS, LAYOUTS, SCHEM
 from salesmart.warehouse.model import InstalledWarehouse
 
 REPORTS_SCHEMA = "reports"
+# The tables that an installation stores there, with their descriptions.
+REPORT_TABLES = {
+    "key_checks": "Findings for every declared key.",
+    **{name: view.description for name, view in views.STORED_VIEWS.items()},
+}
 
 
 def read_extracts(spark: SparkSession, folder: str, names: Iterable[str] = LAYOUTS) -> DataFrame:
@@ -30,7 +35,8 @@ def load_delivery(
     """Replace the tables of some extracts under ``root`` and account for every line."""
     databases = _databases(lines.sparkSession, root, names)
     with Run(lines.sparkSession, f"{root}/_delivery", resume) as run:
-        run.do({name: partial(extracts.load_extract, lines, name, databases[name]) for name in names})
+        loads = {name: partial(extracts.load_extract, lines, name, databases[name]) for name in names}
+        run.do(loads, recall=lambda name: extracts.attach(name, databases[name]))
     return extracts.line_accounts(databases)
 
 
@@ -64,14 +70,20 @@ def install(
     def store_key_checks() -> None:
         tables = {name: database.table(LAYOUTS[name].table) for name, database in (loaded or databases).items()}
         keys = [*layouts.declared_keys(LAYOUTS), *layouts.alternate_keys(LAYOUTS)]
-        reports.replace("key_checks", check_keys(tables, keys), "Findings for every declared key.")
+        reports.replace("key_checks", check_keys(tables, keys), REPORT_TABLES["key_checks"])
 
     with Run(spark, f"{root}/_install", resume) as run:
-        run.do({name: partial(load, name) for name in LAYOUTS})
+        loads = {name: partial(load, name) for name in LAYOUTS}
+        run.do(loads, recall=lambda name: extracts.attach(name, databases[name]))
         if run.finished(*LAYOUTS):
             refreshes = {name: partial(views.refresh, warehouse, name, reports) for name in views.STORED_VIEWS}
-            run.do({"key_checks": store_key_checks, **refreshes})
-    publish_views(spark, root)
+            steps = {"key_checks": store_key_checks, **refreshes}
+            # Publishing is no step to be skipped on a restart, since the report views belong to the session.
+            side_by_side(
+                spark,
+                lambda: run.do(steps, recall=lambda name: reports.attach(name, REPORT_TABLES[name])),
+                lambda: publish_views(spark, root),
+            )
     return _installation_report(extracts.line_accounts(loaded or databases), reports.table("key_checks"))
 
 
@@ -80,7 +92,7 @@ def attach(spark: SparkSession, root: str) -> InstalledWarehouse:
     databases = _databases(spark, root, LAYOUTS)
     concurrently(spark, lambda name: extracts.attach(name, databases[name]), LAYOUTS)
     reports = Database(spark, REPORTS_SCHEMA, f"{root}/{REPORTS_SCHEMA}")
-    concurrently(spark, reports.attach, reports.root.names())
+    concurrently(spark, lambda name: reports.attach(name, REPORT_TABLES[name]), REPORT_TABLES)
     return InstalledWarehouse(spark)
 
 

@@ -40,13 +40,18 @@ class Staging(Model):
     not_null: tuple[str, ...]
     unique: tuple[str, ...] = ()
 
+    @property
+    def repeats_table(self) -> str:
+        """The table that lists the keys which several rows hold."""
+        return f"{self.name}_repeated_keys"
+
     def build(self, warehouse: Warehouse, database: Database) -> DataFrame:
         """Replace the table and return its stored rows."""
         return self.store(self.source(warehouse), database)
 
     def check_key(self, database: Database) -> DataFrame:
-        """Replace ``<name>_repeated_keys`` by the keys that several stored rows hold, and return them."""
-        return database.replace(f"{self.name}_repeated_keys", repeated_keys(database.table(self.name), self.key))
+        """Replace the ``repeats_table`` from the stored rows, and return it."""
+        return database.replace(self.repeats_table, repeated_keys(database.table(self.name), self.key))
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Learning from survey answers which individual customers place large orders."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,8 @@ from salesmart.sinks.workspace import checkpoint
 from salesmart.warehouse.model import Warehouse
 from salesmart.warehouse.xml_views import INDIVIDUAL_SURVEY
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 LARGE_ORDER = 1000
 FOLDS = 3
 
@@ -47,30 +50,41 @@ def score_buyers(answers: DataFrame, folds: int = FOLDS) -> BuyerScores:
 
     Persons who share an account share a label, so they are kept in one fold. Answers are hashed
     into features, which needs no vocabulary and so cannot leak anything between the folds.
+    Customers with equal answers are fitted as one weighted row, so that the many passes of the
+    fit do not grow with their number.
     """
-    encoded = answers.selectExpr(
-        "businessentityid",
-        "large_buyer",
-        "double(large_buyer) AS label",
-        f"pmod(xxhash64(customerid), {folds}) AS fold",
-        *CHOICES,
-        *(f"double(least(greatest({name}, 0), 10)) AS {name}" for name in COUNTS),
-        *(f"{name} IS NULL AS {name}_missing" for name in COUNTS),
+    customers = checkpoint(
+        answers.selectExpr(
+            "businessentityid",
+            "double(large_buyer) AS label",
+            f"pmod(xxhash64(customerid), {folds}) AS fold",
+            *CHOICES,
+            *(f"double(least(greatest({name}, 0), 10)) AS {name}" for name in COUNTS),
+            *(f"{name} IS NULL AS {name}_missing" for name in COUNTS),
+        )
     )
     inputs = [*CHOICES, *COUNTS, *(f"{name}_missing" for name in COUNTS)]
     hasher = FeatureHasher(numFeatures=1024, inputCols=inputs, outputCol="features")
-    examples = checkpoint(hasher.transform(encoded).drop(*inputs))
-    present = examples.agg(F.collect_set(F.struct("fold", "label"))).first()[0]
-
-    def score_fold(fold: int) -> DataFrame:
-        held_out = examples.where(f"fold = {fold}")
-        seen = {example.label for example in present if example.fold != fold}
-        if len(seen) < 2:
-            return held_out.withColumn("score", F.lit(max(seen, default=0.5)))
-        model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-3).fit(examples.where(f"fold != {fold}"))
-        return model.transform(held_out).select(*held_out.columns, vector_to_array("probability")[1].alias("score"))
-
-    scored = union_all(concurrently(answers.sparkSession, score_fold, range(folds)))
-    both_kinds = len({example.label for example in present}) == 2
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored) if both_kinds else None
-    return BuyerScores(scored.select("businessentityid", "large_buyer", "score"), auc)
+    examples = checkpoint(hasher.transform(customers.groupBy("fold", "label", *inputs).count()).drop(*inputs))
+    present = examples.select("fold", "label").distinct().collect()
+
+    def fit_without(fold: int) -> Scorer:
+        return _fit(examples.where(f"fold != {fold}"), {example.label for example in present if example.fold != fold})
+
+    scorers = concurrently(answers.sparkSession, fit_without, range(folds))
+
+    def held_out(rows: DataFrame) -> DataFrame:
+        return union_all(score(rows.where(f"fold = {fold}")) for fold, score in enumerate(scorers))
+
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
+    auc = evaluator.evaluate(held_out(examples)) if len({example.label for example in present}) == 2 else None
+    scored = held_out(hasher.transform(customers))
+    return BuyerScores(scored.selectExpr("businessentityid", "label = 1 AS large_buyer", "score"), auc)
+
+
+def _fit(examples: DataFrame, labels: set[float]) -> Scorer:
+    """A function that adds ``score``. Without examples of both labels, that is the one label seen, or else a half."""
+    if len(labels) < 2:
+        return lambda rows: rows.withColumn("score", F.lit(max(labels, default=0.5)))
+    model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-3, weightCol="count").fit(examples)
+    return lambda rows: model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))

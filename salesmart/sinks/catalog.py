@@ -74,10 +74,10 @@ class Database:
         """Name a table and its quarantine as another session last stored them."""
         self._register_outcomes(table, self._stored_version(table), schema, description)
 
-    def attach(self, table: str) -> DataFrame:
+    def attach(self, table: str, description: str = "") -> DataFrame:
         """Name a table as another session last stored it with ``replace``."""
         path = self._stored_version(table).path
-        return self.register(table, path, self.spark.read.parquet(path).schema)
+        return self.register(table, path, self.spark.read.parquet(path).schema, description)
 
     def _stored_version(self, table: str) -> Folder:
         version = (self.root / table).current_version()

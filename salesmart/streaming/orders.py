@@ -9,6 +9,7 @@ from salesmart.functions.money import AMOUNT, line_amount, total
 from salesmart.operators.joins import lookup_join
 from salesmart.sales.orders import current_headers
 from salesmart.sales.revenue import line_totals, with_category
+from salesmart.session import side_by_side
 from salesmart.streaming.batches import Ledger
 from salesmart.streaming.job import MergingJob, StreamJob
 from salesmart.warehouse.model import Warehouse
@@ -86,8 +87,11 @@ class ShippedLines(StreamJob):
         return self._stream.writeStream.foreachBatch(self._store_batch)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self._lines.add(batch.dropna(subset="booked_at").select(self._line_columns), batch_id)
-        headers = self._headers.add(batch.dropna(subset="shipped_at").select(self._header_columns), batch_id)
+        lines, headers = side_by_side(
+            batch.sparkSession,
+            lambda: self._lines.add(batch.dropna(subset="booked_at").select(self._line_columns), batch_id),
+            lambda: self._headers.add(batch.dropna(subset="shipped_at").select(self._header_columns), batch_id),
+        )
         earlier_headers = self._headers.before(batch_id, _days_within(lines, "booked_at", SHIPPING_DAYS))
         earlier_lines = self._lines.before(batch_id, _days_within(headers, "shipped_at", -SHIPPING_DAYS))
         matches = _matched(lines, headers.union(earlier_headers)).union(_matched(earlier_lines, headers))

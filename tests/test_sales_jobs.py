@@ -14,6 +14,7 @@ from salesmart.sales import models
 from salesmart.sinks.catalog import Database
 from salesmart.sources.tables import table_path
 from salesmart.warehouse.model import Warehouse
+from tests.catalogs import forget_tables
 from tests.compare import assert_rows
 from tests.odd_tables import write_tables
 
@@ -25,7 +26,8 @@ def orders(spark, folder, *days):
     return Warehouse.in_folder(spark, write_tables(folder, sales_order_header=rows, sales_order_detail=rows))
 
 
-def test_a_failed_table_keeps_its_rows_and_its_dependants_wait_for_the_rerun(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("new_session", [False, True])
+def test_a_failed_table_keeps_its_rows_and_its_dependants_wait_for_the_rerun(spark, tmp_path, monkeypatch, new_session):
     database = Database(spark, "resumed_models", tmp_path / "tables")
     sales_job.build_models(orders(spark, tmp_path / "old", "2013-01-01"), database)
     newer = orders(spark, tmp_path / "new", "2013-01-01", "2013-02-01")
@@ -37,7 +39,10 @@ def test_a_failed_table_keeps_its_rows_and_its_dependants_wait_for_the_rerun(spa
     names = ["salesorderheader", "territory_details", "salesorderdetail", "monthly_order_average"]
     assert [database.table(name).count() for name in names] == [2, 2, 1, 1]
 
+    if new_session:
+        forget_tables(spark, database.name)
     sales_job.build_models(newer, database)
+    assert spark.catalog.getTable("resumed_models.salesorderheader").description == models.HEADERS.description
     assert [database.table(name).count() for name in names] == [2, 2, 2, 2]
     assert (database.root / "salesorderheader").version_numbers() == [1, 2]
 

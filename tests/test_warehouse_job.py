@@ -11,6 +11,7 @@ from salesmart.sinks.catalog import Database
 from salesmart.warehouse import extracts, production, views
 from salesmart.warehouse.layouts import ALIAS_SCHEMAS, ENCODINGS, LAYOUTS, SCHEMA_OF, declared_keys
 from salesmart.warehouse.model import InstalledWarehouse, Warehouse
+from tests.catalogs import forget_tables
 from tests.compare import assert_rows
 from tests.odd_tables import STAMP, UUID, frame, landed
 
@@ -106,9 +107,7 @@ class TestInstallation:
         assert [(row.row_count, row.total_amount) for row in built.collect()] == [(1, 1)] * 5
 
     def test_a_catalog_that_has_forgotten_the_tables_finds_them_again(self, spark, folder, capsys):
-        for schema in ("person", "pe", "production", "reports"):
-            for table in spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary").collect():
-                spark.sql(f"DROP {'VIEW' if schema == 'pe' else 'TABLE'} {schema}.{table.tableName}")
+        forget_tables(spark, "person", "pe", "production", "reports")
         names = ("pe.a", "production.scrapreason", "production.illustration_quarantine", "reports.key_checks")
         counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in (*names, "store_addresses"))
         assert main(["sql", str(folder / "tables"), f"SELECT array({counts}) AS counts"]) == 0
@@ -135,6 +134,7 @@ def test_a_stopped_delivery_resumes_without_doubling_rows(spark, tmp_path, monke
     monkeypatch.setattr(extracts, "load_extract", stop_once_after_storing)
     with pytest.raises(ExceptionGroup):
         warehouse_job.load_delivery(lines, str(tmp_path), names)
+    forget_tables(spark, "person", "production")
     accounts = warehouse_job.load_delivery(lines, str(tmp_path), names)
     assert sorted(attempts) == ["Address", "Document", "WorkOrder", "WorkOrder"]
     assert_rows(accounts, [("Address", 2, 1, 0, 1), ("WorkOrder", 2, 1, 0, 1), ("Document", 0, 0, 0, 0)])
