@@ -8,11 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.market import export, formats, symbols
+from salesmart.market.history import PriceHistory
 from salesmart.plans import market_job, sales_job, warehouse_job
 from salesmart.queries import QUERIES, STREAMS
 from salesmart.sales.models import ColumnTests
 from salesmart.session import build_session
 from salesmart.sinks.catalog import Database, register_sources
+from salesmart.sources.tables import read_table
 from salesmart.warehouse.extracts import DELIVERED
 from salesmart.warehouse.layouts import LAYOUTS
 from salesmart.warehouse.model import Warehouse
@@ -57,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep looking for input at this interval, such as '1 minute'")
 
     command("market", _market, True, raw="the folder of delivered files", processed="where to store the results")
+    command("merge", _merge, data="the folder of source tables", history="where the price history is kept")
+    command("export", _export, data="the folder of source tables", root="where to write the files")
 
     sales = command("sales", _sales, True, root="where to store the tables")
     backfill = command("backfill", _backfill, root="where to store the tables")
@@ -104,6 +109,22 @@ def _market(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(name, data.report(name), options)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert the landed price files into a price history, which the first run starts from the price table."""
+    history = PriceHistory(spark, options.history)
+    history.seed(read_table(spark, options.data, "daily_prices"))
+    merged = history.merge(formats.landed_prices(read_table(spark, options.data, "landing_lines")))
+    _show("bars", merged.groupBy("merge_action").count(), options)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the valid symbols' metadata and one price file for each, and print the two folders."""
+    prices, directory = (read_table(spark, options.data, table) for table in ("daily_prices", "symbol_directory"))
+    listings = symbols.valid_symbols(directory, prices)
+    print(symbols.write_symbol_metadata(listings, f"{options.root}/{formats.METADATA_FOLDER}"))
+    print(export.write_price_files(prices, directory, f"{options.root}/{formats.PRICE_FOLDER}"))
+
+
 def _sales_sources(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.warehouse:
         return warehouse_job.attach(spark, options.warehouse)

@@ -1,10 +1,18 @@
-"""Joins whose hot keys Spark can split."""
+"""Joins in which one key may hold much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.spreading import estimated_bytes
+
+# A key is hot if it holds at least one row in this many, which also bounds the number of hot keys.
+HOT_ONE_IN = 100
+# Smaller tables are not searched for hot keys; larger ones are, in a sample of about the second size.
+SALT_FROM_BYTES = 32 * 2**20
+_SAMPLE_BYTES = 2**20
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with few rows per key, such as a summary; null keys match, as they do in grouping.
@@ -16,3 +24,31 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     own_names = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {name}" for key, name in own_names.items()))
     return rows.join(lookup.withColumnsRenamed(own_names), matches, how).drop(*own_names.values())
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``lookup_join`` for fact rows that could not be aggregated first, and a lookup too large to broadcast.
+
+    Adaptive execution steps in only once a task is several times the usual size. Here a hot key's
+    rows are always dealt out over all tasks, and its few lookup rows are copied to each.
+    """
+    hot = _hot_values(rows, key)
+    if not hot:
+        return lookup_join(rows, lookup, [key], how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(*hot) | (F.col(key).isNull() & F.lit(None in hot))
+    shards = F.when(is_hot, 4 * tasks).otherwise(1)
+    # The salt depends on the row alone, so a repeated task sends each row to the same place.
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), shards))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return lookup_join(dealt, copied, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_values(rows: DataFrame, key: str) -> list:
+    size = estimated_bytes(rows)
+    if size <= SALT_FROM_BYTES:
+        return []
+    sample = rows.select(key).sample(min(1.0, _SAMPLE_BYTES / size), seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("held"), F.grouping(key).alias("is_total"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("held")).take(1 + HOT_ONE_IN)
+    return [row[key] for row in largest[1:] if row.held * HOT_ONE_IN >= largest[0].held]

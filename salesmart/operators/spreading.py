@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which for a scan goes by its files. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
     """Share rows among more tasks if their files are too small to give every core a row group.
 
@@ -12,6 +17,6 @@ def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
     is how much stored input makes another task worth starting. Large inputs are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(rows)
     tasks = min(cores, size // bytes_per_task)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

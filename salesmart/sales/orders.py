@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.fingerprints import fingerprint
 from salesmart.functions.money import AMOUNT, account_number, amount_due, discounted_total, order_number
-from salesmart.operators.joins import lookup_join
+from salesmart.operators.joins import salted_join
 from salesmart.operators.latest import keep_greatest
 
 
@@ -28,7 +28,7 @@ def with_refreshed_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), discounted_total().alias("lines_total"))
     )
     return (
-        lookup_join(headers, totals, ["salesorderid"])
+        salted_join(headers, totals, "salesorderid")
         .withColumns(
             {
                 "old_subtotal": F.col("subtotal"),

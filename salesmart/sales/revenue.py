@@ -60,6 +60,7 @@ def due_by_territory(headers: DataFrame, warehouse: Warehouse) -> DataFrame:
 def category_shares(warehouse: Warehouse) -> DataFrame:
     """Revenue, units and orders per top-level category and fiscal year, with the share of the year's revenue."""
     of_the_year = F.sum("total_revenue").over(Window.partitionBy("fiscalyear"))
+    # Distinct orders do not add up across products, so the lines themselves are joined; Spark splits a best seller.
     return (
         with_category(warehouse.order_lines(), warehouse, "category")
         .groupBy("category", fiscal_year("modifieddate").alias("fiscalyear"))

@@ -49,7 +49,7 @@ class Folder:
         return (self / _MARKER).exists()
 
     def mark_complete(self) -> None:
-        """Leave the marker that a finished Spark write leaves."""
+        """Leave the marker that a finished Spark write leaves unless the cluster has turned that off."""
         file_system, path = (self / _MARKER)._resolve()
         file_system.createNewFile(path)
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.sinks.folders import Folder
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's own folder in the shared checkpoint directory.
@@ -45,6 +47,7 @@ def stash(frame: DataFrame) -> DataFrame:
 
 
 def store(frame: DataFrame, folder: str) -> DataFrame:
-    """Overwrite a Parquet dataset and return its stored rows."""
+    """Overwrite a Parquet dataset, mark it complete and return its stored rows."""
     frame.write.mode("overwrite").parquet(folder)
+    Folder(frame.sparkSession, folder).mark_complete()
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

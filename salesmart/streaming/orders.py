@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.fingerprints import fingerprint
 from salesmart.functions.money import AMOUNT, line_amount, total
-from salesmart.operators.joins import lookup_join
+from salesmart.operators.joins import salted_join
 from salesmart.sales.orders import current_headers
 from salesmart.sales.revenue import line_totals, with_category
 from salesmart.session import side_by_side
@@ -81,7 +81,8 @@ class ShippedLines(StreamJob):
         self._line_columns, self._header_columns = booked.columns, shipped.columns
         self._lines = Ledger(self._folder / "lines", booked.schema, "booked_at")
         self._headers = Ledger(self._folder / "headers", shipped.schema, "shipped_at")
-        self._matches = Ledger(self._folder / "result", _matched(booked, shipped).schema, "shipdate")
+        matched = booked.join(shipped, "salesorderid").drop("booked_at", "shipped_at")
+        self._matches = Ledger(self._folder / "result", matched.schema, "shipdate")
 
     def _writer(self) -> DataStreamWriter:
         return self._stream.writeStream.foreachBatch(self._store_batch)
@@ -107,7 +108,7 @@ def _days_within(rows: DataFrame, moment: str, days: int) -> DataFrame:
 
 def _matched(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
-        lookup_join(lines, headers, ["salesorderid"], "inner")
+        salted_join(lines, headers, "salesorderid", "inner")
         .where(f"shipped_at >= booked_at AND shipped_at <= booked_at + INTERVAL {SHIPPING_DAYS} DAYS")
         .drop("booked_at", "shipped_at")
     )

@@ -1,5 +1,7 @@
 """The command line reaches the jobs and reports their outcome."""
 
+from pathlib import Path
+
 from salesmart.cli import main
 from salesmart.queries import QUERIES
 
@@ -33,3 +35,15 @@ def test_a_stream_goes_on_from_its_folder(spark, odd_dir, tmp_path, capsys):
         assert main(["stream", odd_dir, "stream_latest_price_change", str(tmp_path)]) == 0
         assert "NA|" in capsys.readouterr().out
     assert len(list((tmp_path / "result/1").iterdir())) == 1
+
+
+def test_a_second_merge_inserts_nothing(spark, odd_dir, tmp_path, capsys):
+    for inserts in (True, False):
+        assert main(["merge", odd_dir, str(tmp_path)]) == 0
+        assert ("inserted" in capsys.readouterr().out) == inserts
+
+
+def test_an_export_names_its_folders(spark, odd_dir, tmp_path, capsys):
+    assert main(["export", odd_dir, str(tmp_path)]) == 0
+    metadata, prices = map(Path, capsys.readouterr().out.splitlines())
+    assert list(metadata.glob("*.csv")) and (prices / "NA.csv").exists()

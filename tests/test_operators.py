@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators import joins
 from salesmart.operators.graphs import connected_components, route_totals
-from salesmart.operators.joins import lookup_join
+from salesmart.operators.joins import lookup_join, salted_join
 from salesmart.operators.keys import Key, check_keys
 from salesmart.operators.latest import keep_greatest
 from salesmart.operators.quantiles import exact_quantile
@@ -90,6 +91,19 @@ def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salting_evens_out_hot_keys_and_changes_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "SALT_FROM_BYTES", 0)
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key", "id")
+    lookup = spark.range(8000).selectExpr("id AS key", "-id AS label")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with default_settings(spark, settings):
+        joined = salted_join(rows, lookup, "key", how)
+        per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "label").collect())
+        assert_rows(joined, rows.join(lookup, "key", how).collect())
+    assert max(per_task.values()) < 0.25 * per_task.total()
+
+
 @pytest.mark.parametrize("rows, tasks", [(100, 1), (250, 2), (10**12, 1)], ids=["tiny", "small", "huge"])
 def test_only_input_that_leaves_cores_idle_is_spread(spark, rows, tasks):
     assert spread(spark.range(0, rows, numPartitions=1), bytes_per_task=1000).rdd.getNumPartitions() == tasks

@@ -8,7 +8,8 @@ import pytest
 from salesmart.session import default_settings
 from salesmart.sinks.catalog import Database, with_descriptions
 from salesmart.sinks.files import write_named_files
-from salesmart.sinks.workspace import shared_root
+from salesmart.sinks.folders import Folder
+from salesmart.sinks.workspace import shared_root, store
 from salesmart.sources.lines import read_lines
 from salesmart.sources.tables import literal_rows
 from tests.compare import assert_rows
@@ -52,6 +53,13 @@ def test_a_new_schema_and_its_descriptions_reach_the_catalog(spark, tmp_path):
     assert {c.name: c.description for c in spark.catalog.listColumns("described.things")} == descriptions
 
 
+def test_results_count_as_complete_on_a_cluster_that_writes_no_markers(spark, tmp_path):
+    with default_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        Database(spark, "unmarked", tmp_path).replace("numbers", spark.range(1))
+        store(spark.range(1), str(tmp_path / "dataset"))
+    assert Folder(spark, tmp_path / "numbers").current_version() and Folder(spark, tmp_path / "dataset").is_complete()
+
+
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
     database = Database(spark, "managed", tmp_path)
     spark.range(3).write.saveAsTable("managed.theirs")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from salesmart.operators import joins
 from salesmart.queries import QUERIES
 from salesmart.specifications import specifications
 from tests.compare import assert_matches_sql
@@ -19,3 +20,11 @@ def test_query_matches_its_statement(spark, request, name, tables):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"order_data_dictionary"}))
 def test_other_queries_make_no_rows_from_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", ["refresh_order_totals", "stream_shipped_order_lines"])
+def test_salting_as_for_large_tables_changes_nothing(spark, request, monkeypatch, name, tables):
+    monkeypatch.setattr(joins, "SALT_FROM_BYTES", 0)
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
