@@ -96,6 +96,7 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
     """
 
     def values_in(table: str) -> DataFrame:
+        # A parent's value joins its children's with weight 0: it is no holder, but vouches for them.
         uses = [(number, key, 1) for number, key in enumerate(keys) if key.table == table]
         uses += [(number, key.parent, 0) for number, key in enumerate(keys) if key.parent and key.parent.table == table]
         cells = ", ".join(

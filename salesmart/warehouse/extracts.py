@@ -79,9 +79,9 @@ def check_lines(
 
 
 def _line_shape(layout: Layout) -> str:
-    """The pattern of a line whose every field is empty or looks like its type."""
-    shapes = (field.cell.shape or r"[^\t]++" for field in layout.fields.values())
-    return r"\A" + r"\t".join(f"(?:{shape})?" for shape in shapes) + r"\z"
+    """The pattern of a line whose every field is empty or looks like its type. No field is tried twice."""
+    *leading, last = (field.cell.shape or r"[^\t]++" for field in layout.fields.values())
+    return r"\A" + "".join(rf"(?>(?:{shape})?\t)" for shape in leading) + rf"(?:{last})?\z"
 
 
 def _records(lines: DataFrame, layout: Layout) -> DataFrame:
