@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup_join
 from salesmart.session import side_by_side
-from salesmart.sinks.workspace import stash
+from salesmart.sinks.workspace import Scratch, stash
 
 # A table of longer strides is built only while it stays within this multiple of the links.
 MAX_STRIDE_GROWTH = 16
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """For edges ``(a, b)``, map each ``node`` to the smallest one it is connected with, its ``component``.
 
     That smallest node has no row of its own. This is the alternating large-star and small-star
-    algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Given a
+    ``scratch``, the passes and the result are kept there and go with it.
     """
-    links = stash(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+    keep = scratch.stash if scratch else stash
+    links = keep(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
     while not _is_forest_of_stars(links):
-        links = stash(_small_star(_large_star(links)))
+        links = keep(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")
 
 

@@ -19,4 +19,5 @@ def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // bytes_per_task)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    too_few_tasks = tasks > 1 and size < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks) if too_few_tasks else rows

@@ -8,7 +8,7 @@ _MARKER = "_SUCCESS"
 
 
 class Folder:
-    """A location seen through Spark's own Hadoop configuration. Nothing here deletes anything."""
+    """A location seen through Spark's own Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -37,6 +37,11 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def discard(self) -> None:
+        """Delete the folder. Only for one that the caller has itself named and made in this run."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def names(self) -> list[str]:
         """The sorted names of the entries; meant for folders of versions or months, not of data files."""
         file_system, path = self._resolve()

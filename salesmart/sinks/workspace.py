@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.session import default_settings
 from salesmart.sinks.folders import Folder
 
+# Once a result is stored, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's own folder in the shared checkpoint directory.
@@ -48,6 +53,31 @@ def stash(frame: DataFrame) -> DataFrame:
 
 def store(frame: DataFrame, folder: str) -> DataFrame:
     """Overwrite a Parquet dataset, mark it complete and return its stored rows."""
-    frame.write.mode("overwrite").parquet(folder)
+    with default_settings(frame.sparkSession, _FREE_SHUFFLES):
+        frame.write.mode("overwrite").parquet(folder)
     Folder(frame.sparkSession, folder).mark_complete()
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+class Scratch:
+    """A new shared folder for intermediate results, which is deleted when the ``with`` block ends.
+
+    A result that must outlive the block is passed through ``stash`` inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._root = Folder(spark, scratch_folder(spark, "scratch"))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._root.discard()
+
+    def folder(self) -> Folder:
+        """An unused folder inside."""
+        return self._root / uuid.uuid4().hex[:12]
+
+    def stash(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once and return its stored rows, which last until the block ends."""
+        return store(frame, self.folder().path)
