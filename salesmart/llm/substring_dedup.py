@@ -14,14 +14,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.expressions import BLANK, WORD, let, without_spans
+from salesmart.llm.expressions import BLANK, WORD, without_spans
 from salesmart.llm.rows import document_key, pack, unpack_rewritten
-from salesmart.llm.suffix_trees import MAX_PREFIX_BYTES, deal, repeats_in_group, sample_paths
+from salesmart.llm.suffix_trees import MAX_PREFIX_BYTES, PARCEL, deal, maximal_spans, repeats_in_group, sample_paths
 from salesmart.operators.joins import lookup_join
-from salesmart.sinks.workspace import stash
+from salesmart.sinks.workspace import Scratch, stash
 
 GROUP_SUFFIXES = 2**21
 
@@ -30,6 +30,8 @@ _PREFIXES_PER_GROUP = 16
 # The groups are planned from about this many paths each. The plan bears on their sizes, not on the result.
 _SAMPLES_PER_GROUP = 1024
 
+_SPANS = "id long, variant int, spans array<struct<start int, end int>>"
+
 
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = 20, group_suffixes: int = GROUP_SUFFIXES
@@ -60,12 +62,15 @@ def remove_repeated_passages(
 def plan_prefixes(texts: DataFrame, depth: int, group_suffixes: int) -> tuple[np.ndarray, int]:
     """The prefixes with too many different suffixes below them, under 100 per group, and the number of groups."""
     one_in = max(1, group_suffixes // _SAMPLES_PER_GROUP)
-    paths = texts.mapInArrow(partial(sample_paths, depth=depth, one_in=one_in), "head long").distinct()
-    root = F.lit(1).cast("long")
     prefixes = [F.shiftrightunsigned("head", 64 - 8 * size) + 2 ** (8 * size) for size in range(1, MAX_PREFIX_BYTES)]
-    counts = paths.select(F.explode(F.array(root, *prefixes)).alias("prefix")).groupBy("prefix").count()
-    crowded = dict(counts.where(F.col("count") * one_in * _PREFIXES_PER_GROUP > group_suffixes).collect())
-    return np.array(list(crowded), np.uint64), math.ceil(crowded.get(1, 1) * one_in / group_suffixes)
+    sampled = texts.mapInArrow(partial(sample_paths, depth=depth, one_in=one_in), "suffixes long, heads array<long>")
+    with Scratch(texts.sparkSession) as scratch:
+        sampled = scratch.stash(sampled)
+        paths = sampled.select(F.explode("heads").alias("head")).distinct()
+        counts = paths.select(F.explode(F.array(*prefixes)).alias("prefix")).groupBy("prefix").count()
+        crowded = counts.where(F.col("count") * one_in * _PREFIXES_PER_GROUP > group_suffixes).toArrow()["prefix"]
+        suffixes = sampled.agg(F.sum("suffixes")).first()[0] or 0
+    return crowded.to_numpy().astype(np.uint64), math.ceil(suffixes / group_suffixes)
 
 
 def _repeated_spans(keyed: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
@@ -75,19 +80,13 @@ def _repeated_spans(keyed: DataFrame, depth: int, group_suffixes: int) -> DataFr
     groups = max(groups, texts.sparkSession.sparkContext.defaultParallelism)
 
     def repeats(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return repeats_in_group(parcels, depth, 2 * group_suffixes)
-
-    parcels = texts.mapInArrow(
-        partial(deal, depth=depth, crowded=crowded, groups=groups), "group long, count long, fields array<binary>"
+        return repeats_in_group(parcels, depth, 2 * group_suffixes, groups)
+
+    return (
+        texts.mapInArrow(partial(deal, depth=depth, crowded=crowded, groups=groups), PARCEL)
+        .groupBy("group")
+        .applyInArrow(repeats, PARCEL)
+        .groupBy("group")
+        .applyInArrow(lambda parcels: maximal_spans(parcels, depth), _SPANS)
+        .select(F.struct("id", "variant").alias("key"), "spans")
     )
-    found = parcels.groupBy("group").applyInArrow(repeats, "id long, variant int, starts array<int>")
-    gathered = found.groupBy("id", "variant").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-    spans = let(F.col("starts"), partial(_maximal_spans, width=depth))
-    return gathered.select(F.struct("id", "variant").alias("key"), spans.alias("spans"))
-
-
-def _maximal_spans(starts: Column, width: int) -> Column:
-    """The spans that windows with these sorted starts cover, joined where they overlap or touch."""
-    firsts = F.filter(starts, lambda start, at: F.coalesce(start - F.get(starts, at - 1) > width, F.lit(True)))
-    lasts = F.filter(starts, lambda start, at: F.coalesce(F.get(starts, at + 1) - start > width, F.lit(True)))
-    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + width).alias("end")))

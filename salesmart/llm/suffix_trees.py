@@ -5,7 +5,7 @@ the corpus by that number, so the edges of the tree carry fingerprints instead:
 first 1, 2 and 4 words, then eight for all of them. ``head`` holds the first eight of these bytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -17,7 +17,11 @@ from salesmart.llm.batches import changes, owners_of, run_offsets, scramble, sli
 LABEL_WORDS = (1, 2, 4)
 MAX_PREFIX_BYTES = 7
 
-_FIELD_TYPES = (np.uint64, np.uint32, np.int64, np.int32, np.int32)
+# Suffixes travel in parcels of compressed arrays, since a row for each would be several times their size.
+PARCEL = "group long, count long, fields array<binary>"
+
+_PLACE_TYPES = (np.int64, np.int32, np.int32)
+_SUFFIX_TYPES = (np.uint64, np.uint32, *_PLACE_TYPES)
 
 
 class Suffixes(NamedTuple):
@@ -53,50 +57,29 @@ class Suffixes(NamedTuple):
         """Those at some positions."""
         return type(self)(*(field[chosen] for field in self))
 
-    def packed(self) -> list[bytes]:
-        """Each field compressed, with the bytes of equal weight side by side."""
-        planes = (field.view(np.uint8).reshape(-1, field.itemsize).T.tobytes() for field in self)
-        return [pa.compress(field, "zstd", asbytes=True) for field in planes]
-
-    @classmethod
-    def unpacked(cls, fields: list[bytes], count: int) -> Self:
-        """The reverse of ``packed``."""
-
-        def restored(field: bytes, kind: type) -> np.ndarray:
-            planes = np.frombuffer(pa.decompress(field, count * np.dtype(kind).itemsize, "zstd"), np.uint8)
-            return np.stack(planes.reshape(-1, count), axis=1).view(kind).ravel()
-
-        return cls(*map(restored, fields, _FIELD_TYPES))
+    def places(self) -> tuple[np.ndarray, ...]:
+        """Where they start, without their paths."""
+        return self.id, self.variant, self.start
 
 
 def sample_paths(batches: Iterator[pa.RecordBatch], depth: int, one_in: int) -> Iterator[pa.RecordBatch]:
-    """The ``head`` of one in so many paths. The choice depends on the path, so all its occurrences agree."""
+    """For each slice, its number of ``suffixes`` and the ``heads`` of one in so many paths, chosen by the path."""
     for batch in slices(batches, "text"):
         suffixes = Suffixes.of(batch, depth)
-        yield pa.record_batch({"head": suffixes.head[suffixes.foot % one_in == 0].view(np.int64)})
+        heads = suffixes.head[suffixes.foot % one_in == 0].view(np.int64)
+        yield pa.record_batch({"suffixes": [len(suffixes.head)], "heads": [heads]})
 
 
 def deal(batches: Iterator[pa.RecordBatch], depth: int, crowded: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
-    """Documents to parcels of suffixes ``(group, count, fields)``.
+    """Documents to parcels of suffixes, one for each group.
 
     Repeats within a slice are settled here, so a hot passage sends its group one suffix per slice.
-    They travel in parcels with a negative group.
+    They travel in a parcel with a negative group.
     """
     for batch in slices(batches, "text"):
         firsts, repeats = split_at_deep_nodes(Suffixes.of(batch, depth), depth)
-        targets = groups_of(firsts.head, crowded, groups)
-        order = np.argsort(targets, kind="stable")
-        parcels = {int(targets[order[a]]): firsts.take(order[a:b]) for a, b in pairwise(run_offsets(targets[order]))}
-        if len(repeats.head):
-            parcels[-1 - hash((int(repeats.id[0]), len(repeats.head))) % groups] = repeats
-        if parcels:
-            yield pa.record_batch(
-                {
-                    "group": list(parcels),
-                    "count": [len(parcel.head) for parcel in parcels.values()],
-                    "fields": [parcel.packed() for parcel in parcels.values()],
-                }
-            )
+        yield from _parcels(firsts, groups_of(firsts.head, crowded, groups))
+        yield from _parcels(repeats, np.full(len(repeats.id), -1 - hash((batch["id"][0].as_py(),)) % groups))
 
 
 def groups_of(heads: np.ndarray, crowded: np.ndarray, groups: int) -> np.ndarray:
@@ -105,29 +88,47 @@ def groups_of(heads: np.ndarray, crowded: np.ndarray, groups: int) -> np.ndarray
     for length in range(1, MAX_PREFIX_BYTES + 1):
         prefixes[growing] = (heads[growing] >> np.uint64(64 - 8 * length)) | np.uint64(2 ** (8 * length))
         growing = growing[np.isin(prefixes[growing], crowded[crowded >> np.uint64(8 * length) == 1])]
-    return (scramble(prefixes) % np.uint64(groups)).astype(np.min_scalar_type(groups))
+    return _spread(prefixes, groups)
 
 
-def repeats_in_group(parcels: Iterator[pa.RecordBatch], depth: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    """One group's parcels to ``(id, variant, starts)`` of the suffixes that repeat an earlier one.
+def repeats_in_group(
+    parcels: Iterator[pa.RecordBatch], depth: int, capacity: int, groups: int
+) -> Iterator[pa.RecordBatch]:
+    """One group's suffixes to the places of those that repeat an earlier one, in parcels grouped by document.
 
     Whenever ``capacity`` more have arrived, the subtree is built and shrunk to one suffix per path.
     """
+
+    def sent_home(repeats: Suffixes) -> Iterator[pa.RecordBatch]:
+        return _parcels(repeats.places(), _spread(repeats.id.view(np.uint64), groups))
+
     held, arrived = [], 0
-    for batch in parcels:
-        for parcel in batch.to_pylist():
-            suffixes = Suffixes.unpacked(parcel["fields"], parcel["count"])
-            if parcel["group"] < 0:
-                yield _by_document(suffixes)
-                continue
-            held.append(suffixes)
-            arrived += parcel["count"]
-            if arrived >= capacity:
-                firsts, repeats = split_at_deep_nodes(Suffixes.joined(held), depth)
-                held, arrived = [firsts], 0
-                yield _by_document(repeats)
+    for group, fields in _opened(parcels, _SUFFIX_TYPES):
+        if group < 0:
+            yield from sent_home(Suffixes(*fields))
+            continue
+        held.append(Suffixes(*fields))
+        arrived += len(fields[0])
+        if arrived >= capacity:
+            firsts, repeats = split_at_deep_nodes(Suffixes.joined(held), depth)
+            held, arrived = [firsts], 0
+            yield from sent_home(repeats)
     if arrived:
-        yield _by_document(split_at_deep_nodes(Suffixes.joined(held), depth)[1])
+        yield from sent_home(split_at_deep_nodes(Suffixes.joined(held), depth)[1])
+
+
+def maximal_spans(parcels: pa.Table, depth: int) -> pa.Table:
+    """The places of some documents' repeats to ``(id, variant, spans)``, joined where they overlap or touch."""
+    parts = (fields for _, fields in _opened(parcels.to_batches(), _PLACE_TYPES))
+    places = list(map(np.concatenate, zip(*parts, strict=True)))
+    order = np.lexsort(places[::-1])
+    ids, variants, starts = (field[order] for field in places)
+    runs = run_offsets(ids, variants, np.cumsum(np.diff(starts, prepend=0) > depth))
+    spans = pa.StructArray.from_arrays([starts[runs[:-1]], starts[runs[1:] - 1] + depth], ["start", "end"])
+    by_document = run_offsets(ids[runs[:-1]], variants[runs[:-1]])
+    firsts = runs[by_document[:-1]]
+    listed = pa.ListArray.from_arrays(by_document, spans)
+    return pa.table({"id": ids[firsts], "variant": variants[firsts], "spans": listed})
 
 
 def subtree(suffixes: Suffixes, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +164,32 @@ def split_at_deep_nodes(suffixes: Suffixes, depth: int) -> tuple[Suffixes, Suffi
     return suffixes.take(is_first), suffixes.take(np.sort(leaves[is_later]))
 
 
-def _by_document(repeats: Suffixes) -> pa.RecordBatch:
-    offsets = run_offsets(repeats.id, repeats.variant)
-    starts = pa.ListArray.from_arrays(offsets, repeats.start)
-    return pa.record_batch({"id": repeats.id[offsets[:-1]], "variant": repeats.variant[offsets[:-1]], "starts": starts})
+def _spread(values: np.ndarray, groups: int) -> np.ndarray:
+    return (scramble(values) % np.uint64(groups)).astype(np.min_scalar_type(groups))
+
+
+def _parcels(fields: Sequence[np.ndarray], groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each group's part of some parallel arrays, compressed with the bytes of equal weight side by side."""
+
+    def packed(field: np.ndarray) -> bytes:
+        return pa.compress(field.view(np.uint8).reshape(-1, field.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+    order = np.argsort(groups, kind="stable")
+    if parts := [order[start:end] for start, end in pairwise(run_offsets(groups[order]))]:
+        yield pa.record_batch(
+            {
+                "group": [int(groups[part[0]]) for part in parts],
+                "count": [len(part) for part in parts],
+                "fields": [[packed(field[part]) for field in fields] for part in parts],
+            }
+        )
+
+
+def _opened(parcels: Iterable[pa.RecordBatch], types: Sequence[type]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    def unpacked(field: bytes, kind: type, count: int) -> np.ndarray:
+        planes = np.frombuffer(pa.decompress(field, count * np.dtype(kind).itemsize, "zstd"), np.uint8)
+        return np.stack(planes.reshape(-1, count), axis=1).view(kind).ravel()
+
+    for batch in parcels:
+        for group, count, fields in zip(*batch.to_pydict().values(), strict=True):
+            yield group, [unpacked(field, kind, count) for field, kind in zip(fields, types, strict=True)]
