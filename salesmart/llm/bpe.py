@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,13 @@ from salesmart.llm.batches import offsets_of, with_computed
 _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
 _TO_BYTES = dict(enumerate(_HIDDEN_BYTES, 256))
+_TO_CHARACTERS = np.array([byte if byte in _VISIBLE_BYTES else 256 + _HIDDEN_BYTES.index(byte) for byte in range(256)])
 # Added tokens stand in as single characters beyond those of the bytes.
 _FIRST_STAND_IN = 256 + len(_HIDDEN_BYTES)
 
+# Most chunks are a space and Latin letters. Whether a tokenizer reads those as one word is found out by trying.
+_PLAIN_CHUNK = r"\A [A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+_PLAIN_SAMPLE = " camelCaseÉtéß"
 # Merging in step takes a round per merge, so longer fragments are merged one by one with a heap.
 _LONG_FRAGMENT = 96
 
@@ -62,6 +67,17 @@ def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return with_computed(documents, F.col("text"), both_ways, "token_bytes binary, decoded string")
 
 
+class _Habits(NamedTuple):
+    """What a tokenizer's normaliser and splitter make of a plain chunk."""
+
+    drops_space: bool
+    lowers: bool
+
+    def words(self, chunks: pa.Array) -> pa.Array:
+        trimmed = pc.ascii_ltrim_whitespace(chunks) if self.drops_space else chunks
+        return (pc.utf8_lower(trimmed) if self.lowers else trimmed).cast(pa.binary())
+
+
 class Vocabulary:
     """The tables of one tokenizer file."""
 
@@ -75,6 +91,9 @@ class Vocabulary:
         self.stand_ins = {token: chr(code) for code, token in enumerate(added, _FIRST_STAND_IN)}
         longest_first = sorted(added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        habits = (_Habits(drops_space, lowers) for drops_space in (False, True) for lowers in (False, True))
+        split_sample = [word.translate(_TO_BYTES).encode("latin-1") for word in self._words(_PLAIN_SAMPLE)]
+        self.habits = next((h for h in habits if h.words(pa.array([_PLAIN_SAMPLE])).to_pylist() == split_sample), None)
 
         # By character: its id within a word and at the end of one.
         characters = list(map(chr, range(_FIRST_STAND_IN)))
@@ -104,12 +123,17 @@ class Vocabulary:
         """The ids of each text."""
         chunks, chunks_by_text = _chunks(texts)
         chunks = chunks.dictionary_encode()
-        words = [list(self._words(chunk.decode())) for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
-        fragments, fragments_by_word = self.fragments([word for found in words for word in found])
-        fragments = fragments.dictionary_encode()
-        fragments_by_chunk = fragments_by_word[offsets_of([len(found) for found in words])]
-        chunk_ids = _concatenated(self._merged(fragments.dictionary).take(fragments.indices), fragments_by_chunk)
-        return _concatenated(chunk_ids.take(chunks.indices), chunks_by_text)
+        distinct = chunks.dictionary.cast(pa.string())
+        is_plain = pc.and_(pc.match_substring_regex(distinct, _PLAIN_CHUNK), self.habits is not None)
+        plain_bytes, plain_offsets = _buffers((self.habits or _Habits(False, False)).words(distinct.filter(is_plain)))
+        plain_ids = self._encode_words(_TO_CHARACTERS[plain_bytes], plain_offsets)
+
+        others = [list(self._words(chunk)) for chunk in distinct.filter(pc.invert(is_plain)).to_pylist()]
+        words = [word for found in others for word in found]
+        word_ids = self._encode_words(_code_points("".join(words)), offsets_of([len(word) for word in words]))
+        chunk_ids = pa.concat_arrays([_concatenated(word_ids, offsets_of([len(found) for found in others])), plain_ids])
+        places = pa.array(np.argsort(pc.sort_indices(is_plain)))
+        return _concatenated(chunk_ids.take(places.take(chunks.indices)), chunks_by_text)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Bytes that are no UTF-8 become replacement characters."""
@@ -119,10 +143,8 @@ class Vocabulary:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spellings.take(numbers[known])), self.separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def fragments(self, words: list[str]) -> tuple[pa.Array, np.ndarray]:
+    def fragments(self, codes: np.ndarray, word_offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """Cut byte-level words at the forced boundaries: the fragments' unmerged ids, and each word's run of them."""
-        codes = _code_points("".join(words))
-        word_offsets = offsets_of([len(word) for word in words])
         symbols = self.inner_ids[codes]
         symbols[word_offsets[1:] - 1] = self.final_ids[codes[word_offsets[1:] - 1]]
         is_cut = np.ones(len(codes) + 1, bool)
@@ -130,6 +152,11 @@ class Vocabulary:
         is_cut[word_offsets] = True
         return _as_binary(symbols, np.flatnonzero(is_cut)), offsets_of(is_cut)[word_offsets]
 
+    def _encode_words(self, codes: np.ndarray, word_offsets: np.ndarray) -> pa.ListArray:
+        fragments, fragments_by_word = self.fragments(codes, word_offsets)
+        fragments = fragments.dictionary_encode()
+        return _concatenated(self._merged(fragments.dictionary).take(fragments.indices), fragments_by_word)
+
     def _words(self, chunk: str) -> Iterator[str]:
         for part in self.added_pattern.split(chunk):
             if part in self.stand_ins:
@@ -189,7 +216,7 @@ def _check_supported(settings: dict) -> None:
     model, splitting = settings["model"], json.dumps(settings["pre_tokenizer"])
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")]
     for token in settings["added_tokens"]:
-        options += [token["lstrip"], token["rstrip"], token["single_word"], re.search(r"\s", token["content"])]
+        options += [token["lstrip"], token["rstrip"], token["single_word"], re.search(r"[\s.,]", token["content"])]
         options.append(token["normalized"] and settings["normalizer"])
     is_byte_level = '"ByteLevel"' in splitting and (settings["decoder"] or {}).get("type", "ByteLevel") == "ByteLevel"
     if model["type"] != "BPE" or not is_byte_level or '"add_prefix_space": true' in splitting or any(options):
@@ -197,10 +224,12 @@ def _check_supported(settings: dict) -> None:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a visible ASCII character, where the word splitter cuts too."""
+    """Cut texts where the word splitter cuts too: between visible ASCII and a space, or a letter and a stop."""
     data, offsets = _buffers(texts.fill_null(""))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    before, after = data[:-1], data[1:]
+    is_cut[1:-1] = (after == ord(" ")) & (before > ord(" ")) & (before <= ord("~"))
+    is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return _as_binary(data, cuts), np.searchsorted(cuts, offsets)

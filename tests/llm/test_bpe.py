@@ -5,6 +5,7 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -17,7 +18,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import assert_clashing_columns_survive, sample_texts, unkeyed_documents
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-PIECES = ["<|endoftext|>", "<|startoftext|>", "</w>", " ", "  ", "\n", " ", "'s", "'LL", "aaa", "Σ", "́", "7"]
+PIECES = ["<|endoftext|>", "<|startoftext|>", "</w>", " ", "  ", "\n", "\u00a0", "'s", "'LL", "aaa", "Σ", "\u0301", "7"]
+PIECES += [" The", " ÉtÉ", " ßÿÞ", ".", ","]
 TEXTS = st.lists(st.one_of(st.sampled_from(PIECES), st.text(max_size=6)), max_size=12).map("".join)
 
 
@@ -45,7 +47,7 @@ def test_very_long_words(both):
 
 
 def test_words_are_cut_only_where_no_token_can_span(both):
-    _, fragments_by_word = both[0].fragments(["the", "the7!"])
+    _, fragments_by_word = both[0].fragments(np.frombuffer(b"thethe7!", np.uint8), np.array([0, 3, 8]))
     assert fragments_by_word.tolist() == [0, 1, 4]
 
 
