@@ -90,7 +90,7 @@ class Page:
         # Each open tag with the block element that it is or lies in, and whether its text is hidden.
         self._open = [("body", self.elements[0], False)]
         self._open_counts = Counter()
-        self._pieces, self._linked, self._after_break = [], 0, False
+        self._pieces, self._prose, self._after_break = [], 0, False
         position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
@@ -115,14 +115,14 @@ class Page:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self._pieces.append(text)
             self._after_break &= text.isspace()
-            if self._open_counts.get("a"):
-                self._linked += len(text)
+            if not self._open_counts.get("a"):
+                self._prose += len(text.strip())
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._open[-1][1], text, max(0, len(text) - self._linked)))
-            self._pieces, self._linked = [], 0
+                self.blocks.append(Block(self._open[-1][1], text, self._prose))
+            self._pieces, self._prose = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":

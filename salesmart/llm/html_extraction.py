@@ -115,8 +115,7 @@ def _map_rows(frame: DataFrame, work: Callable[[list[dict]], Iterator[dict]], fi
 def _models(rows: list[dict]) -> Iterator[dict]:
     for row in rows:
         page = SlottedPage(row["html"])
-        article = page.article()
-        found = {"headline": article.headline, "article": _digest(page, article.blocks)}
+        found = {"headline": page.article().headline, "article": _digest(page)}
         yield row | found | {"shape": json.dumps(page.shape), "fillings": json.dumps(page.fillings)}
 
 
@@ -124,8 +123,7 @@ def _ballots(rows: list[dict]) -> Iterator[dict]:
     align, fillings_of = cache(_align), cache(lambda encoded: set(map(tuple, json.loads(encoded))))
     for row in rows:
         page = SlottedPage(row["html"])
-        by_markup = page.article()
-        digest = _digest(page, by_markup.blocks)
+        by_markup, digest = page.article(), _digest(page)
         for model in row["exemplars"]:
             if not (slots := align(page.shape, model["shape"]).slots):
                 continue
@@ -179,5 +177,5 @@ def _blocks_among(page: SlottedPage, slots: dict[int, int], fillings: set[tuple[
     return {number for number, (slot, text) in enumerate(page.fillings) if (slots.get(slot), text) in fillings}
 
 
-def _digest(page: SlottedPage, blocks: list[int]) -> str:
-    return xxhash.xxh3_64_hexdigest(str([page.fillings[number][1] for number in blocks]).encode())
+def _digest(page: SlottedPage) -> str:
+    return xxhash.xxh3_64_hexdigest(str([page.fillings[number][1] for number in page.visible]).encode())

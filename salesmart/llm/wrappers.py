@@ -64,7 +64,7 @@ class Article(NamedTuple):
 class SlottedPage:
     """A page whose elements are numbered as slots of its ``shape``. Childless siblings with one label share a slot.
 
-    ``fillings`` has each block's slot and a hash of its text.
+    ``fillings`` has each block's slot and a hash of its text, and ``visible`` numbers the blocks outside furniture.
     """
 
     def __init__(self, html: str | None):
@@ -73,11 +73,11 @@ class SlottedPage:
         self.slots: dict[Element, int] = {}
         self.shape = self._shape(page.elements[0], 0)
         self.fillings = [(self.slots[holder], xxhash.xxh32_intdigest(text.encode())) for holder, text, _ in page.blocks]
-        self._visible = self._outside_furniture()
+        self.visible = self._outside_furniture()
 
     def article(self, template: Collection[int] = (), slot: int | None = None) -> Article:
         """The article in the given slot, or else where the blocks that are not ``template`` suggest."""
-        varying = [number for number in self._visible if number not in template]
+        varying = [number for number in self.visible if number not in template]
         headlines = [number for number in varying if self.blocks[number].element.tag == "h1"]
         in_articles = [number for number in headlines if self.blocks[number].element.closest("article", "main")]
         headline = (in_articles or headlines)[:1]
@@ -86,7 +86,7 @@ class SlottedPage:
         else:
             holder = next(element for element in self.elements if self.slots[element] == slot)
         above = [number for number in headline if number < holder.start and holder.tag != "article"]
-        inside = [number for number in self._visible if holder.start <= number < holder.end]
+        inside = [number for number in self.visible if holder.start <= number < holder.end]
         return Article(self.slots[holder], above + inside, self.blocks[headline[0]].text if headline else None)
 
     def _shape(self, element: Element, slot: int) -> Shape:
