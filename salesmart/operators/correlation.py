@@ -3,33 +3,35 @@
 Centred and scaled to length 1, two series correlate by ``1 - distance² / 2``. A series' *outline*,
 its first few cosine coefficients, keeps most of its shape, and outlines are never further apart
 than the series are. Series are sorted along a Z-order curve through their outlines and cut into
-*tiles* of bounded size, however many of them look alike. Two tiles meet, in one matrix product,
-only if the boxes around their outlines are close enough to hold a result, so nothing is missed.
+*tiles* of bounded size, however many of them look alike. Two tiles meet, once and in one matrix
+product, only if the boxes around their outlines are close enough to hold a result, so nothing is
+missed. A task compares a *block* of tiles with another, so a tile travels once per block.
 """
 
-from collections.abc import Sequence
-from functools import partial
+import math
+from collections.abc import Callable
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import correlation_kernels as kernels
+from salesmart.operators.correlation_kernels import Batches
 from salesmart.operators.graphs import connected_components
 from salesmart.operators.joins import lookup_join
-from salesmart.operators.running import number_rows
-from salesmart.sinks.workspace import checkpoint, stash
+from salesmart.sinks.workspace import stash
 
 TILE_ROWS = 1024
+BLOCK_TILES = 16
 
 _MATCH_SCHEMA = "key string, partner string, correlation double"
 _LINK_SCHEMA = "a string, b string"
-_SHAPE_SCHEMA = "key string, vector array<double>, outline array<double>, spots array<bigint>"
-# Wider than the rounding that decides ties, so that pruning never hides a tied or borderline pair.
-_SLACK = 10.0 ** (1 - kernels.DECIMALS)
+_SHAPE_SCHEMA = "key string, vector binary, outline binary, spots array<bigint>, digest binary"
+_TILE_SCHEMA = """tile int, keys array<string>, vectors binary, outlines binary, reaches binary,
+    low array<double>, high array<double>, reach double"""
 _BANDS_PER_UNIT = 16
-_CURVES_FOR_BOUNDS = 3
-_MANY_TILES = 16
 
 
 class SeriesSet:
@@ -43,155 +45,122 @@ class SeriesSet:
     def __init__(self, points: DataFrame, tile_rows: int = TILE_ROWS):
         if tile_rows < 3:
             raise ValueError("a tile needs room for at least three series")
-        series = checkpoint(
+        series = stash(
             points.where("value IS NOT NULL")
             .groupBy("key")
             .agg(F.expr("collect_list(struct(unix_date(day) AS day, value)) AS points"))
             .where("array_min(points.value) < array_max(points.value)")
         )
-        days, self._count = (
+        days, count = (
             series.selectExpr("posexplode(points.day)").selectExpr("collect_set(col)", "count_if(pos = 0)").first()
         )
-        self._tiles = -(-self._count // tile_rows)
-        self._fits_one_tile = self._tiles <= 1
-        self._keys = series.select("key")
-        shapes = series.mapInArrow(partial(kernels.standardise, np.sort(days or [0])), _SHAPE_SCHEMA)
-        self._shapes = shapes if self._fits_one_tile else checkpoint(shapes)
+        self._tiles = max(1, math.ceil(count / tile_rows))
+        self._shapes = stash(series.mapInArrow(partial(kernels.standardise, np.sort(days or [0])), _SHAPE_SCHEMA))
 
     def near_best_partners(self, curves: int = kernels.CURVES) -> DataFrame:
         """``(key, partner, correlation)``: the best among a series' tile mates on several curves, in linear time."""
-        if self._fits_one_tile:
-            return self._one_tile().mapInArrow(kernels.best_matches, _MATCH_SCHEMA)
-        spots = self._shapes.select("key", F.posexplode(F.slice("spots", 1, curves)).alias("curve", "spot"))
-        tiles = self._pack(self._cut(spots, ["spot"], ["curve"]), "curve")
-        return _best_per_key(_with_themselves(tiles).mapInArrow(kernels.best_matches, _MATCH_SCHEMA))
+        tiles = self._cut(self._shapes, curves)
+        return _best_per_key(tiles.mapInArrow(kernels.best_tile_mates, _MATCH_SCHEMA))
 
     def best_partners(self) -> DataFrame:
-        """``(key, partner, correlation)``: for each series, exactly the other that correlates best."""
-        if self._fits_one_tile:
-            return self.near_best_partners()
-        # A good partner limits how far away a better one can be. Seekers share a tile with others
-        # of a similar reach, so that a few loners do not widen the search for everybody.
-        reach = self.near_best_partners(_CURVES_FOR_BOUNDS).select("key", _reach(F.col("correlation")))
-        seekers = _places(self._shapes).join(reach, "key").withColumn("reach_class", F.floor(F.col("reach") * 10))
-        # One target stands for all its copies; it learns of them from the matches that they find.
-        targets = _places(self._shapes).join(self._copies(), "key", "left_anti")
-        seekers, targets = self._cut(seekers, ["reach_class", "spot"]), self._cut(targets, ["spot"])
-        pairs = self._fetch(_tiles_in_reach(_boxes(seekers, F.max("reach")), _boxes(targets)), seekers, targets)
-        return _best_per_key(pairs.mapInArrow(kernels.best_matches, _MATCH_SCHEMA))
+        """``(key, partner, correlation)``: for each series, exactly the other that correlates best.
+
+        A series' best tile mate limits how far away a better partner can be. One series searches for all its copies.
+        """
+        tiles = self._tiles_without_copies
+        found = _best_per_key(_compare(_tiles_in_reach(tiles, tiles, self._tiles), tiles, kernels.best_matches))
+        as_copies = self._copies.selectExpr("stack(2, key, original, original, key) AS (key, partner)", "1d")
+        inherited = self._copies.join(found.withColumnRenamed("key", "original"), "original").drop("original")
+        return _best_per_key(found.union(as_copies).union(inherited))
 
     def strong_pairs(self, threshold: float) -> DataFrame:
         """``(a, b, correlation)`` with ``a < b``: every pair at or beyond plus or minus ``threshold``."""
-        if self._fits_one_tile:
-            pairs = self._one_tile()
-        else:
-            tiled = self._cut(_places(self._shapes), ["spot"])
-            pairs = self._fetch(_neighbouring_tiles(tiled, threshold, mirrored=True), tiled, tiled)
-        matches = pairs.mapInArrow(partial(kernels.strong_matches, threshold), _MATCH_SCHEMA)
+        tiles = stash(self._cut(self._shapes))
+        seeking = _reaching(tiles, threshold)
+        opposite = seeking.selectExpr("tile", "transform(high, x -> -x)", "transform(low, x -> -x)", "reach")
+        tile_pairs = _tiles_in_reach(seeking.union(opposite), tiles, self._tiles)
+        matches = _compare(tile_pairs, tiles, partial(kernels.strong_matches, threshold))
         return matches.selectExpr("least(key, partner) AS a", "greatest(key, partner) AS b", "correlation")
 
     def groups(self, threshold: float) -> DataFrame:
         """``(key, component)``: the smallest key that a chain of correlations of at least ``threshold`` leads to."""
-        link = partial(kernels.spanning_links, threshold)
-        if self._fits_one_tile:
-            return _with_component(self._keys, self._one_tile().mapInArrow(link, _LINK_SCHEMA))
-        links = checkpoint(self._copies())
-        tiled = self._cut(_places(self._shapes).join(links, "key", "left_anti"), ["spot"])
-        tile_pairs = _neighbouring_tiles(tiled, threshold, mirrored=False)
+        tiles = self._tiles_without_copies
+        tile_pairs = stash(_tiles_in_reach(_reaching(tiles, threshold), tiles, self._tiles))
 
         def linked_through(pairs: DataFrame, known: DataFrame) -> DataFrame:
-            return connected_components(self._fetch(pairs, tiled, tiled).mapInArrow(link, _LINK_SCHEMA).union(known))
+            links = _compare(pairs, tiles, partial(kernels.spanning_links, threshold), _LINK_SCHEMA)
+            return connected_components(links.union(known))
 
-        if self._tiles > _MANY_TILES:
-            # Linking each tile to the next joins up a crowd of look-alikes, whose other tiles then need not meet.
-            tile_pairs = stash(tile_pairs)
-            links = linked_through(tile_pairs.where("target - seeker <= 1"), links)
-            tile_pairs = _not_yet_joined(tile_pairs.where("target - seeker > 1"), _with_component(tiled, links))
-        return _with_component(self._keys, linked_through(tile_pairs, links))
+        # Linking each tile to the next joins up a crowd of look-alikes, whose other tiles then need not meet.
+        links = linked_through(tile_pairs.where("target - seeker <= 1"), self._copies)
+        members = _with_component(tiles.selectExpr("tile", "explode(keys) AS key"), links)
+        far_pairs = _not_yet_joined(tile_pairs.where("target - seeker > 1"), members)
+        return _with_component(self._shapes.select("key"), linked_through(far_pairs, links))
 
+    @cached_property
     def _copies(self) -> DataFrame:
         """``(key, original)`` for series whose shape is that of one with a smaller key."""
-        digest = "sha2(string(transform(vector, x -> bigint(x * 1e13))), 256) AS digest"
-        digests = self._shapes.selectExpr("key", digest)
-        originals = digests.groupBy("digest").agg(F.min("key").alias("original"), F.count("*").alias("copies"))
-        shared = lookup_join(digests, originals.where("copies > 1"), ["digest"], "inner")
-        return shared.where("key != original").select("key", "original")
-
-    def _one_tile(self) -> DataFrame:
-        return _with_themselves(self._shapes.agg(_tile_members()).where("size(members) > 1"))
-
-    def _cut(self, places: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-        """Assign tiles of nearly equal size, so that none is left with a single series."""
-        numbered = number_rows(places, "place", [*order, "key"], keys)
-        return numbered.withColumn("tile", F.expr(f"place * {self._tiles} div {self._count}"))
-
-    def _pack(self, places: DataFrame, *keys: str) -> DataFrame:
-        vectors = places.select("key", "tile", *keys).join(self._shapes.select("key", "vector").hint("merge"), "key")
-        return vectors.groupBy(*keys, "tile").agg(_tile_members())
-
-    def _fetch(self, tile_pairs: DataFrame, seekers: DataFrame, targets: DataFrame) -> DataFrame:
-        # Spark's size estimates miss what nested lists hold, so tiles must never be broadcast.
-        left = self._pack(seekers).toDF("seeker", "seekers").hint("merge")
-        right = self._pack(targets).toDF("target", "targets").hint("merge")
-        with_seekers = lookup_join(tile_pairs, left, ["seeker"], "inner")
-        return lookup_join(with_seekers, right, ["target"], "inner").select("seekers", "targets")
-
-
-def _places(shapes: DataFrame) -> DataFrame:
-    return shapes.selectExpr("key", "outline", "spots[0] AS spot")
-
-
-def _reach(correlation: Column) -> Column:
-    """The distance within which a series can correlate at least this well."""
-    return F.sqrt(2 * (1 + _SLACK - correlation)).alias("reach")
-
-
-def _tile_members() -> Column:
-    return F.sort_array(F.collect_list(F.struct("key", "vector"))).alias("members")
-
-
-def _with_themselves(tiles: DataFrame) -> DataFrame:
-    return tiles.selectExpr("members AS seekers", "members AS targets")
+        originals = self._shapes.groupBy("digest").agg(F.min("key").alias("original"), F.count("*").alias("copies"))
+        shared = lookup_join(self._shapes, originals.where("copies > 1"), ["digest"], "inner")
+        return stash(shared.where("key != original").select("key", "original"))
+
+    @cached_property
+    def _tiles_without_copies(self) -> DataFrame:
+        return stash(self._cut(self._shapes.join(self._copies, "key", "left_anti")))
+
+    def _cut(self, shapes: DataFrame, curves: int = 1) -> DataFrame:
+        """One row per tile, each an evenly sized range of a curve."""
+        spot = F.posexplode(F.slice("spots", 1, curves)).alias("curve", "spot")
+        placed = shapes.select("key", "vector", "outline", spot)
+        ranges = placed.repartitionByRange(self._tiles * curves, "curve", "spot", "key")
+        return ranges.mapInArrow(kernels.pack_tile, _TILE_SCHEMA)
+
+
+def _compare(
+    tile_pairs: DataFrame, tiles: DataFrame, kernel: Callable[[pa.Table], Batches], schema: str = _MATCH_SCHEMA
+) -> DataFrame:
+    """Give a kernel the tiles that two blocks need, each with the ``targets`` that it is to meet."""
+
+    def compared(block: Batches) -> Batches:
+        return kernel(pa.Table.from_batches(block))
+
+    blocks = (f"seeker div {BLOCK_TILES} AS seeking", f"target div {BLOCK_TILES} AS sought")
+    orders = (
+        tile_pairs.selectExpr(*blocks, "stack(2, seeker, target, target, NULL) AS (tile, target)")
+        .groupBy("seeking", "sought", "tile")
+        .agg(F.collect_list("target").alias("targets"))
+    )
+    return orders.join(tiles, "tile").groupBy("seeking", "sought").applyInArrow(compared, schema)
 
 
-def _boxes(places: DataFrame, reach: Column | None = None) -> DataFrame:
-    def corner(extreme: str) -> Column:
-        return F.expr(f"array({', '.join(f'{extreme}(outline[{i}])' for i in range(kernels.OUTLINE_SIZE))})")
+def _reaching(tiles: DataFrame, threshold: float) -> DataFrame:
+    return tiles.select("tile", "low", "high", F.lit(float(kernels.reach_of(threshold))).alias("reach"))
 
-    reach = F.lit(0.0) if reach is None else reach
-    return places.groupBy("tile").agg(corner("min").alias("low"), corner("max").alias("high"), reach.alias("reach"))
 
+def _tiles_in_reach(seeking: DataFrame, sought: DataFrame, tiles: int) -> DataFrame:
+    """``seeker <= target`` for the boxes of which one is within the other's reach.
 
-def _tiles_in_reach(seeking: DataFrame, sought: DataFrame) -> DataFrame:
-    """``(seeker, target)`` for boxes no further apart than the seeker's reach: a band join on the first axis."""
+    This is a band join on the first axis. There are few bands, so each is shared out over lanes.
+    """
+    lanes = math.isqrt(tiles)
 
-    def by_band(boxes: DataFrame, side: str) -> DataFrame:
-        first, last = f"floor((low[0] - reach) * {_BANDS_PER_UNIT})", f"floor((high[0] + reach) * {_BANDS_PER_UNIT})"
-        return boxes.selectExpr(
-            f"struct(*, {first} AS first_band) AS {side}", f"explode(sequence({first}, {last})) AS band"
-        )
+    def by_band(boxes: DataFrame, side: str, reach: str, own_lanes: str) -> DataFrame:
+        first, last = (f"floor(({edge} {reach}) * {_BANDS_PER_UNIT})" for edge in ("low[0] -", "high[0] +"))
+        box = f"struct(tile, low, high, reach, {first} AS first_band) AS {side}"
+        return boxes.selectExpr(box, f"explode(sequence({first}, {last})) AS band", f"explode({own_lanes}) AS lane")
 
     squared_gap = " + ".join(
         f"pow(greatest(s.low[{i}] - t.high[{i}], t.low[{i}] - s.high[{i}], 0), 2)" for i in range(kernels.OUTLINE_SIZE)
     )
     return (
-        by_band(seeking, "s")
-        .join(by_band(sought, "t"), "band")
+        by_band(seeking, "s", "reach", f"array(tile % {lanes})")
+        .join(by_band(sought, "t", "0", f"sequence(0, {lanes - 1})"), ["band", "lane"])
         .where(f"band = greatest(s.first_band, t.first_band) AND {squared_gap} <= s.reach * s.reach")
-        .selectExpr("s.tile AS seeker", "t.tile AS target")
+        .selectExpr("least(s.tile, t.tile) AS seeker", "greatest(s.tile, t.tile) AS target")
         .distinct()
     )
 
 
-def _neighbouring_tiles(tiled: DataFrame, threshold: float, mirrored: bool) -> DataFrame:
-    """Each pair of tiles, once, that can hold a correlation of ``threshold`` or, if ``mirrored``, of its negative."""
-    seeking = _boxes(tiled, _reach(F.lit(threshold)))
-    if mirrored:
-        opposite = seeking.selectExpr("tile", "transform(high, x -> -x)", "transform(low, x -> -x)", "reach")
-        seeking = seeking.union(opposite)
-    return _tiles_in_reach(seeking, _boxes(tiled)).where("seeker <= target")
-
-
 def _with_component(series: DataFrame, links: DataFrame) -> DataFrame:
     members = series.join(links.toDF("key", "component"), "key", "left")
     return members.withColumn("component", F.coalesce("component", "key"))
@@ -209,6 +178,5 @@ def _not_yet_joined(tile_pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _best_per_key(matches: DataFrame) -> DataFrame:
-    both_ways = matches.selectExpr("stack(2, key, partner, partner, key) AS (key, partner)", "correlation")
     best = F.expr(f"min(struct(-round(correlation, {kernels.DECIMALS}) AS rank, partner, correlation)) AS best")
-    return both_ways.groupBy("key").agg(best).select("key", "best.partner", "best.correlation")
+    return matches.groupBy("key").agg(best).select("key", "best.partner", "best.correlation")

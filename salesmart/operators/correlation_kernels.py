@@ -1,12 +1,14 @@
-"""The matrix arithmetic behind ``correlation``. Each call sees a batch of series or a pair of tiles."""
+"""The matrix arithmetic behind ``correlation``. Each call sees a batch of series or two blocks of tiles."""
 
+import hashlib
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # Ship these functions with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,10 +19,31 @@ DECIMALS = 9
 OUTLINE_SIZE = 8
 CURVES = 8
 _CURVE_BITS = 7
+# Wider than the rounding that decides ties, so that pruning never hides a tied or borderline pair.
+_SLACK = 10.0 ** (1 - DECIMALS)
+
+
+class _Tile(NamedTuple):
+    """Series in order of their keys. A series' reach is the distance of its best tile mate."""
+
+    keys: pa.Array
+    vectors: np.ndarray
+    outlines: np.ndarray
+    reaches: np.ndarray
+
+    @classmethod
+    def in_row(cls, tiles: pa.Table | pa.RecordBatch, row: int) -> Self:
+        keys = tiles["keys"][row].values
+        return cls(keys, *(_matrix([tiles[name][row].as_py()], len(keys)) for name in cls._fields[1:]))
+
+
+def reach_of(correlation: float | np.ndarray) -> np.ndarray:
+    """The distance within which a series can correlate at least this well."""
+    return np.sqrt(2 * (1 + _SLACK - correlation))
 
 
 def standardise(calendar: np.ndarray, batches: Batches) -> Batches:
-    """Turn each series into its unit ``vector``, its ``outline`` and its ``spots`` on the Z-order curves."""
+    """Turn each series into its unit ``vector``, its ``outline``, its ``spots`` on the curves and a ``digest``."""
     waves = np.outer(np.arange(len(calendar)) + 0.5, np.arange(1, OUTLINE_SIZE + 1)) * np.pi / len(calendar)
     basis = np.sqrt(2 / len(calendar)) * np.cos(waves)
     basis[:, len(calendar) - 1 :] = 0
@@ -37,9 +60,10 @@ def standardise(calendar: np.ndarray, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "key": batch["key"],
-                "vector": _as_lists(vectors),
-                "outline": _as_lists(outlines),
+                "vector": [vector.tobytes() for vector in vectors],
+                "outline": [outline.tobytes() for outline in outlines],
                 "spots": _as_lists(_z_order((outlines + 1 + shifts) / 4).T),
+                "digest": [hashlib.sha256(rounded).digest() for rounded in (vectors * 1e13).astype(np.int64)],
             }
         )
 
@@ -54,40 +78,87 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _compare_tiles(batches: Batches) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
-    """For each pair of tiles, both sides' keys and their correlations; NaN where a series meets itself."""
+def _matrix(pieces: list[bytes], rows: int) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces)).reshape(rows, -1)
+
+
+def pack_tile(batches: Batches) -> Batches:
+    """A partition's series as one row, with the box around their outlines and their longest reach."""
+    if not (batches := list(batches)):
+        return
+    members = pa.Table.from_batches(batches)
+    keys = members["key"].unique().sort()
+    members = members.take(pc.index_in(keys, members["key"].combine_chunks()))
+    vectors, outlines = (_matrix(members[name].to_pylist(), len(keys)) for name in ("vector", "outline"))
+    reaches = reach_of(np.nan_to_num(_correlations(vectors, vectors), nan=-1).max(axis=1))
+    yield pa.record_batch(
+        {
+            "tile": pa.array([TaskContext.get().partitionId()], pa.int32()),
+            "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
+            "vectors": [vectors.tobytes()],
+            "outlines": [outlines.tobytes()],
+            "reaches": [reaches.tobytes()],
+            "low": [outlines.min(axis=0)],
+            "high": [outlines.max(axis=0)],
+            "reach": [reaches.max()],
+        }
+    )
+
+
+def _correlations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """NaN where a series meets itself."""
+    correlations = np.clip(left @ right.T, -1, 1)
+    if left is right:
+        np.fill_diagonal(correlations, np.nan)
+    return correlations
+
+
+def _tile_pairs(block: pa.Table) -> Iterator[tuple[_Tile, _Tile]]:
+    tiles = {number: _Tile.in_row(block, row) for row, number in enumerate(block["tile"].to_pylist())}
+    for seeker, targets in zip(tiles.values(), block["targets"].to_pylist(), strict=True):
+        yield from ((seeker, tiles[target]) for target in targets)
+
+
+def _best_targets(seeker: _Tile, target: _Tile) -> pa.RecordBatch:
+    """The best target of each seeker whose own reach touches the targets' box. The first of a tie is the smallest."""
+    gaps = seeker.outlines - seeker.outlines.clip(target.outlines.min(axis=0), target.outlines.max(axis=0))
+    near = np.linalg.norm(gaps, axis=1) <= seeker.reaches.ravel()
+    correlations = _correlations(seeker.vectors if seeker is target else seeker.vectors[near], target.vectors)
+    best = np.nan_to_num(correlations.round(DECIMALS), copy=False, nan=-2).argmax(axis=1)
+    values = correlations[np.arange(len(best)), best]
+    matches = {"key": seeker.keys.filter(near), "partner": target.keys.take(best), "correlation": values}
+    return pa.record_batch(matches).filter(~np.isnan(values))
+
+
+def best_tile_mates(batches: Batches) -> Batches:
+    """Each series' best partner within its own tile."""
     for batch in batches:
-        for pair in zip(batch["seekers"], batch["targets"], strict=True):
-            seekers, targets = (tile.values.field("key") for tile in pair)
-            left, right = (tile.values.field("vector").flatten().to_numpy().reshape(len(tile), -1) for tile in pair)
-            correlations = np.clip(left @ right.T, -1, 1)
-            itself = pc.index_in(seekers, targets)
-            correlations[pc.indices_nonzero(itself.is_valid()), itself.drop_null()] = np.nan
-            yield seekers, targets, correlations
+        for tile in (_Tile.in_row(batch, row) for row in range(len(batch))):
+            yield _best_targets(tile, tile)
 
 
-def best_matches(batches: Batches) -> Batches:
-    """Each seeker's best target. Tiles are sorted by key, so the first of tied targets is the smallest."""
-    for seekers, targets, correlations in _compare_tiles(batches):
-        best = np.nan_to_num(correlations.round(DECIMALS), copy=False, nan=-2).argmax(axis=1)
-        values = correlations[np.arange(len(best)), best]
-        matches = pa.record_batch({"key": seekers, "partner": targets.take(best), "correlation": values})
-        yield matches.filter(~np.isnan(values))
+def best_matches(block: pa.Table) -> Batches:
+    """The best partners that each pair of tiles holds, for the series on both its sides."""
+    for seeker, target in _tile_pairs(block):
+        yield _best_targets(seeker, target)
+        if seeker is not target:
+            yield _best_targets(target, seeker)
 
 
-def strong_matches(threshold: float, batches: Batches) -> Batches:
+def strong_matches(threshold: float, block: pa.Table) -> Batches:
     """The pairs whose correlation reaches the threshold in either direction; once each within one tile."""
-    for seekers, targets, correlations in _compare_tiles(batches):
+    for seeker, target in _tile_pairs(block):
+        correlations = _correlations(seeker.vectors, target.vectors)
         strong = np.abs(correlations.round(DECIMALS)) >= threshold
-        left, right = np.nonzero(np.triu(strong) if seekers.equals(targets) else strong)
-        yield pa.record_batch(
-            {"key": seekers.take(left), "partner": targets.take(right), "correlation": correlations[left, right]}
-        )
+        left, right = np.nonzero(np.triu(strong) if seeker is target else strong)
+        pairs = {"key": seeker.keys.take(left), "partner": target.keys.take(right)}
+        yield pa.record_batch(pairs | {"correlation": correlations[left, right]})
 
 
-def spanning_links(threshold: float, batches: Batches) -> Batches:
+def spanning_links(threshold: float, block: pa.Table) -> Batches:
     """One link per series, to the smallest key it is chained to within the pair of tiles."""
-    for seekers, targets, correlations in _compare_tiles(batches):
+    for seeker, target in _tile_pairs(block):
+        seekers, targets, correlations = seeker.keys, target.keys, _correlations(seeker.vectors, target.vectors)
         keys = pa.concat_arrays([seekers, targets]).unique().sort()
         left, right = np.nonzero(correlations.round(DECIMALS) >= threshold)
         left, right = pc.index_in(seekers, keys).to_numpy()[left], pc.index_in(targets, keys).to_numpy()[right]

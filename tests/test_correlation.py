@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from salesmart.operators import correlation
 from salesmart.operators.correlation import SeriesSet
 from salesmart.queries import QUERIES
 from salesmart.sources.tables import literal_rows
@@ -69,17 +70,22 @@ def test_groups_follow_chains(series, table):
     assert_rows(series.groups(THRESHOLD), zip(matrix.index, matrix.index[reach.argmax(axis=1)]))
 
 
+def count_tile_pairs(monkeypatch):
+    compare, compared = correlation._compare, []
+
+    def counting(tile_pairs, *arguments):
+        compared.append(tile_pairs.count())
+        return compare(tile_pairs, *arguments)
+
+    monkeypatch.setattr(correlation, "_compare", counting)
+    return compared
+
+
 def test_a_crowd_of_look_alikes_is_grouped_without_comparing_all_its_tiles(spark, monkeypatch):
     rng = np.random.default_rng(7)
     shape = rng.normal(size=30).cumsum()
     table = pd.DataFrame({f"s{n:03}": shape + rng.normal(scale=0.001, size=30) for n in range(200)})
-    fetch, compared = SeriesSet._fetch, []
-
-    def counting_fetch(self, tile_pairs, *sides):
-        compared.append(tile_pairs.count())
-        return fetch(self, tile_pairs, *sides)
-
-    monkeypatch.setattr(SeriesSet, "_fetch", counting_fetch)
+    compared = count_tile_pairs(monkeypatch)
     assert_rows(series_set(spark, table, tile_rows=5).groups(THRESHOLD), [(key, "s000") for key in table])
     assert sum(compared) == 40 + 39
 
@@ -94,9 +100,11 @@ def test_near_best_partners_are_true_correlations_and_nearly_the_best(spark):
     assert np.mean([row.correlation >= matrix[row.key].max() - 0.02 for row in found]) >= 0.9
 
 
-def test_calendars_shorter_than_an_outline(spark):
+def test_two_tiles_meet_once_at_most_even_on_calendars_shorter_than_an_outline(spark, monkeypatch):
+    compared = count_tile_pairs(monkeypatch)
     table = pd.DataFrame(np.random.default_rng(1).normal(size=(3, 12)), columns=list("abcdefghijkl"))
     assert_rows(series_set(spark, table, tile_rows=3).best_partners(), best_rows(full_matrix(table)))
+    assert sum(compared) <= 4 * 5 // 2
 
 
 def test_a_lone_series_has_a_group_but_no_partner(spark):
