@@ -1,53 +1,101 @@
 """Reading XML text columns with Spark's ``from_xml``, one parse per document.
 
-Elements match by local name, whatever their namespace. Each one is read as a list of structs,
-so that repeated elements and mixed content need no special cases: ``_VALUE`` lists the pieces of
-text directly inside an element, ``_Name`` is its attribute ``Name``, and ``Name`` its children.
+Elements match by their exact local name, whatever their namespace. Each one is read as a list of
+structs, so that repeated elements and mixed content need no special cases: ``#text`` lists the pieces
+of text directly inside an element, ``@Name`` is its attribute ``Name``, and ``Name`` its children.
+No XML name begins with ``#`` or ``@``, so a document cannot collide with these.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 
 # Parsing inside an envelope exposes the root's name and anything that stands beside the root.
 _ENVELOPE = "salesmart.envelope"
-_DOCTYPE = r"(?>\s+|<!--.*?-->|<\?.*?\?>)*+<!DOCTYPE\s[^>\[]*(\[.*?\]\s*)?>"
-_PROLOG = rf"(?s)\A(?!<\w)\x{{FEFF}}?(<\?xml\s[^>]*\?>)?({_DOCTYPE})?"
+_QUOTED = r'(?:"[^"]*+"|\x27[^\x27]*+\x27)'
+_COMMENT = "<!--(?:[^-]++|-[^-])*+-->"
+_FILLER = r"(?>\s+|<!--.*?-->|<\?(?!(?i)xml\b).*?\?>)*+"
+_DECLARATION = (
+    rf"<\?xml\s+version\s*=\s*{_QUOTED}(\s+encoding\s*=\s*{_QUOTED})?"
+    rf"(\s+standalone\s*=\s*(?=.(?:yes|no)\W){_QUOTED})?\s*\?>"
+)
+_DOCTYPE = rf"{_FILLER}<!DOCTYPE\s(?>{_QUOTED}|[^>\[])*+(\[(?><!--.*?-->|{_QUOTED}|[^\]])*+\]\s*)?>"
+_PROLOG = rf"(?s)\A(?!<\w)\x{{FEFF}}?({_DECLARATION})?({_DOCTYPE})?"
+
+# The envelope would take a reference or a CDATA section beside the root for white space. The end is read backwards.
+_STRAY_START = rf"(?s)\A{_FILLER}(?:&|<!\[)"
+_STRAY_END = r"(?s)\A(?>\s+|>--.*?--!<|>\?.*?\?<)*+(?:;|>\]\])"
+
+_ENTITY = rf"<!ENTITY\s+([^\s%]++)\s+({_QUOTED})"
+# As in XML parsers, a document that its entities would blow up beyond this many characters is refused.
+_MAX_EXPANSION = 2**23
 
 # from_xml drops text made of white space only, so such text travels with this Unicode noncharacter.
 _KEEP = "\ufdd0"
 _BLANK_TEXT = r"[>\[](?=[\s&])(?<=>|<!\[CDATA\[)(?=(?:\s|&#0*(?:9|10|13|32);|&#x0*(?:[9aAdD]|20);)++(?:<|\]\]>))"
 
 _OPTIONS = (
-    "map('ignoreNamespace', 'true', 'ignoreSurroundingSpaces', 'false', "
-    "'wildcardColName', 'other_roots', 'columnNameOfCorruptRecord', 'unreadable')"
+    "map('ignoreNamespace', 'true', 'ignoreSurroundingSpaces', 'false', 'valueTag', '#text', 'attributePrefix', '@', "
+    "'wildcardColName', '#others', 'columnNameOfCorruptRecord', '#unreadable')"
 )
 
 
 def parse_sql(document: str, root: str, paths: Iterable[str]) -> str:
     """Parse a document, keeping only what the ``Child/Grandchild`` or ``Child/@Attribute`` paths need."""
+    paths = list(paths)
     body = f"regexp_replace({document}, r'{_PROLOG}', '')"
-    marked = f"regexp_replace({body}, r'{_BLANK_TEXT}', '$0{_KEEP}')"
-    schema = f"`{root}` {_elements_type(paths)}, _VALUE array<string>, other_roots array<string>, unreadable string"
+    is_bare = rf"(left({document}, 2) RLIKE r'<\w' AND right({document}, 2) RLIKE r'[\w/]>')"
+    has_strays = f"NOT {is_bare} AND ({body} RLIKE r'{_STRAY_START}' OR reverse({document}) RLIKE r'{_STRAY_END}')"
+    exact = _tidied_sql(_expanded_sql(document, body), [root, *paths])
+    marked = f"if({has_strays}, '<', regexp_replace({exact}, r'{_BLANK_TEXT}', '$0{_KEEP}'))"
+    schema = f"`{root}` {_elements_type(paths)}, `#text` array<string>, `#others` array<string>, `#unreadable` string"
     return f"from_xml('<{_ENVELOPE}>' || {marked} || '</{_ENVELOPE}>', '{schema}', {_OPTIONS})"
 
 
+def _expanded_sql(document: str, body: str) -> str:
+    """The body with the entities that the document's own DOCTYPE spells out. External ones are never read."""
+    declared = f"regexp_extract_all(regexp_extract({document}, r'{_PROLOG}', 0), r'{_ENTITY}', 0)"
+    reference = f"'&' || regexp_extract(entity, r'{_ENTITY}', 1) || ';'"
+    value = f"regexp_extract(regexp_extract(entity, r'{_ENTITY}', 2), '(?s).(.*).', 1)"
+    growth = f"(length(xml) - length(replace(xml, {reference}))) / length({reference}) * length({value})"
+    step = f"(xml, entity) -> if(length(xml) + {growth} > {_MAX_EXPANSION}, xml, replace(xml, {reference}, {value}))"
+    # Entities may use those declared before or after them.
+    there_and_back = f"concat({declared}, reverse({declared}))"
+    return f"if(contains({document}, '<!ENTITY'), aggregate({there_and_back}, {body}, {step}), {body})"
+
+
+def _tidied_sql(body: str, paths: list[str]) -> str:
+    """Drop comments, which would cut a text in two, and double the names that only look like a wanted one.
+
+    ``from_xml`` ignores case or not as the reader's session says, so such names must not reach it.
+    """
+    wanted = {name.removesuffix("[1]") for path in paths for name in path.split("/") if name}
+    elements = {name for name in wanted if not name.startswith("@")}
+    in_tag = rf"\s*=\s*{_QUOTED}(?:\s+[^\s=<>]++\s*=\s*{_QUOTED})*+\s*/?>"
+    for names, before, after in ((elements, "</?+", r"[\s/>]"), (wanted - elements, r"\s", in_tag)):
+        if exact := "|".join(re.escape(name.lstrip("@")) for name in sorted(names)):
+            variant = rf"{before}(?:[\w.-]++:)?+(?!(?:{exact}){after})((?i:{exact}))(?={after})"
+            body = rf"regexp_replace({body}, r'(?s){_COMMENT}|(<!\[CDATA\[.*?\]\]>|{variant})', '$1$2')"
+    return body
+
+
 def _elements_type(paths: Iterable[str]) -> str:
     below = defaultdict(list)
     for path in filter(None, paths):
         name, _, rest = path.partition("/")
         below[name.removesuffix("[1]")].append(rest)
     members = [
-        f"`_{name[1:]}` string" if name.startswith("@") else f"`{name}` {_elements_type(rest)}"
+        f"`{name}` string" if name.startswith("@") else f"`{name}` {_elements_type(rest)}"
         for name, rest in below.items()
     ]
-    return f"array<struct<{', '.join(['_VALUE array<string>', *members])}>>"
+    return f"array<struct<{', '.join(['`#text` array<string>', *members])}>>"
 
 
 def well_formed_sql(parsed: str, root: str) -> str:
     """Whether a parsed text was one complete document, under any root."""
-    roots = f"coalesce(array_size({parsed}.`{root}`), 0) + coalesce(array_size({parsed}.other_roots), 0)"
-    stray_text = rf"concat_ws('', {parsed}._VALUE) RLIKE r'[^\s{_KEEP}]'"
-    return f"({parsed}.unreadable IS NULL AND {roots} = 1 AND NOT {stray_text})"
+    roots = f"coalesce(array_size({parsed}.`{root}`), 0) + coalesce(array_size({parsed}.`#others`), 0)"
+    stray_text = rf"concat_ws('', {parsed}.`#text`) RLIKE r'[^\s{_KEEP}]'"
+    return f"({parsed}.`#unreadable` IS NULL AND {roots} = 1 AND NOT {stray_text})"
 
 
 def root_sql(parsed: str, root: str) -> str:
@@ -65,9 +113,9 @@ def texts_sql(elements: str, path: str) -> str:
     """For each element on the path that has any text of its own, its first piece; or an attribute's values."""
     for name in filter(None, path.split("/")):
         if name.startswith("@"):
-            return f"array_compact(({elements}).`_{name[1:]}`)"
+            return f"array_compact(({elements}).`{name}`)"
         elements = children_sql(elements, name)
-    pieces = f"transform(({elements})._VALUE, pieces -> replace(get(pieces, 0), '{_KEEP}'))"
+    pieces = f"transform(({elements}).`#text`, pieces -> replace(get(pieces, 0), '{_KEEP}'))"
     return f"filter({pieces}, piece -> piece != '')"
 
 
@@ -75,7 +123,7 @@ def first_text_sql(elements: str, path: str) -> str:
     """The first of ``texts_sql``. It nearly always lies in the path's first element, which is tried on its own."""
     leading = f"get({elements}, 0)"
     for name in filter(None, path.replace("[1]", "").split("/")):
-        leading = f"{leading}.`_{name[1:]}`" if name.startswith("@") else f"get({leading}.`{name}`, 0)"
+        leading = f"{leading}.`{name}`" if name.startswith("@") else f"get({leading}.`{name}`, 0)"
     if "@" not in path:
-        leading = f"nullif(replace(get({leading}._VALUE, 0), '{_KEEP}'), '')"
+        leading = f"nullif(replace(get({leading}.`#text`, 0), '{_KEEP}'), '')"
     return f"coalesce({leading}, get({texts_sql(elements, path)}, 0))"

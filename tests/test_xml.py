@@ -293,22 +293,30 @@ def made_up_documents(count):
     """Random trees of like-named elements with mixed content; a fifth of them are damaged on purpose."""
     rng = random.Random(7)
     pieces = ["", "", "x", " ", "\n\t", "&amp;", "&#32;", "é😀", "a > b", "<![CDATA[<a> </a>]]>", "<![CDATA[ ]]>"]
+    pieces += ["<![CDATA[<A/>]]>", "x<!-- <A> -->y"]
+    names = ["a", "a", "b", "n:a", "r", "A", "n:B", "unreadable"]
+    prologs = ["", "", "", " ", '<?xml version="1.0"?>', "<!-- c -->", "<!DOCTYPE r>", "<?xml junk?>", "&#32;"]
+    endings = [*[""] * 6, "\n<!-- c; -->", "&#32;", "<![CDATA[ ]]> <!-- c -->"]
 
     def element(name, depth):
-        children = [element(rng.choice(["a", "b", "n:a", "r"]), depth + 1) for _ in range(rng.randrange(4 - depth))]
+        children = [element(rng.choice(names), depth + 1) for _ in range(rng.randrange(4 - depth))]
         content = "".join(rng.choice(pieces) + child for child in [*children, rng.choice(pieces)])
-        attributes = ' xmlns:n="urn:n"' + rng.choice(["", ' k="1"', ' k=" > "'])
+        attributes = ' xmlns:n="urn:n"' + rng.choice(["", ' k="1"', ' k=" > "', ' value="v"', ' VALUE="1"'])
         return f"<{name}{attributes}>{content}</{name}>" if content else f"<{name}{attributes}/>"
 
     for _ in range(count):
-        text = rng.choice(["", "", " ", '<?xml version="1.0"?>', "<!-- c -->"]) + element(rng.choice("rrrq"), 0)
+        text = rng.choice(prologs) + element(rng.choice([*"rrrrRq", "unreadable"]), 0) + rng.choice(endings)
         if rng.random() < 0.2:
             text = rng.choice([text[: rng.randrange(len(text))], text + "x", text + "<r/>", "x" + text, text + "</r>"])
         yield text
 
 
 def test_random_documents_read_as_element_tree_reads_them(spark):
-    documents = list(made_up_documents(600))
+    documents = [
+        *made_up_documents(1200),
+        '<!DOCTYPE r [<!ENTITY e "x]"><!ENTITY f "<a>&e;&amp;</a>">]><r>&e;&f;</r>',
+        "<r>&undeclared;</r>",
+    ]
     rows = literal_rows(spark, enumerate(documents), "id int, document string")
     paths = ["", "a", "a/a", "b/a", "r/r", "a/b/a"]
     items = {f"item_{n}": shredding.Item(path) for n, path in enumerate(paths)}
@@ -322,3 +330,14 @@ def test_external_entities_are_never_read(spark, tmp_path):
     document = f'<!DOCTYPE r [<!ENTITY leak SYSTEM "{(tmp_path / "private.txt").as_uri()}">]><r>&leak;</r>'
     rows = literal_rows(spark, [(document,)], "document string")
     assert_rows(shredding.shred(rows, "document", "r", {"text": shredding.Item("")}), [(None,)])
+
+
+def test_entities_cannot_blow_a_document_up(spark):
+    entities = "".join('<!ENTITY e{} "{}">'.format(n + 1, f"&e{n};" * 50) for n in range(9))
+    rows = literal_rows(spark, [(f'<!DOCTYPE r [<!ENTITY e0 "ha">{entities}]><r>&e9;</r>',)], "document string")
+    assert shredding.malformed(rows, "document").count() == 1
+
+
+def test_attribute_names_match_exactly(spark):
+    rows = literal_rows(spark, [('<r Key="right" key="wrong"/>',), ('<r KEY="wrong"/>',)], "document string")
+    assert_rows(shredding.shred(rows, "document", "r", {"key": shredding.Item("@Key")}), [("right",), (None,)])
