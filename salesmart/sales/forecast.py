@@ -1,10 +1,11 @@
 """Forecasting monthly units per subcategory from level, trend and season.
 
-The level is the mean of the last twelve months and the trend its change against the twelve
-before. The season is a smooth yearly wave fitted to the months' deviations from that trend line,
-plus each calendar month's remainder as far as it repeated from one year to the next. A small
-subcategory's own trend and season are mostly noise, so both are blended with those of the whole
-range, by how many order lines stand behind them.
+The level is the mean of the last twelve months. The trend is the mean change of a month against
+the same month a year earlier, over the whole history, with recent changes counting most. The season
+is a smooth yearly wave fitted to all months' deviations from that trend line, plus each calendar
+month's remainder as far as it repeated from year to year. A small subcategory's own trend and season
+are mostly noise, so both are blended with those of the whole range, by how many order lines stand
+behind them.
 
 After the first aggregation there is one row per subcategory and month, which bounds every window.
 """
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from salesmart.sales.revenue import with_category
 from salesmart.warehouse.model import Warehouse
 
-# With this many lines in the last two years, a subcategory's own figures and the range's weigh the same.
+# With this many lines behind it, a subcategory's own figures and the range's weigh the same.
 CREDIBLE_LINES = 10_000
+# A month counts this much less than the same month a year later.
+YEARLY_DECAY = 0.5
 
 _OWN_MONTHS = "OVER (PARTITION BY category)"
 _SAME_MONTH_EACH_YEAR = "OVER (PARTITION BY category, pmod(month, 12))"
@@ -28,7 +31,7 @@ _WHOLE_RANGE = "OVER (PARTITION BY month)"
 def demand_forecast(warehouse: Warehouse, cutoff: datetime.date, months: int = 3) -> DataFrame:
     """``forecast_units`` beside ``actual_units`` for the months from ``cutoff``, learnt only from earlier lines.
 
-    With less than two years of history there is no trend, and with less than one no season.
+    With no more than a year of history there is no trend, and with less than a year no season.
     """
     if cutoff.day != 1 or months < 1:
         raise ValueError("a forecast starts on the first of a month and covers at least one")
@@ -45,7 +48,7 @@ def demand_forecast(warehouse: Warehouse, cutoff: datetime.date, months: int = 3
 
 
 def _monthly_units(warehouse: Warehouse, cutoff: datetime.date, months: int) -> DataFrame:
-    """Units of each known subcategory in every ``month`` from two years before the cutoff, which is month 0."""
+    """Units of each known subcategory in every ``month`` since the first sale of any. The cutoff is month 0."""
     month = F.expr(f"(year(modifieddate) - {cutoff.year}) * 12 + month(modifieddate) - {cutoff.month} AS month")
     products = (
         warehouse.order_lines()
@@ -60,43 +63,52 @@ def _monthly_units(warehouse: Warehouse, cutoff: datetime.date, months: int) ->
         .agg(
             F.expr("map_from_entries(collect_list(struct(month, units))) AS sold"),
             F.expr("sum(if(month BETWEEN -12 AND -1, units, 0)) AS last_year"),
-            F.expr("sum(if(month BETWEEN -24 AND -13, units, 0)) AS year_before"),
-            F.expr("sum(if(month BETWEEN -24 AND -1, lines, 0)) AS lines"),
+            F.expr("sum(if(month < 0, lines, 0)) AS lines"),
             F.min("month").alias("first_month"),
         )
         .where("first_month < 0")
-        .selectExpr("*", f"explode(sequence(-24, {months - 1})) AS month")
-        .selectExpr("* EXCEPT (sold)", "coalesce(sold[month], 0) AS units")
-        .selectExpr("*", f"least(24, -min(first_month) {_WHOLE_RANGE}) AS span")
+        .selectExpr("*", "-min(first_month) OVER (PARTITION BY first_month < 0) AS span")
+        .selectExpr("*", f"explode(sequence(-span, {months - 1})) AS month")
+        .selectExpr(
+            "* EXCEPT (sold)",
+            "zeroifnull(sold[month]) AS units",
+            "if(month - 12 >= -span, zeroifnull(sold[month]) - zeroifnull(sold[month - 12]), NULL) AS change",
+            f"if(month < 0, pow({YEARLY_DECAY}, -month / 12), 0) AS weight",
+        )
     )
 
 
 def _with_trend(history: DataFrame) -> DataFrame:
-    growth = f"if(span < 24, 0, greatest(-1, least(1, {_blended('last_year - year_before', 'last_year')})))"
+    growth = f"greatest(-1, least(1, {_blended('yearly_change', 'last_year')}))"
+    changes = history.selectExpr("*", f"12 * zeroifnull({_weighted_mean('change', _OWN_MONTHS)}) AS yearly_change")
     # The last year's mean lies 6.5 months before the cutoff.
-    return history.selectExpr("*", f"last_year / least(span, 12) * (1 + {growth} * (month + 6.5) / 12) AS trend")
+    return changes.selectExpr("*", f"last_year / least(span, 12) * (1 + {growth} * (month + 6.5) / 12) AS trend")
 
 
 def _with_season(trends: DataFrame) -> DataFrame:
-    deviation = f"CASE WHEN month BETWEEN -12 * (span div 12) AND -1 THEN {_blended('units - trend', 'trend')} END"
+    def over_one_year(figure: str) -> str:
+        return f"avg(if(month BETWEEN -12 AND -1, {figure}, NULL)) {_OWN_MONTHS}"
+
+    deviation = f"CASE WHEN month < 0 AND span >= 12 THEN {_blended('units - trend', 'trend')} END"
     wave = " + ".join(
-        f"2 * {phase}(month * pi() / 6) * avg(deviation * {phase}(month * pi() / 6)) {_OWN_MONTHS}"
-        for phase in ("cos", "sin")
+        f"2 * {phase} * {over_one_year(f'usual * {phase}')}" for phase in ("cos(month * pi() / 6)", "sin(month * pi() / 6)")
     )
-    chance = f"sum(if(month < 0, noise, 0)) {_OWN_MONTHS}"
-    observed = f"sum(if(month < 0, remainder * remainder, 0)) {_OWN_MONTHS}"
+    scatter = _weighted_mean("pow(deviation - usual, 2)", _SAME_MONTH_EACH_YEAR)
+    noise = f"try_divide({scatter}, count(deviation) {_SAME_MONTH_EACH_YEAR} - 1)"
+    repeatability = f"1 - try_divide({over_one_year('noise')}, {over_one_year('pow(usual - wave, 2)')})"
     return (
-        trends.selectExpr("*", f"{deviation} AS deviation")
-        .selectExpr("*", f"{wave} AS wave")
-        .selectExpr(
-            "*",
-            f"avg(deviation) {_SAME_MONTH_EACH_YEAR} - wave AS remainder",
-            f"var_samp(deviation) {_SAME_MONTH_EACH_YEAR} / 2 AS noise",
-        )
-        .selectExpr("*", f"coalesce(wave + remainder * greatest(0, 1 - try_divide({chance}, {observed})), 0) AS season")
+        # A deviation is relative to the trend, so it says little where the trend is low.
+        trends.withColumns({"deviation": F.expr(deviation), "weight": F.expr("weight * greatest(trend, 0)")})
+        .selectExpr("*", f"{_weighted_mean('deviation', _SAME_MONTH_EACH_YEAR)} AS usual")
+        .selectExpr("*", f"{wave} AS wave", f"{noise} AS noise")
+        .selectExpr("*", f"coalesce(wave + (usual - wave) * greatest(0, {repeatability}), 0) AS season")
     )
 
 
+def _weighted_mean(figure: str, window: str) -> str:
+    return f"try_divide(sum(weight * {figure}) {window}, sum(if({figure} IS NULL, 0, weight)) {window})"
+
+
 def _blended(part: str, whole: str) -> str:
     """The subcategory's ratio of two figures, pulled towards the same ratio over the whole range."""
     range_part, range_whole = (f"sum({figure}) {_WHOLE_RANGE}" for figure in (part, whole))

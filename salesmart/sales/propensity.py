@@ -1,7 +1,7 @@
 """Learning from survey answers which individual customers place large orders."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -39,7 +39,7 @@ class BuyerScores:
 def labelled_answers(warehouse: Warehouse, large_order: float = LARGE_ORDER) -> DataFrame:
     """The survey answers of individual customers who have ordered, and whether each is a ``large_buyer``."""
     surveys = warehouse.individual_customers().select("businessentityid", "customerid", "demographics")
-    items = {name: INDIVIDUAL_SURVEY[name] for name in (*CHOICES, *COUNTS)}
+    items = {name: replace(INDIVIDUAL_SURVEY[name], cut=None) for name in (*CHOICES, *COUNTS)}
     largest = (F.max("subtotal") >= large_order).alias("large_buyer")
     buyers = warehouse.order_headers().groupBy("customerid").agg(largest)
     return lookup_join(shred(surveys, "demographics", "IndividualSurvey", items), buyers, ["customerid"], "inner")
@@ -59,7 +59,8 @@ def score_buyers(answers: DataFrame, folds: int = FOLDS) -> BuyerScores:
             "double(large_buyer) AS label",
             f"pmod(xxhash64(customerid), {folds}) AS fold",
             *CHOICES,
-            *(f"double(least(greatest({name}, 0), 10)) AS {name}" for name in COUNTS),
+            # The logarithm keeps an absurd answer from outweighing all others.
+            *(f"signum({name}) * log1p(abs(double({name}))) AS {name}" for name in COUNTS),
             *(f"{name} IS NULL AS {name}_missing" for name in COUNTS),
         )
     )
