@@ -8,9 +8,20 @@ FISCAL_YEAR_LEAD_MONTHS = 6
 
 def fiscal_year(moment: str) -> Column:
     """The fiscal year, which runs from July to June and is named after the year it ends in."""
-    return F.year(F.add_months(F.to_date(moment), FISCAL_YEAR_LEAD_MONTHS))
+    return F.expr(fiscal_year_sql(moment))
+
+
+def fiscal_year_sql(moment: str) -> str:
+    """``fiscal_year`` as SQL."""
+    return f"year(add_months(to_date({moment}), {FISCAL_YEAR_LEAD_MONTHS}))"
 
 
 def month_start(moment: str) -> Column:
     """The first day of the calendar month."""
     return F.trunc(F.to_date(moment), "month")
+
+
+def wall_clock_micros(moment: str) -> Column:
+    """Microseconds since 1970 on a clock that knows no summer time, which ``timestampdiff`` would apply."""
+    minutes = f"(unix_date(to_date({moment})) * 24L + hour({moment})) * 60 + minute({moment})"
+    return F.expr(f"({minutes}) * 60000000 + bigint(extract(SECOND FROM {moment}) * 1000000)")

@@ -26,22 +26,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(own_names), matches, how).drop(*own_names.values())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", also: Sequence[str] = ()) -> DataFrame:
     """``lookup_join`` for fact rows that could not be aggregated first, and a lookup too large to broadcast.
 
     Adaptive execution steps in only once a task is several times the usual size. Here a hot key's
-    rows are always dealt out over all tasks, and its few lookup rows are copied to each.
+    rows are always dealt out over all tasks, and its few lookup rows are copied to each. The columns in
+    ``also`` must match too.
     """
     hot = _hot_values(rows, key)
     if not hot:
-        return lookup_join(rows, lookup, [key], how)
+        return lookup_join(rows, lookup, [key, *also], how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(*hot) | (F.col(key).isNull() & F.lit(None in hot))
     shards = F.when(is_hot, 4 * tasks).otherwise(1)
     # The salt depends on the row alone, so a repeated task sends each row to the same place.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), shards))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return lookup_join(dealt, copied, [key, "_salt"], how).drop("_salt")
+    return lookup_join(dealt, copied, [key, *also, "_salt"], how).drop("_salt")
 
 
 def _hot_values(rows: DataFrame, key: str) -> list:

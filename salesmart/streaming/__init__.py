@@ -1,6 +1,7 @@
 """Results that are kept current as rows arrive.
 
 Every job keeps its progress beside its result, so a restart goes on where it stopped. Late rows
-count however late they are, which rules out watermarks. What a job must remember for good is
-therefore kept in Parquet on shared storage, and the state store holds only aggregates.
+count however late they are, which rules out watermarks. Spark's state store, on RocksDB, holds
+running aggregates and the keys seen so far; results are Parquet tables of which a batch rewrites
+only the key ranges that it touches.
 """

@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.session import default_settings
 from salesmart.sinks.folders import Folder
 from salesmart.sinks.workspace import scratch_folder
-from salesmart.streaming.batches import BatchTable
+from salesmart.streaming.tables import RangedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -50,11 +50,11 @@ class StreamJob(ABC):
 
 
 class MergingJob(StreamJob):
-    """Keeps one row per key. A batch stores only its own rows of the result, and readers merge them."""
+    """Keeps one row per key in the table ``<folder>/result``, into which every batch is upserted."""
 
-    def __init__(self, stream: DataFrame, folder: str | None = None):
+    def __init__(self, stream: DataFrame, key_range: Column, folder: str | None = None):
         super().__init__(stream, folder)
-        self._table = BatchTable(self._folder / "result", self._prepare(stream, 0).schema, self._merge)
+        self._table = RangedTable(self._folder / "result", self._prepare(stream, 0).schema, key_range)
 
     @abstractmethod
     def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -65,12 +65,10 @@ class MergingJob(StreamJob):
         """Rows of the result reduced to one per key, whichever way they were split up before."""
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.write(self._prepare(batch, batch_id), batch_id)
+        self._table.upsert(self._prepare(batch, batch_id), self._merge, batch_id)
 
     def _writer(self) -> DataStreamWriter:
         return self._stream.writeStream.outputMode("update").foreachBatch(self._store_batch)
 
     def result(self) -> DataFrame:
-        batches = self._table.batches()
-        rows = self._table.before(batches)
-        return self._merge(rows) if batches > 1 else rows
+        return self._table.rows()

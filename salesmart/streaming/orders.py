@@ -1,21 +1,27 @@
 """Order results kept current as headers and lines arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from salesmart.functions.dates import wall_clock_micros
 from salesmart.functions.fingerprints import fingerprint
 from salesmart.functions.money import AMOUNT, line_amount, total
-from salesmart.operators.joins import salted_join
+from salesmart.operators.joins import lookup_join, salted_join
 from salesmart.sales.orders import current_headers
 from salesmart.sales.revenue import line_totals, with_category
 from salesmart.session import side_by_side
-from salesmart.streaming.batches import Ledger
 from salesmart.streaming.job import MergingJob, StreamJob
+from salesmart.streaming.tables import RangedTable
 from salesmart.warehouse.model import Warehouse
 
 SHIPPED = 5
 SHIPPING_DAYS = 30
+# Order ids rise with time, so a batch touches few ranges of this many, however many there are.
+ORDERS_PER_RANGE = 2**21
+
+_PERIOD_MICROSECONDS = SHIPPING_DAYS * 86_400 * 10**6
+_SHIPMENT = ("salesorderid", "revisionnumber", "territoryid", "shipdate")
 
 
 class CurrentOrders(MergingJob):
@@ -24,7 +30,8 @@ class CurrentOrders(MergingJob):
     COLUMNS = ("status", "totaldue", "shipdate", "territoryid", "customerid")
 
     def __init__(self, headers: DataFrame, folder: str | None = None):
-        super().__init__(headers.select("salesorderid", "revisionnumber", "modifieddate", *self.COLUMNS), folder)
+        revisions = headers.select("salesorderid", "revisionnumber", "modifieddate", *self.COLUMNS)
+        super().__init__(revisions, _order_range(), folder)
 
     def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return self._merge(batch)
@@ -39,11 +46,7 @@ class DailyCategoryRevenue(MergingJob):
     def __init__(self, lines: DataFrame, warehouse: Warehouse, folder: str | None = None):
         self._warehouse = warehouse
         facts = lines.select("productid", "orderqty", "unitprice", "modifieddate", *fingerprint(lines.columns))
-        super().__init__(facts, folder)
-        self._lines = Ledger(self._folder / "lines", facts.schema, "modifieddate")
-
-    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super()._store_batch(self._lines.add(batch, batch_id), batch_id)
+        super().__init__(facts.dropDuplicates(facts.columns[-2:]), F.year("sales_date"), folder)
 
     def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
         products = batch.groupBy("productid", F.to_date("modifieddate").alias("sales_date")).agg(
@@ -62,8 +65,9 @@ class DailyCategoryRevenue(MergingJob):
 class ShippedLines(StreamJob):
     """Each distinct match of a line with a header that marked its order shipped within 30 days after it.
 
-    Either side may come first, so both are kept. A batch matches its new lines with all headers
-    and its new headers with the earlier lines, and appends the matches that are new.
+    Either side may come first, so both are kept: the lines once each, and the headers as the
+    *windows* in which a line must have been booked to match them. A batch appends the matches that
+    are new in the ranges of orders that it touches.
     """
 
     def __init__(self, headers: DataFrame, lines: DataFrame, folder: str | None = None):
@@ -72,43 +76,62 @@ class ShippedLines(StreamJob):
             "salesorderdetailid",
             "productid",
             line_amount().cast(AMOUNT).alias("line_revenue"),
-            F.col("modifieddate").alias("booked_at"),
-        )
-        shipped = headers.where(F.col("status") == SHIPPED).selectExpr(
-            "salesorderid", "revisionnumber", "territoryid", "shipdate", "modifieddate AS shipped_at"
+            wall_clock_micros("modifieddate").alias("booked_at"),
         )
+        shipped = headers.where(F.col("status") == SHIPPED)
+        shipped = shipped.select(*_SHIPMENT, wall_clock_micros("modifieddate").alias("shipped_at"))
         super().__init__(booked.unionByName(shipped, allowMissingColumns=True), folder)
-        self._line_columns, self._header_columns = booked.columns, shipped.columns
-        self._lines = Ledger(self._folder / "lines", booked.schema, "booked_at")
-        self._headers = Ledger(self._folder / "headers", shipped.schema, "shipped_at")
+        self._line_columns, windows = booked.columns, shipping_windows(shipped)
+        self._lines = RangedTable(self._folder / "lines", booked.schema, _order_range())
+        self._windows = RangedTable(self._folder / "windows", windows.schema, _order_range())
         matched = booked.join(shipped, "salesorderid").drop("booked_at", "shipped_at")
-        self._matches = Ledger(self._folder / "result", matched.schema, "shipdate")
+        self._matches = RangedTable(self._folder / "result", matched.schema, _order_range())
 
     def _writer(self) -> DataStreamWriter:
         return self._stream.writeStream.foreachBatch(self._store_batch)
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines, headers = side_by_side(
+        lines = batch.dropna(subset="booked_at").select(self._line_columns)
+        windows = shipping_windows(batch.dropna(subset="shipped_at"))
+        with_lines, with_windows = side_by_side(
             batch.sparkSession,
-            lambda: self._lines.add(batch.dropna(subset="booked_at").select(self._line_columns), batch_id),
-            lambda: self._headers.add(batch.dropna(subset="shipped_at").select(self._header_columns), batch_id),
+            lambda: self._lines.upsert(lines, DataFrame.distinct, batch_id),
+            lambda: self._windows.upsert(windows, _merged_windows, batch_id),
         )
-        earlier_headers = self._headers.before(batch_id, _days_within(lines, "booked_at", SHIPPING_DAYS))
-        earlier_lines = self._lines.before(batch_id, _days_within(headers, "shipped_at", -SHIPPING_DAYS))
-        matches = _matched(lines, headers.union(earlier_headers)).union(_matched(earlier_lines, headers))
-        self._matches.add(matches, batch_id)
+        touched = with_lines | with_windows
+        matches = matched_lines(self._lines.rows(touched), self._windows.rows(touched)).distinct()
+        self._matches.append(lookup_join(matches, self._matches.rows(touched), matches.columns, "left_anti"))
 
     def result(self) -> DataFrame:
         return self._matches.rows()
 
 
-def _days_within(rows: DataFrame, moment: str, days: int) -> DataFrame:
-    return rows.select(F.to_date(moment).alias("day")).distinct().selectExpr(f"explode(sequence(day, day + {days}))")
+def shipping_windows(shipments: DataFrame) -> DataFrame:
+    """The 30 days before each ``shipped_at``, cut in two where one fixed period of 30 days ends and the next begins.
+
+    All parts that begin a period overlap, as do all that end one. Headers that would give the same
+    match therefore merge into two windows per period at most, however many there are.
+    """
+    period = f"(shipped_at - pmod(shipped_at, {_PERIOD_MICROSECONDS}))"
+    parts = f"""stack(2, {period}, true, {period}, shipped_at,
+                         {period} - {_PERIOD_MICROSECONDS}, false, shipped_at - {_PERIOD_MICROSECONDS}, {period})"""
+    return _merged_windows(shipments.selectExpr(*_SHIPMENT, f"{parts} AS (period, begins_period, opens, closes)"))
 
 
-def _matched(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def matched_lines(lines: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each line with the headers of the windows that it was booked in."""
+    dated = lines.withColumn("period", F.expr(f"booked_at - pmod(booked_at, {_PERIOD_MICROSECONDS})"))
     return (
-        salted_join(lines, headers, "salesorderid", "inner")
-        .where(f"shipped_at >= booked_at AND shipped_at <= booked_at + INTERVAL {SHIPPING_DAYS} DAYS")
-        .drop("booked_at", "shipped_at")
+        salted_join(dated, windows, "salesorderid", "inner", also=["period"])
+        .where("booked_at BETWEEN opens AND closes")
+        .drop("booked_at", "period", "begins_period", "opens", "closes")
     )
+
+
+def _merged_windows(windows: DataFrame) -> DataFrame:
+    parts = windows.groupBy(*_SHIPMENT, "period", "begins_period")
+    return parts.agg(F.min("opens").alias("opens"), F.max("closes").alias("closes"))
+
+
+def _order_range() -> Column:
+    return F.expr(f"salesorderid div {ORDERS_PER_RANGE}")

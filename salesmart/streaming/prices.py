@@ -51,7 +51,8 @@ class MonthlyStatistics(MergingJob):
     def __init__(self, prices: DataFrame, folder: str | None = None):
         volatility = sample_std("close_price").alias("close_price_volatility")
         months = monthly_bars(prices.where("trade_date IS NOT NULL")).groupBy("symbol", "last_day")
-        super().__init__(months.agg(F.count("*").alias("price_rows"), *averages(), volatility), folder)
+        statistics = months.agg(F.count("*").alias("price_rows"), *averages(), volatility)
+        super().__init__(statistics, F.unix_date("last_day"), folder)
 
     def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -70,7 +71,7 @@ class LatestChanges(MergingJob):
     """
 
     def __init__(self, prices: DataFrame, folder: str | None = None):
-        super().__init__(prices.select("symbol", "trade_date", "adj_close"), folder)
+        super().__init__(prices.select("symbol", "trade_date", "adj_close"), F.ascii("symbol"), folder)
 
     def _prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return _last_two_days(batch)

@@ -5,14 +5,15 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.queries import QUERIES
 from salesmart.sinks.folders import Folder
 from salesmart.sources.tables import SCHEMAS, literal_rows, stream_table, table_path
 from salesmart.specifications import specifications
-from salesmart.streaming.batches import BatchTable, Ledger
-from salesmart.streaming.orders import ShippedLines
+from salesmart.streaming.orders import ORDERS_PER_RANGE, CurrentOrders, ShippedLines, matched_lines, shipping_windows
 from salesmart.streaming.prices import LatestChanges, PriceIngest
+from salesmart.streaming.tables import RangedTable
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import arrow_table, bars
 
@@ -64,49 +65,49 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
     job = LatestChanges(stream_table(spark, str(tmp_path), "daily_prices", batch_bytes=1), str(tmp_path / "job"))
     assert job.result().isEmpty()
     assert_rows(job.run(), [("A", datetime.date(2024, 1, 3), 9.0, datetime.date(2024, 1, 2), 4.0, 5.0)])
-    assert len(list((tmp_path / "job/result/1").iterdir())) == 3
+    assert len(list((tmp_path / "job/progress/commits").glob("[0-9]"))) == 3
 
 
-def test_compaction_bounds_what_a_reader_merges_and_outlives_a_stop(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("symbol").sum("volume").toDF("symbol", "volume")
-
-    def stop(rows):
-        return rows.where("1 div (volume - volume) = 0")
-
-    def batch(number):
-        return literal_rows(spark, [("AB"[number % 2], number)], "symbol string, volume bigint")
+def test_any_reader_finds_one_row_per_order_and_untouched_ranges_are_not_rewritten(spark, tmp_path):
+    far = tmp_path / "job/result/key_range=5"
+    for arrival, revisions in enumerate([[(1, 1), (5 * ORDERS_PER_RANGE, 1)], [(1, 3)], [(1, 2)]]):
+        rows = [dict(salesorderid=order, revisionnumber=revision) for order, revision in revisions]
+        add_file(tmp_path, "sales_order_header", arrival, arrow_table("sales_order_header", rows))
+        before = sorted(far.glob("*"))
+        CurrentOrders(stream_table(spark, str(tmp_path), "sales_order_header"), str(tmp_path / "job")).run()
+        assert arrival == 0 or sorted(far.glob("*")) == before != []
+    stored = spark.read.parquet(str(tmp_path / "job/result"))
+    assert_rows(stored.select("salesorderid", "revisionnumber"), [(1, 3), (5 * ORDERS_PER_RANGE, 1)])
 
-    def spans_read(table):
-        return sorted({tuple(map(int, path.split("/")[-3:-1])) for path in table.before(table.batches()).inputFiles()})
 
-    table, failing = (BatchTable(Folder(spark, tmp_path), batch(0).schema, merge, 2) for merge in (add_up, stop))
-    for number in range(7):
-        table.write(batch(number), number)
-    assert spans_read(table) == [(1, 6), (2, 4), (4, 0)]
-    assert_rows(add_up(table.before(7)), [("A", 12), ("B", 9)])
+def test_a_batch_that_is_stopped_while_it_replaces_a_range_counts_once(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("id").sum("volume").toDF("id", "volume")
 
-    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        failing.write(batch(7), 7)
-    assert_rows(add_up(table.before(table.batches())), [("A", 12), ("B", 16)])
-    table.write(batch(7), 7)
-    assert spans_read(table) == [(8, 0)]
-    assert_rows(table.before(8), [("A", 12), ("B", 16)])
-    assert_rows(add_up(table.before(7)), [("A", 12), ("B", 9)])
+    def batch(*rows):
+        return literal_rows(spark, rows, "id int, volume bigint")
 
+    def lose_the_range_and_stop(rows, mode):
+        rows.limit(0).write.parquet(str(tmp_path / "sums/key_range=1"), mode="overwrite")
+        raise OSError("made-up outage")
 
-def test_a_ledger_passes_each_row_once_and_reads_only_the_months_asked_for(spark, tmp_path):
-    january, june, undated = (1, datetime.datetime(2013, 1, 31)), (2, datetime.datetime(2013, 6, 1)), (None, None)
+    table = RangedTable(Folder(spark, tmp_path / "sums"), batch().schema, F.col("id"))
+    table.upsert(batch((1, 10), (None, 20)), add_up, 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(table, "_write", lose_the_range_and_stop)
+        table.upsert(batch((1, 5)), add_up, 1)
+    for _ in range(2):
+        assert table.upsert(batch((1, 5)), add_up, 1) == {1}
+        assert_rows(table.rows(), [(1, 15), (None, 20)])
 
-    def rows(*values):
-        return literal_rows(spark, values, "id int, moment timestamp_ntz")
 
-    ledger = Ledger(Folder(spark, tmp_path), rows().schema, "moment")
-    assert_rows(ledger.add(rows(january, january, undated), 0), [january, undated])
-    for _ in range(2):
-        assert_rows(ledger.add(rows(undated, june, january, june), 1), [june])
-    assert_rows(ledger.rows(), [january, june, undated])
-    assert_rows(ledger.before(2, rows(june).select("moment")), [june])
+def test_a_hot_order_joins_two_rows_per_match_at_most(spark):
+    minute = 60 * 10**6
+    shipment = ("1L AS salesorderid", "1 AS revisionnumber", "1 AS territoryid", "1 AS shipdate")
+    headers = spark.range(10_000).selectExpr(*shipment, f"(30000 + 3 * id) * {minute} AS shipped_at")
+    lines = spark.range(20_000).selectExpr("1L AS salesorderid", "id", f"id * {minute} AS booked_at")
+    joined = matched_lines(lines, shipping_windows(headers))
+    assert joined.distinct().count() == 20_000 and joined.count() <= 2 * 20_000
 
 
 @pytest.mark.parametrize("first", ["sales_order_header", "sales_order_detail"])
