@@ -8,17 +8,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.market import export, formats, symbols
+from salesmart.market import export, formats
 from salesmart.market.history import PriceHistory
 from salesmart.plans import market_job, sales_job, warehouse_job
 from salesmart.queries import QUERIES, STREAMS
 from salesmart.sales.models import ColumnTests
 from salesmart.session import build_session
-from salesmart.sinks.catalog import Database, register_sources
+from salesmart.sinks.catalog import Database, register_sources, superseded_versions
+from salesmart.sinks.folders import Folder
 from salesmart.sources.tables import read_table
-from salesmart.warehouse.extracts import DELIVERED
+from salesmart.warehouse import consistency
 from salesmart.warehouse.layouts import LAYOUTS
 from salesmart.warehouse.model import Warehouse
+from salesmart.warehouse.records import DELIVERED
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -79,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
         "--fill-defaults", nargs="+", default=(), choices=LAYOUTS, metavar="EXTRACT", help="fill these extracts' gaps"
     )
     install.add_argument("--load-time", type=datetime.datetime.fromisoformat, help="what counts as the present")
+    command("reconcile", _reconcile, **folders)
+    command("leftovers", _leftovers, root="where the sales models or a warehouse are stored")
     command("sql", _sql, root="where the warehouse is installed", statement="a query over its tables and views")
     return parser
 
@@ -118,11 +122,9 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the valid symbols' metadata and one price file for each, and print the two folders."""
+    """Write the valid symbols' metadata and one price file for each, as the market command reads them."""
     prices, directory = (read_table(spark, options.data, table) for table in ("daily_prices", "symbol_directory"))
-    listings = symbols.valid_symbols(directory, prices)
-    print(symbols.write_symbol_metadata(listings, f"{options.root}/{formats.METADATA_FOLDER}"))
-    print(export.write_price_files(prices, directory, f"{options.root}/{formats.PRICE_FOLDER}"))
+    export.write_delivery(prices, directory, options.root)
 
 
 def _sales_sources(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -159,6 +161,18 @@ def _install(spark: SparkSession, options: argparse.Namespace) -> None:
     _show("tables", report.orderBy("lines_read", ascending=False), options)
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish a copy of the warehouse in which all keys hold, and set the other records aside."""
+    lines, database = warehouse_job.read_extracts(spark, options.extracts), Database(spark, "consistent", options.root)
+    _show("tables", consistency.publish_consistent_copy(lines, database, datetime.datetime.now()), options)
+
+
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders of table versions that have been replaced and can be deleted."""
+    for version in superseded_versions(Folder(spark, options.root)):
+        print(version.path)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Query an installed warehouse by its table, alias and view names."""
     warehouse_job.attach(spark, options.root)

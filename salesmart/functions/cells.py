@@ -33,19 +33,12 @@ def exact_decimal(precision: int, scale: int) -> CellType:
     return CellType(f"decimal({precision},{scale})", rf"-?(?=\.?\d)\d*(\.\d{{0,{scale}}}0*)?")
 
 
-def _unquoted(text: str) -> str:
-    """Text without the double quotes around it, if it has them; a quote inside is then doubled."""
-    inside = f"""replace(substr({text}, 2, length({text}) - 2), '""', '"')"""
-    return f"""if(startswith({text}, '"') AND endswith({text}, '"'), {inside}, nullif({text}, ''))"""
-
-
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
 _UUID = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
-TEXT = CellType("string", convert=lambda text: f"nullif({text}, '')")
-PADDED_TEXT = CellType("string", convert=lambda text: f"rtrim(nullif({text}, ''))")
-QUOTABLE_TEXT = CellType("string", convert=_unquoted)
+TEXT = CellType("string", convert=lambda text: text)
+PADDED_TEXT = CellType("string", convert=lambda text: f"rtrim({text})")
 SMALLINT = CellType("smallint", r"-?\d+")
 INT = CellType("int", r"-?\d+")
 BIGINT = CellType("bigint", r"-?\d+")

@@ -14,3 +14,8 @@ def fingerprint(columns: Iterable[str]) -> list[Column]:
     # The hash skips nulls, so each value is preceded by whether it is there.
     values = ", ".join(f"`{column}` IS NULL, `{column}`" for column in columns)
     return [F.expr(f"xxhash64({half}, {values}) AS fingerprint_{half}") for half in (1, 2)]
+
+
+def checksum(columns: Iterable[str]) -> Column:
+    """An aggregate that stands for a group's rows, whatever their order."""
+    return F.sum(fingerprint(columns)[0].cast("decimal(38)")).cast("string")

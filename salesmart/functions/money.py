@@ -16,6 +16,17 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(AMOUNT)
 
 
+def exact_quotient(amount: str, divisor: str) -> Column:
+    """An amount over a positive divisor, rounded once to four decimals, halves away from zero.
+
+    Spark's own decimal division rounds too, and rounding that again can be off by one in the last place.
+    """
+    top, bottom = (f"cast(abs({value}) * 10000 AS decimal(19))" for value in (amount, divisor))
+    fraction = f"({top} % {bottom} * 20000 + {bottom}) div (2 * {bottom})"
+    whole = f"cast(({top} - {top} % {bottom}) / {bottom} AS decimal(19))"
+    return F.expr(f"cast(({whole} + {fraction} * 0.0001) * if({amount} < 0, -1, 1) AS {AMOUNT})")
+
+
 def line_amount() -> Column:
     """An order line's quantity times its unit price, before any discount."""
     return F.expr("orderqty * unitprice")

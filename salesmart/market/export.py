@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.market.formats import PRICE_CELLS, PRICE_HEADER, read_price_files
-from salesmart.market.symbols import feed_symbols
+from salesmart.market.formats import METADATA_FOLDER, PRICE_CELLS, PRICE_FOLDER, PRICE_HEADER, read_price_files
+from salesmart.market.symbols import feed_symbols, valid_symbols, write_symbol_metadata
 from salesmart.operators.joins import lookup_join
+from salesmart.session import side_by_side
 from salesmart.sinks.files import write_named_files
-from salesmart.sinks.folders import Folder
 
 
-def write_price_files(prices: DataFrame, directory: DataFrame, root: str) -> str:
-    """Write ``<symbol>.csv``, in date order, for every tradable symbol, and return the files' folder.
+def write_delivery(prices: DataFrame, directory: DataFrame, raw: str) -> None:
+    """Overwrite the metadata and the price files in a raw folder, where the market job reads them."""
+    side_by_side(
+        prices.sparkSession,
+        lambda: write_symbol_metadata(valid_symbols(directory, prices), f"{raw}/{METADATA_FOLDER}"),
+        lambda: write_price_files(prices, directory, f"{raw}/{PRICE_FOLDER}"),
+    )
+
 
-    Each export is a new version under ``root`` that supersedes the one before when it is
-    complete, so nobody sees half an export or the file of a symbol that has since been delisted.
-    """
+def write_price_files(prices: DataFrame, directory: DataFrame, folder: str) -> None:
+    """Overwrite a folder with ``<symbol>.csv``, in date order, for every tradable symbol that has prices."""
     wanted = lookup_join(prices, feed_symbols(directory), ["symbol"], "left_semi")
     bars = wanted.withColumn("file_name", F.concat("symbol", F.lit(".csv")))
     line = F.array_join(F.array(*(F.col(column).cast("string") for column in PRICE_CELLS)), ",", "")
-    version = Folder(prices.sparkSession, root).next_version()
-    write_named_files(bars, [F.asc_nulls_last(column) for column in PRICE_CELLS], version.path, line, PRICE_HEADER)
-    return version.path
+    write_named_files(bars, [F.asc_nulls_last(column) for column in PRICE_CELLS], folder, line, PRICE_HEADER)
 
 
 def describe_price_files(spark: SparkSession, folder: str) -> DataFrame:

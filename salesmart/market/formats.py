@@ -3,12 +3,11 @@
 import re
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.cells import BIGINT, DATE, FINITE_DOUBLE
-from salesmart.sources.lines import data_lines, source_file_name, whole_file
+from salesmart.sources.lines import data_lines, read_headed_files, whole_file
 
 PRICE_FOLDER = "hist"
 METADATA_FOLDER = "meta"
@@ -49,29 +48,33 @@ def column_name(heading: str) -> str:
 
 SYMBOL_COLUMNS = tuple(map(column_name, SYMBOL_HEADER))
 
+# A line's cells, where a cell in double quotes may hold commas and doubled quotes.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_QUOTABLE_CELLS = rf"""transform(
+    regexp_extract_all(line_text || ',', '({_QUOTED}|[^,]*+),'),
+    cell -> if(cell RLIKE r'\A{_QUOTED}\z', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell))"""
 
-def _text_schema(columns: Iterable[str]) -> str:
-    return ", ".join(f"{column} string" for column in columns)
+
+def _with_cells(lines: DataFrame, cells: str, columns: Iterable[str], *keep: str) -> DataFrame:
+    """Name a line's cells in order. Empty and missing ones are null, and surplus ones are ignored."""
+    named = (F.nullif(F.get("_cells", place), F.lit("")).alias(column) for place, column in enumerate(columns))
+    return lines.withColumn("_cells", F.expr(cells)).select(*keep, *named)
 
 
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<symbol>.csv`` files. An empty, missing or unreadable cell is null and spares the rest of its row."""
-    # The parser would otherwise allocate megabytes for each of very many small files.
-    reader = spark.read.option("inputBufferSize", 2**15)
-    cells = reader.csv(folder, _text_schema(PRICE_CELLS), header=True, quote="")
-    return _typed_prices(cells.withColumn("file_name", source_file_name()))
+    return _prices(read_headed_files(spark, folder).where("NOT is_header")).drop("file_name")
 
 
 def landed_prices(lines: DataFrame) -> DataFrame:
     """The price rows among landed lines, batch or stream, each with its ``file_name``, ``line_no`` and text."""
-    origin = ("file_name", "line_no", "line_text")
-    split = data_lines(lines, PRICE_FOLDER).withColumn("cells", F.split("line_text", ","))
-    cells = split.selectExpr(*origin, *(f"get(cells, {i}) AS {column}" for i, column in enumerate(PRICE_CELLS)))
-    return _typed_prices(cells, *origin)
+    return _prices(data_lines(lines, PRICE_FOLDER), "line_no", "line_text")
 
 
-def _typed_prices(cells: DataFrame, *keep: str) -> DataFrame:
+def _prices(lines: DataFrame, *keep: str) -> DataFrame:
+    cells = _with_cells(lines, f"split(line_text, ',', {len(PRICE_CELLS) + 1})", PRICE_CELLS, "file_name", *keep)
     return cells.selectExpr(
+        "file_name",
         *keep,
         "if(endswith(file_name, '.csv'), left(file_name, length(file_name) - 4), file_name) AS symbol",
         *(f"{cell.read_sql(column)} AS {column}" for column, cell in PRICE_CELLS.items()),
@@ -79,22 +82,20 @@ def _typed_prices(cells: DataFrame, *keep: str) -> DataFrame:
 
 
 def read_symbol_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    """Read comma-separated symbol metadata as untrimmed text, with the columns that its header names."""
-    try:
-        rows = spark.read.csv(folder, header=True, escape='"')
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        # An empty delivery has no header to take the names from.
-        return spark.read.csv(folder, _text_schema(SYMBOL_COLUMNS))
-    return rows.toDF(*map(column_name, rows.columns))
+    """Read comma-separated symbol metadata as untrimmed text, with the columns that the first header names.
+
+    Without any header, they are the usual ones.
+    """
+    lines = read_headed_files(spark, folder)
+    header = lines.where("is_header").agg(F.min_by(F.expr(_QUOTABLE_CELLS), "file_name")).first()[0]
+    return _with_cells(lines.where("NOT is_header"), _QUOTABLE_CELLS, map(column_name, header or SYMBOL_HEADER))
 
 
 def read_symbol_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Read the pipe-separated symbol list. Sorting by ``list_order`` gives file name, then line order."""
-    rows = spark.read.csv(folder, _text_schema(SYMBOL_COLUMNS), header=True, sep="|", quote="")
-    order = F.struct(source_file_name(), "_metadata.file_block_start", F.monotonically_increasing_id())
-    return rows.withColumn("list_order", order)
+    lines = read_headed_files(spark, folder).where("NOT is_header")
+    ordered = lines.withColumn("list_order", F.struct("file_name", "line_order"))
+    return _with_cells(ordered, rf"split(line_text, r'\|', {len(SYMBOL_COLUMNS) + 1})", SYMBOL_COLUMNS, "list_order")
 
 
 def read_definitions(spark: SparkSession, folder: str) -> DataFrame:

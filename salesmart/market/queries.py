@@ -32,8 +32,8 @@ def select_valid_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one price file per tradable symbol and describe what the files hold."""
-    root = named_folder(spark, "price-export")
-    folder = export.write_price_files(_prices(spark, data_dir), _directory(spark, data_dir), root)
+    folder = named_folder(spark, "price-export")
+    export.write_price_files(_prices(spark, data_dir), _directory(spark, data_dir), folder)
     return export.describe_price_files(spark, folder)
 
 

@@ -1,6 +1,6 @@
 """Looking after the exchange's symbol list."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.market.formats import SYMBOL_COLUMNS, SYMBOL_HEADER, read_symbol_directory
@@ -8,7 +8,6 @@ from salesmart.operators.joins import lookup_join
 from salesmart.operators.latest import keep_greatest
 from salesmart.operators.running import number_rows
 from salesmart.sinks.catalog import Database
-from salesmart.sinks.folders import Folder
 
 SLICE_LIMIT = 3000
 
@@ -46,24 +45,22 @@ def valid_symbols(directory: DataFrame, prices: DataFrame) -> DataFrame:
     return lookup_join(tradable(directory).dropna(subset="feed_symbol"), priced, ["feed_symbol"], "left_semi")
 
 
-def write_symbol_metadata(listings: DataFrame, root: str) -> str:
-    """Write the metadata CSV as a new version under ``root`` that supersedes the last, and return its folder.
-
-    The part files, taken by name, hold the listings in list order.
-    """
-    version = Folder(listings.sparkSession, root).next_version()
+def write_symbol_metadata(listings: DataFrame, folder: str) -> None:
+    """Overwrite a folder with the metadata CSV. The part files, taken by name, hold the listings in list order."""
     listings.orderBy("listing_no").select(*SYMBOL_COLUMNS).toDF(*SYMBOL_HEADER).write.csv(
-        version.path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        folder, "overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    version.mark_complete()
-    return version.path
+
+
+def read_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The tradable listings of a delivered symbol list, with their ``listing_no``."""
+    numbered = number_rows(tradable(read_symbol_directory(spark, folder)), "position", ["list_order"])
+    return numbered.selectExpr("position + 1 AS listing_no", *SYMBOL_COLUMNS)
 
 
 def refresh_directory(old: DataFrame, delivery_folder: str, database: Database) -> DataFrame:
     """Store a newly delivered list as the table ``symbol_directory`` and return its ``listing_changes``."""
-    delivered = tradable(read_symbol_directory(database.spark, delivery_folder)).where("symbol IS NOT NULL")
-    numbered = number_rows(delivered, "position", ["list_order"])
-    listings = numbered.selectExpr("position + 1 AS listing_no", *SYMBOL_COLUMNS)
+    listings = read_listings(database.spark, delivery_folder).where("symbol IS NOT NULL")
     return listing_changes(old, database.replace("symbol_directory", listings, "The current list of tradable symbols."))
 
 

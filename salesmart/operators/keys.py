@@ -1,6 +1,7 @@
 """Keys and references, reported instead of enforced. Values are counted before anything is shuffled."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,11 @@ class Key:
             return "foreign_key"
         return "unique" if self.alternate else "primary_key"
 
+    @property
+    def tables(self) -> set[str]:
+        """The tables that it takes to check the key."""
+        return {self.table, (self.parent or self).table}
+
     def __str__(self) -> str:
         own = f"{self.table}({', '.join(self.columns)})"
         return f"{own} -> {self.parent}" if self.parent else own
@@ -67,9 +73,12 @@ def missing_ids(
         for slot, reference in enumerate(references[parent])
     ]
     known = [ids.selectExpr(f"{n} AS parent_no", f"{ids.columns[0]} AS id") for n, ids in enumerate(parents.values())]
+    cells = defaultdict(list)
+    for parent_no, slot, table, column in declared:
+        cells[table].append(f"{parent_no}, {column}, {slot}")
     held = [
-        table_named(table).selectExpr(f"{parent_no} AS parent_no", f"{column} AS id", f"{slot} AS slot")
-        for parent_no, slot, table, column in declared
+        table_named(table).selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (parent_no, id, slot)")
+        for table, own in cells.items()
     ]
     holders = ", ".join(f"count_if(slot = {slot})" for slot in range(max(map(len, references.values()))))
     orphans = (
@@ -127,6 +136,31 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
     return declared.join(tallies, "key_no", "left").drop("key_no").fillna(0)
 
 
+def key_findings(tables: Mapping[str, DataFrame], keys: Sequence[Key], delivered: Collection[str]) -> DataFrame:
+    """``check_keys`` with each key's parts and its ``status``: ``holds`` or ``violated``.
+
+    If the table or its parent was not ``delivered``, the status is ``not_checked`` and nothing counts as a violation.
+    """
+    parts = literal_rows(
+        next(iter(tables.values())).sparkSession,
+        (
+            (str(key), ",".join(key.columns), key.parent and key.parent.table, set(delivered) >= key.tables)
+            for key in keys
+        ),
+        "declaration string, key_columns string, parent_table string, checked boolean",
+    )
+    findings = check_keys(tables, keys).join(parts, "declaration")
+    return findings.selectExpr(
+        "table_name",
+        "constraint_kind",
+        "key_columns",
+        "parent_table",
+        "rows_checked",
+        *(f"if(checked, {count}, NULL) AS {count}" for count in ("violating_keys", "violating_rows")),
+        "CASE WHEN NOT checked THEN 'not_checked' WHEN violating_rows > 0 THEN 'violated' ELSE 'holds' END AS status",
+    )
+
+
 def _key_value_sql(rows: DataFrame, columns: Sequence[str]) -> str:
     """A key's value in types that all keys share: a leading integer, the rest as text, and whether any is null."""
     leading, *rest = columns if isinstance(rows.schema[columns[0]].dataType, IntegralType) else ("NULL", *columns)

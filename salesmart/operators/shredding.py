@@ -65,7 +65,7 @@ def open_documents(rows: DataFrame, column: str, root: str, wanted: Iterable[str
 def _parsed(rows: DataFrame, column: str, root: str, wanted: Iterable[str]) -> DataFrame:
     # Spark copies a plain column's expression into every filter on it; a generated one is computed once.
     parsed = f"explode(array({xml.parse_sql(column, root, wanted)})) AS _parsed"
-    return spread(rows, bytes_per_task=2**15).selectExpr("*", parsed)
+    return (spread(rows, bytes_per_task=2**15) if isinstance(rows, DataFrame) else rows).selectExpr("*", parsed)
 
 
 def each_child(rows: DataFrame, name: str, number: str) -> DataFrame:
@@ -80,7 +80,7 @@ def with_items(rows: DataFrame, items: Items) -> DataFrame:
     """Add each item's first value as a column."""
     texts = [f"{xml.first_text_sql('_element', item.path)} AS {name}" for name, item in items.items()]
     values = [f"{item.read_sql(name)} AS {name}" for name, item in items.items()]
-    return rows.selectExpr("*", *texts).selectExpr(*rows.columns, *values)
+    return rows.selectExpr("*", *texts).selectExpr(f"* EXCEPT ({', '.join(items)})", *values)
 
 
 def shred(rows: DataFrame, column: str, root: str, items: Items) -> DataFrame:

@@ -13,16 +13,14 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.market import formats, funds, monthly, segments, series
-from salesmart.plans.runs import Run
+from salesmart.market import export, formats, funds, monthly, segments, series
+from salesmart.plans.runs import Run, listing_checksum
 from salesmart.sinks.workspace import store
 
 
 def load_prices(spark: SparkSession, raw: str, processed: str) -> DataFrame:
     """Replace the stored prices by the delivered price files, and return the stored rows."""
-    prices = formats.read_price_files(spark, f"{raw}/{formats.PRICE_FOLDER}")
-    # Rebalancing turns the many small files into a few large ones, which every report then reads.
-    return store(prices.hint("rebalance"), f"{processed}/prices")
+    return store(formats.read_price_files(spark, f"{raw}/{formats.PRICE_FOLDER}"), f"{processed}/prices")
 
 
 def load_symbols(spark: SparkSession, raw: str, processed: str) -> DataFrame:
@@ -63,6 +61,15 @@ class MarketData:
         rows = self._spark.read.parquet(f"{self._processed}/reports/{name}")
         return rows.orderBy(*map(F.desc, report.descending), *report.ascending)
 
+    def symbol_overview(self) -> DataFrame:
+        """For each symbol with prices, how many rows the datasets and the monthly report hold, and its peak turnover."""
+        bars = self.prices.groupBy("symbol").agg(F.expr("count(*) AS price_rows"), F.expr("max(trade_date) AS last_date"))
+        listed = self.symbols.groupBy("symbol").agg(F.count("*").alias("metadata_rows"))
+        months = self.report("monthly_volatility").groupBy("symbol")
+        reported = months.agg(F.count("*").alias("report_rows"), F.max("turnover_average").alias("peak_turnover"))
+        overview = bars.join(listed, "symbol", "left").join(reported, "symbol", "left")
+        return overview.fillna(0, ["metadata_rows", "report_rows"])
+
     def refresh_report(self, name: str) -> None:
         """Make one of the ``REPORTS`` from the loaded data and replace the stored one."""
         REPORTS[name].make(self).write.parquet(f"{self._processed}/reports/{name}", mode="overwrite")
@@ -89,6 +96,7 @@ def _monthly_volatility(data: MarketData) -> DataFrame:
 
 
 LOADS = {"load_prices": load_prices, "load_symbols": load_symbols, "load_definitions": load_definitions}
+_READS = dict(zip(LOADS, (formats.PRICE_FOLDER, formats.METADATA_FOLDER, formats.DEFINITIONS_FOLDER), strict=True))
 
 REPORTS = {
     **{code: _distribution(code) for code in segments.DEFINITION_GROUPS},
@@ -101,10 +109,20 @@ REPORTS = {
 
 
 def run_market_job(spark: SparkSession, raw: str, processed: str, resume: bool = True) -> MarketData:
-    """Run the three loads and, once all have succeeded, the eight reports."""
+    """Run the three loads and, once all have succeeded, the eight reports.
+
+    After a failure, the next call repeats only the unfinished steps and those whose files have changed.
+    """
     data = MarketData(spark, processed)
     with Run(spark, processed, resume) as run:
-        run.do({name: partial(load, spark, raw, processed) for name, load in LOADS.items()})
+        loads = {name: partial(load, spark, raw, processed) for name, load in LOADS.items()}
+        run.do(loads, lambda name: listing_checksum(spark, f"{raw}/{_READS[name]}"))
         if run.finished(*LOADS):
-            run.do({name: partial(data.refresh_report, name) for name in REPORTS})
+            run.do({name: partial(data.refresh_report, name) for name in REPORTS}, lambda _: run.results_of(*LOADS))
     return data
+
+
+def export_and_report(directory: DataFrame, prices: DataFrame, raw: str, processed: str) -> MarketData:
+    """From a symbol list and prices to the reports, by way of files in ``raw``, which must hold the definitions."""
+    export.write_delivery(prices, directory, raw)
+    return run_market_job(prices.sparkSession, raw, processed)

@@ -1,12 +1,16 @@
-"""Remembering which steps of a job have finished, so that a restart repeats none of them."""
+"""Remembering which steps of a job have finished, and on what input, so that a restart repeats only what it must."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import re
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.functions.fingerprints import checksum
 from salesmart.session import concurrently
 from salesmart.sinks.folders import Folder
 
@@ -25,6 +29,7 @@ class Run:
         runs = Folder(spark, folder) / "_runs"
         last = runs.version(max(runs.version_numbers(), default=1))
         self._markers = last if resume and not last.is_complete() else runs.next_version()
+        self._attempts: dict[str, int] = {}
         self._failures: list[Exception] = []
 
     def __enter__(self) -> Run:
@@ -39,26 +44,61 @@ class Run:
         self._markers.mark_complete()
 
     def finished(self, *steps: str) -> bool:
-        """Whether all these steps are done, in this attempt or an earlier one."""
-        return all((self._markers / step).is_complete() for step in steps)
-
-    def do(self, steps: Mapping[str, Callable[[], object]], recall: Callable[[str], object] | None = None) -> None:
-        """Run those of the named steps that are not done yet, side by side.
-
-        ``recall`` is given the name of each of the others, to make its result known to this session.
+        """Whether ``do`` has run all these steps, or found them done."""
+        return all(step in self._attempts for step in steps)
+
+    def results_of(self, *steps: str) -> list[int]:
+        """The input of a step that reads what these finished ones made. It changes whenever one of them runs again."""
+        return [self._attempts[step] for step in steps]
+
+    def do(
+        self,
+        steps: Mapping[str, Callable[[], object]],
+        input_of: Callable[[str], object],
+        recall: Callable[[str], object] | None = None,
+    ) -> None:
+        """Run the named steps side by side, except those whose last attempt finished on the same input.
+
+        ``input_of`` gives plain values that stand for a step's arguments and data. ``recall`` is given
+        the name of each skipped step, to make its result known to this session.
         """
 
+        def bring_up_to_date(step: str) -> int:
+            attempts = self._markers / step
+            last = max(attempts.version_numbers(), default=0)
+            digest = hashlib.sha256(repr(input_of(step)).encode()).hexdigest()
+            if (attempts.version(last) / digest).is_complete():
+                if recall:
+                    recall(step)
+                return last
+            attempts.version(last + 1).create()
+            steps[step]()
+            (attempts.version(last + 1) / digest).mark_complete()
+            log.info("finished %s", step)
+            return last + 1
+
         def attempt(step: str) -> None:
             try:
-                steps[step]()
+                self._attempts[step] = bring_up_to_date(step)
             except Exception as failure:
                 failure.add_note(f"in step {step}")
                 self._failures.append(failure)
-            else:
-                (self._markers / step).mark_complete()
-                log.info("finished %s", step)
-
-        done = [step for step in steps if self.finished(step)]
-        if recall:
-            concurrently(self._markers.spark, recall, done)
-        concurrently(self._markers.spark, attempt, [step for step in steps if step not in done])
+
+        concurrently(self._markers.spark, attempt, steps)
+
+
+def listing_checksum(spark: SparkSession, *paths: str) -> str:
+    """Stands for the names, sizes and times of the files at some paths. Their contents are not read."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    return files.agg(checksum(["path", "length", "modificationTime"])).first()[0]
+
+
+def source_checksum(rows: DataFrame) -> str:
+    """Stands for the files behind a frame or, if it has none, for its rows."""
+    if files := rows.inputFiles():
+        return listing_checksum(rows.sparkSession, *map(_literal_path, files))
+    return rows.agg(checksum(rows.columns)).first()[0]
+
+
+def _literal_path(uri: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_start
 from salesmart.functions.money import or_zero, total
 from salesmart.operators.quality import labelled, union_all
-from salesmart.plans.runs import Run
+from salesmart.plans.runs import Run, source_checksum
 from salesmart.sales.models import HEADERS, LINES, STAGING, SUMMARIES, Staging
 from salesmart.session import concurrently
 from salesmart.sinks.catalog import Database
@@ -25,7 +25,8 @@ def build_models(warehouse: Warehouse, database: Database, resume: bool = True)
     """Replace the staging tables and then their summaries; return each one's row count and total amount.
 
     Keys that repeat in a staging table go to ``<table>_repeated_keys``. A table whose build fails
-    keeps its old rows and its summaries are skipped; the next call builds just what is missing.
+    keeps its old rows and its summaries are skipped; the next call builds just what is missing,
+    and what stands on a source that has changed since.
     """
     descriptions = {model.name: model.description for model in (*STAGING, *SUMMARIES)}
 
@@ -33,11 +34,17 @@ def build_models(warehouse: Warehouse, database: Database, resume: bool = True)
         database.attach(table, descriptions.get(table, ""))
 
     with Run(database.spark, database.root.path, resume) as run:
-        run.do({model.name: partial(model.build, warehouse, database) for model in STAGING}, recall)
+        sources = {model.name: model.source(warehouse) for model in STAGING}
+        builds = {model.name: partial(model.build, warehouse, database) for model in STAGING}
+        run.do(builds, lambda name: source_checksum(sources[name]), recall)
+
         staged = [model for model in STAGING if run.finished(model.name)]
         ready = [model for model in SUMMARIES if model.staging in staged]
-        key_checks = {model.repeats_table: partial(model.check_key, database) for model in staged}
-        run.do({model.name: partial(model.build, warehouse, database) for model in ready} | key_checks, recall)
+        steps = {model.name: partial(model.build, warehouse, database) for model in ready}
+        steps |= {model.repeats_table: partial(model.check_key, database) for model in staged}
+        reads = {model.name: model.staging for model in ready} | {model.repeats_table: model for model in staged}
+        labels = source_checksum(_labels(warehouse))
+        run.do(steps, lambda name: (run.results_of(reads[name].name), labels), recall)
     return union_all(
         labelled(
             database.table(model.name).agg(
@@ -49,6 +56,12 @@ def build_models(warehouse: Warehouse, database: Database, resume: bool = True)
     )
 
 
+def _labels(warehouse: Warehouse) -> DataFrame:
+    """What the summaries read besides the staging tables."""
+    tables = (warehouse.products(), warehouse.subcategories(), warehouse.territories())
+    return union_all(table.selectExpr("xxhash64(*) AS row_hash") for table in tables)
+
+
 def backfill(warehouse: Warehouse, folder: str, start_date: datetime.date, end_date: datetime.date) -> None:
     """Replace, in the month-partitioned staging tables under ``folder``, the rows changed in an interval.
 

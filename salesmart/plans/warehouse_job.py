@@ -1,20 +1,23 @@
 """The warehouse job: load extracts into typed tables, check their keys and publish the views."""
 
 import datetime
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import check_keys
+from salesmart.operators.keys import key_findings
 from salesmart.plans.runs import Run
 from salesmart.session import concurrently, side_by_side
 from salesmart.sinks.catalog import Database
+from salesmart.sinks.view_text import ViewText
+from salesmart.sinks.workspace import stash
 from salesmart.sources.lines import read_lines
 from salesmart.warehouse import aliases, extracts, layouts, views
 from salesmart.warehouse.layouts import ALIAS_SCHEMAS, ENCODINGS, LAYOUTS, SCHEMA_OF, SCHEMAS
 from salesmart.warehouse.model import InstalledWarehouse
+from salesmart.warehouse.records import DELIVERED, QUOTED
 
 REPORTS_SCHEMA = "reports"
 # The tables that an installation stores there, with their descriptions.
@@ -29,17 +32,43 @@ def read_extracts(spark: SparkSession, folder: str, names: Iterable[str] = LAYOU
     return read_lines(spark, folder, {name: ENCODINGS[name] for name in names})
 
 
-def load_delivery(
-    lines: DataFrame, root: str, names: Collection[str] = extracts.DELIVERED, resume: bool = True
-) -> DataFrame:
+def load_delivery(lines: DataFrame, root: str, names: Collection[str] = DELIVERED, resume: bool = True) -> DataFrame:
     """Replace the tables of some extracts under ``root`` and account for every line."""
     databases = _databases(lines.sparkSession, root, names)
-    with Run(lines.sparkSession, f"{root}/_delivery", resume) as run:
-        loads = {name: partial(extracts.load_extract, lines, name, databases[name]) for name in names}
-        run.do(loads, recall=lambda name: extracts.attach(name, databases[name]))
+    with Run(lines.sparkSession, f"{root}/_delivery", resume) as run, extracts.gathered(lines, names) as delivery:
+        _load_tables(run, *delivery, databases)
     return extracts.line_accounts(databases)
 
 
+def load_and_reconcile(
+    lines: DataFrame, root: str, names: Collection[str] = QUOTED, load_time: datetime.datetime | None = None
+) -> DataFrame:
+    """``load_delivery`` that also counts the records of several lines, and the nulls and characters stored."""
+    databases = _databases(lines.sparkSession, root, names)
+    with Run(lines.sparkSession, f"{root}/_delivery") as run, extracts.gathered(lines, names) as (records, checksums):
+        _load_tables(run, records, checksums, databases, load_time)
+        spanning = stash(records.where("multi_line").groupBy(F.col("folder").alias("table_name")).count())
+    accounts = extracts.line_accounts(databases).join(extracts.content_totals(databases), "table_name")
+    return accounts.join(spanning, "table_name", "left").selectExpr(
+        "table_name",
+        "lines_read AS records_read",
+        "zeroifnull(count) AS multi_line_records",
+        "malformed_lines AS malformed_records",
+        "rule_breaking_lines AS rule_breaking_records",
+        "rows_loaded",
+        "null_values",
+        "text_characters",
+    )
+
+
+def load_and_check_keys(lines: DataFrame, root: str, load_time: datetime.datetime | None = None) -> DataFrame:
+    """The first half of ``install``: replace all 68 tables, then store and return the findings for their keys."""
+    databases, reports = _databases(lines.sparkSession, root, LAYOUTS), _reports(lines.sparkSession, root)
+    with Run(lines.sparkSession, f"{root}/_install") as run, extracts.gathered(lines, LAYOUTS) as (records, checksums):
+        _load_tables(run, records, checksums, databases, load_time)
+    return _store_key_checks(databases, checksums, reports)
+
+
 def install(
     lines: DataFrame,
     root: str,
@@ -54,52 +83,70 @@ def install(
     their declared default. Keys are checked after loading and never remove a row; the findings
     are stored in ``reports.key_checks``. Last come the alias views and the report views.
     """
-    spark, load_time = lines.sparkSession, load_time or datetime.datetime.now()
-    databases = _databases(spark, root, LAYOUTS)
-    reports = Database(spark, REPORTS_SCHEMA, f"{root}/{REPORTS_SCHEMA}")
-    delivered = lines.where(F.col("folder").isin(*LAYOUTS)).agg(F.collect_set("folder")).first()[0]
-    loaded = {name: database for name, database in databases.items() if name in delivered}
-    warehouse = InstalledWarehouse(spark)
-
-    def load(name: str) -> None:
-        if name in loaded:
-            extracts.load_extract(lines, name, databases[name], load_time, name in fill_defaults)
-        else:
-            extracts.create_empty(name, databases[name])
-
-    def store_key_checks() -> None:
-        tables = {name: database.table(LAYOUTS[name].table) for name, database in (loaded or databases).items()}
-        keys = [*layouts.declared_keys(LAYOUTS), *layouts.alternate_keys(LAYOUTS)]
-        reports.replace("key_checks", check_keys(tables, keys), REPORT_TABLES["key_checks"])
-
-    with Run(spark, f"{root}/_install", resume) as run:
-        loads = {name: partial(load, name) for name in LAYOUTS}
-        run.do(loads, recall=lambda name: extracts.attach(name, databases[name]))
+    spark = lines.sparkSession
+    databases, reports = _databases(spark, root, LAYOUTS), _reports(spark, root)
+    with Run(spark, f"{root}/_install", resume) as run, extracts.gathered(lines, LAYOUTS) as (records, checksums):
+        _load_tables(run, records, checksums, databases, load_time, fill_defaults)
         if run.finished(*LAYOUTS):
-            refreshes = {name: partial(views.refresh, warehouse, name, reports) for name in views.STORED_VIEWS}
-            steps = {"key_checks": store_key_checks, **refreshes}
-            # Publishing is no step to be skipped on a restart, since the report views belong to the session.
+            warehouse = InstalledWarehouse(spark.table)
+            steps = {name: partial(views.refresh, warehouse, name, reports) for name in views.STORED_VIEWS}
+            steps["key_checks"] = partial(_store_key_checks, databases, checksums, reports)
+            loads = run.results_of(*LAYOUTS)
+            # Publishing is no step to be skipped on a restart, since the catalog may be a new one.
             side_by_side(
                 spark,
-                lambda: run.do(steps, recall=lambda name: reports.attach(name, REPORT_TABLES[name])),
+                lambda: run.do(steps, lambda _: loads, lambda name: reports.attach(name, REPORT_TABLES[name])),
                 lambda: publish_views(spark, root),
             )
-    return _installation_report(extracts.line_accounts(loaded or databases), reports.table("key_checks"))
+    return _installation_report(extracts.line_accounts(databases), reports.table("key_checks"))
 
 
 def attach(spark: SparkSession, root: str) -> InstalledWarehouse:
     """Open the tables installed under ``root`` in a session that shares no metastore with the installation."""
     databases = _databases(spark, root, LAYOUTS)
     concurrently(spark, lambda name: extracts.attach(name, databases[name]), LAYOUTS)
-    reports = Database(spark, REPORTS_SCHEMA, f"{root}/{REPORTS_SCHEMA}")
+    reports = _reports(spark, root)
     concurrently(spark, lambda name: reports.attach(name, REPORT_TABLES[name]), REPORT_TABLES)
-    return InstalledWarehouse(spark)
+    return InstalledWarehouse(spark.table)
 
 
 def publish_views(spark: SparkSession, root: str) -> None:
-    """Make the alias views and the report views over the installed tables available to this session's SQL."""
+    """Put the alias views and, in ``reports``, the report views over the installed tables into the catalog."""
     concurrently(spark, partial(_publish_aliases, spark, root), SCHEMAS)
-    concurrently(spark, partial(views.publish, InstalledWarehouse(spark)), views.VIEWS)
+    views.create_views(InstalledWarehouse(ViewText.of_table), _reports(spark, root))
+
+
+def _load_tables(
+    run: Run,
+    records: DataFrame,
+    checksums: Mapping[str, str],
+    databases: Mapping[str, Database],
+    load_time: datetime.datetime | None = None,
+    fill_defaults: Collection[str] = (),
+) -> None:
+    now = load_time or datetime.datetime.now()
+
+    def load(name: str) -> None:
+        if name in checksums:
+            extracts.load_extract(records, name, databases[name], now, name in fill_defaults)
+        else:
+            extracts.create_empty(name, databases[name])
+
+    run.do(
+        {name: partial(load, name) for name in databases},
+        input_of=lambda name: (checksums.get(name), load_time, name in fill_defaults),
+        recall=lambda name: extracts.attach(name, databases[name]),
+    )
+
+
+def _store_key_checks(databases: Mapping[str, Database], delivered: Collection[str], reports: Database) -> DataFrame:
+    tables = {name: databases[name].table(LAYOUTS[name].table) for name in delivered or databases}
+    keys = [*layouts.declared_keys(LAYOUTS), *layouts.alternate_keys(LAYOUTS)]
+    return reports.replace("key_checks", key_findings(tables, keys, delivered), REPORT_TABLES["key_checks"])
+
+
+def _reports(spark: SparkSession, root: str) -> Database:
+    return Database(spark, REPORTS_SCHEMA, f"{root}/{REPORTS_SCHEMA}")
 
 
 def _databases(spark: SparkSession, root: str, names: Collection[str]) -> dict[str, Database]:

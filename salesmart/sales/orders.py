@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.fingerprints import fingerprint
-from salesmart.functions.money import AMOUNT, account_number, amount_due, discounted_total, order_number
+from salesmart.functions.money import AMOUNT, account_number, amount_due, discounted_total, exact_quotient, order_number
 from salesmart.operators.joins import salted_join
 from salesmart.operators.latest import keep_greatest
 
@@ -41,3 +41,25 @@ def with_refreshed_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("totaldue", amount_due())
         .drop("lines_total")
     )
+
+
+def totals_in_currency(headers: DataFrame, rates: DataFrame, base_currency: str) -> DataFrame:
+    """Each order's current totals in the base currency, at the rate that the order refers to.
+
+    ``rate_status`` is ``base`` if it refers to none, ``converted`` if to a positive rate from the base
+    currency, and otherwise ``no_rate``, with null amounts; no other rate stands in.
+    """
+    usable = rates.where((F.col("fromcurrencycode") == base_currency) & (F.col("averagerate") > 0))
+    current = current_headers(headers, "subtotal", "totaldue", "currencyrateid")
+    priced = current.join(usable.select("currencyrateid", "tocurrencycode", "averagerate"), "currencyrateid", "left")
+    in_base = F.isnull("currencyrateid")
+    return priced.withColumn("averagerate", F.when(in_base, 1).otherwise(F.col("averagerate"))).select(
+        "salesorderid",
+        "currencyrateid",
+        F.when(in_base, "base").when(F.isnull("averagerate"), "no_rate").otherwise("converted").alias("rate_status"),
+        F.when(in_base, base_currency).otherwise(F.col("tocurrencycode")).alias("currencycode"),
+        "averagerate",
+        "subtotal",
+        "totaldue",
+        *(exact_quotient(amount, "averagerate").alias(f"{amount}_base") for amount in ("subtotal", "totaldue")),
+    )

@@ -1,7 +1,6 @@
 """The sales models and reports as functions of a session and a folder of source tables."""
 
 import datetime
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,10 @@ from salesmart.sales import customers, forecast, models, orders, propensity, rev
 from salesmart.session import concurrently
 from salesmart.sinks.catalog import Database, register_sources
 from salesmart.sinks.workspace import scratch_folder
+from salesmart.sources.tables import literal_rows, read_table
 from salesmart.warehouse.model import Warehouse
 
-log = logging.getLogger(__name__)
-
+BASE_CURRENCY = "QQA"
 # The last quarter of fiscal year 2014 is held out.
 FORECAST_CUTOFF = datetime.date(2014, 4, 1)
 
@@ -133,6 +132,12 @@ def sales_quota_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.quota_attainment(warehouse.table("employees"), warehouse.order_headers())
 
 
+def order_totals_in_base_currency(spark: SparkSession, data_dir: str, base_currency: str = BASE_CURRENCY) -> DataFrame:
+    """Each order's totals converted into the base currency."""
+    headers, rates = (read_table(spark, data_dir, table) for table in ("sales_order_header", "currency_rates"))
+    return orders.totals_in_currency(headers, rates, base_currency)
+
+
 def revenue_by_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Individual customers' order value by income band and occupation."""
     return customers.revenue_by_profile(Warehouse.in_folder(spark, data_dir))
@@ -146,7 +151,8 @@ def approx_customers_by_territory(spark: SparkSession, data_dir: str) -> DataFra
 def large_order_buyer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each individual customer's chance of placing a large order, from a model that never saw them."""
     outcome = propensity.score_buyers(propensity.labelled_answers(Warehouse.in_folder(spark, data_dir)))
-    log.info("area under the ROC curve on held-out customers: %s", outcome.held_out_auc)
+    quality = literal_rows(spark, [(propensity.FOLDS, outcome.held_out_auc)], "folds int, held_out_auc double")
+    _database(spark).replace("buyer_model_quality", quality, "The area under the ROC curve on held-out customers.")
     return outcome.scores
 
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import fiscal_year
-from salesmart.functions.money import or_zero, total
+from salesmart.functions.dates import fiscal_year_sql
+from salesmart.functions.money import AMOUNT, or_zero, total
 from salesmart.operators.joins import lookup_join
 from salesmart.sales.orders import current_headers
 from salesmart.warehouse.model import Warehouse
@@ -30,21 +30,27 @@ def _sellers(warehouse: Warehouse) -> DataFrame:
 
 def _sold_orders(warehouse: Warehouse) -> DataFrame:
     sold = warehouse.order_headers().where("salespersonid IS NOT NULL")
-    return sold.select("salespersonid", fiscal_year("orderdate").alias("fiscalyear"), "subtotal")
+    return sold.selectExpr("salespersonid", f"{fiscal_year_sql('orderdate')} AS fiscalyear", "subtotal AS salestotal")
+
+
+def _totals(orders: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    sums = orders.groupBy(*keys).sum(*amounts)
+    return sums.selectExpr(*keys, *(f"cast(`sum({amount})` AS {AMOUNT}) AS {amount}" for amount in amounts))
 
 
 def fiscal_year_sales(warehouse: Warehouse) -> DataFrame:
     """Order subtotals per fiscal year for each sales person who has a territory. All revisions count."""
-    totals = _sold_orders(warehouse).groupBy("salespersonid", "fiscalyear").agg(total("subtotal").alias("salestotal"))
+    totals = _totals(_sold_orders(warehouse), ["salespersonid", "fiscalyear"], ["salestotal"])
     return _sellers(warehouse).join(totals, "salespersonid")
 
 
 def fiscal_year_crosstab(warehouse: Warehouse, years: Sequence[int] = CROSSTAB_YEARS) -> DataFrame:
     """``fiscal_year_sales`` with a column per chosen year. Somebody who sold only in other years keeps a row."""
-    totals = _sold_orders(warehouse).groupBy("salespersonid").pivot("fiscalyear", list(years)).agg(total("subtotal"))
-    named = totals.toDF("salespersonid", *(f"fy{year}" for year in years))
-    order = [F.asc_nulls_last("fullname"), "salesterritory", "salespersonid"]
-    return _sellers(warehouse).join(named, "salespersonid").orderBy(order)
+    columns = {f"fy{year}": f"if(fiscalyear = {year}, salestotal, NULL) AS fy{year}" for year in years}
+    by_year = _sold_orders(warehouse).selectExpr("salespersonid", *columns.values())
+    crosstab = _sellers(warehouse).join(_totals(by_year, ["salespersonid"], list(columns)), "salespersonid")
+    order = ["unnamed", "fullname", "salesterritory", "salespersonid"]
+    return crosstab.selectExpr("*", "fullname IS NULL AS unnamed").orderBy(order).drop("unnamed")
 
 
 def quota_attainment(employees: DataFrame, headers: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -16,13 +17,18 @@ _QUARANTINE_SCHEMA = StructType(
     [StructField(name, LongType() if name == "line_no" else StringType()) for name in QUARANTINE_COLUMNS]
 )
 
+_KEPT_VERSIONS = 2
+# The versions that this process has written and published, by table folder.
+_OWN_VERSIONS: dict[str, list[str]] = defaultdict(list)
+
 
 class Database:
     """A catalog database whose tables are Parquet folders under one root.
 
     A table is replaced by writing a new version beside the old one and then pointing its name
     there. A build that fails leaves the old table readable, and so does one that succeeds while
-    somebody is still reading. Expiring old versions is left to the storage's retention policy.
+    somebody is still reading. Of the versions that one process writes, the last two stay; those of
+    earlier runs are never removed, but ``superseded_versions`` lists them.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str):
@@ -49,12 +55,17 @@ class Database:
         version = (self.root / table).next_version()
         rows.write.parquet(version.path)
         version.mark_complete()
-        return self.register(table, version.path, rows.schema, description)
+        stored = self.register(table, version.path, rows.schema, description)
+        self._retire_own_versions(table, version)
+        return stored
 
-    def replace_with_quarantine(self, table: str, checked: DataFrame, description: str = "") -> DataFrame:
+    def replace_with_quarantine(
+        self, table: str, checked: DataFrame, description: str = "", show_values: bool = False
+    ) -> DataFrame:
         """Replace a table and ``<table>_quarantine`` in one pass, and return the accepted rows.
 
         ``checked`` holds the table's columns and ``QUARANTINE_COLUMNS``; rows with a ``reason`` are set aside.
+        With ``show_values``, the quarantine has the table's columns too.
         """
         version = (self.root / table).next_version()
         schema = StructType([field for field in checked.schema if field.name not in QUARANTINE_COLUMNS])
@@ -64,7 +75,9 @@ class Database:
             "if(reason IS NULL, 'accepted', 'rejected') AS outcome",
         ).write.partitionBy("outcome").parquet(version.path)
         version.mark_complete()
-        return self._register_outcomes(table, version, schema, description)
+        stored = self._register_outcomes(table, version, schema, description, show_values)
+        self._retire_own_versions(table, version)
+        return stored
 
     def clear_with_quarantine(self, table: str, schema: StructType, description: str = "") -> None:
         """Replace a table and its quarantine by empty ones."""
@@ -87,11 +100,20 @@ class Database:
             raise FileNotFoundError(f"no table {table} is stored under {self.root.path}")
         return version
 
-    def _register_outcomes(self, table: str, version: Folder, schema: StructType, description: str) -> DataFrame:
+    def _retire_own_versions(self, table: str, current: Folder) -> None:
+        own = _OWN_VERSIONS[(self.root / table).path]
+        own[:] = [*(name for name in own if name < current.name), current.name]
+        while len(own) > _KEPT_VERSIONS:
+            (self.root / table / own.pop(0)).discard()
+
+    def _register_outcomes(
+        self, table: str, version: Folder, schema: StructType, description: str, show_values: bool = False
+    ) -> DataFrame:
         accepted, rejected = version / "outcome=accepted", version / "outcome=rejected"
         accepted.create()
         rejected.create()
-        self.register(f"{table}_quarantine", rejected.path, _QUARANTINE_SCHEMA, f"Input rejected from {table}.")
+        shown = StructType([*_QUARANTINE_SCHEMA, *(schema if show_values else ())])
+        self.register(f"{table}_quarantine", rejected.path, shown, f"Input rejected from {table}.")
         return self.register(table, accepted.path, schema, description)
 
     def register(self, table: str, path: str, schema: StructType, description: str = "") -> DataFrame:
@@ -120,6 +142,17 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def superseded_versions(root: Folder, depth: int = 2) -> Iterator[Folder]:
+    """The table versions, up to ``depth`` folders below ``root``, that a later one has replaced. Nothing reads them."""
+    for folder in root.subfolders():
+        if folder.name.startswith("_") or "=" in folder.name:
+            continue
+        if current := folder.current_version():
+            yield from (folder.version(number) for number in folder.version_numbers() if number < int(current.name))
+        elif depth > 1:
+            yield from superseded_versions(folder, depth - 1)
+
+
 def register_sources(spark: SparkSession, data_dir: str, tables: Iterable[str], database: str = "source") -> Database:
     """Name the source tables of a folder in the catalog, where they lie."""
     sources = Database.in_workspace(spark, database)

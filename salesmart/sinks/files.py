@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
@@ -20,12 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.sinks.folders import Folder
-from salesmart.sinks.workspace import scratch_folder
 
 # Ship the task functions with the job, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SEGMENT_SCHEMA = "file_name string, part int, spool string, start long, size long"
+_SEGMENT_SCHEMA = "file_name string, part int, batch long, content binary"
 
 
 def write_named_files(
@@ -36,17 +34,14 @@ def write_named_files(
     header: str | None = None,
     encoding: str = "UTF-8",
 ) -> None:
-    """Write the ``line`` of each ``file_name``'s rows, sorted by ``order``, to a file of that name.
+    """Overwrite a folder with one file per ``file_name``, holding the ``line`` of its rows sorted by ``order``.
 
-    Rows are sorted and encoded in evenly sized ranges, so a very long file is shared between
-    tasks; a second step only joins the byte ranges up. A file appears whole or not at all, and
-    a repeated task writes the same file again. Characters that a file name cannot hold, and a
-    leading ``.`` or ``_`` that would hide the file from Spark, are percent-encoded.
+    Rows are sorted and encoded in evenly sized ranges, so a very long file is shared between tasks,
+    and saved in the folder as segments; a second step only joins those up. A file appears whole or
+    not at all, and a repeated task writes the same file again. Characters that a file name cannot
+    hold, and a leading ``.`` or ``_`` that would hide the file from Spark, are percent-encoded.
     """
-    spark = rows.sparkSession
-    target, spools = Folder(spark, folder), Folder(spark, scratch_folder(spark, "spool"))
-    target.create()
-    spools.create()
+    spark, target = rows.sparkSession, Folder(rows.sparkSession, folder)
     first_line = b"" if header is None else f"{header}\n".encode(encoding)
     escaped = "replace(replace(replace(file_name, '%', '%25'), '/', '%2F'), ':', '%3A')"
     (
@@ -56,14 +51,21 @@ def write_named_files(
             F.expr(f"regexp_replace(regexp_replace({escaped}, '^[.]', '%2E'), '^_', '%5F') AS file_name"),
             F.encode(F.concat(line, F.lit("\n")), encoding).alias("content"),
         )
-        .mapInArrow(partial(_spool_lines, spools.qualified()), _SEGMENT_SCHEMA)
-        .repartition(spark.sparkContext.defaultParallelism, "file_name")
-        .sortWithinPartitions("file_name", "part", "start")
-        .mapInArrow(partial(_assemble_files, spools.qualified(), target.qualified(), first_line), "file_name string")
+        .mapInArrow(_segments, _SEGMENT_SCHEMA)
+        .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .parquet(target.path, mode="overwrite")
+    )
+    segments = spark.read.schema(_SEGMENT_SCHEMA).parquet(target.path)
+    (
+        segments.repartition(spark.sparkContext.defaultParallelism, "file_name")
+        .sortWithinPartitions("file_name", "part", "batch")
+        .mapInArrow(partial(_assemble_files, target.qualified(), first_line), "file_name string")
         .write.format("noop")
         .mode("append")
         .save()
     )
+    for spent in segments.inputFiles():
+        (target / spent.rpartition("/")[2]).discard()
     target.mark_complete()
 
 
@@ -72,33 +74,23 @@ def _open_folder(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
 
 
-def _spool_lines(spools: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write one sorted range to a spool file and say where each file's bytes lie in it."""
-    file_system, folder = _open_folder(spools)
-    spool, part = uuid.uuid4().hex, TaskContext.get().partitionId()
-    with file_system.open_output_stream(f"{folder}/{spool}") as output:
-        for batch in batches:
-            files = pc.run_end_encode(batch["file_name"])
-            ends = np.cumsum(pc.binary_length(batch["content"]), dtype=np.int64)[files.run_ends.to_numpy() - 1]
-            sizes = np.diff(ends, prepend=0)
-            starts = output.tell() + ends - sizes
-            output.write(b"".join(batch["content"].to_numpy(zero_copy_only=False)))
-            yield pa.record_batch(
-                {
-                    "file_name": files.values,
-                    "part": np.full(len(sizes), part, dtype=np.int32),
-                    "spool": pa.repeat(spool, len(sizes)),
-                    "start": starts,
-                    "size": sizes,
-                }
-            )
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines that each file has in a batch of one sorted range."""
+    for number, batch in enumerate(batches):
+        files, lines = pc.run_end_encode(batch["file_name"]), batch["content"].to_numpy(zero_copy_only=False)
+        contents = [b"".join(lines[start:end]) for start, end in itertools.pairwise([0, *files.run_ends.to_pylist()])]
+        yield pa.record_batch(
+            {
+                "file_name": files.values,
+                "part": pa.array([TaskContext.get().partitionId()] * len(contents), pa.int32()),
+                "batch": [number] * len(contents),
+                "content": contents,
+            }
+        )
 
 
-def _assemble_files(
-    spools: str, target: str, first_line: bytes, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Copy each file's byte ranges to a hidden draft and give the draft its name."""
-    spool_system, spool_folder = _open_folder(spools)
+def _assemble_files(target: str, first_line: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each file's segments to a hidden draft and give the draft its name."""
     file_system, folder = _open_folder(target)
     segments = (segment for batch in batches for segment in batch.to_pylist())
     for file_name, pieces in itertools.groupby(segments, key=lambda segment: segment["file_name"]):
@@ -106,7 +98,6 @@ def _assemble_files(
         with file_system.open_output_stream(draft) as output:
             output.write(first_line)
             for piece in pieces:
-                with spool_system.open_input_file(f"{spool_folder}/{piece['spool']}") as spool:
-                    output.write(spool.read_at(piece["size"], piece["start"]))
+                output.write(piece["content"])
         file_system.move(draft, f"{folder}/{file_name}")
     yield from ()

@@ -38,7 +38,7 @@ class Folder:
         file_system.mkdirs(path)
 
     def discard(self) -> None:
-        """Delete the folder. Only for one that the caller has itself named and made in this run."""
+        """Delete what is here. Only for a file or folder that the caller has itself named and made in this run."""
         file_system, path = self._resolve()
         file_system.delete(path, True)
 
@@ -49,6 +49,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def subfolders(self) -> list[Folder]:
+        """The entries that are folders themselves."""
+        file_system, path = self._resolve()
+        return [self / status.getPath().getName() for status in file_system.listStatus(path) if status.isDirectory()]
+
     def is_complete(self) -> bool:
         """Whether a Spark write or ``mark_complete`` has finished here."""
         return (self / _MARKER).exists()

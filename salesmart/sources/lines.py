@@ -8,13 +8,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.spreading import estimated_bytes
+from salesmart.sinks.folders import Folder
 from salesmart.sinks.workspace import stash
 
+_CONTENT = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+
 
 def folder_lines(lines: DataFrame, *folders: str) -> DataFrame:
     """The lines of some folders, without the carriage return that belongs to a line's ending."""
-    content = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    return lines.where(F.col("folder").isin(*folders)).withColumn("line_text", F.expr(content))
+    return lines.where(F.col("folder").isin(*folders)).withColumn("line_text", F.expr(_CONTENT))
 
 
 def data_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -39,6 +42,31 @@ def source_file_name() -> Column:
     return F.expr(f"replace(replace(replace({shown}, '%3A', ':'), '%2F', '/'), '%25', '%')")
 
 
+def read_headed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty ``line_text`` of a folder's files with their ``file_name``, ``line_order`` and ``is_header``.
+
+    Only a line feed ends a line, and the header is line 1 whatever it holds. Lines are numbered
+    within each split of a file, which also gathers many small files into few partitions.
+    """
+    text = spark.read.text(folder, lineSep="\n")
+    if estimated_bytes(text) == 0 and any(inner.name[0] not in "._" for inner in Folder(spark, folder).subfolders()):
+        raise ValueError(f"{folder} holds only folders; name the one with the files")
+    staged = F.col("_metadata.file_name").endswith(".parquet")
+    content = F.when(staged, F.raise_error(F.lit(f"{folder} is still being written"))).otherwise(F.col("value"))
+    place = F.row_number().over(Window.partitionBy("file_name", "split").orderBy("serial"))
+    return (
+        text.select(
+            source_file_name().alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.make_valid_utf8(content).alias("line_text"),
+        )
+        .withColumns({"place": place, "line_text": F.expr(_CONTENT)})
+        .where("line_text != ''")
+        .selectExpr("file_name", "line_text", "(split, place) AS line_order", "split = 0 AND place = 1 AS is_header")
+    )
+
+
 def read_lines(spark: SparkSession, root: str, encodings: Mapping[str, str]) -> DataFrame:
     """Land the text files of the folders that ``encodings`` names, each decoded as it says.
 

@@ -60,6 +60,13 @@ SCHEMAS = {
         entry_id bigint, list_name string, entry_code string, entry_name string, group_name string,
         parent_id bigint, countryregioncode string, isonlystateprovinceflag boolean""",
     "landing_lines": "folder string, file_name string, line_no bigint, line_text string",
+    "warehouse_lines": "folder string, file_name string, line_no bigint, line_text string",
+    "employee_pay_history": """
+        businessentityid bigint, ratechangedate timestamp_ntz, rate decimal(19,4), payfrequency smallint,
+        modifieddate timestamp_ntz""",
+    "currency_rates": """
+        currencyrateid bigint, currencyratedate timestamp_ntz, fromcurrencycode string, tocurrencycode string,
+        averagerate decimal(19,4), endofdayrate decimal(19,4), modifieddate timestamp_ntz""",
 }
 
 # The most input that one micro-batch takes on, which also bounds what a hot key can send to one task.

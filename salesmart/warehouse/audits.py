@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from salesmart.functions.money import AMOUNT
 from salesmart.operators.keys import check_keys, key_conflicts, missing_ids
 from salesmart.operators.quality import broken_rules, labelled, union_all, violation_counts
-from salesmart.warehouse.extracts import DELIVERED, valid_rows
+from salesmart.warehouse.extracts import valid_rows
 from salesmart.warehouse.layouts import LAYOUTS, declared_keys
 from salesmart.warehouse.model import Warehouse
+from salesmart.warehouse.records import DELIVERED
 
 # The source tables that hold orders, and the extract whose key and rules each of them follows.
 ORDER_TABLES = {"sales_order_header": LAYOUTS["SalesOrderHeader"], "sales_order_detail": LAYOUTS["SalesOrderDetail"]}

@@ -6,7 +6,6 @@ its state and country are known, and somebody without such an address is left ou
 
 from pyspark.sql import DataFrame
 
-from salesmart.operators.joins import lookup_join
 from salesmart.warehouse.model import Warehouse
 
 NAME = ("title", "firstname", "middlename", "lastname", "suffix")
@@ -44,7 +43,7 @@ def _addresses_with_role(warehouse: Warehouse) -> DataFrame:
 
 def _reachable_staff(warehouse: Warehouse, staff: DataFrame) -> DataFrame:
     named = staff.join(warehouse.persons(), _ID)
-    return warehouse.with_channels(lookup_join(_postal_addresses(warehouse), named, [_ID], "inner"))
+    return warehouse.with_channels(_postal_addresses(warehouse).join(named, _ID))
 
 
 def employee_directory(warehouse: Warehouse) -> DataFrame:

@@ -1,39 +1,42 @@
 """Turning the lines of tab-separated extracts into typed rows, and saying why a line is no row."""
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.operators.joins import lookup_join
-from salesmart.operators.quality import labelled, union_all
-from salesmart.operators.running import running_max
+from salesmart.functions import cells
+from salesmart.functions.fingerprints import checksum
+from salesmart.operators.latest import keep_greatest
+from salesmart.operators.quality import union_all
 from salesmart.sinks.catalog import QUARANTINE_COLUMNS, Database, described_schema, with_descriptions
-from salesmart.sources.lines import folder_lines
+from salesmart.sinks.workspace import Scratch
 from salesmart.sources.tables import literal_rows
 from salesmart.warehouse.layouts import LAYOUTS, column_descriptions
 from salesmart.warehouse.layouts.fields import Field, Generated, Layout
+from salesmart.warehouse.records import CONTINUED, DELIVERED, QUOTED, cells_sql, plain_line_sql, records_of
 
-# The extracts of the regular delivery; the others arrive only with a full installation.
-DELIVERED = (
-    "Address",
-    "BillOfMaterials",
-    "Document",
-    "ProductDocument",
-    "PurchaseOrderHeader",
-    "PurchaseOrderDetail",
-    "TransactionHistory",
-    "TransactionHistoryArchive",
-    "WorkOrder",
-)
 ORIGIN = ("folder", "file_name", "line_no", "line_text")
 # Where lines repeat a key, the one that is greatest in these columns is the latest.
 RECENCY = ("modifieddate", "file_name", "line_no")
 
-# Extracts whose text holds bare line breaks, and the pattern of a line that begins a record.
-RECORD_STARTS = {"ProductReview": r"^\d+\t\d+\t"}
+
+@contextmanager
+def gathered(lines: DataFrame, extracts: Collection[str]) -> Iterator[tuple[DataFrame, dict[str, str]]]:
+    """Within the block: the records of many extracts, and a checksum for each extract that has a line.
+
+    The records are gathered in one pass and kept by extract, so that each load reads only its own.
+    """
+    own = lines.where(F.col("folder").isin(*extracts))
+    checksums = dict(own.groupBy("folder").agg(checksum(ORIGIN)).collect())
+    records = records_of(own, extracts)
+    with Scratch(lines.sparkSession) as scratch:
+        folder = scratch.folder().path
+        records.write.parquet(folder, partitionBy="folder")
+        yield lines.sparkSession.read.schema(records.schema).parquet(folder), checksums
 
 
 def check_lines(
@@ -41,7 +44,7 @@ def check_lines(
 ) -> DataFrame:
     """One row per record of an extract: its origin, its typed fields, and the ``reason`` to reject it.
 
-    The reason is null for a valid record, else the first of ``field_count``, ``missing_value``,
+    The reason is null for a valid record, else its flaw or the first of ``field_count``, ``missing_value``,
     ``bad_value``, ``too_long`` and ``rule`` that applies. With ``fill_defaults``, empty fields
     first get their declared default and ``defaults_used`` counts them. ``load_time``, by default
     the present, is what time-dependent defaults and rules go by.
@@ -54,13 +57,9 @@ def check_lines(
     defaults_used = " + ".join(f"int({delivered[name]} IS NULL)" for name in defaults) or "0"
     required = ", ".join(texts[name] for name, field in fields if field.required and name not in defaults)
     return (
-        _records(lines, layout)
-        .selectExpr(
-            *ORIGIN,
-            "overlong",
-            r"transform(split(line_text, '\t'), cell -> nullif(cell, '')) AS cells",
-            f"line_text RLIKE r'{_line_shape(layout)}' AS has_shape",
-        )
+        records_of(lines, [extract])
+        .selectExpr(*ORIGIN, "flaw", f"{cells_sql(extract)} AS cells")
+        .selectExpr("*", f"{plain_line_sql(extract)} RLIKE r'{_line_shape(layout)}' AS has_shape")
         # The lambda also keeps this projection from being compiled into one method, too long for the JVM to optimise.
         .selectExpr(
             "*",
@@ -84,32 +83,6 @@ def _line_shape(layout: Layout) -> str:
     return r"\A" + "".join(rf"(?>(?:{shape})?\t)" for shape in leading) + rf"(?:{last})?\z"
 
 
-def _records(lines: DataFrame, layout: Layout) -> DataFrame:
-    own = folder_lines(lines, layout.name)
-    if layout.name not in RECORD_STARTS:
-        return own.where("line_text != ''").withColumn("overlong", F.lit(False))
-    start = F.when(F.col("line_text").rlike(RECORD_STARTS[layout.name]), F.col("line_no"))
-    # Each line break is a character of some text field, which bounds the lines of a valid record.
-    # A longer run of lines is gathered, and rejected, in pieces of that size.
-    most_lines = 1 + sum(field.max_length or 0 for field in layout.fields.values())
-    placed = (
-        running_max(own, "start", start, ["line_no"], ["file_name"])
-        .withColumn("start", F.coalesce("start", "line_no"))
-        .withColumn("piece", F.expr(f"(line_no - start) div {most_lines}"))
-    )
-    pieces = (
-        placed.groupBy("folder", "file_name", "start", "piece")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS text"),
-        )
-        .withColumn("line_text", F.expr(r"trim(TRAILING '\n' FROM text)"))
-        .where("line_text != ''")
-    )
-    runaways = placed.where("piece > 0 AND line_text != ''").selectExpr("file_name", "start", "true AS overlong")
-    return lookup_join(pieces, runaways.distinct(), ["file_name", "start"])
-
-
 def _default_sql(field: Field, load_time: datetime.datetime) -> str:
     if field.default is Generated.LOAD_TIME:
         return f"'{load_time:%Y-%m-%d %H:%M:%S.%f}'"
@@ -123,16 +96,24 @@ def _default_sql(field: Field, load_time: datetime.datetime) -> str:
 def _reason_sql(layout: Layout, delivered: dict[str, str], as_of: datetime.date) -> str:
     fields = layout.fields.items()
     lost = [f"(`{name}` IS NULL AND {delivered[name]} IS NOT NULL)" for name, field in fields if field.cell.shape]
-    long = [f"length({delivered[name]}) > {field.max_length}" for name, field in fields if field.max_length]
+    if layout.name in QUOTED:
+        lost += [f"{delivered[name]} = ''" for name, field in fields if field.cell in (cells.UUID, cells.TIME_OF_DAY)]
+    measured = {name: delivered[name] if field.padding_counts else f"`{name}`" for name, field in fields}
     faults = {
         "field_count": [f"size(cells) != {len(fields)}"],
         "missing_value": ["incomplete"],
         "bad_value": ["NOT has_shape", *lost],
-        "too_long": ["overlong", *long],
+        "too_long": [f"length({measured[name]}) > {field.max_length}" for name, field in fields if field.max_length],
         "rule": [f"NOT ({rule.format(as_of=as_of)})" for rule in layout.rules.values()],
     }
     cases = " ".join(f"WHEN {' OR '.join(tests)} THEN '{reason}'" for reason, tests in faults.items() if tests)
-    return f"CASE {cases} END"
+    return f"coalesce(flaw, CASE {cases} END)"
+
+
+def current_rows(lines: DataFrame, extract: str, *columns: str) -> DataFrame:
+    """The key and some columns of the latest valid record of each key."""
+    key = LAYOUTS[extract].key
+    return keep_greatest(valid_rows(lines, extract).select(*key, *RECENCY, *columns), key, RECENCY).drop(*RECENCY)
 
 
 def valid_rows(lines: DataFrame, extract: str) -> DataFrame:
@@ -177,24 +158,47 @@ def _stored_schema(layout: Layout) -> StructType:
     return described_schema(StructType.fromDDL(columns), column_descriptions(layout))
 
 
-def line_accounts(databases: dict[str, Database]) -> DataFrame:
-    """For each loaded extract, named with its database: how many lines were read, rejected and stored."""
+def line_accounts(databases: Mapping[str, Database]) -> DataFrame:
+    """For each loaded extract, named with its database: how many records were read, rejected and stored."""
+    counts = {
+        "lines_read": "true",
+        "malformed_lines": "reason NOT IN ('rule', 'loaded')",
+        "rule_breaking_lines": "reason = 'rule'",
+        "rows_loaded": "reason = 'loaded'",
+    }
+    return count_outcomes(databases, counts)
 
-    def outcomes(extract: str) -> DataFrame:
-        database, table = databases[extract], LAYOUTS[extract].table
-        loaded = database.table(table).selectExpr("'loaded' AS reason")
-        return labelled(loaded.union(database.table(f"{table}_quarantine").select("reason")), table_name=extract)
 
-    lines = union_all(map(outcomes, databases))
-    # A row without an outcome keeps an empty extract in the result.
-    names = literal_rows(lines.sparkSession, ((name, None) for name in databases), "table_name string, reason string")
-    return (
-        lines.union(names)
-        .groupBy("table_name")
-        .agg(
-            F.expr("count(reason) AS lines_read"),
-            F.expr("count_if(reason NOT IN ('rule', 'loaded')) AS malformed_lines"),
-            F.expr("count_if(reason = 'rule') AS rule_breaking_lines"),
-            F.expr("count_if(reason = 'loaded') AS rows_loaded"),
-        )
+def count_outcomes(databases: Mapping[str, Database], counts: Mapping[str, str]) -> DataFrame:
+    """By ``table_name``, how many stored records meet each condition on their ``reason``, which may be ``loaded``."""
+    loaded = _stacked(databases, lambda layout: "'loaded' AS reason")
+    set_aside = _stacked(databases, lambda layout: "reason", "_quarantine").where(F.col("reason") != CONTINUED)
+    tallies = [F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items()]
+    return _for_every_table(loaded.union(set_aside).groupBy("table_name").agg(*tallies), databases)
+
+
+def content_totals(databases: Mapping[str, Database]) -> DataFrame:
+    """By ``table_name``, the ``null_values`` and ``text_characters`` in the stored rows, to reconcile a load by."""
+
+    def measures(layout: Layout) -> str:
+        kinds = {f"`{name}`": layout.fields[name].cell for name in layout.stored_columns}
+        nulls = " + ".join(f"int({name} IS NULL)" for name in kinds)
+        texts = ", ".join(name for name, cell in kinds.items() if cell in (cells.TEXT, cells.PADDED_TEXT))
+        return f"{nulls} AS nulls, length(concat_ws('', {texts or 'NULL'})) AS characters"
+
+    totals = [F.sum("nulls").alias("null_values"), F.sum("characters").alias("text_characters")]
+    return _for_every_table(_stacked(databases, measures).groupBy("table_name").agg(*totals), databases)
+
+
+def _stacked(databases: Mapping[str, Database], columns: Callable[[Layout], str], suffix: str = "") -> DataFrame:
+    """Some columns of many tables as one frame. As one statement, it is analysed once rather than at every union."""
+    selects = (
+        f"SELECT '{name}' AS table_name, {columns(LAYOUTS[name])} FROM {held.full_name(LAYOUTS[name].table + suffix)}"
+        for name, held in databases.items()
     )
+    return next(iter(databases.values())).spark.sql(" UNION ALL ".join(selects))
+
+
+def _for_every_table(totals: DataFrame, extracts: Iterable[str]) -> DataFrame:
+    names = literal_rows(totals.sparkSession, zip(extracts), "table_name string")
+    return names.join(totals, "table_name", "left").fillna(0)

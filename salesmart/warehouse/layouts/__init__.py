@@ -5,6 +5,7 @@ from collections.abc import Collection
 from salesmart.operators.keys import Key
 from salesmart.warehouse.layouts import humanresources, person, production, purchasing, sales
 from salesmart.warehouse.layouts.fields import Generated, Layout
+from salesmart.warehouse.layouts.meanings import MEANINGS
 
 SCHEMAS = {
     "person": person.LAYOUTS,
@@ -41,12 +42,14 @@ def alternate_keys(extracts: Collection[str]) -> list[Key]:
 
 
 def column_descriptions(layout: Layout) -> dict[str, str]:
-    """Describe each column from its declaration, so that the comments cannot drift from the checks."""
+    """Say what each column means, and then what its declaration demands, which thus cannot drift from the checks."""
 
     def describe(column: str) -> str:
         field = layout.fields[column]
         default = field.default.value if isinstance(field.default, Generated) else field.default
+        meaning = MEANINGS.get(f"{layout.name}.{column}", MEANINGS.get(column))
         facts = {
+            meaning: meaning,
             "Required." if field.required else "Optional.": True,
             "The key." if len(layout.key) == 1 else "Part of the key.": column in layout.key,
             f"Refers to {field.parent}.": field.parent,

@@ -25,6 +25,7 @@ class Field:
     default: str | Generated | None = None
     parent: str | None = None
     formula: str | None = None
+    padding_counts: bool = True
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,6 @@ SMALL = Field(cells.SMALLINT)
 MONEY = Field(cells.exact_decimal(19, 4))
 QUANTITY = Field(cells.exact_decimal(8, 2))
 HOURS = Field(cells.exact_decimal(9, 4))
-LINE_TOTAL = Field(cells.exact_decimal(38, 8))
 FLAG = Field(cells.FLAG)
 DATE = Field(cells.DATE)
 TIME = Field(cells.TIME_OF_DAY)
@@ -86,7 +86,12 @@ def text(max_length: int) -> Field:
 
 
 def code(width: int) -> Field:
-    """A code that is delivered padded with blanks to a width and stored without them."""
+    """A code of at most so many characters once it has lost its trailing blanks."""
+    return Field(cells.PADDED_TEXT, max_length=width, padding_counts=False)
+
+
+def padded(width: int) -> Field:
+    """Text that is delivered with at most so many characters, and stored without its trailing blanks."""
     return Field(cells.PADDED_TEXT, max_length=width)
 
 
@@ -112,7 +117,7 @@ def computed(base: Field, formula: str) -> Field:
 
 NAME = text(50)
 LONG_TEXT = Field(cells.TEXT, required=False)
-XML = Field(cells.QUOTABLE_TEXT, required=False)
+XML = LONG_TEXT
 NOW = default(MOMENT, Generated.LOAD_TIME)
 ZERO_MONEY = default(MONEY, "0")
 

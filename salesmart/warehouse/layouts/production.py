@@ -10,7 +10,7 @@ _TRANSACTION = dict(
     referenceorderid=f.ID,
     referenceorderlineid=f.default(f.INT, "0"),
     transactiondate=f.NOW,
-    transactiontype=f.code(1),
+    transactiontype=f.padded(1),
     quantity=f.INT,
     actualcost=f.MONEY,
     **f.MODIFIED,
@@ -28,7 +28,7 @@ LAYOUTS = (
             componentid=f.ref("Product"),
             startdate=f.NOW,
             enddate=f.optional(f.MOMENT),
-            unitmeasurecode=_UNIT,
+            unitmeasurecode=f.ref("UnitMeasure", f.padded(3)),
             bomlevel=f.SMALL,
             perassemblyqty=f.default(f.QUANTITY, "1"),
             **f.MODIFIED,
@@ -53,7 +53,7 @@ LAYOUTS = (
             folderflag=f.default(f.FLAG, "0"),
             filename=f.text(400),
             fileextension=f.optional(f.text(8)),
-            revision=f.code(5),
+            revision=f.padded(5),
             changenumber=f.default(f.INT, "0"),
             status=f.SMALL,
             documentsummary=f.LONG_TEXT,

@@ -77,7 +77,7 @@ LAYOUTS = (
             specialofferid=f.ID,
             unitprice=f.MONEY,
             unitpricediscount=f.ZERO_MONEY,
-            linetotal=f.computed(f.LINE_TOTAL, "unitprice * (1 - unitpricediscount) * orderqty"),
+            linetotal=f.computed(f.MONEY, "unitprice * (1 - unitpricediscount) * orderqty"),
             **f.TRACKED,
         ),
         key=("salesorderid", "salesorderdetailid"),

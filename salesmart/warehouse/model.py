@@ -154,9 +154,6 @@ _SALES_FIGURES = ("territoryid", "salesquota", "salesytd", "saleslastyear")
 class InstalledWarehouse(Warehouse):
     """The same subjects as found in the 68 normalised catalog tables that the installation loads."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark.table)
-
     def _pick(self, table: str, *columns: str) -> DataFrame:
         return self.table(table).selectExpr(*columns)
 

@@ -1,4 +1,4 @@
-"""Purchase orders: loading them with their defaults, and what each vendor delivered."""
+"""Purchasing: loading orders with their defaults, what each vendor delivered, and what to order next."""
 
 import datetime
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import amount_due, line_amount, total
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.latest import keep_greatest
 from salesmart.sinks.catalog import Database
-from salesmart.warehouse.extracts import RECENCY, check_lines
+from salesmart.sinks.workspace import stash
+from salesmart.warehouse.extracts import RECENCY, check_lines, current_rows
 from salesmart.warehouse.layouts import LAYOUTS
+from salesmart.warehouse.records import records_of
 
 
 def load_orders_with_defaults(lines: DataFrame, database: Database, load_time: datetime.datetime) -> DataFrame:
@@ -42,3 +45,32 @@ def vendor_receipts(headers: DataFrame, details: DataFrame) -> DataFrame:
             F.expr("try_divide(double(sum(rejectedqty)), double(sum(receivedqty))) AS rejection_rate"),
         )
     )
+
+
+def reorder_list(lines: DataFrame) -> DataFrame:
+    """The products whose stock is down to their reorder point, with the cheapest and then quickest active vendor."""
+    records = stash(records_of(lines, ["Product", "ProductInventory", "ProductVendor", "Vendor"]))
+    products = current_rows(records, "Product", "name", "makeflag", "reorderpoint", "safetystocklevel")
+    stock = current_rows(records, "ProductInventory", "quantity").groupBy("productid")
+    offers = current_rows(records, "ProductVendor", "standardprice", "averageleadtime", "onorderqty")
+    vendors = current_rows(records, "Vendor", "activeflag")
+    best = F.expr("min(struct(standardprice, averageleadtime, businessentityid)) FILTER (WHERE activeflag) AS best")
+    supply = lookup_join(offers, vendors, ["businessentityid"]).groupBy("productid")
+    return (
+        products.join(stock.agg(F.sum("quantity").alias("on_hand_qty")), "productid", "left")
+        .join(supply.agg(F.sum("onorderqty").alias("on_order_qty"), best), "productid", "left")
+        .fillna(0, ["on_hand_qty", "on_order_qty"])
+        .where("on_hand_qty <= reorderpoint")
+        .selectExpr(
+            "productid",
+            "name AS productname",
+            "if(makeflag, 'make', 'buy') AS action",
+            "reorderpoint",
+            "on_hand_qty",
+            "on_order_qty",
+            "on_hand_qty < safetystocklevel AS below_safety_stock",
+            "best.businessentityid AS vendorid",
+            "best.standardprice",
+            "best.averageleadtime",
+        )
+    )

@@ -3,11 +3,14 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators.spreading import spread
+from salesmart.plans import warehouse_job
 from salesmart.sinks.catalog import Database, register_sources
+from salesmart.sinks.workspace import named_folder
 from salesmart.sources.tables import read_table
-from salesmart.warehouse import aliases, audits, extracts, production, purchasing, staff, views, xml_views
+from salesmart.warehouse import aliases, audits, consistency, extracts, production, purchasing, staff, views, xml_views
 from salesmart.warehouse.model import Warehouse
 
 # The close of fiscal year 2014, and the load that followed it.
@@ -20,6 +23,14 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "landing_lines"), bytes_per_task=2**22)
 
 
+def _all_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_lines").union(read_table(spark, data_dir, "warehouse_lines"))
+
+
+def _installation(spark: SparkSession) -> str:
+    return named_folder(spark, "installation")
+
+
 def _database(spark: SparkSession) -> Database:
     return Database.in_workspace(spark, "warehouse")
 
@@ -32,6 +43,48 @@ def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return views.publish(Warehouse.in_folder(spark, data_dir), name)
 
 
+def warehouse_install(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install all 68 tables from their extracts, check their keys, publish the views, and report on each table."""
+    return warehouse_job.install(_all_extracts(spark, data_dir), _installation(spark), LOAD_TIME)
+
+
+def load_quoted_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the 58 quoted extracts and account for every record."""
+    lines = read_table(spark, data_dir, "warehouse_lines")
+    return warehouse_job.load_and_reconcile(lines, _installation(spark), load_time=LOAD_TIME)
+
+
+def installed_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install all tables and store the findings for their primary and foreign keys. A document's path is ``doc``."""
+    findings = warehouse_job.load_and_check_keys(_all_extracts(spark, data_dir), _installation(spark), LOAD_TIME)
+    as_delivered = F.expr("replace(key_columns, 'documentnode', 'doc')")
+    return findings.where("constraint_kind != 'unique'").withColumn("key_columns", as_delivered)
+
+
+def publish_consistent_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a copy of the warehouse in which all keys hold, and count what was set aside."""
+    database = Database.in_workspace(spark, "consistent")
+    return consistency.publish_consistent_copy(_all_extracts(spark, data_dir), database, LOAD_TIME)
+
+
+def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the 21 reports as lasting catalog objects, and measure them from another session."""
+    database = Database.in_workspace(spark, "published")
+    views.publish_reports(Warehouse.in_folder(spark, data_dir), database)
+    return views.describe_reports(database)
+
+
+def employee_pay_in_force(spark: SparkSession, data_dir: str, as_of: datetime.date = LOAD_DAY) -> DataFrame:
+    """Each employee's hourly rate as of a day."""
+    employees, history = (read_table(spark, data_dir, table) for table in ("employees", "employee_pay_history"))
+    return staff.pay_in_force(employees, history, as_of)
+
+
+def product_reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products to make or buy because their stock is low, with the cheapest active vendor."""
+    return purchasing.reorder_list(read_table(spark, data_dir, "warehouse_lines"))
+
+
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list every rejected extract line with its origin and the reason."""
     rejected = extracts.rejected_lines(read_table(spark, data_dir, "landing_lines"))

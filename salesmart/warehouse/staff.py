@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.hierarchy import ancestor_paths, node_path, parent_path, path_level
 from salesmart.operators.joins import lookup_join
+from salesmart.operators.latest import keep_greatest
 from salesmart.operators.spreading import spread
 from salesmart.sinks.workspace import checkpoint
 from salesmart.warehouse.directories import NAME
+from salesmart.warehouse.layouts import LAYOUTS
 from salesmart.warehouse.model import Warehouse
 
 
@@ -113,3 +115,11 @@ def monthly_headcount(warehouse: Warehouse, as_of: datetime.date) -> DataFrame:
         .withColumn("month", F.expr("explode(sequence(month, add_months(until, -1), INTERVAL 1 MONTH))"))
         .selectExpr("departmentcode", "last_day(month) AS month_end", "department", "headcount")
     )
+
+
+def pay_in_force(employees: DataFrame, pay_history: DataFrame, as_of: datetime.date) -> DataFrame:
+    """Each employee's hourly rate at the end of ``as_of``, or nulls. A change that breaks a pay rule is ignored."""
+    rules = " AND ".join(f"({rule})" for rule in LAYOUTS["EmployeePayHistory"].rules.values())
+    effective = pay_history.where(f"ratechangedate < TIMESTAMP_NTZ '{as_of}' + INTERVAL 1 DAY AND {rules}")
+    latest = keep_greatest(effective, ["businessentityid"], ["ratechangedate", "modifieddate", "rate", "payfrequency"])
+    return employees.select("businessentityid").join(latest.drop("modifieddate"), "businessentityid", "left")

@@ -7,10 +7,26 @@ from pyspark.sql import DataFrame
 
 from salesmart.operators.keys import repeated_keys, with_key_rows
 from salesmart.sales import sellers
+from salesmart.session import concurrently
 from salesmart.sinks.catalog import Database, publish_view
+from salesmart.sinks.view_text import ViewText
+from salesmart.sources.tables import literal_rows
 from salesmart.warehouse import directories, production, staff, xml_views
 from salesmart.warehouse.model import Warehouse
 
+# The source tables that the reports read.
+REPORT_SOURCES = (
+    "business_entities",
+    "addresses",
+    "employees",
+    "job_candidates",
+    "products",
+    "product_models",
+    "sales_order_header",
+    "code_lists",
+)
+
+# These functions keep to the methods of ``ViewText``, so that each also gives the SQL of a permanent view.
 VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "employee_directory": directories.employee_directory,
     "employee_current_department": staff.current_departments,
@@ -36,11 +52,12 @@ VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 @dataclass(frozen=True)
 class StoredView:
-    """A view that is kept as a table, and the key that its rows are meant to have."""
+    """A view that is kept as a table, the key that its rows are meant to have, and whether to show ``key_rows``."""
 
     description: str
     rows: Callable[[Warehouse], DataFrame]
     key: tuple[str, ...]
+    shows_key_rows: bool = False
 
 
 STORED_VIEWS = {
@@ -48,7 +65,7 @@ STORED_VIEWS = {
         "States with their countries.", directories.states_with_countries, ("stateprovinceid", "countryregioncode")
     ),
     "product_descriptions": StoredView(
-        "Products described in every language.", production.product_descriptions, ("cultureid", "productid")
+        "Products described in every language.", production.product_descriptions, ("cultureid", "productid"), True
     ),
 }
 
@@ -63,3 +80,45 @@ def refresh(warehouse: Warehouse, name: str, database: Database) -> DataFrame:
     view = STORED_VIEWS[name]
     rows = database.replace(name, view.rows(warehouse), view.description)
     return with_key_rows(rows, database.replace(f"{name}_repeated_keys", repeated_keys(rows, view.key)))
+
+
+def create_views(warehouse: Warehouse, database: Database) -> None:
+    """Create or replace all ``VIEWS`` in the catalog, over a warehouse whose tables are given as ``ViewText``."""
+    concurrently(database.spark, lambda name: database.create_view(name, VIEWS[name](warehouse).sql), VIEWS)
+
+
+def publish_reports(sources: Warehouse, database: Database) -> None:
+    """Store the source tables in a database, with all 21 reports over them.
+
+    The views follow a later ``Database.replace`` of a table; the two stored reports follow ``refresh_reports``.
+    """
+    concurrently(database.spark, lambda table: database.replace(table, sources.table(table)), REPORT_SOURCES)
+    create_views(Warehouse(lambda table: ViewText.of_table(database.full_name(table))), database)
+    refresh_reports(database)
+
+
+def refresh_reports(database: Database) -> None:
+    """Rebuild the stored reports ``<name>_table`` from the source tables in their database."""
+
+    def rebuild(name: str) -> None:
+        view = STORED_VIEWS[name]
+        rows = view.rows(Warehouse(database.table))
+        shown = with_key_rows(rows, repeated_keys(rows, view.key)) if view.shows_key_rows else rows
+        database.replace(f"{name}_table", shown, view.description)
+
+    concurrently(database.spark, rebuild, STORED_VIEWS)
+
+
+def describe_reports(database: Database) -> DataFrame:
+    """Count each report's columns, rows and null cells, as a new session that shares only the catalog sees them."""
+    visitor = database.spark.newSession()
+    kinds = dict.fromkeys(VIEWS, "view") | {f"{name}_table": "materialized" for name in STORED_VIEWS}
+
+    def measured(name: str) -> tuple:
+        report = visitor.table(database.full_name(name))
+        nulls = " + ".join(f"count_if(`{column}` IS NULL)" for column in report.columns)
+        counts = report.selectExpr("count(*)", nulls).first()
+        return name, kinds[name], f"{database.name}.{name}", len(report.columns), *counts
+
+    schema = "report_name string, kind string, catalog_name string, column_count int, row_count long, null_values long"
+    return literal_rows(database.spark, concurrently(visitor, measured, kinds), schema)

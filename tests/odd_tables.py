@@ -443,6 +443,16 @@ def _extract_lines():
     ]
 
 
+def _pay_history():
+    changes = [("2013-01-01", 10, 1), ("2014-07-01 23:59:59", 20, 1), ("2014-07-01 23:59:59", 20, 2)]
+    changes += [("2014-07-01 23:59:59", 201, 1), ("2014-07-02", 30, 1), ("2014-01-01", 40, 3)]
+    return [
+        dict(businessentityid=employee["businessentityid"], ratechangedate=day, rate=rate, payfrequency=frequency)
+        for skipped, employee in enumerate(_employees())
+        for day, rate, frequency in changes[skipped:]
+    ]
+
+
 def write_odd_tables(folder):
     """Write all the awkward tables into a folder and return its path."""
     return write_tables(
@@ -459,4 +469,5 @@ def write_odd_tables(folder):
         job_candidates=_job_candidates(),
         code_lists=_code_lists(),
         landing_lines=_market_lines() + _extract_lines(),
+        employee_pay_history=_pay_history(),
     )

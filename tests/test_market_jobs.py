@@ -2,14 +2,12 @@
 
 import csv
 import datetime
-from pathlib import Path
 
 import pytest
 
 from salesmart.market import export, formats, funds, history, monthly, symbols
 from salesmart.plans import market_job
 from salesmart.sinks.catalog import Database
-from salesmart.sinks.folders import Folder
 from salesmart.sources.tables import literal_rows, read_table
 from tests.compare import assert_rows
 from tests.odd_tables import PRICE_HEADER, SYMBOL_HEADER, bars, frame, landed
@@ -57,6 +55,36 @@ def test_the_job_stores_eight_reports_and_a_restart_repeats_no_finished_step(spa
         market_job.run_market_job(spark, raw, processed)
 
 
+def test_a_restart_loads_changed_files_afresh(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(market_job, "REPORTS", {"streaks": market_job.REPORTS["streaks"]})
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
+        patch.setitem(market_job.REPORTS, "failing", None)
+        market_job.run_market_job(spark, raw, str(tmp_path / "processed"))
+    write_file(tmp_path / "raw/hist/NEW.csv", PRICE_HEADER, "2024-01-01,,,,,1,1", "2024-01-02,,,,,1,1")
+    data = market_job.run_market_job(spark, raw, str(tmp_path / "processed"))
+    assert [row.symbol for row in data.report("streaks").collect()] == ["NEW", "NA", "UP-B"]
+
+
+def test_files_and_landed_lines_give_one_row_per_line_after_the_first(spark, tmp_path):
+    lines = ["", "2024-01-01,1", "   ", "2024-01-02,2,x\ry", "2024-01-03,3" + "," * 21_000]
+    write_file(tmp_path / "A.csv", *lines)
+    streamed = formats.landed_prices(frame(spark, "landing_lines", landed("hist", *lines, file_name="A.csv")))
+    for prices in (formats.read_price_files(spark, str(tmp_path)), streamed):
+        expected = [(None, None), *((january(day), float(day)) for day in (1, 2, 3))]
+        assert_rows(prices.select("trade_date", "open_price"), expected)
+
+
+def test_symbol_files_are_read_line_by_line(spark, tmp_path):
+    write_file(tmp_path / "list/0.txt", "header", "A|x\ry|Q|G|N|1|N|N|A")
+    write_file(tmp_path / "meta/0.csv", "Symbol,Own  Note", " ", 'B,"x, ""y""\r"' + "," * 21_000, 'C,5" disc')
+    listed = formats.read_symbol_directory(spark, str(tmp_path / "list"))
+    assert_rows(listed.select("symbol", "security_name"), [("A", "x\ry")])
+    metadata = formats.read_symbol_metadata(spark, str(tmp_path / "meta"))
+    assert_rows(metadata.select("symbol", "own_note"), [(" ", None), ("B", 'x, "y"\r'), ("C", '5" disc')])
+    with pytest.raises(ValueError, match="only folders"):
+        formats.read_price_files(spark, str(tmp_path))
+
+
 def test_a_bad_cell_spares_its_row_and_a_second_load_doubles_nothing(spark, tmp_path):
     lines = ["2024-01-02,1,x,,4,5,3000000000,surplus\r", "", "soon,1", "2024-01-02,1,2,3,4,5,100.0"]
     write_file(tmp_path / "hist/A.W$=.csv", PRICE_HEADER, *lines)
@@ -91,12 +119,14 @@ def test_definitions(spark, document, expected):
 
 def test_exported_files_load_back_exactly_and_supersede_the_last_export(spark, odd_dir, tmp_path):
     prices, directory = (read_table(spark, odd_dir, table) for table in ("daily_prices", "symbol_directory"))
-    assert_rows(
-        formats.read_price_files(spark, export.write_price_files(prices, directory, tmp_path)), prices.collect()
-    )
-
-    folder = Path(export.write_price_files(prices, directory.where("symbol = 'NA'"), tmp_path))
-    assert [path.name for path in folder.glob("*.csv")] == ["NA.csv"]
+    folder = tmp_path / "hist"
+    export.write_price_files(prices, directory, str(folder))
+    assert_rows(formats.read_price_files(spark, str(folder)), prices.collect())
+
+    write_file(tmp_path / "definitions/definitions.json", "{}")
+    data = market_job.export_and_report(directory.where("symbol = 'NA'"), prices, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(data.prices, prices.where("symbol = 'NA'").collect())
+    assert [path.name for path in folder.glob("[!._]*")] == ["NA.csv"]
     lines = (folder / "NA.csv").read_text().splitlines()
     assert lines[:2] == [PRICE_HEADER, "2024-01-22,,,,,1.0,5"]
     assert lines[1:-1] == sorted(lines[1:-1]) and lines[-1] == ",,,,,3.0,1"
@@ -105,11 +135,10 @@ def test_exported_files_load_back_exactly_and_supersede_the_last_export(spark, o
 def test_the_metadata_file_is_in_list_order_and_loads_back_exactly(spark, odd_dir, tmp_path):
     directory = read_table(spark, odd_dir, "symbol_directory")
     for listings in (directory.limit(1), directory):
-        folder = symbols.write_symbol_metadata(listings, str(tmp_path))
-    assert Folder(spark, tmp_path).current_version().path == folder
+        symbols.write_symbol_metadata(listings, str(tmp_path))
     expected = directory.orderBy("listing_no").drop("listing_no").collect()
-    assert_rows(formats.read_symbol_metadata(spark, folder), expected)
-    parts = sorted(Path(folder).glob("*.csv"))
+    assert_rows(formats.read_symbol_metadata(spark, str(tmp_path)), expected)
+    parts = sorted(tmp_path.glob("*.csv"))
     written = [row["Symbol"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert written == [row.symbol or "" for row in expected]
 

@@ -47,6 +47,16 @@ def test_a_failed_table_keeps_its_rows_and_its_dependants_wait_for_the_rerun(spa
     assert (database.root / "salesorderheader").version_numbers() == [1, 2]
 
 
+def test_a_rerun_on_other_orders_does_not_keep_what_the_failed_run_built(spark, tmp_path, monkeypatch):
+    database = Database(spark, "redirected_models", tmp_path / "tables")
+    broken = dataclasses.replace(models.LINES, source=lambda w: w.order_lines().where("1 / (orderqty - 1) > 0"))
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
+        patch.setattr(sales_job, "STAGING", (models.HEADERS, broken))
+        sales_job.build_models(orders(spark, tmp_path / "first try", "2013-01-01"), database)
+    sales_job.build_models(orders(spark, tmp_path / "second try", "2013-01-01", "2013-02-01"), database)
+    assert [database.table(name).count() for name in ("salesorderheader", "territory_details")] == [2, 2]
+
+
 def test_repeated_keys_and_descriptions_are_stored(spark, odd_dir):
     QUERIES["sales_models_build"](spark, odd_dir)
     assert_rows(spark.table("sales_models.salesorderheader_repeated_keys"), [(1, 4)])

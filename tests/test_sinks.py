@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from salesmart.session import default_settings
-from salesmart.sinks.catalog import Database, with_descriptions
+from salesmart.sinks.catalog import Database, superseded_versions, with_descriptions
 from salesmart.sinks.files import write_named_files
 from salesmart.sinks.folders import Folder
 from salesmart.sinks.workspace import shared_root, store
@@ -44,6 +44,15 @@ def test_a_failed_build_keeps_the_old_table_and_a_good_one_spares_its_readers(sp
     assert_rows(old, [(0,), (1,)])
 
 
+def test_a_process_removes_only_its_own_old_versions_and_lists_the_others(spark, tmp_path):
+    (tmp_path / "numbers/0000000001").mkdir(parents=True)
+    database = Database(spark, "versioned", tmp_path)
+    for count in range(1, 5):
+        database.replace("numbers", spark.range(count))
+    assert (database.root / "numbers").version_numbers() == [1, 4, 5] and database.table("numbers").count() == 4
+    assert [int(version.name) for version in superseded_versions(database.root)] == [1, 4]
+
+
 def test_a_new_schema_and_its_descriptions_reach_the_catalog(spark, tmp_path):
     database = Database(spark, "described", tmp_path)
     database.replace("things", spark.range(1))

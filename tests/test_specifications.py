@@ -8,6 +8,15 @@ from salesmart.specifications import specifications
 from tests.compare import assert_matches_sql
 
 STATEMENTS = specifications()
+# These have a row for every column, table, key or report, whatever the data.
+INVENTORIES = {
+    "order_data_dictionary",
+    "warehouse_install",
+    "load_quoted_extracts",
+    "installed_key_checks",
+    "publish_consistent_warehouse",
+    "publish_report_views",
+}
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
@@ -17,7 +26,7 @@ def test_query_matches_its_statement(spark, request, name, tables):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - {"order_data_dictionary"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - INVENTORIES))
 def test_other_queries_make_no_rows_from_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 

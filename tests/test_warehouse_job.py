@@ -73,13 +73,18 @@ def report(spark, folder):
 class TestInstallation:
     def test_every_table_is_accounted_for(self, report):
         expected = dict.fromkeys(LAYOUTS, (1, 0, 0, 1, 0, 0))
-        expected |= {"ScrapReason": (0,) * 6, "WorkOrder": (1, 0, 0, 1, 0, 1), "Illustration": (3, 1, 0, 2, 2, 0)}
+        expected |= {"ScrapReason": (0,) * 6, "Illustration": (3, 1, 0, 2, 2, 0)}
         assert_rows(report, [(name, *counts) for name, counts in expected.items()])
 
     def test_every_kind_of_key_is_checked(self, spark):
         kinds = spark.table("reports.key_checks").groupBy("constraint_kind").count()
         assert_rows(kinds, [("primary_key", 68), ("foreign_key", 90), ("unique", 1)])
 
+    def test_keys_of_an_undelivered_table_are_not_checked(self, spark):
+        unchecked = spark.table("reports.key_checks").where("status = 'not_checked'")
+        expected = [("ScrapReason", None, 0, None), ("WorkOrder", "ScrapReason", 1, None)]
+        assert_rows(unchecked.select("table_name", "parent_table", "rows_checked", "violating_rows"), expected)
+
     def test_rejected_lines_keep_their_origin(self, spark):
         expected = [("Illustration", "Illustration.csv", 4, "field_count", "cut off")]
         assert_rows(spark.table("production.illustration_quarantine"), expected)
@@ -96,20 +101,21 @@ class TestInstallation:
             assert all(field.metadata["comment"] for field in spark.table(table).schema)
             assert spark.table(alias).columns == ["id"] * bool(layout.alias_id) + layout.stored_columns
 
-    def test_views_have_the_same_columns_over_both_layouts(self, spark, empty_dir):
+    def test_another_session_finds_the_views_with_the_same_columns_as_over_the_sources(self, spark, empty_dir):
+        visitor = spark.newSession()
         for name, view in views.VIEWS.items():
-            assert spark.table(name).dtypes == view(Warehouse.in_folder(spark, empty_dir)).dtypes
-            assert spark.table(name).count() == 1, name
+            assert visitor.table(f"reports.{name}").dtypes == view(Warehouse.in_folder(spark, empty_dir)).dtypes
+            assert visitor.table(f"reports.{name}").count() == 1, name
         assert [spark.table(f"reports.{name}").count() for name in views.STORED_VIEWS] == [1, 1]
 
     def test_the_sales_models_build_on_it(self, spark, tmp_path):
-        built = sales_job.build_models(InstalledWarehouse(spark), Database(spark, "installed_models", tmp_path))
+        built = sales_job.build_models(InstalledWarehouse(spark.table), Database(spark, "installed_models", tmp_path))
         assert [(row.row_count, row.total_amount) for row in built.collect()] == [(1, 1)] * 5
 
     def test_a_catalog_that_has_forgotten_the_tables_finds_them_again(self, spark, folder, capsys):
         forget_tables(spark, "person", "pe", "production", "reports")
         names = ("pe.a", "production.scrapreason", "production.illustration_quarantine", "reports.key_checks")
-        counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in (*names, "store_addresses"))
+        counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in (*names, "reports.store_addresses"))
         assert main(["sql", str(folder / "tables"), f"SELECT array({counts}) AS counts"]) == 0
         assert "[1, 0, 1, 159, 1]" in capsys.readouterr().out
 
@@ -119,14 +125,14 @@ def test_a_folder_without_an_installation_is_not_taken_for_an_empty_one(spark, t
         warehouse_job.attach(spark, str(tmp_path))
 
 
-def test_a_stopped_delivery_resumes_without_doubling_rows(spark, tmp_path, monkeypatch):
+def test_a_stopped_delivery_resumes_with_the_unfinished_and_the_changed_extracts(spark, tmp_path, monkeypatch):
     names = ("Address", "WorkOrder", "Document")
     delivered = [row for name in names[:2] for row in landed(name, valid_line(LAYOUTS[name]), "x")]
     lines = frame(spark, "landing_lines", delivered)
     load_extract, attempts = extracts.load_extract, []
 
-    def stop_once_after_storing(lines, name, database):
-        load_extract(lines, name, database)
+    def stop_once_after_storing(lines, name, *details):
+        load_extract(lines, name, *details)
         attempts.append(name)
         if name == "WorkOrder" and attempts.count(name) == 1:
             raise OSError("made-up outage")
@@ -135,9 +141,10 @@ def test_a_stopped_delivery_resumes_without_doubling_rows(spark, tmp_path, monke
     with pytest.raises(ExceptionGroup):
         warehouse_job.load_delivery(lines, str(tmp_path), names)
     forget_tables(spark, "person", "production")
+    lines = frame(spark, "landing_lines", delivered + landed("Document", "sent after the stop"))
     accounts = warehouse_job.load_delivery(lines, str(tmp_path), names)
     assert sorted(attempts) == ["Address", "Document", "WorkOrder", "WorkOrder"]
-    assert_rows(accounts, [("Address", 2, 1, 0, 1), ("WorkOrder", 2, 1, 0, 1), ("Document", 0, 0, 0, 0)])
+    assert_rows(accounts, [("Address", 2, 1, 0, 1), ("WorkOrder", 2, 1, 0, 1), ("Document", 1, 1, 0, 0)])
 
 
 def test_generated_defaults_differ_by_line_and_repeat_by_load(spark):
@@ -157,7 +164,7 @@ def test_a_work_order_counts_once_by_its_latest_line(spark):
     assert_rows(production.work_order_yield(work_orders), [(7, 2, 1, 1, 40, 38, 0.05)])
 
 
-def test_a_runaway_review_is_rejected_in_pieces_and_the_longest_valid_one_is_kept(spark):
+def test_a_runaway_review_is_rejected_once_and_the_longest_valid_one_is_kept(spark):
     def review(number, breaks, filler):
         return [(number, 1, "Ann", STAMP, "a@b.example", 5, ""), *[filler] * (breaks - 1), ("", STAMP)]
 
@@ -167,3 +174,4 @@ def test_a_runaway_review_is_rejected_in_pieces_and_the_longest_valid_one_is_kep
     rejected = [row.line_text for row in checked.where("reason IS NOT NULL").collect()]
     assert sum(text.split("\n").count("x") for text in rejected) == 8999
     assert max(text.count("\n") for text in rejected) < 4000
+    assert_rows(checked.where("reason != 'continued'").select("line_no"), [(12_852,), (21_853,)])
