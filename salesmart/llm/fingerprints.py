@@ -20,6 +20,8 @@ SAMPLE_DIGITS = 4
 _LABEL_BITS = 4 * SAMPLE_DIGITS
 # Scores stay below 64, so with this many binary places a score and a label fit one long.
 _SCORE_BITS = 63 - 6 - _LABEL_BITS
+# A text's lowest score is exponential with its number of words as rate, so it is all but surely below this over that.
+_HOPELESS = 40.0
 
 
 def fingerprint_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",), samples: int = 64) -> DataFrame:
@@ -47,7 +49,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def _weighted_terms() -> Column:
-    """``(term, weight)`` for each distinct word of the text: its hash, and the length of its run once sorted."""
+    """Each distinct word's hash ``term``, its ``weight``, and the ``ceiling`` that the text's winning scores stay under."""
 
     def runs(terms: Column) -> Column:
         last_places = F.transform(terms, lambda term, place: F.when(~term.eqNullSafe(F.get(terms, place + 1)), place))
@@ -55,7 +57,8 @@ def _weighted_terms() -> Column:
         def weighted(ends: Column) -> Column:
             def run(end: Column, index: Column) -> Column:
                 length = end - F.coalesce(F.get(ends, index - 1), F.lit(-1))
-                return F.struct(terms[end].alias("term"), length.cast("double").alias("weight"))
+                ceiling = (_HOPELESS / F.size(terms)).alias("ceiling")
+                return F.struct(terms[end].alias("term"), length.cast("double").alias("weight"), ceiling)
 
             return F.transform(ends, run)
 
@@ -69,17 +72,20 @@ def _scored_sample(number: int) -> Column:
 
     From four uniform numbers, r = -ln(u1 u2) and c = -ln(u3 u4) are Gamma(2, 1), and b = -ln(u1) / r
     is uniform and independent of r. The level is t = floor(ln(weight) / r + b), and the score
-    c / exp(r (t - b + 1)) equals c u2 (u1 u2)^t. Most terms have level 0, where one logarithm is enough.
+    c / exp(r (t - b + 1)) equals c u2 (u1 u2)^t. Most terms have level 0, and since c is at
+    least 1 - u3 u4, most of those are seen to be hopeless without any logarithm.
     """
-    hashes = [f"xxhash64({2 * number + half}, term)" for half in (0, 1)]
-    halves = [half for bits in hashes for half in (f"shiftrightunsigned({bits}, 32)", f"({bits} & {2**32 - 1})")]
-    u1, u2, u3, u4 = (f"(({half} + 0.5d) * {2.0**-32}d)" for half in halves)
-    c = f"-ln({u3} * {u4})"
-    level = f"floor(ln({u1} / weight) / ln({u1} * {u2}))"
+    bits = f"xxhash64({number}, term)"
+
+    def fraction(source: str, shift: int) -> str:
+        return f"(((shiftright({source}, {shift}) & {2**21 - 1}) + 0.5d) * {2.0**-21}d)"
 
     def packed(score: str, label: str) -> str:
         return f"shiftleft(bigint({score} * {2**_SCORE_BITS}d), {_LABEL_BITS}) | ({label} & {2**_LABEL_BITS - 1})"
 
-    lowest = packed(f"{c} * {u2}", hashes[1])
-    higher = packed(f"{c} * {u2} * pow({u1} * {u2}, {level})", f"xxhash64({hashes[1]}, {level})")
-    return F.expr(f"if(weight * {u2} < 1, {lowest}, {higher})")
+    u1, u2, u3, u4 = fraction(f"xxhash64({bits})", 0), *(fraction(bits, shift) for shift in (42, 21, 0))
+    c = f"-ln({u3} * {u4})"
+    level = f"floor(ln({u1} / weight) / ln({u1} * {u2}))"
+    lowest = packed(f"{c} * {u2}", bits)
+    higher = packed(f"{c} * {u2} * pow({u1} * {u2}, {level})", f"xxhash64({bits}, {level})")
+    return F.expr(f"CASE WHEN weight * {u2} >= 1 THEN {higher} WHEN (1 - {u3} * {u4}) * {u2} < ceiling THEN {lowest} END")
