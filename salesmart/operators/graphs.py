@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup_join
 from salesmart.session import side_by_side
-from salesmart.sinks.workspace import Scratch, stash
+from salesmart.sinks.workspace import Scratch, in_few_files, stash
 
 # A table of longer strides is built only while it stays within this multiple of the links.
 MAX_STRIDE_GROWTH = 16
@@ -22,8 +22,9 @@ def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> Da
     """
     keep = scratch.stash if scratch else stash
     links = keep(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
-    while not _is_forest_of_stars(links):
-        links = keep(_small_star(_large_star(links)))
+    while tangled_links := _links_unless_stars(links):
+        # Neither step adds a link.
+        links = keep(in_few_files(_small_star(_large_star(links)), tangled_links))
     return links.withColumnRenamed("parent", "component")
 
 
@@ -33,7 +34,7 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     of_parent = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return lookup_join(links, of_parent, ["parent"]).selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
+    return lookup_join(links, of_parent, ["parent"]).selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -41,10 +42,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
+def _links_unless_stars(links: DataFrame) -> int:
+    """The number of links, or 0 once they are a forest of stars."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (member, has_parent)")
-    roles = ends.groupBy("member").agg(F.expr("bool_or(has_parent) AND count(*) > 1 AS tangled"))
-    return roles.where("tangled").isEmpty()
+    roles = ends.groupBy("member").agg(F.bool_or("has_parent").alias("has_parent"), F.count("*").alias("ends"))
+    return roles.selectExpr("if(bool_or(has_parent AND ends > 1), sum(ends) div 2, 0)").first()[0]
 
 
 def route_totals(links: DataFrame, roots: DataFrame, max_stride_growth: int = MAX_STRIDE_GROWTH) -> DataFrame:

@@ -1,5 +1,6 @@
 """Scratch space that outlives any executor, under the folder named in ``spark.checkpoint.dir``."""
 
+import math
 import tempfile
 import uuid
 from typing import Self
@@ -11,6 +12,7 @@ from salesmart.sinks.folders import Folder
 
 # Once a result is stored, nothing reads the shuffles that led to it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROWS_PER_FILE = 2**17
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,6 +61,11 @@ def store(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def in_few_files(frame: DataFrame, max_rows: int) -> DataFrame:
+    """Keep a result of at most so many rows from being stored as one tiny file per shuffle partition."""
+    return frame.coalesce(max(1, math.ceil(max_rows / _ROWS_PER_FILE)))
+
+
 class Scratch:
     """A new shared folder for intermediate results, which is deleted when the ``with`` block ends.
 
