@@ -54,6 +54,11 @@ def test_no_close_pair_is_lost_when_crowded_buckets_are_divided(spark, max_dista
         assert_rows(line_dedup.close_pairs(frame, max_distance, scratch, bucket_size), expected)
 
 
+def test_a_long_line_is_hashed_like_a_short_one_with_the_same_votes(spark):
+    rows = line_dedup.hashed_lines(documents(spark, {n: f"{prose(1, 9)} " * n for n in (1, 200, 2000)})).collect()
+    assert len(rows) == 3 and len({row.simhash for row in rows}) == 1
+
+
 def test_edit_similarity_is_exact_at_the_threshold(spark):
     long = prose(5, 1500)
     cases = [("a" * 20, "a" * 17, True), ("a" * 20, "a" * 16, False), ("é" * 400, "é" * 340 + "b" * 60, True)]
