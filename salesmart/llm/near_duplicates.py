@@ -17,13 +17,15 @@ from salesmart.llm.lsh_forest import Forest
 from salesmart.llm.rows import doc_id_of, document_key, pack, unpack
 from salesmart.operators.graphs import connected_components
 from salesmart.operators.joins import lookup_join
-from salesmart.sinks.workspace import Scratch, stash
+from salesmart.sinks.workspace import Scratch, in_few_files, stash
 
 # A block holds about this many texts at most, and fewer if they are longer than the second number of shingles.
 BLOCK_TEXTS = 256
 _SHINGLES_PER_TEXT = 2048
 # Neighbours on either side of a partition's edge do not meet in that tree, so partitions are kept long.
 _ENTRIES_PER_TASK = 2**18
+# A row with a signature or a text takes the room of about this many narrow ones.
+_ROW_WEIGHT = 16
 
 
 def near_duplicate_groups(documents: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -54,12 +56,18 @@ def _first_of_groups(documents: DataFrame, forest: Forest, block_texts: int) ->
     signature = "key struct<id: long, variant: int>, n_shingles long, digest binary, labels binary, sketch binary"
     with Scratch(documents.sparkSession) as scratch:
         signed = scratch.stash(texts.mapInArrow(forest.sign, signature))
+        rows = signed.count()
+
+        def keep(frame: DataFrame) -> DataFrame:
+            return scratch.stash(in_few_files(frame, rows * _ROW_WEIGHT))
+
         shared = [F.first(name).alias(name) for name in ("n_shingles", "labels", "sketch")]
         sets = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"), *shared)
-        nodes = scratch.stash(sets.withColumn("node", F.monotonically_increasing_id()))
+        nodes = keep(sets.withColumn("node", F.monotonically_increasing_id()))
 
-        members = _neighbourhoods(nodes, scratch.stash(_candidate_edges(nodes, forest)), block_texts, scratch)
-        members = scratch.stash(texts.join(members, "key").dropDuplicates(["key"]))
+        edges = scratch.stash(_candidate_edges(nodes, rows, forest))
+        members = keep(_neighbourhoods(nodes, edges, block_texts, scratch))
+        members = keep(texts.join(_with_blocks_and_hubs(members), "key").dropDuplicates(["key"]))
         components = connected_components(_exact_links(members, forest, scratch), scratch)
 
         grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -68,26 +76,26 @@ def _first_of_groups(documents: DataFrame, forest: Forest, block_texts: int) ->
         return stash(answers.selectExpr("key", "n_shingles", "coalesce(first, key) AS first"))
 
 
-def _candidate_edges(nodes: DataFrame, forest: Forest) -> DataFrame:
+def _candidate_edges(nodes: DataFrame, rows: int, forest: Forest) -> DataFrame:
     paths = F.array(*(F.substring("labels", tree * forest.depth + 1, forest.depth) for tree in range(forest.trees)))
     entries = nodes.select(F.posexplode(paths).alias("tree", "path"), "sketch", "node")
     # Nodes with the same path lie in a different order in every tree.
     order = ["tree", "path", F.xxhash64("tree", "sketch")]
-    tasks = max(1, math.ceil(nodes.count() * forest.trees / _ENTRIES_PER_TASK))
+    tasks = max(1, math.ceil(rows * forest.trees / _ENTRIES_PER_TASK))
     trees = entries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return trees.mapInArrow(forest.walk, "a long, b long, depth long")
 
 
 def _neighbourhoods(nodes: DataFrame, edges: DataFrame, block_texts: int, scratch: Scratch) -> DataFrame:
-    """The nodes that have a candidate, with their neighbourhood, its number of ``blocks``, and their ``load`` on one.
-
-    The hub is the node that lies deepest in crowded regions over all trees.
-    """
+    """The nodes that have a candidate, with their ``neighbourhood`` and their ``load`` on a block."""
     depths = edges.groupBy(F.col("a").alias("node")).agg(F.sum("depth").alias("depth"))
     found = depths.join(connected_components(edges, scratch), "node", "left").join(nodes, "node")
     load = f"least(1, greatest(1, n_shingles / {_SHINGLES_PER_TEXT}) / {block_texts}) AS load"
-    neighbourhood = "coalesce(component, node) AS neighbourhood"
-    members = scratch.stash(found.selectExpr("node", "key", "depth", neighbourhood, load))
+    return found.selectExpr("node", "key", "depth", "coalesce(component, node) AS neighbourhood", load)
+
+
+def _with_blocks_and_hubs(members: DataFrame) -> DataFrame:
+    """Add the neighbourhood's number of ``blocks``. Its hub lies deepest in crowded regions over all trees."""
     totals = members.groupBy("neighbourhood").agg(
         F.expr("ceil(sum(load)) AS blocks"), F.expr("max_by(node, (depth, node)) AS hub")
     )
