@@ -49,7 +49,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def _weighted_terms() -> Column:
-    """Each distinct word's hash ``term``, its ``weight``, and the ``ceiling`` that the text's winning scores stay under."""
+    """Each distinct word's hash ``term``, its ``weight``, and the ``ceiling`` for the text's winning scores."""
 
     def runs(terms: Column) -> Column:
         last_places = F.transform(terms, lambda term, place: F.when(~term.eqNullSafe(F.get(terms, place + 1)), place))
@@ -88,4 +88,5 @@ def _scored_sample(number: int) -> Column:
     level = f"floor(ln({u1} / weight) / ln({u1} * {u2}))"
     lowest = packed(f"{c} * {u2}", bits)
     higher = packed(f"{c} * {u2} * pow({u1} * {u2}, {level})", f"xxhash64({bits}, {level})")
-    return F.expr(f"CASE WHEN weight * {u2} >= 1 THEN {higher} WHEN (1 - {u3} * {u4}) * {u2} < ceiling THEN {lowest} END")
+    may_win = f"(1 - {u3} * {u4}) * {u2} < ceiling"
+    return F.expr(f"CASE WHEN weight * {u2} >= 1 THEN {higher} WHEN {may_win} THEN {lowest} END")

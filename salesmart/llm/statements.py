@@ -10,7 +10,8 @@ windows AS (
     FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ),
 judged AS (
-    SELECT doc_id, place, word, width = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS late
+    SELECT doc_id, place, word,
+           width = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS late
     FROM windows
 ),
 covered AS (SELECT *, bool_or(late) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM judged)

@@ -19,7 +19,8 @@ def test_likeness_estimates_the_weighted_similarity(spark):
         for side, counts in enumerate(mixes[number % 4]):
             texts[2 * number + side] = "".join(f"{term} " * count for term, count in zip(terms, counts, strict=True))
     prints = dict(fingerprint_documents(documents(spark, texts)).collect())
-    pairs = literal_rows(spark, [(n, prints[2 * n], prints[2 * n + 1]) for n in range(400)], "n int, a string, b string")
+    rows = [(n, prints[2 * n], prints[2 * n + 1]) for n in range(400)]
+    pairs = literal_rows(spark, rows, "n int, a string, b string")
     found = dict(pairs.select("n", likeness("a", "b")).collect())
     for mix in range(4):
         exact, estimates = brute_force.weighted_jaccard(texts[2 * mix], texts[2 * mix + 1]), list(range(mix, 400, 4))

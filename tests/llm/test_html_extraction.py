@@ -33,10 +33,10 @@ def test_the_samples_give_exactly_their_articles(spark, sample_dir):
         ('<title>t</title><script>"</p>"</script><p title="a>b">x<!-- <p>no --></p><style>', ["x"]),
         ("<article><header><h1>H</h1><p>by</p></header><p>a</p><footer>f</footer></article><p>out</p>", ["H", "a"]),
         ("<article><ul><li>a<li><a href=x>b</a></ul><table><tr><td>c<td>d<tr><td>e</table></article>", list("abcde")),
-        ("<main><p>a</p><div class=topAd>x</div><p hidden>x</p><form>x</form><p>b<button>x</button></main>", ["a", "b"]),
-        ("<form><div class=has-sidebar><h1>H</h1><p>a</p><div id=comments><p>long x</p></div></div></form>", ["H", "a"]),
+        ("<main><p>a</p><div class=topAd>x</div><p hidden>x</p><form>x</form><p>b<button>x</button>", ["a", "b"]),
+        ("<form><div class=has-sidebar><h1>H</h1><p>a</p><div id=comments><p>long x</p></div></div>", ["H", "a"]),
         ("<div><h1>H</h1><p>a</p><div><h3>2 comments</h3><p>x</p></div><div><a>x</a> <a>x</a></div></div>", ["H", "a"]),
-        ("<div><h1>H</h1></div><div><section><p>aaaa</p></section><section><p>b</p></section></div>", ["H", "aaaa", "b"]),
+        ("<div><h1>H</h1></div><div><section><p>aaaa</p></section><section><p>b</p></section>", ["H", "aaaa", "b"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("<p>a &#" + "9" * 5000 + "; b <a href='never closed", ["a � b"]),
         ("<nav>only a menu</nav>", []),
@@ -82,7 +82,8 @@ def test_constant_nodes_are_template_and_the_varying_slot_is_content(spark):
     for number in range(12):
         # One article is shorter than its remark; the other pages show where it stands.
         paragraphs = [prose(number, 3 if number == 0 else 60), prose(number + 100, 2)]
-        cases.append((f"https://Plain.example:8080/{number}", unlabelled_page(paragraphs, prose(-number - 1, 20)), paragraphs))
+        markup = unlabelled_page(paragraphs, prose(number + 200, 20))
+        cases.append((f"https://Plain.example:8080/{number}", markup, paragraphs))
     for number in range(9):
         paragraphs = ["Headline", prose("same", 30), prose("also", 30), edited(prose("story", 30), number // 2)]
         markup = "<article><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p></article>".format(*paragraphs)

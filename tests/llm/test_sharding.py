@@ -38,7 +38,8 @@ def test_copies_from_one_source_fill_as_many_shards_as_the_target_asks(spark):
 
 
 def test_cuts_alternate_with_the_widest_dimension(spark):
-    grid = literal_rows(spark, [(x * 8 + y, x, y * 0.5) for x in range(8) for y in range(8)], "doc_id long, x int, y double")
+    points = [(x * 8 + y, x, y * 0.5) for x in range(8) for y in range(8)]
+    grid = literal_rows(spark, points, "doc_id long, x int, y double")
     rows = sharding.assign_shards(grid, ["x", "y"], shards=4, size=F.lit(1)).collect()
     assert all(row.shard == 2 * (row.x >= 4) + (row.y >= 2) for row in rows)
 
