@@ -62,8 +62,9 @@ class MarketData:
         return rows.orderBy(*map(F.desc, report.descending), *report.ascending)
 
     def symbol_overview(self) -> DataFrame:
-        """For each symbol with prices, how many rows the datasets and the monthly report hold, and its peak turnover."""
-        bars = self.prices.groupBy("symbol").agg(F.expr("count(*) AS price_rows"), F.expr("max(trade_date) AS last_date"))
+        """Each priced symbol's rows in the datasets and in the monthly report, and its peak turnover."""
+        last_date = F.max("trade_date").alias("last_date")
+        bars = self.prices.groupBy("symbol").agg(F.count("*").alias("price_rows"), last_date)
         listed = self.symbols.groupBy("symbol").agg(F.count("*").alias("metadata_rows"))
         months = self.report("monthly_volatility").groupBy("symbol")
         reported = months.agg(F.count("*").alias("report_rows"), F.max("turnover_average").alias("peak_turnover"))

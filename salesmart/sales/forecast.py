@@ -90,9 +90,8 @@ def _with_season(trends: DataFrame) -> DataFrame:
         return f"avg(if(month BETWEEN -12 AND -1, {figure}, NULL)) {_OWN_MONTHS}"
 
     deviation = f"CASE WHEN month < 0 AND span >= 12 THEN {_blended('units - trend', 'trend')} END"
-    wave = " + ".join(
-        f"2 * {phase} * {over_one_year(f'usual * {phase}')}" for phase in ("cos(month * pi() / 6)", "sin(month * pi() / 6)")
-    )
+    phases = ("cos(month * pi() / 6)", "sin(month * pi() / 6)")
+    wave = " + ".join(f"2 * {phase} * {over_one_year(f'usual * {phase}')}" for phase in phases)
     scatter = _weighted_mean("pow(deviation - usual, 2)", _SAME_MONTH_EACH_YEAR)
     noise = f"try_divide({scatter}, count(deviation) {_SAME_MONTH_EACH_YEAR} - 1)"
     repeatability = f"1 - try_divide({over_one_year('noise')}, {over_one_year('pow(usual - wave, 2)')})"

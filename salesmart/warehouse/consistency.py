@@ -41,8 +41,9 @@ def publish_consistent_copy(lines: DataFrame, database: Database, load_time: dat
             ready = order.get_ready()
             concurrently(database.spark, publish, ready)
             order.done(*ready)
-    counts = {"valid_rows": "true"} | {f"{kind}_rows": f"reason = '{kind}'" for kind in ("superseded", "orphan", "dependent")}
-    return extracts.count_outcomes(dict.fromkeys(LAYOUTS, database), counts | {"published_rows": "reason = 'loaded'"})
+    set_aside = {f"{kind}_rows": f"reason = '{kind}'" for kind in ("superseded", "orphan", "dependent")}
+    counts = {"valid_rows": "true", **set_aside, "published_rows": "reason = 'loaded'"}
+    return extracts.count_outcomes(dict.fromkeys(LAYOUTS, database), counts)
 
 
 def _judged(valid: DataFrame, name: str, database: Database, delivered: set[str]) -> DataFrame:
@@ -64,4 +65,5 @@ def _current_keys(name: str, database: Database) -> DataFrame:
     """The keys of a finished table's current records, and whether each was published."""
     layout = LAYOUTS[name]
     set_aside = database.table(f"{layout.table}_quarantine").where("reason != 'superseded'")
-    return database.table(layout.table).selectExpr(*layout.key, "true").union(set_aside.selectExpr(*layout.key, "false"))
+    published = database.table(layout.table)
+    return published.selectExpr(*layout.key, "true").union(set_aside.selectExpr(*layout.key, "false"))

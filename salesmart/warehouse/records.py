@@ -107,7 +107,8 @@ def _quoted_records(lines: DataFrame) -> DataFrame:
     )
     earlier_lines = Window.partitionBy(*_FILE, "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     continues = (F.col("switches_before") + F.count("switch").over(earlier_lines)) % 2 == 1
-    start = F.when(continues, F.greatest("switch_before", F.max("switch").over(earlier_lines))).otherwise(F.col("switch"))
+    latest_switch = F.greatest("switch_before", F.max("switch").over(earlier_lines))
+    start = F.when(continues, latest_switch).otherwise(F.col("switch"))
     placed = marked.join(blocks, [*_FILE, "block"]).withColumn("start", start)
     # An unfinished record may be the rest of a huge file, so its first line stands for it.
     spanning = (

@@ -43,10 +43,12 @@ def test_random_quoting_across_blocks_of_lines(spark, monkeypatch):
     monkeypatch.setattr(records, "_BLOCK_LINES", 4)
     rng = random.Random(1)
     # Made-up files of stray quotes, tabs and line endings.
-    files = {f"{n}.csv": ["".join(rng.choices('""\ta\\é\r', k=rng.randrange(6))) for _ in range(n)] for n in range(1, 60)}
+    alphabet = '""\ta\\é\r'
+    files = {f"{n}.csv": ["".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in range(n)] for n in range(1, 60)}
     lines = [row for name, texts in files.items() for row in landed("Shift", *texts, file_name=name)]
     found = records.records_of(frame(spark, "warehouse_lines", lines), ["Shift"])
-    split = found.selectExpr("file_name", "line_no", "multi_line", f"if(flaw IS NULL, {records.cells_sql('Shift')}, NULL)")
+    whole_cells = f"if(flaw IS NULL, {records.cells_sql('Shift')}, NULL)"
+    split = found.selectExpr("file_name", "line_no", "multi_line", whole_cells)
     assert_rows(split, [(name, *record) for name, texts in files.items() for record in quoted_records(texts)])
 
 
@@ -55,9 +57,9 @@ def test_every_record_is_accounted_for(spark, sample_dir, valid):
     for name in records.QUOTED:
         found, layout = judged_records(sample_dir)[name], LAYOUTS[name]
         outcomes = Counter(record["outcome"] for record in found)
-        values = [(record[column], layout.fields[column].cell) for record in valid[name] for column in layout.stored_columns]
+        values = [(row[column], layout.fields[column].cell) for row in valid[name] for column in layout.stored_columns]
         characters = sum(len(value or "") for value, kind in values if kind in (cells.TEXT, cells.PADDED_TEXT))
-        counts = (len(found), sum(record["spans"] for record in found), *value_of(outcomes, ["malformed", "rule", "valid"]))
+        counts = (len(found), sum(row["spans"] for row in found), *value_of(outcomes, ["malformed", "rule", "valid"]))
         expected.append((name, *counts, sum(value is None for value, _ in values), characters))
     assert_rows(QUERIES["load_quoted_extracts"](spark, sample_dir), expected)
     assert "5 shipped" in spark.table("sales.salesorderheader").schema["status"].metadata["comment"]
@@ -72,7 +74,8 @@ def test_all_keys_are_checked(spark, sample_dir, valid):
             broken = [count for value, count in holders.items() if None not in value and value not in known]
         else:
             broken = [count for count in holders.values() if count > 1]
-        parts = (key.table, key.kind, ",".join(key.columns).replace("documentnode", "doc"), key.parent and key.parent.table)
+        columns = ",".join(key.columns).replace("documentnode", "doc")
+        parts = (key.table, key.kind, columns, key.parent and key.parent.table)
         expected.append((*parts, holders.total(), len(broken), sum(broken), "violated" if broken else "holds"))
     assert_rows(QUERIES["installed_key_checks"](spark, sample_dir), expected)
 
