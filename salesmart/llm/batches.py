@@ -8,12 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from salesmart.llm.rows import pack, unpack
-
 # Working arrays are some tens of times the size of the text, so tasks take on this much of it at a time.
 SLICE_LENGTH = 4 * 2**20
 
@@ -90,15 +87,19 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, length: int = SLICE_L
 
 
 def with_computed(
-    frame: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence[pa.Array]], results: str
+    frame: DataFrame, source: str, compute: Callable[[pa.Array], Sequence[pa.Array]], results: str, keep_source: bool
 ) -> DataFrame:
     """Add the columns declared in ``results``, which ``compute`` makes from slices of a text or list column."""
-    packed = pack(frame, source.alias("source"))
     added = StructType.fromDDL(results)
-    schema = StructType([packed.schema["row"], *added])
+    dropped = added.names if keep_source else [*added.names, source]
+    own = StructType([field for field in frame.schema if field.name.lower() not in dropped])
+    schema = StructType([*own, *added])
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "source"):
-            yield pa.record_batch([batch["row"], *compute(batch["source"])], schema.names)
+        for batch in slices(batches, source):
+            yield pa.record_batch([*batch.select(own.names).columns, *compute(batch[source])], schema.names)
 
-    return unpack(packed.mapInArrow(extended, schema), **{name: F.col(name) for name in added.names})
+    # Spark reads the columns of a mapped frame by name, and would take a dot in one for nesting.
+    numbered = frame.toDF(*(f"column_{number}" for number in range(len(frame.columns))))
+    names = frame.columns
+    return numbered.mapInArrow(lambda batches: extended(batch.rename_columns(names) for batch in batches), schema)

@@ -40,31 +40,32 @@ _PLAIN_SAMPLE = " camelCaseÉtéß"
 _LONG_FRAGMENT = 96
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer_file: str, keep_text: bool = True) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to every row. A null text counts as empty; nothing is added or cut off.
 
     The file is read where this is called, and its tables, a few megabytes, go to the tasks.
     """
     vocabulary = Vocabulary(tokenizer_file)
-    encoded = with_computed(documents, F.col("text"), lambda texts: [vocabulary.encode(texts)], "token_ids array<int>")
+    ids = "token_ids array<int>"
+    encoded = with_computed(documents, "text", lambda texts: [vocabulary.encode(texts)], ids, keep_text)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add the text ``decoded`` from ``token_ids``. Null gives an empty text, and unknown ids are skipped."""
     vocabulary = Vocabulary(tokenizer_file)
-    return with_computed(encoded, F.col("token_ids"), lambda ids: [vocabulary.decode(ids)], "decoded string")
+    return with_computed(encoded, "token_ids", lambda ids: [vocabulary.decode(ids)], "decoded string", keep_source=True)
 
 
 def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Encode and decode in one pass. Adds ``token_bytes``, the ids as little-endian 32-bit numbers, and ``decoded``."""
+    """In one pass, replace ``text`` by ``token_bytes``, its ids as little-endian 32-bit numbers, and ``decoded``."""
     vocabulary = Vocabulary(tokenizer_file)
 
     def both_ways(texts: pa.Array) -> list[pa.Array]:
         ids = vocabulary.encode(texts)
         return [_as_binary(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()), vocabulary.decode(ids)]
 
-    return with_computed(documents, F.col("text"), both_ways, "token_bytes binary, decoded string")
+    return with_computed(documents, "text", both_ways, "token_bytes binary, decoded string", keep_source=False)
 
 
 class _Habits(NamedTuple):

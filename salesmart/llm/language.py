@@ -85,13 +85,13 @@ def learn_languages(
         return _bit_sliced(sorted(filters.collect(), key=lambda row: (-row.total, row.lang)), size)
 
 
-def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
+def identify_languages(documents: DataFrame, filters: LanguageFilters, keep_text: bool = True) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1 to every row, from its whole text and nothing else.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows no
     language. A tie goes to the language with the most training text, then to the first by name.
     """
-    return with_computed(documents, F.col("text"), filters.predict, "lang_pred string, score double")
+    return with_computed(documents, "text", filters.predict, "lang_pred string, score double", keep_text)
 
 
 def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:

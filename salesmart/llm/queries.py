@@ -89,4 +89,4 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
     documents = read_documents(spark, data_dir).withColumn("held_out", held_out)
     filters = language.learn_languages(documents.where("NOT held_out"))
-    return language.identify_languages(documents.select("doc_id", "held_out", "text"), filters).drop("text")
+    return language.identify_languages(documents.select("doc_id", "held_out", "text"), filters, keep_text=False)
