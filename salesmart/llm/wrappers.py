@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Collection
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import xxhash
@@ -22,6 +22,7 @@ _FURNITURE_CAPTION = re.compile(
 )
 _HEADLINE_BONUS = 4
 _MENU_PROSE_SHARE = 0.3
+_PARAGRAPH_CHARS = 80
 
 
 def simple_tree_matching(left: Shape, right: Shape) -> list[tuple[int, int]]:
@@ -34,7 +35,7 @@ def simple_tree_matching(left: Shape, right: Shape) -> list[tuple[int, int]]:
         while ours and theirs and ours[end][1] == theirs[end][1]:
             (our_start, child), (their_start, _) = ours.pop(end), theirs.pop(end)
             pairs += [(our_start + node, their_start + node) for node in range(child[1])]
-    # Each cell holds the best count so far and the chain of matched children that reaches it.
+    # Each cell holds the best count so far and the trail of matched children that reaches it.
     best = [(0, None)] * (len(theirs) + 1)
     for our_start, child in ours:
         above, best = best, [(0, None)]
@@ -42,9 +43,9 @@ def simple_tree_matching(left: Shape, right: Shape) -> list[tuple[int, int]]:
             inner = simple_tree_matching(child, other)
             matched = (above[column][0] + len(inner), (above[column][1], our_start, their_start, inner))
             best.append(max(above[column + 1], best[column], matched, key=lambda cell: cell[0]))
-    chain = best[-1][1]
-    while chain:
-        chain, our_start, their_start, inner = chain
+    trail = best[-1][1]
+    while trail:
+        trail, our_start, their_start, inner = trail
         pairs += [(our_start + ours_at, their_start + theirs_at) for ours_at, theirs_at in inner]
     return pairs
 
@@ -76,18 +77,28 @@ class SlottedPage:
         self.visible = self._outside_furniture()
 
     def article(self, template: Collection[int] = (), slot: int | None = None) -> Article:
-        """The article in the given slot, or else where the blocks that are not ``template`` suggest."""
+        """The article, where the blocks that are not ``template`` suggest.
+
+        A suggestion that the headline does not back gives way to the ``slot`` in which the host keeps its articles.
+        """
         varying = [number for number in self.visible if number not in template]
-        headlines = [number for number in varying if self.blocks[number].element.tag == "h1"]
-        in_articles = [number for number in headlines if self.blocks[number].element.closest("article", "main")]
-        headline = (in_articles or headlines)[:1]
-        if slot is None:
-            holder = self._likeliest_holder(varying, *headline)
-        else:
-            holder = next(element for element in self.elements if self.slots[element] == slot)
-        above = [number for number in headline if number < holder.start and holder.tag != "article"]
-        inside = [number for number in self.visible if holder.start <= number < holder.end]
-        return Article(self.slots[holder], above + inside, self.blocks[headline[0]].text if headline else None)
+        headline = self._headline(varying)
+        holder, is_backed = self._likeliest_holder(varying, headline)
+        if slot is not None and not is_backed:
+            in_slot = (element for element in self.elements if self.slots[element] == slot)
+            holder = max(in_slot, key=lambda held: sum(block.prose for block in self.blocks[held.start : held.end]))
+        blocks = [number for number in self.visible if holder.start <= number < holder.end]
+        if headline is None:
+            return Article(self.slots[holder], blocks, None)
+        if headline < holder.start and self._headline(blocks) is None:
+            blocks.insert(0, headline)
+        return Article(self.slots[holder], blocks, self.blocks[headline].text)
+
+    def _headline(self, numbers: list[int]) -> int | None:
+        """The first ``h1`` in an article, or else the first that is more than a link, as a site's name is."""
+        tops = [number for number in numbers if self.blocks[number].element.tag == "h1"]
+        in_articles = (number for number in tops if self.blocks[number].element.closest("article", "main"))
+        return next(chain(in_articles, (number for number in tops if self.blocks[number].prose)), None)
 
     def _shape(self, element: Element, slot: int) -> Shape:
         self.slots[element] = slot
@@ -131,10 +142,10 @@ class SlottedPage:
         first = held[0]
         return is_menu or bool(first.element.parent is element and _FURNITURE_CAPTION.fullmatch(first.text))
 
-    def _likeliest_holder(self, varying: list[int], headline: int | None = None) -> Element:
-        """The ``article`` with the headline, or the element with the most varying prose, favouring the headline's."""
+    def _likeliest_holder(self, varying: list[int], headline: int | None) -> tuple[Element, bool]:
+        """The element with the most varying prose, and whether it follows the headline, which counts for it."""
         if headline is not None and (article := self.blocks[headline].element.closest("article")):
-            return article
+            return article, True
         scores, opening = Counter(), None
         for number in varying:
             element = self.blocks[number].element
@@ -143,15 +154,16 @@ class SlottedPage:
                 holder = holder.parent
             holder = element.closest("article") or holder or element
             scores[holder] += self.blocks[number].prose
-            if opening is None and headline is not None and number > headline and element.tag == "p":
+            is_paragraph = element.tag == "p" or self.blocks[number].prose >= _PARAGRAPH_CHARS
+            if opening is None and headline is not None and number > headline and is_paragraph:
                 opening = holder
         if not scores:
-            return self.elements[0]
+            return self.elements[0], False
         holder = max(scores, key=lambda element: scores[element] * (_HEADLINE_BONUS if element is opening else 1))
         # An article may be divided into like sections, or have a part of its text in an inner element.
         while (parent := holder.parent) and holder.tag not in ("article", "main"):
-            like = [other for other in parent.children if other.label == holder.label != "div" and scores[other]]
-            if len(like) < 2 and parent is not opening:
+            like = [other for other in parent.children if other.label == holder.label and scores[other]]
+            if (len(like) < 2 or holder.label in ("div", "td")) and parent is not opening:
                 break
             holder = parent
-        return holder
+        return holder, opening is not None and holder.start <= opening.start < holder.end

@@ -40,8 +40,9 @@ def test_the_samples_give_exactly_their_articles(spark, sample_dir):
         ("<div>" * 5000 + "deep", ["deep"]),
         ("<p>a &#" + "9" * 5000 + "; b <a href='never closed", ["a � b"]),
         ("<nav>only a menu</nav>", []),
+        ("<h1><a>Site</a></h1><table><tr><td><a>x</a><td><h1>H</h1><p>aa<p>b<td><p>longer</table>", ["H", "aa", "b"]),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_a_lone_page_is_read_by_its_markup(markup, blocks):
     page = SlottedPage(markup)
