@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.statistics import sample_std, varies
 from salesmart.market.series import daily_returns
-from salesmart.sinks.workspace import checkpoint
+from salesmart.sinks.workspace import checkpoint, stash
 
 MIN_RETURNS = 20
 RISK_FEATURES = ("volatility", "liquidity")
@@ -15,7 +15,7 @@ RISK_FEATURES = ("volatility", "liquidity")
 
 def market_betas(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """The least-squares line of each symbol's returns on the market's, which is the mean of all returns."""
-    returns = daily_returns(prices)
+    returns = stash(daily_returns(prices).select("symbol", "trade_date", "day_return"))
     market = returns.groupBy("trade_date").agg(F.avg("day_return").alias("market_return"))
     # The market has one row per calendar day at most, however many symbols there are.
     fits = (

@@ -1,7 +1,5 @@
 """The command line reaches the jobs and reports their outcome."""
 
-from pathlib import Path
-
 from salesmart.cli import main
 from salesmart.queries import QUERIES
 
@@ -34,7 +32,7 @@ def test_a_stream_goes_on_from_its_folder(spark, odd_dir, tmp_path, capsys):
     for _ in range(2):
         assert main(["stream", odd_dir, "stream_latest_price_change", str(tmp_path)]) == 0
         assert "NA|" in capsys.readouterr().out
-    assert len(list((tmp_path / "result/1").iterdir())) == 1
+    assert len(list((tmp_path / "progress/commits").glob("[0-9]"))) == 1
 
 
 def test_a_second_merge_inserts_nothing(spark, odd_dir, tmp_path, capsys):
@@ -43,7 +41,7 @@ def test_a_second_merge_inserts_nothing(spark, odd_dir, tmp_path, capsys):
         assert ("inserted" in capsys.readouterr().out) == inserts
 
 
-def test_an_export_names_its_folders(spark, odd_dir, tmp_path, capsys):
+def test_an_export_lies_where_the_market_job_reads(spark, odd_dir, tmp_path):
     assert main(["export", odd_dir, str(tmp_path)]) == 0
-    metadata, prices = map(Path, capsys.readouterr().out.splitlines())
+    metadata, prices = tmp_path / "meta", tmp_path / "hist"
     assert list(metadata.glob("*.csv")) and (prices / "NA.csv").exists()
