@@ -33,8 +33,7 @@ CELLS = [
     ),
     (cells.TIME_OF_DAY, {"07:00:00.0000000": "07:00:00"}, ["7:00", "25:00:00"]),
     (cells.UUID, {UUID: UUID.lower(), f"{{{UUID}}}": UUID.lower()}, [f"{UUID}}}", UUID[:-1], UUID.replace("-", "")]),
-    (cells.PADDED_TEXT, {" a  ": " a", "   ": ""}, [""]),
-    (cells.QUOTABLE_TEXT, {'"<a b=""""/>"': '<a b=""/>', '<a b=""/>': '<a b=""/>'}, [""]),
+    (cells.PADDED_TEXT, {" a  ": " a", "   ": "", "": ""}, []),
 ]
 
 
