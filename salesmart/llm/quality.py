@@ -5,6 +5,7 @@ shrunk towards that of all hosts, with a beta prior fitted to them, so that two
 condemn a small host while a large one is judged on its own record.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -113,23 +114,32 @@ def drop_rejected(documents: DataFrame, host: Column | str = "source", rules: Ru
 
 
 def _repeated_words(text_words: Column) -> Column:
-    count = F.greatest(F.size(text_words) - (REPEAT_WINDOW - 1), F.lit(0))
+    """Sorting numbers finds the few windows that share a hash, and only those are compared word by word."""
 
-    def covered(windows: Column) -> Column:
-        # Windows whose hashes all differ are all different, which spares most texts the sorting.
-        may_repeat = F.size(F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))) < count
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        return F.when(may_repeat, let(let(F.sort_array(placed), _repeated_starts), _words_covered)).otherwise(0)
+    def window(start: Column, step: int = 1) -> list[Column]:
+        return [text_words[start + shift] for shift in range(0, REPEAT_WINDOW, step)]
 
-    return let(F.arrays_zip(*(F.slice(text_words, shift + 1, count) for shift in range(REPEAT_WINDOW))), covered)
+    def spelled_out(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
+    starts = F.sequence(F.lit(0), F.size(text_words) - REPEAT_WINDOW)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start, step=2)), 31) + start)
+    suspects = F.transform(_with_twins(hashed, lambda number: F.shiftright(number, 31)), spelled_out)
+    repeated = F.sort_array(_with_twins(suspects, lambda suspect: suspect["words"])["start"])
+    return F.when(F.size(text_words) > REPEAT_WINDOW, let(repeated, _words_covered)).otherwise(0)
 
-def _repeated_starts(ordered: Column) -> Column:
-    def has_twin(window: Column, index: Column) -> Column:
-        before, after = (F.get(ordered, index + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
 
-    return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _with_twins(elements: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The elements that share their leading part with another."""
+
+    def among_neighbours(ordered: Column) -> Column:
+        def has_twin(element: Column, index: Column) -> Column:
+            return leading_part(element).isin(*(leading_part(F.get(ordered, index + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(elements), among_neighbours)
 
 
 def _words_covered(starts: Column) -> Column:
