@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.expressions import WORD, let, words
-from salesmart.llm.rows import pack, unpack
+from salesmart.llm.rows import document_key, pack, unpack
 from salesmart.operators.joins import lookup_join
 from salesmart.sinks.workspace import stash
 
@@ -108,9 +108,10 @@ def judge(measured: DataFrame, host: Column | str = "source", rules: Rules = Rul
 
 
 def drop_rejected(documents: DataFrame, host: Column | str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge`` keeps, with their own columns."""
-    carried = pack(documents, "text", host).toDF("document", "text", "host")
-    return judge(measure(carried), "host", rules).where("kept").select("document.*")
+    """The rows that ``judge`` keeps, with their own columns. Each text is measured once."""
+    keyed = pack(documents, document_key(), host, "text").toDF("row", "key", "host", "text")
+    judged = judge(stash(measure(keyed.drop("row")).drop("text")), "host", rules)
+    return unpack(lookup_join(keyed, judged.where("NOT kept").select("key", "host"), ["key", "host"], "left_anti"))
 
 
 def _repeated_words(text_words: Column) -> Column:
