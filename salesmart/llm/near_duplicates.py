@@ -90,7 +90,7 @@ def _neighbourhoods(nodes: DataFrame, edges: DataFrame, block_texts: int, scratc
     """The nodes that have a candidate, with their ``neighbourhood`` and their ``load`` on a block."""
     depths = edges.groupBy(F.col("a").alias("node")).agg(F.sum("depth").alias("depth"))
     found = depths.join(connected_components(edges, scratch), "node", "left").join(nodes, "node")
-    load = f"least(1, greatest(1, n_shingles / {_SHINGLES_PER_TEXT}) / {block_texts}) AS load"
+    load = f"cast(least(1, greatest(1, n_shingles / {_SHINGLES_PER_TEXT}) / {block_texts}) AS decimal(9, 8)) AS load"
     return found.selectExpr("node", "key", "depth", "coalesce(component, node) AS neighbourhood", load)
 
 

@@ -83,7 +83,9 @@ def _repeated_spans(keyed: DataFrame, depth: int, group_suffixes: int) -> DataFr
         return repeats_in_group(parcels, depth, 2 * group_suffixes, groups)
 
     return (
-        texts.mapInArrow(partial(deal, depth=depth, crowded=crowded, groups=groups), PARCEL)
+        # Sorting makes a repeated task cut the same slices, and so send the same parcels.
+        texts.sortWithinPartitions("id", "variant")
+        .mapInArrow(partial(deal, depth=depth, crowded=crowded, groups=groups), PARCEL)
         .groupBy("group")
         .applyInArrow(repeats, PARCEL)
         .groupBy("group")
