@@ -97,7 +97,7 @@ def _neighbourhoods(nodes: DataFrame, edges: DataFrame, block_texts: int, scratc
 def _with_blocks_and_hubs(members: DataFrame) -> DataFrame:
     """Add the neighbourhood's number of ``blocks``. Its hub lies deepest in crowded regions over all trees."""
     totals = members.groupBy("neighbourhood").agg(
-        F.expr("ceil(sum(load)) AS blocks"), F.expr("max_by(node, (depth, node)) AS hub")
+        F.expr("bigint(ceil(sum(load))) AS blocks"), F.expr("max_by(node, (depth, node)) AS hub")
     )
     return lookup_join(members, totals, ["neighbourhood"]).withColumn("is_hub", F.expr("node = hub"))
 
@@ -118,7 +118,7 @@ def _exact_links(members: DataFrame, forest: Forest, scratch: Scratch) -> DataFr
     strays = scratch.stash(members.where("blocks > 1").join(apart, "node", "left_semi"))
     if strays.isEmpty():
         return within
-    bands = strays.groupBy("neighbourhood").agg(F.expr("ceil(sum(load)) AS bands"))
+    bands = strays.groupBy("neighbourhood").agg(F.expr("bigint(ceil(sum(load))) AS bands"))
     seekers, sought = (lookup_join(side, bands, ["neighbourhood"], "inner") for side in (strays, members))
     seekers = dealt(dealt(seekers, "band", "bands"), "block", "blocks", to_all="true")
     sought = dealt(dealt(sought, "band", "bands", to_all="true"), "block", "blocks")
