@@ -84,6 +84,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, length: int = SLICE_L
         starts = offsets_of(measure(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_offsets(starts // length)):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and would hold on to this memory while later stages need it.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def with_computed(
