@@ -21,34 +21,37 @@ def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> Da
     ``scratch``, the passes and the result are kept there and go with it.
     """
     keep = scratch.stash if scratch else stash
-    links = keep(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
-    while tangled_links := _links_unless_stars(links):
-        # Neither step adds a link.
-        links = keep(in_few_files(_small_star(_large_star(links)), tangled_links))
-    return links.withColumnRenamed("parent", "component")
+    links = keep(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
+    # Neither step adds a link.
+    max_links = links.count()
+    while True:
+        children = keep(in_few_files(_children(links), max_links))
+        forked, chained = children.agg(F.bool_or("is_fork"), F.bool_or("is_parent")).first()
+        if not (forked or chained):
+            return children.selectExpr("node", "lowest AS component")
+        links = keep(in_few_files(_large_star(links, children), max_links))
+        # The small star changes only nodes with several parents, and the large star makes no new ones.
+        if forked:
+            links = keep(in_few_files(_small_star(links), max_links))
 
 
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _children(links: DataFrame) -> DataFrame:
+    """Each ``node`` with a parent: its ``lowest`` one, whether it has others, and whether it is one itself."""
+    ends = links.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
+    roles = ["min(parent) AS lowest", "min(parent) != max(parent) AS is_fork", "bool_or(parent IS NULL) AS is_parent"]
+    return ends.groupBy("node").agg(*map(F.expr, roles)).where("lowest IS NOT NULL")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    of_parent = _lowest_parents(links).withColumnRenamed("node", "parent")
+def _large_star(links: DataFrame, children: DataFrame) -> DataFrame:
+    of_parent = children.selectExpr("node AS parent", "lowest")
     return lookup_join(links, of_parent, ["parent"]).selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    joined = lookup_join(links, _lowest_parents(links), ["node"])
+    joined = lookup_join(links, links.groupBy("node").agg(F.min("parent").alias("lowest")), ["node"])
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
-def _links_unless_stars(links: DataFrame) -> int:
-    """The number of links, or 0 once they are a forest of stars."""
-    ends = links.selectExpr("stack(2, node, true, parent, false) AS (member, has_parent)")
-    roles = ends.groupBy("member").agg(F.bool_or("has_parent").alias("has_parent"), F.count("*").alias("ends"))
-    return roles.selectExpr("if(bool_or(has_parent AND ends > 1), sum(ends) div 2, 0)").first()[0]
-
-
 def route_totals(links: DataFrame, roots: DataFrame, max_stride_growth: int = MAX_STRIDE_GROWTH) -> DataFrame:
     """Follow distinct links ``(source, target, weight)`` from every ``source`` in ``roots``.
 
