@@ -117,6 +117,20 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert_rows(connected_components(literal_rows(spark, edges, "a int, b int")), expected)
 
 
+@pytest.mark.parametrize(
+    "edges, expected",
+    [
+        ([(1, 1), (2, None)], []),
+        ([(2, 1), (1, 2), (2, 1)], [(2, 1)]),
+        ([(3, 1), (3, 2)], [(2, 1), (3, 1)]),
+        ([(3, 2), (3, 2), (2, 1)], [(2, 1), (3, 1)]),
+    ],
+    ids=["no_links", "repeated_link", "fork", "chain"],
+)
+def test_components_have_one_row_per_linked_node(spark, edges, expected):
+    assert_rows(connected_components(literal_rows(spark, edges, "a int, b int")), expected)
+
+
 def totals_by_matrix_powers(links, roots, nodes):
     step = np.zeros((nodes, nodes))
     for source, target, weight in links:
