@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import line_dedup, queries
+from salesmart.llm import edit_candidates, line_dedup, queries
 from salesmart.sinks.workspace import Scratch
 from salesmart.sources.tables import literal_rows
 from tests.compare import assert_rows
@@ -15,6 +15,14 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, edited, prose, unkeyed_documents
 
 
+def similar_pairs(lines, percent=85):
+    def is_similar(left, right):
+        allowed = (100 - percent) * max(len(left), len(right)) // 100
+        return abs(len(left) - len(right)) <= allowed and brute_force.edit_distance(left, right) <= allowed
+
+    return [(a, b) for a, b in combinations(range(len(lines)), 2) if is_similar(lines[a], lines[b])]
+
+
 def test_variants_copies_and_reorderings_against_all_pairs(spark):
     rng, lines = random.Random(3), []
     for seed in range(6):
@@ -28,12 +36,8 @@ def test_variants_copies_and_reorderings_against_all_pairs(spark):
     hashes = {3 * row.place.key.id + row.place.line_number: row.simhash % 2**64 for row in hashed}
     normal = [" ".join(re.findall(r"\w+", line.lower())) for line in lines]
     close = [(a, b) for a, b in combinations(hashes, 2) if (hashes[a] ^ hashes[b]).bit_count() <= 3]
-    links = [
-        (a, b)
-        for a, b in close
-        if 100 * brute_force.edit_distance(normal[a], normal[b]) <= 15 * max(len(normal[a]), len(normal[b]))
-    ]
-    assert len(close) > len(links) and any(hashes[a] != hashes[b] for a, b in links)
+    links = similar_pairs(normal)
+    assert set(map(frozenset, close)) - set(map(frozenset, links)) and any(hashes[a] != hashes[b] for a, b in links)
     firsts = sorted(set(brute_force.smallest_reachable(hashes, links).values()))
     kept = {number: [lines[at] for at in firsts if at // 3 == number] for number in range(len(lines) // 3)}
     assert_rows(
@@ -42,6 +46,42 @@ def test_variants_copies_and_reorderings_against_all_pairs(spark):
     )
 
 
+def test_similar_lines_go_however_far_apart_their_hashes_are(spark):
+    # Made up for the test: lines with a changed word, with edits spread evenly, and without spaces.
+    rng, lines = random.Random(5), []
+    for seed in range(8):
+        short, spaced = prose(seed, 12), prose(seed + 100, 30)[:99] + "a"
+        unspaced = "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(40))
+        lines += [short, "other " + short.partition(" ")[2], unspaced, unspaced[:9] + "𠀀" + unspaced[14:], spaced]
+        changed = range(3, 100, 6)[: 15 + seed % 2]
+        lines.append("".join("0" if at in changed else character for at, character in enumerate(spaced)))
+    firsts = brute_force.smallest_reachable(range(len(lines)), similar_pairs(lines))
+    assert len(set(firsts.values())) == 28
+    assert_rows(
+        line_dedup.remove_repeated_lines(documents(spark, enumerate(lines))).select("doc_id", "text"),
+        [(number, line if firsts[number] == number else "") for number, line in enumerate(lines)],
+    )
+
+
+@pytest.mark.parametrize("percent", [60, 85, 95, 100])
+def test_every_pair_within_the_allowed_edits_is_a_candidate(spark, percent):
+    # Random strings, damaged on purpose for the test.
+    rng, lines = random.Random(percent), []
+    for size in [*range(1, 150), 400, 1000, 3000] * 4:
+        line = rng.choices("abcdefghijklmnopqrstuvwxyz é語𠀀", k=size)
+        lines.append("".join(line))
+        kinds = rng.sample([(0, "0"), (1, "0"), (1, "")], rng.randint(1, 3))
+        edits = size * (100 - percent) // 100
+        evenly = [(2 * edit + 1) * size // (2 * edits + 2) for edit in range(edits + 1)]
+        for place in sorted(rng.sample(rng.choice([evenly, range(size)]), edits), reverse=True):
+            removed, inserted = rng.choice(kinds)
+            line[place : place + removed] = inserted
+        lines.append("".join(line))
+    frame = literal_rows(spark, [(n, n, line) for n, line in enumerate(lines)], "number long, group long, line string")
+    found = set(map(tuple, edit_candidates.candidate_pairs(frame, percent / 100).collect()))
+    assert not {(number, number + 1) for number in range(0, len(lines), 2)} - found
+
+
 @pytest.mark.parametrize("max_distance, bucket_size", [(3, 64), (1, 8)])
 def test_no_close_pair_is_lost_when_crowded_buckets_are_divided(spark, max_distance, bucket_size):
     rng = random.Random(4)
