@@ -49,6 +49,11 @@ class Forest:
         depths = range(1, self.depth + 1)
         return sum((1 - self.threshold**depth) ** self.trees <= _MISS_RATE for depth in depths)
 
+    @property
+    def bar(self) -> Fraction:
+        """The threshold as a ratio of whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct 64-bit hashes of each text's shingles. A text shorter than one is its own shingle."""
         words = split_words(pc.ascii_lower(texts))
@@ -84,6 +89,19 @@ class Forest:
                 }
             )
 
+    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``(node, text)`` to ``node`` and ``n_shingles`` for each ``shingle`` of the set."""
+        for batch in slices(batches, "text"):
+            sets = self.shingle_sets(batch["text"])
+            sizes = np.array([len(shingles) for shingles in sets])
+            yield pa.record_batch(
+                {
+                    "node": np.repeat(batch["node"].to_numpy(), sizes),
+                    "n_shingles": np.repeat(sizes, sizes),
+                    "shingle": np.concatenate(sets).view(np.int64),
+                }
+            )
+
     def walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sorted ``(tree, path, sketch, node)`` to edges ``(a, b)`` that span the candidates, and ``a``'s ``depth``."""
         carried = []
@@ -125,8 +143,7 @@ class Forest:
         sets = self.shingle_sets(block["text"].combine_chunks())
         sizes = np.array([len(shingles) for shingles in sets])
         common = _intersection_sizes(np.concatenate(sets), owners_of(offsets_of(sizes)), len(sets))
-        bar = Fraction(self.threshold).limit_denominator(10**6)
-        linked = common * bar.denominator >= (sizes[:, None] + sizes - common) * bar.numerator
+        linked = common * self.bar.denominator >= (sizes[:, None] + sizes - common) * self.bar.numerator
         nodes = block["node"].to_numpy()
         roots = _smallest_connected(nodes, *np.nonzero(np.triu(linked, 1)))
         return pa.table({"a": nodes, "b": roots, "with_hub": np.isin(roots, roots[block["is_hub"].to_numpy()])})

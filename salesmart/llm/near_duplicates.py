@@ -2,7 +2,8 @@
 
 1. Texts with the same set of shingles become one node.
 2. Every tree sorts the nodes by a part of their signatures. Neighbours by longest common prefix are
-   candidates, and the nodes that candidates connect form a neighbourhood.
+   candidates, and the nodes that candidates connect form a neighbourhood. Where a region holds more
+   nodes than can be neighbours, their rarest shingles connect all of them that may be linked.
 3. Within a neighbourhood, links are decided on the full sets, and none is missed. A large one is
    dealt into blocks, each with a copy of its most typical text, the hub. Only the texts that this
    leaves apart from the hub have to meet the other blocks as well.
@@ -10,7 +11,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.lsh_forest import Forest
@@ -66,6 +67,9 @@ def _first_of_groups(documents: DataFrame, forest: Forest, block_texts: int) ->
         nodes = keep(sets.withColumn("node", F.monotonically_increasing_id()))
 
         edges = scratch.stash(_candidate_edges(nodes, rows, forest))
+        crowd = keep(_crowded_nodes(nodes, forest))
+        if not crowd.isEmpty():
+            edges = edges.union(keep(_prefix_edges(texts.join(crowd, "key").dropDuplicates(["key"]), forest, scratch)))
         members = keep(_neighbourhoods(nodes, edges, block_texts, scratch))
         members = keep(texts.join(_with_blocks_and_hubs(members), "key").dropDuplicates(["key"]))
         components = connected_components(_exact_links(members, forest, scratch), scratch)
@@ -86,6 +90,43 @@ def _candidate_edges(nodes: DataFrame, rows: int, forest: Forest) -> DataFrame:
     return trees.mapInArrow(forest.walk, "a long, b long, depth long")
 
 
+def _crowded_nodes(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes whose shallowest region, in some tree, is too full for all its pairs to be neighbours."""
+    starts = [F.substring("labels", tree * forest.depth + 1, forest.min_depth) for tree in range(forest.trees)]
+    entries = nodes.select("node", F.posexplode(F.array(*starts)).alias("tree", "region"))
+    full = entries.groupBy("tree", "region").count().where(F.col("count") > forest.neighbours + 1)
+    crowded = lookup_join(entries, full, ["tree", "region"], "left_semi")
+    return nodes.select("node", "key").join(crowded, "node", "left_semi")
+
+
+def _prefix_edges(crowd: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """Edges ``(a, b, depth)`` that connect every linked pair of ``(node, text)``, without forming pairs.
+
+    With shingles ordered from rare to common, two sets share at most those ``remaining`` from their
+    first common one on, which bounds the size of a partner, the ``reach`` (Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection", 2008). The smaller of two linked sets reaches its
+    own size there. A shingle connects such holders, and the larger ones that they may be linked with.
+    """
+    above, below = forest.bar.as_integer_ratio()
+    listed = crowd.select("node", "text").mapInArrow(forest.list_shingles, "node long, n_shingles long, shingle long")
+    held = scratch.stash(listed)
+    shared = lookup_join(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
+    common_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    prefixes = scratch.stash(
+        shared.withColumn("remaining", F.row_number().over(common_first).cast("long"))
+        .where(f"remaining * {below} >= n_shingles * {above}")
+        .selectExpr("node", "n_shingles", "shingle", f"remaining * {above + below} DIV {above} - n_shingles AS reach")
+    )
+    bounds = ["min(node) AS anchor", "min(n_shingles) AS smallest", "max(reach) AS farthest"]
+    anchors = prefixes.where("n_shingles <= reach").groupBy("shingle").agg(*map(F.expr, bounds))
+    return (
+        lookup_join(prefixes, anchors, ["shingle"], "inner")
+        .where("node != anchor AND smallest <= reach AND n_shingles <= farthest")
+        .selectExpr("stack(2, node, anchor, anchor, node) AS (a, b)", "0L AS depth")
+        .distinct()
+    )
+
+
 def _neighbourhoods(nodes: DataFrame, edges: DataFrame, block_texts: int, scratch: Scratch) -> DataFrame:
     """The nodes that have a candidate, with their ``neighbourhood`` and their ``load`` on a block."""
     depths = edges.groupBy(F.col("a").alias("node")).agg(F.sum("depth").alias("depth"))

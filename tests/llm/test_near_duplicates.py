@@ -4,6 +4,7 @@ import random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 
 from salesmart.llm import near_duplicates, queries, statements
 from salesmart.llm.lsh_forest import Forest
@@ -46,6 +47,25 @@ def test_borderline_pairs_chains_crowds_and_shared_passages(spark):
     assert_rows(groups, brute_force.near_duplicate_groups(texts, 85))
 
 
+def test_pairs_that_are_mostly_a_passage_of_a_large_crowd(spark):
+    # Each pair shares 120 of 140 shingles, all of them in the passage. Its own shingles are chosen to
+    # change most of its paths, so that the crowd sorts between the two.
+    forest, texts, pairs = Forest(threshold=0.85), [], []
+    for passage in (prose("passage", 124), prose("another", 124)):
+        endings = [f"{passage} {prose(seed, 10)}" for seed in range(100_000, 104_000)]
+        signed = forest.sign([pa.record_batch({"key": range(4001), "text": [passage, *endings]})])
+        labels = b"".join(pa.Table.from_batches(signed)["labels"].to_pylist())
+        paths = np.frombuffer(labels, np.uint8).reshape(-1, forest.trees, forest.depth)
+        changed = (paths[1:] != paths[0])[:, :, :12].any(axis=2)
+        first = changed.sum(axis=1).argmax()
+        second = (changed | changed[first]).sum(axis=1).argmax()
+        pairs.append((len(texts) + 1, len(texts)))
+        texts += [endings[first], endings[second], *(f"{passage} {prose(seed, 80)}" for seed in range(20_000))]
+    frame = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts}))
+    groups = near_duplicates.near_duplicate_groups(frame, forest)
+    assert_rows(groups.where("NOT kept").select("doc_id", "component_id"), pairs)
+
+
 def test_regions_are_deep_where_the_tree_is_dense():
     paths = np.array([[1, 1, 1, 0], [1, 1, 1, 1], [1, 1, 1, 2], [1, 2, 0, 0], [5, 0, 0, 0], [5, 1, 0, 0]], np.uint8)
     forest = Forest(threshold=0.6, depth=4, neighbours=2)
