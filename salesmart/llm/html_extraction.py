@@ -4,13 +4,14 @@ A few pages of each host serve as exemplars. Every page of the host is aligned w
 tree matching, and votes: for the nodes whose text it shares with the exemplar, and for the slot in
 which the rest of its prose lies. The votes are counted over all pages. Nodes that are constant on
 most pages become the host's template, and the varying slot that most pages chose holds the content.
+Pages that align with no exemplar supply further ones, until every recurring layout has its own.
 
 Menus, adverts and comments vary too, so what the markup itself calls furniture is left out as well.
 """
 
 import json
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ _EXEMPLAR_BYTES = 2**18
 
 _LAYOUT = ["host", "exemplar"]
 _MODEL = "host string, exemplar long, shape string, headline string, article string, fillings string"
-_BALLOT = """host string, exemplar long, article string, content_slot int,
+_BALLOT = """host string, exemplar long, article string, content_slot int, unaligned long,
     constants array<struct<slot int, text long, in_article boolean>>"""
 
 
@@ -55,12 +56,10 @@ def induce_wrappers(pages: DataFrame, exemplars: int = 3, min_share: float = 0.7
     A node is template if ``min_share`` of the pages of that layout, and ``min_pages`` of them, have
     its text; inside an ``article`` element it takes twice as many. Copies of an article vote once.
     """
-    hosted = pages.select(host_of("url").alias("host"), "html").dropna()
+    hosted = pages.select(host_of("url").alias("host"), "html").dropna().withColumn("lot", F.xxhash64("html"))
     with Scratch(pages.sparkSession) as scratch:
-        models = scratch.stash(_exemplars(hosted, exemplars))
-        by_host = models.groupBy("host").agg(F.collect_list(F.struct(*models.columns[1:])).alias("exemplars"))
-        voters = lookup_join(hosted, scratch.stash(by_host), ["host"], "inner")
-        ballots = scratch.stash(_map_rows(voters, _ballots, _BALLOT).distinct())
+        # Two pages are enough to agree on a content slot.
+        models, ballots = _poll(hosted, exemplars, min(2, min_pages), scratch)
         turnout = ballots.groupBy(*_LAYOUT).agg(F.count("*").alias("voters"))
 
         def carried(votes: DataFrame, motion: str) -> DataFrame:
@@ -94,11 +93,35 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return unpack(extracted, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
-def _exemplars(hosted: DataFrame, count: int) -> DataFrame:
+def _poll(hosted: DataFrame, count: int, min_pages: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Exemplars and the ballots on them, added to until no host has ``min_pages`` pages that align with none.
+
+    An exemplar aligns with itself and each pass picks twice as many, so many layouts take few passes.
+    """
+    models, ballots, waiting, taken = [], [], hosted, 0
+    while True:
+        picked = scratch.stash(_exemplars(waiting, count, taken))
+        by_host = picked.groupBy("host").agg(F.collect_list(F.struct(*picked.columns[1:])).alias("exemplars"))
+        voters = lookup_join(hosted, scratch.stash(by_host), ["host"], "inner")
+        cast = scratch.stash(_map_rows(voters, _ballots, _BALLOT).distinct())
+        models.append(picked)
+        ballots.append(cast.where("unaligned IS NULL"))
+        unaligned = cast.selectExpr("host", "unaligned AS lot").dropna()
+        if unaligned.isEmpty():
+            break
+        waiting = waiting.join(unaligned, ["host", "lot"], "left_semi")
+        hosts = waiting.groupBy("host").agg(F.count_distinct("lot").alias("pages")).where(F.col("pages") >= min_pages)
+        waiting = scratch.stash(lookup_join(waiting, hosts, ["host"], "left_semi"))
+        if waiting.isEmpty():
+            break
+        taken, count = taken + count, 2 * count
+    return reduce(DataFrame.union, models), reduce(DataFrame.union, ballots)
+
+
+def _exemplars(hosted: DataFrame, count: int, first_number: int) -> DataFrame:
     """Up to ``count`` pages per host, picked by hash. Very long ones come last, since every page meets them."""
-    lots = hosted.withColumn("lot", F.xxhash64("html"))
     pick = F.min_by("html", F.struct(F.floor(F.octet_length("html") / _EXEMPLAR_BYTES), "lot")).alias("html")
-    picked = lots.groupBy("host", F.pmod("lot", F.lit(count)).alias("exemplar")).agg(pick)
+    picked = hosted.groupBy("host", (F.pmod("lot", F.lit(count)) + first_number).alias("exemplar")).agg(pick)
     return _map_rows(picked, _models, _MODEL)
 
 
@@ -124,6 +147,8 @@ def _ballots(rows: list[dict]) -> Iterator[dict]:
     for row in rows:
         page = SlottedPage(row["html"])
         by_markup, digest = page.article(), _digest(page)
+        if not any(align(page.shape, model["shape"]).slots for model in row["exemplars"]):
+            yield {"host": row["host"], "unaligned": row["lot"]}
         for model in row["exemplars"]:
             if not (slots := align(page.shape, model["shape"]).slots):
                 continue

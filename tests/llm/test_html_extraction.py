@@ -100,5 +100,19 @@ def test_constant_nodes_are_template_and_the_varying_slot_is_content(spark):
     assert_clashing_columns_survive(found)
 
 
+def test_every_layout_of_a_host_gets_a_wrapper(spark):
+    rows, expected = [], []
+    for layout, pages in enumerate([40, 4, 4, 3, 3, 3, 3, 3]):
+        for number in range(len(rows), len(rows) + pages):
+            paragraphs = [prose(number, 60), prose(number + 100, 2)]
+            markup = unlabelled_page(paragraphs, prose(number + 200, 20))
+            markup = "<section>" * layout + markup + "</section>" * layout
+            rows.append((number, f"http://mixed.example/{number}", markup))
+            expected.append((number, "\n\n".join(paragraphs)))
+    rows += [(-1, "http://mixed.example/", ""), (-2, "http://mixed.example/", "<ul><li>a<li>b</ul>")]
+    found = html_extraction.extract_main_text(literal_rows(spark, rows, PAGES))
+    assert_rows(found.select("page_id", "text"), [*expected, (-1, ""), (-2, "a\n\nb")])
+
+
 def test_no_pages_give_no_rows(spark):
     assert html_extraction.extract_main_text(literal_rows(spark, [], PAGES)).collect() == []
