@@ -82,6 +82,46 @@ def test_every_pair_within_the_allowed_edits_is_a_candidate(spark, percent):
     assert not {(number, number + 1) for number in range(0, len(lines), 2)} - found
 
 
+def candidates(spark, lines, **options):
+    frame = literal_rows(spark, [(n, n, line) for n, line in enumerate(lines)], "number long, group long, line string")
+    return set(map(tuple, edit_candidates.candidate_pairs(frame, 0.85, **options).collect()))
+
+
+def test_a_common_phrase_makes_no_candidates_and_no_row_per_character_is_shuffled(spark):
+    plans = []
+
+    class Watched(Scratch):
+        def stash(self, frame):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return super().stash(frame)
+
+    # Random letters with a common ending, made up for the test.
+    rng = random.Random(6)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100)) + " and so forth" for _ in range(200)]
+    with Watched(spark) as scratch:
+        assert candidates(spark, [*lines, lines[0][9:]], scratch=scratch) == {(0, 200)}
+    assert [re.findall(r"Exchange hashpartitioning\((\w+)", plan) for plan in plans] == [["a"]]
+
+
+def test_no_pair_is_lost_between_tiles_and_passes_or_in_repetitive_lines(spark):
+    # Random and repeating strings, damaged on purpose for the test: one edit in every segment but one.
+    rng, lines = random.Random(7), []
+    for number in range(600):
+        size = rng.choice([rng.randrange(54, 64), rng.randrange(256, 300)])
+        line = (rng.choices("abcdefghijklmnopqrstuvwxyz é語𠀀", k=size if number % 5 else 9) * size)[:size]
+        lines.append("".join(line))
+        segments, kinds = size * 15 // 100 + 1, rng.choice([[""], ["0"], ["", "0"]])
+        for index in sorted(rng.sample(range(segments), segments - 1)):
+            line[index * size // segments + rng.randrange(5)] = rng.choice(kinds)
+        lines.append("".join(line))
+    found = candidates(spark, lines, tile_segments=700, min_pass_bytes=2**21)
+    assert not {(number, number + 1) for number in range(0, len(lines), 2)} - found
+
+
+def test_lines_without_text_have_no_candidates(spark):
+    assert not candidates(spark, ["", "", None])
+
+
 @pytest.mark.parametrize("max_distance, bucket_size", [(3, 64), (1, 8)])
 def test_no_close_pair_is_lost_when_crowded_buckets_are_divided(spark, max_distance, bucket_size):
     rng = random.Random(4)
@@ -116,3 +156,20 @@ def test_repeated_rows_keep_their_lines_and_an_emptied_document_goes(spark):
     rows = line_dedup.drop_repeated_lines(unkeyed_documents(spark)).collect()
     assert sorted(row.text or "" for row in rows) == sorted(["", prose(1, 60), prose(1, 60), prose(2, 60)])
     assert_clashing_columns_survive(rows)
+
+
+def test_the_text_of_unlike_lines_is_stored_once(spark, monkeypatch):
+    stored, stash = [], Scratch.stash
+
+    def watched(scratch, frame):
+        kept = stash(scratch, frame)
+        if "line" in kept.columns:
+            stored.extend(row.line for row in kept.collect())
+        return kept
+
+    monkeypatch.setattr(Scratch, "stash", watched)
+    # Random letters, made up for the test.
+    lines = ["".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=80)) for seed in range(20)]
+    frame = documents(spark, enumerate(lines))
+    line_dedup.remove_repeated_lines(frame.union(frame))
+    assert sorted(stored) == sorted(lines)
