@@ -118,6 +118,57 @@ def test_no_pair_is_lost_between_tiles_and_passes_or_in_repetitive_lines(spark):
     assert not {(number, number + 1) for number in range(0, len(lines), 2)} - found
 
 
+def test_a_phrase_of_several_words_at_the_same_place_makes_no_candidates(spark):
+    # Random letters with a common beginning, made up for the test.
+    rng = random.Random(8)
+    lines = ["as has often been remarked " + "".join(rng.choices("abcdefghijklmnop", k=150)) for _ in range(60)]
+    assert candidates(spark, [*lines, lines[0][:-20]]) == {(0, 60)}
+
+
+def test_no_pair_is_lost_when_all_edits_lie_at_the_ends_or_in_one_block(spark):
+    # Random strings, damaged on purpose for the test: what is left of each is shifted as far as it can be.
+    rng, lines = random.Random(9), []
+    for _ in range(600):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz é語𠀀", k=rng.randrange(200, 400)))
+        lines.append(line)
+        edits = len(line) * 15 // 100
+        share = rng.randint(0, edits)
+        for count in (share, edits - share):
+            at = rng.choice([0, len(line) - count, rng.randrange(len(line) - count)])
+            line = line[:at] + rng.choice([line[at + count :], "0" * count + line[at:]])
+        lines.append(line)
+    found = candidates(spark, lines, tile_segments=4000)
+    assert not {(number, number + 1) for number in range(0, len(lines), 2)} - found
+
+
+def test_a_crowd_with_unlike_hashes_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, similar = spark.sparkContext.accumulator(0), line_dedup.similar
+    counted = F.udf(lambda left, right: compared.add(1) or True, "boolean")
+    monkeypatch.setattr(line_dedup, "similar", lambda a, b, least: F.when(counted(a, b), similar(a, b, least)))
+    # Made up for the test: variants of one unspaced line, and a line that is close to only one of them.
+    rng = random.Random(10)
+    base = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=92))
+    lines = [base + "".join(rng.choices("abcdefghijklm", k=8)) for _ in range(150)]
+    lines += [base + "z" * 8, "0" * 15 + base[15:] + "z" * 8]
+    rows = line_dedup.drop_repeated_lines(documents(spark, enumerate(lines))).select("doc_id")
+    assert_rows(rows, [(0,)])
+    assert len(lines) <= compared.value < 5 * len(lines)
+
+
+def test_missing_pieces_tell_unlike_strings_apart_and_never_similar_ones(spark):
+    # Random strings, damaged on purpose for the test.
+    rng, cases = random.Random(11), [("", "", 0, False), ("a", "", 1, False), ("abcdef", "abcdef", 0, False)]
+    for size in [*range(40, 140), 1000]:
+        line, unlike = (rng.choices("abcdefghijklmnopqrstuvwxyz é語𠀀", k=size) for _ in range(2))
+        original, edits, kinds = "".join(line), size * 15 // 100, rng.choice([[""], ["0"], ["", "0"]])
+        for place in rng.sample(range(1, size, 4), edits):
+            line[place] = rng.choice(kinds)
+        cases += [(original, "".join(line), edits, False), ("".join(line), original, edits, False)]
+        cases.append((original, "".join(unlike), edits, True))
+    frame = literal_rows(spark, cases, "a string, b string, allowed int, expected boolean")
+    assert frame.where(edit_candidates.far_apart(*map(F.col, ["a", "b", "allowed"])) != F.col("expected")).isEmpty()
+
+
 def test_lines_without_text_have_no_candidates(spark):
     assert not candidates(spark, ["", "", None])
 
