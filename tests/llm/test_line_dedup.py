@@ -118,6 +118,27 @@ def test_no_pair_is_lost_between_tiles_and_passes_or_in_repetitive_lines(spark):
     assert not {(number, number + 1) for number in range(0, len(lines), 2)} - found
 
 
+def test_many_layers_are_planned_once_and_share_their_code(spark, capsys):
+    plans = []
+
+    class Watched(Scratch):
+        def stash(self, frame):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            frame.explain("codegen")
+            return super().stash(frame)
+
+    # Random letters, made up for the test.
+    rng = random.Random(12)
+    lines = ["".join(rng.choices("abcdefghijklmnop", k=40)) for _ in range(99)]
+    with Watched(spark) as scratch:
+        assert candidates(spark, [*lines, "z" + lines[0][1:]], scratch=scratch, tile_segments=90) == {(0, 99)}
+    (plan,) = plans
+    assert (plan.count("ShuffledHashJoin"), plan.count("AS within_2"), plan.count("AdaptiveSparkPlan")) == (8, 1, 0)
+    stages = [stage for stage in capsys.readouterr().out.split("== Subtree") if "HashedRelation" in stage]
+    assert len({re.sub("//.*", "", stage.partition("Generated code:")[2]).strip() for stage in stages}) == 1
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_a_phrase_of_several_words_at_the_same_place_makes_no_candidates(spark):
     # Random letters with a common beginning, made up for the test.
     rng = random.Random(8)
