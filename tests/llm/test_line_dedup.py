@@ -219,6 +219,14 @@ def test_edit_similarity_is_exact_at_the_threshold(spark):
     assert frame.where(line_dedup.similar(F.col("a"), F.col("b"), 0.85) != F.col("expected")).isEmpty()
 
 
+def test_long_unlike_lines_are_told_apart_without_their_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(F, "call_function", lambda *_: F.raise_error("the whole distance was taken").cast("int"))
+    # Made up for the test: one passage behind two kinds of filler.
+    passage = prose(6, 300)
+    frame = literal_rows(spark, [("spam " * 2000 + passage, "junk " * 2000 + passage)], "a string, b string")
+    assert_rows(frame.select(line_dedup.similar(F.col("a"), F.col("b"), 0.85).alias("similar")), [(False,)])
+
+
 def test_odd_texts(spark, odd_corpus):
     expected = ODD_TEXTS | {3: "", 7: f"{prose(7, 30)}\n\n# * | <b>\r", 8: "", 10: "", 2**62: ""}
     assert_rows(queries.documents_without_repeated_lines(spark, odd_corpus).select("doc_id", "text"), expected.items())
