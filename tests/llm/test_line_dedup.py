@@ -139,6 +139,26 @@ def test_many_layers_are_planned_once_and_share_their_code(spark, capsys):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_tile_gets_only_the_segments_that_fit_into_its_lines(spark, monkeypatch):
+    sent, pieces = [], edit_candidates._pieces
+
+    def watched(packed, tiles):
+        longer, shorter = pieces(packed, tiles)
+        to_short_lines = longer.join(tiles.where("longest = 600").select("tile"), "tile").where("size = 700")
+        sent.extend(row.last - row.first + 1 for row in to_short_lines.where("number = 0").collect())
+        return longer, shorter
+
+    monkeypatch.setattr(edit_candidates, "_pieces", watched)
+    # Random letters, made up for the test, and the same without as long a block as may go.
+    rng, lines = random.Random(13), []
+    for at in range(0, 601, 20):
+        line = "".join(rng.choices("abcdefghijklmnop", k=700))
+        lines += [line, line[:at] + line[at + 100 :]]
+    assert candidates(spark, lines, tile_segments=800) == {(number, number + 1) for number in range(0, len(lines), 2)}
+    segments = 700 * 15 // 100 + 1
+    assert segments <= sum(sent) < 1.25 * segments
+
+
 def test_a_phrase_of_several_words_at_the_same_place_makes_no_candidates(spark):
     # Random letters with a common beginning, made up for the test.
     rng = random.Random(8)
