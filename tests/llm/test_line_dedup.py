@@ -247,6 +247,35 @@ def test_long_unlike_lines_are_told_apart_without_their_edit_distance(spark, mon
     assert_rows(frame.select(line_dedup.similar(F.col("a"), F.col("b"), 0.85).alias("similar")), [(False,)])
 
 
+def test_lines_with_scattered_insertions_are_linked_without_their_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(F, "call_function", lambda *_: F.raise_error("the whole distance was taken").cast("int"))
+    # Made up for the test: prose, and the same with a word more at both ends and every twentieth left out.
+    cases = []
+    for count in (60, 200, 700):
+        terms = prose(count, count).split()
+        cases.append((" ".join(terms), " ".join(["é", *(term for at, term in enumerate(terms) if at % 20 != 9), "語"])))
+    frame = literal_rows(spark, cases, "a string, b string")
+    assert_rows(frame.select(line_dedup.similar(F.col("a"), F.col("b"), 0.85).alias("similar")), [(True,)] * 3)
+
+
+@pytest.mark.parametrize("percent", [50, 85])
+def test_no_bound_changes_the_verdict_of_the_edit_distance(spark, percent):
+    # Random and repeating strings, damaged on purpose for the test with about as many edits as are allowed.
+    rng, cases = random.Random(percent), [("", ""), ("", "a"), ("a", "")]
+    for number in range(1500):
+        size = rng.randrange(1, 300)
+        line = other = "".join(rng.choices("abcdef é語𠀀", k=size if number % 4 else 7) * size)[:size]
+        edits = size * (100 - percent) // 100 + rng.randint(-3, 5)
+        while edits > 0:
+            at, count = rng.randint(0, len(other)), rng.randint(1, edits)
+            removed, inserted = rng.choice([(count, 0), (0, count), (count, count)])
+            other, edits = other[:at] + "0" * inserted + other[at + removed :], edits - count
+        cases.append(rng.sample([line, other], 2))
+    expected = F.expr(f"100 * levenshtein(a, b) <= {100 - percent} * greatest(length(a), length(b))")
+    frame = literal_rows(spark, cases, "a string, b string")
+    assert frame.where(line_dedup.similar(F.col("a"), F.col("b"), percent / 100) != expected).isEmpty()
+
+
 def test_odd_texts(spark, odd_corpus):
     expected = ODD_TEXTS | {3: "", 7: f"{prose(7, 30)}\n\n# * | <b>\r", 8: "", 10: "", 2**62: ""}
     assert_rows(queries.documents_without_repeated_lines(spark, odd_corpus).select("doc_id", "text"), expected.items())
